@@ -1,0 +1,126 @@
+"""Publishing the extract batch date by batch date, so that a stopped job can resume."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundloom.model.extract import EXTRACT, Layout
+from fundloom.operators.flatten import extract_rows
+from fundloom.operators.versions import latest_per_key
+from fundloom.sinks.delimited import read_extract, record_line, write_extract_folders
+from fundloom.sinks.tables import VersionedTable
+from fundloom.storage import Storage
+from fundloom.workspace import staged
+
+IN_PROGRESS, COMPLETE, FAILED = "I", "C", "F"
+
+_AUDIT_SCHEMA = "batch_date date, events_read bigint, status string, attempt int"
+
+
+class ExtractPublisher:
+    """Keeps ``published/batch_date=...`` folders and an ``audit`` table below one folder.
+
+    Dates are written as drafts, many to a Spark job, and published one by one by renaming their
+    folder, so the file system must rename folders atomically, as HDFS and shared disks do. An
+    attempt learns what is left from the stored state alone.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = EXTRACT) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._layout = layout
+        self._storage = Storage(spark, folder)
+        self._audit = VersionedTable(spark, f"{folder}/audit", _AUDIT_SCHEMA)
+
+    def status(self) -> DataFrame:
+        """The latest audit entry of each batch date that has been started."""
+        sequence = 2 * F.col("attempt") + (F.col("status") != IN_PROGRESS).cast("int")
+        entries = self._audit.read().withColumn("sequence", sequence)
+        return latest_per_key(entries, ["batch_date"], "sequence").drop("sequence")
+
+    def published_rows(self) -> DataFrame:
+        """The rows that receivers can see, with their ``batch_date``."""
+        published = f"{self._folder}/published"
+        if not self._storage.names_in(published):
+            schema = ", ".join(f"`{name}` string" for name in self._layout.names)
+            return self._spark.createDataFrame([], f"{schema}, batch_date date")
+        rows = read_extract(self._spark, published, self._layout.names, header=False)
+        return rows.withColumn("batch_date", F.col("batch_date").cast("date"))
+
+    def attempt(
+        self,
+        archive: DataFrame,
+        codes: DataFrame,
+        dates_per_job: int = 100,
+        stop_before: Callable[[date], bool] = lambda _day: False,
+    ) -> None:
+        """Publish the dates that are not complete yet, earliest first.
+
+        ``dates_per_job`` bounds the work that a crash can lose. ``stop_before`` is asked before
+        each date is published, for instance whether the batch window has closed.
+        """
+        status = self.status()
+        number = (status.agg(F.max("attempt")).first()[0] or 0) + 1
+        open_dates = (
+            archive.groupBy("batch_date")
+            .agg(F.count("*").alias("events_read"))
+            .join(status.where(F.col("status") == COMPLETE), "batch_date", "left_anti")
+            .withColumn("attempt", F.lit(number))
+        )
+        with staged(open_dates) as entries:
+            days = sorted(day for (day,) in entries.select("batch_date").collect())
+            for start in range(0, len(days), dates_per_job):
+                wave = days[start : start + dates_per_job]
+                if not self._publish_wave(archive, codes, entries, wave, stop_before):
+                    return
+
+    def _publish_wave(
+        self,
+        archive: DataFrame,
+        codes: DataFrame,
+        entries: DataFrame,
+        days: list[date],
+        stop_before: Callable[[date], bool],
+    ) -> bool:
+        self._record(entries, days, IN_PROGRESS)
+        done = 0
+        try:
+            with self._storage.temporary_folder(self._folder, "_draft") as draft:
+                drafted = self._write_drafts(archive, codes, days, f"{draft}/rows")
+                while done < len(days) and not stop_before(days[done]):
+                    name = _folder_name(days[done])
+                    if name in drafted:
+                        target = f"{self._folder}/published/{name}"
+                        self._storage.publish(f"{draft}/rows/{name}", target)
+                    done += 1
+        except Exception:
+            self._record(entries, days[done:], FAILED)
+            raise
+        finally:
+            self._record(entries, days[:done], COMPLETE)
+        return done == len(days)
+
+    def _write_drafts(
+        self, archive: DataFrame, codes: DataFrame, days: list[date], folder: str
+    ) -> set[str]:
+        # A crash can fall between a date's renaming and its audit entry. That date is whole.
+        published = set(self._storage.names_in(f"{self._folder}/published"))
+        missing = [day for day in days if _folder_name(day) not in published]
+        rows = extract_rows(archive.where(F.col("batch_date").isin(missing)), codes, self._layout)
+        order = ["event_id", "fund_pos"]
+        lines = rows.select("batch_date", *order, record_line(self._layout.names).alias("line"))
+        write_extract_folders(lines, folder, "batch_date", order)
+        return set(self._storage.names_in(folder))
+
+    def _record(self, entries: DataFrame, days: Sequence[date], status: str) -> None:
+        if days:
+            affected = entries.where(F.col("batch_date").between(days[0], days[-1]))
+            self._audit.append(affected.withColumn("status", F.lit(status)))
+
+
+def _folder_name(day: date) -> str:
+    return f"batch_date={day.isoformat()}"
