@@ -13,7 +13,7 @@ AMOUNT_TYPE = "decimal(14,2)"
 TOTAL_TYPE = "decimal(24,2)"
 
 _AMOUNT = r"[+-]?\d{1,12}(?:\.\d{1,2})?"
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN"
+NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN"
 
 
 def read_amount(text: Column) -> Column:
@@ -31,7 +31,7 @@ def read_number(text: Column) -> Column:
 
     A bare cast would also take Java literals such as ``12d``.
     """
-    return F.when(matches(text, _NUMBER), text).cast("double")
+    return F.when(matches(text, NUMBER_PATTERN), text).cast("double")
 
 
 def total(amount: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Picking items from the lists that repeating elements give."""
+"""Helpers on lists, such as those that repeating elements give."""
 
 from __future__ import annotations
 
@@ -8,6 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once, however often the body refers to it."""
+    return F.aggregate(F.array(), value, lambda unchanged, _item: unchanged, finish=body)
+
+
+def pinned(value: Column) -> Column:
+    """The value as a one-row generator, for ``select`` or ``withColumn``.
+
+    Spark copies an ordinary column's whole expression into every filter and join that uses it.
+    A generated column it has to compute once, where it stands.
+    """
+    return F.explode(F.array(value))
+
+
 def first_item(items: Column) -> Column:
     """The first item; null for an empty list."""
     return F.get(items, 0)

@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from fundloom.functions.arrays import let, only_item
+
 # Field names for an element's text and attributes. No XML tag can start with these characters.
 TEXT_FIELD = "#text"
 ATTRIBUTE_PREFIX = "@"
@@ -70,18 +72,17 @@ def framed_by(xml: Column, tag: str) -> Column:
 def parse_element(
     xml: Column, tag: str, schema: StructType, case_sensitive_session: bool = False
 ) -> Column:
-    """Parse a text that should be exactly one ``tag`` element; ``sole_element`` reads the result.
+    """The content of a text that is exactly one well-formed ``tag`` element; else null.
 
     In a case-sensitive session the scan for names in the wrong letter case can be left out.
     """
-    envelope = StructType().add(tag, ArrayType(schema)).add(_CORRUPT_FIELD, StringType())
-    exact = xml if case_sensitive_session else _hide_miscased(xml, set(_names_in(schema)))
-    return _parse_enveloped(F.when(framed_by(xml, tag), exact), envelope)
 
+    def sole_element(parsed: Column) -> Column:
+        return F.when(parsed[_CORRUPT_FIELD].isNull(), only_item(parsed[tag]))
 
-def sole_element(parsed: Column, tag: str) -> Column:
-    """The element that ``parse_element`` found; null if the text was anything else."""
-    return F.when(parsed[_CORRUPT_FIELD].isNull() & (F.size(parsed[tag]) == 1), parsed[tag][0])
+    envelope = StructType().add(tag, ArrayType(schema)).add(_CORRUPT_FIELD, StringType())
+    exact = xml if case_sensitive_session else _hide_miscased(xml, set(_names_in(schema)))
+    return let(_parse_enveloped(F.when(framed_by(xml, tag), exact), envelope), sole_element)
 
 
 def inspect_document(xml: Column, root: str, child: str) -> Column:
@@ -107,9 +108,7 @@ def inspect_document(xml: Column, root: str, child: str) -> Column:
         children = _count(F.get(parsed[root], 0)[child])
         return F.when(well_formed, F.struct(root_tag.alias("root"), children.alias("children")))
 
-    # Bound to a lambda's argument, the document is parsed once however often it is looked at.
-    parsed = _parse_enveloped(_hide_miscased(body, {root, child}), envelope)
-    return F.transform(F.array(parsed), summarise)[0]
+    return let(_parse_enveloped(_hide_miscased(body, {root, child}), envelope), summarise)
 
 
 def start_tag_pattern(tag: str) -> str:
@@ -148,8 +147,9 @@ def _hide_miscased(xml: Column, names: set[str]) -> Column:
 
     # Nearly all texts pass this cheaper test and skip the replacement.
     suspect = xml.rlike(f"<(?!/){miscased_tag}")
-    for name in attributes:
-        suspect |= F.replace(xml, F.lit(f" {name}=")).contains("=")
+    if attributes:
+        words = F.transform(F.split(xml, "="), lambda piece: F.substring_index(piece, " ", -1))
+        suspect |= F.size(F.filter(words, lambda word: ~word.isin(attributes))) > 1
     return F.when(suspect, renamed).otherwise(xml)
 
 

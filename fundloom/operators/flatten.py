@@ -18,7 +18,7 @@ from fundloom.model.facts import TRX_CODE, TRX_NUM
 from fundloom.model.fields import FUND_LEAVES, Field, columns_of, tags_of
 from fundloom.operators.code_filter import keep_listed
 from fundloom.operators.parsing import parse_events
-from fundloom.operators.screening import SCREENING_TAGS, is_complete
+from fundloom.operators.screening import inspect_events, is_complete
 from fundloom.operators.versions import latest_per_key
 
 
@@ -57,8 +57,7 @@ def transaction_fund_rows(rows: DataFrame, codes: DataFrame, fields: Sequence[Fi
 
 def complete_events(rows: DataFrame, layout: Layout = EXTRACT) -> DataFrame:
     """The complete events, parsed for a layout and with their raw ``trx_code``."""
-    events = parse_events(rows, [*SCREENING_TAGS, *fund_row_tags(layout.fields)])
-    return _with_code(events.where(is_complete()))
+    return inspect_events(rows, fund_row_tags(layout.fields)).where(is_complete())
 
 
 def extract_rows(rows: DataFrame, codes: DataFrame, layout: Layout = EXTRACT) -> DataFrame:

@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundloom.functions.arrays import let
 from fundloom.functions.dates import read_date
-from fundloom.functions.markup import (
-    ATTRIBUTE_PREFIX,
-    TEXT_FIELD,
-    element_schema,
-    parse_element,
-    sole_element,
-)
+from fundloom.functions.markup import ATTRIBUTE_PREFIX, TEXT_FIELD, element_schema, parse_element
 from fundloom.functions.text import WHITE_SPACE
 from fundloom.model.events import CODED, DATE, EVENT_TAG, LEAVES, REPEATING, Leaf, path_of
 
@@ -38,19 +33,24 @@ def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
     """
     tags = list(dict.fromkeys(tags))
     case_sensitive = rows.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-    parsed = parse_element(F.col("payload"), EVENT_TAG, _event_schema(tags), case_sensitive)
-    dates = [tag for tag in tags if tag in LEAVES and LEAVES[tag].kind is DATE]
-    return (
-        # Filters cannot be pushed through a generator, so they never repeat the parse.
-        rows.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_event", sole_element(F.col("_parsed"), EVENT_TAG))
-        .selectExpr(
-            *(f"`{name}`" for name in rows.columns),
-            "_event IS NOT NULL AS well_formed",
-            *(f"{_column_sql(tag)} AS `{tag}`" for tag in tags),
-        )
-        .withColumns({tag: read_date(F.col(tag)) for tag in dates})
-    )
+    event = parse_element(F.col("payload"), EVENT_TAG, _event_schema(tags), case_sensitive)
+    values = ["event IS NOT NULL AS well_formed", *(f"{_column_sql(tag)} AS `{tag}`" for tag in tags)]
+    to_leaves = F.expr(f"event -> struct({', '.join(values)})")
+    leaves = F.call_function("transform", F.array(event), to_leaves)
+    if dates := [tag for tag in tags if tag in LEAVES and LEAVES[tag].kind is DATE]:
+        leaves = F.transform(leaves, lambda texts: _with_days(texts, dates))
+    # Filters cannot be pushed into a generator, so they never repeat any of this work.
+    return rows.select("*", F.inline(leaves))
+
+
+def _with_days(leaves: Column, dates: list[str]) -> Column:
+    def put_back(values: Column) -> Column:
+        updated = leaves
+        for position, tag in enumerate(dates):
+            updated = updated.withField(tag, values[position])
+        return updated
+
+    return let(F.transform(F.array(*(leaves[tag] for tag in dates)), read_date), put_back)
 
 
 def _event_schema(tags: list[str]) -> StructType:
@@ -65,13 +65,13 @@ def _event_schema(tags: list[str]) -> StructType:
 
 def _column_sql(tag: str) -> str:
     if tag in REPEATING:
-        return f"coalesce(array_size({_element_sql('_event', path_of(tag))}), 0)"
+        return f"coalesce(array_size({_element_sql('event', path_of(tag))}), 0)"
     leaf = LEAVES[tag]
     if leaf.repeats_in is None:
-        return _value_sql(leaf, _element_sql("_event", leaf.path))
+        return _value_sql(leaf, _element_sql("event", leaf.path))
     list_path = path_of(leaf.repeats_in)
     value = _value_sql(leaf, _element_sql("item", leaf.path[len(list_path) :]))
-    return f"coalesce(transform({_element_sql('_event', list_path)}, item -> {value}), array())"
+    return f"coalesce(transform({_element_sql('event', list_path)}, item -> {value}), array())"
 
 
 def _element_sql(start: str, path: tuple[str, ...]) -> str:
@@ -80,7 +80,7 @@ def _element_sql(start: str, path: tuple[str, ...]) -> str:
 
 def _value_sql(leaf: Leaf, element: str) -> str:
     # Null if the element holds nothing but white space.
-    text = f"btrim(array_join({element}.`{TEXT_FIELD}`, ''), '{WHITE_SPACE}')"
+    text = f"btrim(array_join({element}.`{TEXT_FIELD}`, ''), {WHITE_SPACE!r})"
     if leaf.kind is CODED:
         code = f"{element}.`{_CODE_FIELD}`"
         value = f"named_struct('code', {code}, 'text', if({code} IS NULL, NULL, {text}))"

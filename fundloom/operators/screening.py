@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.functions.amounts import read_amount, read_number, sum_of, total
+from fundloom.functions.amounts import NUMBER_PATTERN, read_amount, sum_of, total
+from fundloom.functions.arrays import pinned
 from fundloom.functions.dates import NO_DATE_PREFIX
-from fundloom.model.events import ALLOCATIONS, CODED, DATE, LEAVES, NUMBER, Leaf
+from fundloom.model.events import ALLOCATIONS, CODED, DATE, LEAVES, NUMBER, TEXT, Leaf
 from fundloom.model.facts import GROSS, TRX_CODE
 from fundloom.operators.code_filter import flag_listed
 from fundloom.operators.parsing import parse_events
@@ -20,18 +21,41 @@ REJECTED = ("malformed", "no_code", "no_funds", "incomplete")
 
 _REQUIRED_LEAVES = [leaf for leaf in LEAVES.values() if leaf.required]
 
-# The tags to parse in order to judge completeness.
-SCREENING_TAGS = (ALLOCATIONS, *(leaf.tag for leaf in _REQUIRED_LEAVES))
+# The reasons why a required leaf can fail, as SQL conditions. The first that holds counts.
+_LEAF_FAULTS = {
+    TEXT: {"missing": "{leaf} IS NULL"},
+    CODED: {"missing": "{leaf}.text IS NULL"},
+    DATE: {
+        "missing": "{leaf}.text IS NULL",
+        "bad_date": f"{{leaf}}.day IS NULL AND NOT startswith({{leaf}}.text, '{NO_DATE_PREFIX}')",
+    },
+    NUMBER: {
+        "missing": "{leaf} IS NULL",
+        "bad_number": rf"{{leaf}} NOT RLIKE r'\A(?:{NUMBER_PATTERN})\z'",
+    },
+}
+
+# The field that is blamed for the outcomes that concern no single leaf.
+_FIELD_AT_FAULT = {"malformed": "payload", "no_code": "TrxTypeID", "no_funds": ALLOCATIONS}
+
+
+def inspect_events(rows: DataFrame, tags: Iterable[str] = ()) -> DataFrame:
+    """Parse the required leaves and any further tags; add ``trx_code`` and ``leaf_faults``."""
+    events = parse_events(rows, [ALLOCATIONS, *(leaf.tag for leaf in _REQUIRED_LEAVES), *tags])
+    checks = ", ".join(map(_check_sql, _REQUIRED_LEAVES))
+    leaf_faults = F.expr(f"filter(array({checks}), finding -> finding.reason IS NOT NULL)")
+    return events.select(
+        "*", TRX_CODE.column().alias("trx_code"), pinned(leaf_faults).alias("leaf_faults")
+    )
 
 
 def is_complete() -> Column:
-    """Whether a parsed event has an allocation and none of its required leaves is at fault."""
-    return (F.col(ALLOCATIONS) > 0) & F.coalesce(*map(_fault_of, _REQUIRED_LEAVES)).isNull()
+    """Whether an inspected event has an allocation and none of its required leaves is at fault."""
+    return (F.col(ALLOCATIONS) > 0) & (F.size("leaf_faults") == 0)
 
 
 def screen_events(rows: DataFrame, codes: DataFrame, tags: Iterable[str] = ()) -> DataFrame:
-    """Parse every row's payload, with any further ``tags``, and add its ``outcome``."""
-    events = parse_events(rows, [*SCREENING_TAGS, *tags]).withColumn("trx_code", TRX_CODE.column())
+    """Inspect every row's payload and add its ``outcome``."""
     outcome = (
         F.when(~F.col("well_formed"), "malformed")
         .when(F.col("trx_code").isNull(), "no_code")
@@ -40,13 +64,17 @@ def screen_events(rows: DataFrame, codes: DataFrame, tags: Iterable[str] = ()) -
         .when(~is_complete(), "incomplete")
         .otherwise("kept")
     )
-    return flag_listed(events, codes).withColumn("outcome", outcome)
+    return flag_listed(inspect_events(rows, tags), codes).withColumn("outcome", outcome)
 
 
 def rejected_events(screened: DataFrame, *keep: str) -> DataFrame:
-    """The faulty ones among screened events, with their ``faults`` and their ``payload``."""
-    rejected = screened.where(F.col("outcome").isin(*REJECTED))
-    return rejected.select(*keep, faults().alias("faults"), "payload")
+    """The faulty ones among screened events, with ``payload`` and ``faults`` (field and reason)."""
+    outcome = F.col("outcome")
+    faults = F.when(outcome == "incomplete", F.col("leaf_faults"))
+    for name, field in _FIELD_AT_FAULT.items():
+        fault = F.struct(F.lit(field).alias("field"), F.lit(name).alias("reason"))
+        faults = faults.when(outcome == name, F.array(fault))
+    return screened.where(outcome.isin(*REJECTED)).select(*keep, faults.alias("faults"), "payload")
 
 
 def control_totals(screened: DataFrame, *keys: str) -> DataFrame:
@@ -66,31 +94,10 @@ def control_totals(screened: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def faults() -> Column:
-    """What is wrong with a screened event: an array of ``field`` and ``reason``, or null."""
-    outcome = F.col("outcome")
-    of_leaves = F.array(*(_fault(leaf.tag, _fault_of(leaf)) for leaf in _REQUIRED_LEAVES))
-    return (
-        F.when(outcome == "malformed", F.array(_fault("payload", outcome)))
-        .when(outcome == "no_code", F.array(_fault("TrxTypeID", outcome)))
-        .when(outcome == "no_funds", F.array(_fault(ALLOCATIONS, outcome)))
-        .when(outcome == "incomplete", F.filter(of_leaves, lambda each: each["reason"].isNotNull()))
-    )
-
-
-def _fault(field: str, reason: Column) -> Column:
-    return F.named_struct(F.lit("field"), F.lit(field), F.lit("reason"), reason)
-
-
-def _fault_of(leaf: Leaf) -> Column:
-    """The reason why a required leaf fails; null if it does not."""
-    if leaf.repeats_in:
-        return F.when(F.isnull(F.get(leaf.tag, 0)), "missing")
-    text = F.col(f"{leaf.tag}.text" if leaf.kind in (CODED, DATE) else leaf.tag)
-    reason = F.when(F.isnull(text), "missing")
-    if leaf.kind is DATE:
-        unreadable = F.isnull(f"{leaf.tag}.day") & ~text.startswith(NO_DATE_PREFIX)
-        return reason.when(unreadable, "bad_date")
-    if leaf.kind is NUMBER:
-        return reason.when(F.isnull(read_number(text)), "bad_number")
-    return reason
+def _check_sql(leaf: Leaf) -> str:
+    value = f"get(`{leaf.tag}`, 0)" if leaf.repeats_in else f"`{leaf.tag}`"
+    cases = [
+        f"WHEN {condition.format(leaf=value)} THEN '{reason}'"
+        for reason, condition in _LEAF_FAULTS[leaf.kind].items()
+    ]
+    return f"struct('{leaf.tag}' AS field, CASE {' '.join(cases)} END AS reason)"

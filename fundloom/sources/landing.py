@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.arrays import pinned
 from fundloom.functions.markup import inspect_document, split_records
 from fundloom.functions.text import non_empty
 from fundloom.model.events import DOCUMENT_TAG, EVENT_TAG
@@ -40,8 +41,7 @@ def pick_files(files: DataFrame) -> DataFrame:
 def with_document(files: DataFrame) -> DataFrame:
     """Add ``document``: the ``root`` tag and event ``children`` of well-formed content, or null."""
     document = inspect_document(F.col("file_content"), DOCUMENT_TAG, EVENT_TAG)
-    # Filters cannot be pushed through a generator, so they never repeat the parse.
-    return files.withColumn("document", F.explode(F.array(document)))
+    return files.withColumn("document", pinned(document))
 
 
 def explode_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:

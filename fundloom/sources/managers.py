@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.amounts import read_whole_number
+from fundloom.functions.arrays import pinned
 from fundloom.functions.delimited import split_fields
 from fundloom.functions.text import non_empty
 from fundloom.operators.joins import lookup_join
@@ -31,7 +32,7 @@ def parse_manager_lines(lines: DataFrame) -> DataFrame:
         for position, name in enumerate(ENTRY_FIELDS)
     }
     return (
-        lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line"), ","))))
+        lines.withColumn("_fields", pinned(split_fields(F.col("line"), ",")))
         .withColumns({**named, "has_three_fields": has_three})
         .drop("_fields")
     )
