@@ -65,7 +65,7 @@ def element_schema(paths: Iterable[tuple[str, ...]], repeating: Collection[str])
 def framed_by(xml: Column, tag: str) -> Column:
     """Whether the text, white space aside, starts and ends with tags of the given element."""
     last_tag = F.substring_index(xml, "<", -1)
-    closes = last_tag.rlike(rf"(?s)\A(?:/{tag}\s*|{tag}(?:\s.*)?/)>\s*\z")
+    closes = last_tag.rlike(rf"\A(?:/{tag}\s*|{tag}(?:\s(?:{_QUOTED}|[^/>])*+)?/)>\s*\z")
     return closes & xml.rlike(rf"\A\s*+<{tag}[\s/>]")
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from fundloom.functions.markup import start_tag_pattern
 from fundloom.model.events import EVENT_TAG
 from fundloom.operators.joins import broadcast_if_small
+from fundloom.sources.text_files import SPLIT, scan_pieces
 from fundloom.workspace import stage
 
 _END_TAG = f"</{EVENT_TAG}>"
-_SPLIT = ["file_path", "split_start"]
 
 
 def read_xml_records(
@@ -28,7 +28,7 @@ def read_xml_records(
     files that fail it are not opened. The files are read once, into a compressed scratch table,
     because a split's first record number depends on all the splits before it.
     """
-    pieces = stage(_scan_pieces(spark, path, file_filter))
+    pieces = stage(_cut_at_end_tags(spark, path, file_filter))
     splits = broadcast_if_small(stage(_describe_splits(pieces)))
 
     piece = F.col("piece_id")
@@ -37,23 +37,16 @@ def read_xml_records(
     end_tag = F.when(piece == F.col("cut_off_piece"), "").otherwise(_END_TAG)
     return (
         pieces.where("has_record")
-        .join(splits, _SPLIT)
+        .join(splits, SPLIT)
         .select(
             "file_name", record_no.alias("record_no"), F.concat("record", end_tag).alias("payload")
         )
     )
 
 
-def _scan_pieces(spark: SparkSession, path: str, file_filter: Column | None) -> DataFrame:
+def _cut_at_end_tags(spark: SparkSession, path: str, file_filter: Column | None) -> DataFrame:
     """The texts between end tags, with ids that are consecutive within a split."""
-    pieces = spark.read.text(path, lineSep=_END_TAG).select(
-        "_metadata.file_path",
-        # Spark reports the name as a part of a URI, in which a plus sign is itself.
-        F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
-        "_metadata.file_size",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        "value",
-    )
+    pieces = scan_pieces(spark, path, _END_TAG)
     if file_filter is not None:
         pieces = pieces.where(file_filter)
     # The dummy first character keeps a start tag at the very beginning from being passed over.
@@ -67,13 +60,13 @@ def _scan_pieces(spark: SparkSession, path: str, file_filter: Column | None) ->
             }
         )
         .withColumn("has_record", F.col("record").isNotNull())
-        .drop("value")
+        .drop("value", "file_modification_time")
     )
 
 
 def _describe_splits(pieces: DataFrame) -> DataFrame:
     """One row per split, with what is needed to number and close its records."""
-    splits = pieces.groupBy(*_SPLIT, "file_size").agg(
+    splits = pieces.groupBy(*SPLIT, "file_size").agg(
         F.min("piece_id").alias("first_piece"),
         F.max("piece_id").alias("last_piece"),
         F.count_if("has_record").alias("records"),
@@ -90,7 +83,7 @@ def _describe_splits(pieces: DataFrame) -> DataFrame:
     is_last = F.col("split_start") == F.max("split_start").over(Window.partitionBy("file_path"))
     cut_off = is_last & (bytes_so_far > F.col("file_size"))
     return splits.select(
-        *_SPLIT,
+        *SPLIT,
         "first_piece",
         "recordless_pieces",
         F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("records_before"),

@@ -35,3 +35,8 @@ def _close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12)
     return got == wanted
+
+
+def plan_of(frame):
+    """The physical plan as text; after an action on the frame, as it was carried out."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
