@@ -8,9 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a costly value once, however often the body refers to it."""
-    return F.aggregate(F.array(), value, lambda unchanged, _item: unchanged, finish=body)
+def let(value: Column, body: Callable[[Column], Column] | str) -> Column:
+    """Compute a costly value once, however often the body, a Python or SQL lambda, refers to it."""
+    if isinstance(body, str):
+        return F.call_function("aggregate", F.array(), value, F.expr("(same, _) -> same"), F.expr(body))
+    return F.aggregate(F.array(), value, lambda same, _: same, finish=body)
 
 
 def pinned(value: Column) -> Column:

@@ -69,19 +69,14 @@ def framed_by(xml: Column, tag: str) -> Column:
     return closes & xml.rlike(rf"\A\s*+<{tag}[\s/>]")
 
 
-def parse_element(
-    xml: Column, tag: str, schema: StructType, case_sensitive_session: bool = False
-) -> Column:
-    """The content of a text that is exactly one well-formed ``tag`` element; else null.
-
-    In a case-sensitive session the scan for names in the wrong letter case can be left out.
-    """
+def parse_element(xml: Column, tag: str, schema: StructType) -> Column:
+    """The content of a text that is exactly one well-formed ``tag`` element; else null."""
 
     def sole_element(parsed: Column) -> Column:
         return F.when(parsed[_CORRUPT_FIELD].isNull(), only_item(parsed[tag]))
 
     envelope = StructType().add(tag, ArrayType(schema)).add(_CORRUPT_FIELD, StringType())
-    exact = xml if case_sensitive_session else _hide_miscased(xml, set(_names_in(schema)))
+    exact = _hide_miscased(xml, set(_names_in(schema)))
     return let(_parse_enveloped(F.when(framed_by(xml, tag), exact), envelope), sole_element)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import Enum
 
@@ -165,3 +166,24 @@ def leaves_in(repeating: str | None) -> list[str]:
 def leaves_of_kind(kind: Kind) -> list[str]:
     """Tags of the leaves that hold one kind of value."""
     return [tag for tag, leaf in LEAVES.items() if leaf.kind is kind]
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The part of an event that is to be read.
+
+    It is read as a struct of the ``singles`` and, for each repeating element in ``lists``, an
+    array with one struct of the chosen leaves per occurrence.
+    """
+
+    singles: list[str]
+    lists: dict[str, list[str]]
+
+    @classmethod
+    def of(cls, tags: Collection[str]) -> Selection:
+        """Select leaves, and repeating elements whose occurrences are only to be counted."""
+        if unknown := sorted(set(tags) - {*LEAVES, *REPEATING}):
+            raise ValueError(f"undocumented tags: {unknown}")
+        chosen = {home: [tag for tag in leaves_in(home) if tag in tags] for home in (None, *REPEATING)}
+        singles = chosen.pop(None)
+        return cls(singles, {tag: leaves for tag, leaves in chosen.items() if leaves or tag in tags})

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fundloom.functions.arrays import let
 from fundloom.functions.dates import read_date
-from fundloom.functions.markup import ATTRIBUTE_PREFIX, TEXT_FIELD, element_schema, parse_element
-from fundloom.functions.text import WHITE_SPACE
-from fundloom.model.events import CODED, DATE, EVENT_TAG, LEAVES, REPEATING, Leaf, path_of
-
-_CODE_FIELD = f"{ATTRIBUTE_PREFIX}code"
+from fundloom.model.events import DATE, LEAVES, REPEATING, Selection
+from fundloom.parsing.general import read_any
+from fundloom.parsing.regular import read_regular
 
 
 def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
@@ -28,62 +25,33 @@ def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
     * a leaf under a repeating element, an array of such values, one per element, never null;
     * a repeating element itself, the number of its occurrences.
 
-    Everything is missing in a malformed event. Only the given tags are converted, which is several
-    times faster than converting all, but the whole payload is always checked.
+    Everything is missing in a malformed event. Only the given tags are converted, but the whole
+    payload is always checked.
     """
     tags = list(dict.fromkeys(tags))
-    case_sensitive = rows.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-    event = parse_element(F.col("payload"), EVENT_TAG, _event_schema(tags), case_sensitive)
-    values = ["event IS NOT NULL AS well_formed", *(f"{_column_sql(tag)} AS `{tag}`" for tag in tags)]
-    to_leaves = F.expr(f"event -> struct({', '.join(values)})")
-    leaves = F.call_function("transform", F.array(event), to_leaves)
-    if dates := [tag for tag in tags if tag in LEAVES and LEAVES[tag].kind is DATE]:
-        leaves = F.transform(leaves, lambda texts: _with_days(texts, dates))
+    selection, payload = Selection.of(tags), F.col("payload")
+    event = F.coalesce(read_regular(payload, selection), read_any(payload, selection))
+    dates = [tag for tag in selection.singles if LEAVES[tag].kind is DATE]
+
+    def with_dates(values: Column) -> Column:
+        members = [values.alias("values")]
+        if dates:
+            texts = F.array(*(values[tag] for tag in dates))
+            members.append(F.transform(texts, read_date).alias("dates"))
+        return F.struct(*members)
+
+    columns = ["event.values IS NOT NULL AS well_formed"]
+    columns += [f"{_column_sql(tag, dates)} AS `{tag}`" for tag in tags]
+    row = let(let(event, with_dates), f"event -> struct({', '.join(columns)})")
     # Filters cannot be pushed into a generator, so they never repeat any of this work.
-    return rows.select("*", F.inline(leaves))
-
-
-def _with_days(leaves: Column, dates: list[str]) -> Column:
-    def put_back(values: Column) -> Column:
-        updated = leaves
-        for position, tag in enumerate(dates):
-            updated = updated.withField(tag, values[position])
-        return updated
-
-    return let(F.transform(F.array(*(leaves[tag] for tag in dates)), read_date), put_back)
-
+    return rows.select("*", F.inline(F.array(row)))
 
-def _event_schema(tags: list[str]) -> StructType:
-    coded = [tag for tag in tags if tag in LEAVES and LEAVES[tag].kind is CODED]
-    paths = [
-        (TEXT_FIELD,),
-        *((*path_of(tag), TEXT_FIELD) for tag in tags),
-        *((*path_of(tag), _CODE_FIELD) for tag in coded),
-    ]
-    return element_schema(paths, REPEATING)
 
-
-def _column_sql(tag: str) -> str:
+def _column_sql(tag: str, dates: Sequence[str]) -> str:
+    if tag in dates:
+        return f"event.dates[{dates.index(tag)}]"
     if tag in REPEATING:
-        return f"coalesce(array_size({_element_sql('event', path_of(tag))}), 0)"
-    leaf = LEAVES[tag]
-    if leaf.repeats_in is None:
-        return _value_sql(leaf, _element_sql("event", leaf.path))
-    list_path = path_of(leaf.repeats_in)
-    value = _value_sql(leaf, _element_sql("item", leaf.path[len(list_path) :]))
-    return f"coalesce(transform({_element_sql('event', list_path)}, item -> {value}), array())"
-
-
-def _element_sql(start: str, path: tuple[str, ...]) -> str:
-    return start + "".join(f".`{tag}`" for tag in path)
-
-
-def _value_sql(leaf: Leaf, element: str) -> str:
-    # Null if the element holds nothing but white space.
-    text = f"btrim(array_join({element}.`{TEXT_FIELD}`, ''), {WHITE_SPACE!r})"
-    if leaf.kind is CODED:
-        code = f"{element}.`{_CODE_FIELD}`"
-        value = f"named_struct('code', {code}, 'text', if({code} IS NULL, NULL, {text}))"
-    else:
-        value = f"coalesce({text}, '')"
-    return f"if({element} IS NULL, NULL, {value})"
+        return f"coalesce(array_size(event.values.`{tag}`), 0)"
+    if repeating := LEAVES[tag].repeats_in:
+        return f"coalesce(event.values.`{repeating}`.`{tag}`, array())"
+    return f"event.values.`{tag}`"

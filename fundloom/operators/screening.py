@@ -43,7 +43,7 @@ def inspect_events(rows: DataFrame, tags: Iterable[str] = ()) -> DataFrame:
     """Parse the required leaves and any further tags; add ``trx_code`` and ``leaf_faults``."""
     events = parse_events(rows, [ALLOCATIONS, *(leaf.tag for leaf in _REQUIRED_LEAVES), *tags])
     checks = ", ".join(map(_check_sql, _REQUIRED_LEAVES))
-    leaf_faults = F.expr(f"filter(array({checks}), finding -> finding.reason IS NOT NULL)")
+    leaf_faults = F.expr(f"filter(array({checks}), fault -> fault IS NOT NULL)")
     return events.select(
         "*", TRX_CODE.column().alias("trx_code"), pinned(leaf_faults).alias("leaf_faults")
     )
@@ -97,7 +97,7 @@ def control_totals(screened: DataFrame, *keys: str) -> DataFrame:
 def _check_sql(leaf: Leaf) -> str:
     value = f"get(`{leaf.tag}`, 0)" if leaf.repeats_in else f"`{leaf.tag}`"
     cases = [
-        f"WHEN {condition.format(leaf=value)} THEN '{reason}'"
-        for reason, condition in _LEAF_FAULTS[leaf.kind].items()
+        f"WHEN {test.format(leaf=value)} THEN struct('{leaf.tag}' AS field, '{reason}' AS reason)"
+        for reason, test in _LEAF_FAULTS[leaf.kind].items()
     ]
-    return f"struct('{leaf.tag}' AS field, CASE {' '.join(cases)} END AS reason)"
+    return f"CASE {' '.join(cases)} END"

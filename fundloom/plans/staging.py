@@ -155,11 +155,9 @@ def merge_fund_rows(table: VersionedTable, load: DataFrame, codes: DataFrame) ->
 
 def _newest_fund_rows(rows: DataFrame) -> DataFrame:
     # A transaction has the rows of at most two events here: the stored one and the incoming one.
-    transaction = Window.partitionBy("TRANS_SEQ_NUM")
-    position = Window.partitionBy("TRANS_SEQ_NUM", "fund_pos").orderBy(F.desc("event_id"))
-    current = (F.col("event_id") == F.max("event_id").over(transaction)) & (
-        F.row_number().over(position) == 1
-    )
+    newest_first = Window.partitionBy("TRANS_SEQ_NUM").orderBy(F.desc("event_id"), "fund_pos")
+    repeated = F.lag("fund_pos").over(newest_first).eqNullSafe(F.col("fund_pos"))
+    current = (F.col("event_id") == F.first("event_id").over(newest_first)) & ~repeated
     return rows.withColumn("current", current).where("current").drop("current")
 
 

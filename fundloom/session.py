@@ -7,8 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # from_xml then tells tags apart by case itself, which saves a scan of every payload.
-    "spark.sql.caseSensitive": "true",
     # XML compresses twentyfold and is costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     "spark.sql.files.maxPartitionBytes": str(32 * 1024 * 1024),

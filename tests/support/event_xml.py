@@ -38,6 +38,12 @@ IN_ITEM = {
     "FundResultsDtlData": "FundType GainLoss IndexFee AmountProcessed",
 }
 
+# The order in which the source usually writes the elements that have children.
+_USUAL_ORDER = """
+    PolicyHdrData PolicyCovHdr PolicyPremValues PolicyHdrPartyRole PolicyHdrCashDtl PolicyFundAlloc
+    DisbHdr TrxHdr TrxHdrData TrxHdrCashDtl TrxHdrDisburse TrxHdrPaymt TrxRes
+""".split()
+
 
 def _leaf_paths(groups):
     return {
@@ -132,7 +138,8 @@ def _tree(values):
 
 
 def _render(tree):
-    return "".join(_element(tag, value) for tag, value in tree.items())
+    tags = sorted(tree, key=lambda tag: _USUAL_ORDER.index(tag) if tag in _USUAL_ORDER else 0)
+    return "".join(_element(tag, tree[tag]) for tag in tags)
 
 
 def _element(tag, value):

@@ -155,6 +155,8 @@ def _irregular():
         edited(205, "IssueAge>", "issueAge>"),
         edited(206, "<LOB code=", "<LOB CODE="),
         edited(207, '<Status code="A"', "<Status\nid='3' code = 'A'"),
+        event(TrxNum=None).replace(END_TAG, f"<TrxNum>209</TrxNum>{END_TAG}"),
+        edited(210, "</PolicyCovHdr>", "</PolicyCovHdr><PolicyCovHdr></PolicyCovHdr>"),
         edited(208, "<CommissionableEvent>", '<CommissionableEvent version="2">'),
     ]
 

@@ -15,6 +15,7 @@ from fundloom.functions.growth import solve_daily_growth
 from tests.support.by_hand import BLANKS, fields_of, money, number, shape_and_day
 from tests.support.compare import assert_rows
 from tests.support.extract_by_hand import line_of
+from tests.support.mutate import mutations
 
 
 @pytest.fixture
@@ -29,18 +30,6 @@ def check(spark):
     return compare
 
 
-def mutations(seeds, pieces, count):
-    """The seeds, and copies with a few characters dropped or replaced by pieces on purpose."""
-    chance, mutated = random.Random(3), set(seeds)
-    while len(mutated) < count:
-        value = chance.choice(seeds)
-        for _ in range(chance.choice([1, 1, 2, 3])):
-            at = chance.randrange(len(value) + 1)
-            value = value[:at] + chance.choice(["", *pieces]) + value[at + chance.randrange(2) :]
-        mutated.add(value)
-    return sorted(mutated)
-
-
 def test_dates_are_taken_as_written(check):
     spellings = {
         "2023-01-24T23:30:00-0500": "20230124",
@@ -129,7 +118,10 @@ def test_lines_are_joined_as_the_csv_module_does(check):
     chance = random.Random(9)
     cells = [None, "", " a ", "#", "a|b", 'say "x"', "a\nb", "a\r", "back\\", "🌱", *"plain" * 8]
     rows = [[chance.choice(cells) for _ in range(30)] for _ in range(300)]
-    joined = lambda row: delimited.join_fields([row[n] for n in range(30)], "|")
+
+    def joined(row):
+        return delimited.join_fields([row[position] for position in range(30)], "|")
+
     check(rows, joined, line_of, "array<string>")
 
 
