@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--output", required=True, help="folder for the file and its controls")
     extract.add_argument("--name-pattern", default=ExtractSettings.name_pattern)
     extract.add_argument("--all-files", action="store_true", help="take every match, not the first")
-    extract.add_argument("--file-prefix", default=ExtractSettings.file_prefix)
+    extract.add_argument("--output-name", default=ExtractSettings.output_name)
     codes = extract.add_mutually_exclusive_group(required=True)
     codes.add_argument("--code-table", help="Parquet copy of the code table")
     codes.add_argument("--code-database", help="JSON file with url, schema and JDBC properties")
@@ -73,7 +73,11 @@ def _parser() -> argparse.ArgumentParser:
 def _extract(options: argparse.Namespace) -> None:
     spark = build_session("fundloom extract")
     settings = ExtractSettings(
-        options.landing, options.output, options.name_pattern, options.all_files, options.file_prefix
+        landing_dir=options.landing,
+        output_dir=options.output,
+        name_pattern=options.name_pattern,
+        all_files=options.all_files,
+        output_name=options.output_name,
     )
     parameters = read_parameter_file(spark, options.params)
     run_extract(spark, settings, parameters, _code_table(spark, options)).show(truncate=False)

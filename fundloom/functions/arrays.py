@@ -8,22 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column] | str) -> Column:
-    """Compute a costly value once, however often the body, a Python or SQL lambda, refers to it."""
-    if isinstance(body, str):
-        return F.call_function("aggregate", F.array(), value, F.expr("(same, _) -> same"), F.expr(body))
-    return F.aggregate(F.array(), value, lambda same, _: same, finish=body)
-
-
-def pinned(value: Column) -> Column:
-    """The value as a one-row generator, for ``select`` or ``withColumn``.
-
-    Spark copies an ordinary column's whole expression into every filter and join that uses it.
-    A generated column it has to compute once, where it stands.
-    """
-    return F.explode(F.array(value))
-
-
 def first_item(items: Column) -> Column:
     """The first item; null for an empty list."""
     return F.get(items, 0)

@@ -56,8 +56,8 @@ def read_date(text: Column) -> Column:
 
 def read_eight_digit_day(text: Column) -> Column:
     """The day of a text that is exactly yyyyMMdd, else null. The year 1900 is ordinary here."""
-    pattern = rf"\A({_YEAR})(\d\d)(\d\d)\z"
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$1-$2-$3")).try_cast("date")
+    parts = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    return F.when(matches(text, rf"{_YEAR}\d{{4}}"), F.concat_ws("-", *parts)).try_cast("date")
 
 
 def eight_digits(day: Column) -> Column:
@@ -65,6 +65,11 @@ def eight_digits(day: Column) -> Column:
     return F.replace(day.cast("string"), F.lit("-"))
 
 
+def states_a_date(date: Column) -> Column:
+    """Whether a date value has a text, readable or not, other than "no date"."""
+    return (date["text"] != "") & ~date["text"].startswith(NO_DATE_PREFIX)
+
+
 def normalised_date(date: Column) -> Column:
     """A date value as yyyyMMdd; zeros if it says "no date", null if it is unreadable."""
     says_no_date = date["text"].startswith(NO_DATE_PREFIX)

@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from fundloom.functions.arrays import let, only_item
+from fundloom.functions.arrays import only_item
+from fundloom.functions.once import let
 
 # Field names for an element's text and attributes. No XML tag can start with these characters.
 TEXT_FIELD = "#text"
@@ -103,12 +104,14 @@ def inspect_document(xml: Column, root: str, child: str) -> Column:
         children = _count(F.get(parsed[root], 0)[child])
         return F.when(well_formed, F.struct(root_tag.alias("root"), children.alias("children")))
 
-    return let(_parse_enveloped(_hide_miscased(body, {root, child}), envelope), summarise)
+    exact = let(body, lambda text: _hide_miscased(text, {root, child}))
+    return let(_parse_enveloped(exact, envelope), summarise)
 
 
-def start_tag_pattern(tag: str) -> str:
-    """A regular expression for an element's start tag, unless that is self-closed."""
-    return rf"<{tag}(?:\s(?:{_QUOTED}|[^>])*+)?(?<!/)>"
+def from_start_tag(text: Column, tag: str) -> Column:
+    """The text from its first ``tag`` start tag on, self-closed ones aside; null without one."""
+    start_tag = rf"<{tag}(?=(?:\s(?:{_QUOTED}|[^>])*+)?(?<!/)>)"
+    return F.concat(F.lit(f"<{tag}"), F.get(F.split(text, start_tag, 2), 1))
 
 
 def split_records(xml: Column, tag: str) -> Column:
@@ -116,8 +119,16 @@ def split_records(xml: Column, tag: str) -> Column:
 
     This looks at no other markup, so a malformed record cannot spoil its neighbours.
     """
-    body = rf"(?:[^<]++|<(?!/{tag}>))*+"
-    return F.regexp_extract_all(xml, F.lit(f"{start_tag_pattern(tag)}{body}(?:</{tag}>)?"), 0)
+    end_tag = f"</{tag}>"
+
+    def records(pieces: Column) -> Column:
+        def record(piece: Column, position: Column) -> Column:
+            ending = F.when(position < F.size(pieces) - 1, end_tag).otherwise("")
+            return F.concat(from_start_tag(piece, tag), ending)
+
+        return F.array_compact(F.transform(pieces, record))
+
+    return let(F.split(xml, end_tag), records)
 
 
 def _parse_enveloped(xml: Column, envelope: StructType) -> Column:

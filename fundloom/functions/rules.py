@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundloom.functions.amounts import read_number, shortest_spelling
 from fundloom.functions.arrays import first_position
+from fundloom.functions.once import let
 from fundloom.functions.text import pad_left
 
 # Transaction codes that reports treat alike.
@@ -81,16 +84,16 @@ def owner_state(role_types: Column, states: Column) -> Column:
 
 def loss_part(number_text: Column) -> Column:
     """The number, respelled, if it is negative."""
-    number = read_number(number_text)
-    return F.when(number < 0, shortest_spelling(number_text.try_cast("double")))
+    return _spelled_if(number_text, lambda number: number < 0)
 
 
 def profit_part(number_text: Column) -> Column:
     """The number, respelled, if it is zero or more. Spark sorts NaN above all numbers."""
-    number = read_number(number_text)
-    return F.when(
-        (number >= 0) & ~F.isnan(number), shortest_spelling(number_text.try_cast("double"))
-    )
+    return _spelled_if(number_text, lambda number: (number >= 0) & ~F.isnan(number))
+
+
+def _spelled_if(number_text: Column, condition: Callable[[Column], Column]) -> Column:
+    return let(read_number(number_text), lambda n: F.when(condition(n), shortest_spelling(n)))
 
 
 def _coded(code: str, text: str) -> Column:

@@ -25,7 +25,7 @@ MIN_TRANSACTIONS = 3
 def policy_activity_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cluster active policies by their mix of transactions; write each segment's centre and size."""
+    """Cluster active policies by their mix of transactions; write the centres and sizes."""
     shares = [
         (F.count_if(F.col("trx_code").isin(*codes)) / F.count("*")).alias(name)
         for name, codes in SHARES.items()
@@ -55,5 +55,7 @@ def assign_segments(policies: DataFrame) -> DataFrame:
         return policies.withColumn("segment", F.lit(0))
     mix = array_to_vector(F.array(*SHARES))
     mixes = policies.groupBy(*SHARES).count().withColumn("mix", mix)
-    k_means = KMeans(k=SEGMENTS, featuresCol="mix", weightCol="count", predictionCol="segment", seed=1)
+    k_means = KMeans(
+        k=SEGMENTS, featuresCol="mix", weightCol="count", predictionCol="segment", seed=1
+    )
     return k_means.fit(mixes).transform(policies.withColumn("mix", mix)).drop("mix")

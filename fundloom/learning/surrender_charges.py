@@ -2,12 +2,12 @@
 
 A plan charges a share of the withdrawal that falls with every policy year until it is nothing.
 The model is that schedule, recovered by medians, which the waived and wrong charges among the
-learning cases do not pull aside.
+learning cases do not pull aside. It is a small table, which actuaries can read and correct.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions import rules
@@ -20,20 +20,21 @@ from fundloom.workspace import output_folder, stage
 
 # With fewer cases than this, a plan's year is read off the plan's line instead.
 _MIN_CASES = 3
-
-# The schedule's kinds of entries with the columns that select one, the most specific first.
-_LEVELS = {
-    "plan_year": ("plan_code", "policy_year"),
-    "plan": ("plan_code",),
-    "year": ("policy_year",),
-    "overall": (),
-}
+_PLAN_YEAR = ["plan_code", "policy_year"]
 
 
 def surrender_charge_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn and save the charge schedule; return held-out cases with their ``expected`` charge."""
+    learning, held_out = split_cases(stage(_read_cases(spark, data_dir)))
+    folder = output_folder(spark, "surrender_charge_model", output_dir)
+    schedule = write_table(learn_schedule(learning), f"{folder}/model")
+    return expect_charges(schedule, held_out).drop("plan_code", "policy_year")
+
+
+def _read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The withdrawals and surrenders whose amount and charge are known."""
     transactions = read_transactions(
         spark,
         data_dir,
@@ -43,29 +44,33 @@ def surrender_charge_model(
         facts.PLAN_CODE,
         facts.POLICY_YEAR,
     )
-    cases = (
+    withdrawn = -F.col("gross")
+    return (
         transactions.where(F.col("trx_code").isin(rules.PARTIAL_WITHDRAWAL, rules.SURRENDER))
-        .where(~F.col("is_reversal") & (F.col("gross") < 0) & F.col("charge").isNotNull())
-        .select("trx_num", (-F.col("gross")).alias("withdrawn"), "charge", "plan_code", "policy_year")
+        .where(~F.col("is_reversal") & (withdrawn > 0) & F.col("charge").isNotNull())
+        .select("trx_num", withdrawn.alias("withdrawn"), "charge", "plan_code", "policy_year")
     )
-    learning, held_out = split_cases(stage(cases))
-    folder = output_folder(spark, "surrender_charge_model", output_dir)
-    schedule = write_table(learn_schedule(learning), f"{folder}/model")
-    return expect_charges(schedule, held_out).drop("plan_code", "policy_year")
 
 
 def learn_schedule(cases: DataFrame) -> DataFrame:
-    """The model as a table: at each ``level``, a ``rate`` that changes by ``step`` each year."""
-    rate = F.percentile_approx(F.col("charge").cast("double") / F.col("withdrawn"), 0.5)
-    groups = [[F.col(name) for name in keys] for keys in _LEVELS.values() if keys != ("plan_code",)]
+    """The model: charge rates at four values of ``level``, from the most specific to the least.
+
+    * ``plan_year``: the median rate of a plan in a policy year;
+    * ``plan``: a line through these, as the ``rate`` of year 0 and its yearly ``step``;
+    * ``year``: the median rate of all plans in a policy year;
+    * ``overall``: the median rate of all cases.
+    """
+    plan, year = F.col("plan_code"), F.col("policy_year")
     level = (
-        F.when(F.grouping("plan_code") == 0, "plan_year")
-        .when(F.grouping("policy_year") == 0, "year")
+        F.when(F.grouping(plan) == 0, "plan_year")
+        .when(F.grouping(year) == 0, "year")
         .otherwise("overall")
     )
     medians = stage(
-        cases.groupingSets(groups, "plan_code", "policy_year").agg(
-            level.alias("level"), rate.alias("rate"), F.count("*").alias("cases")
+        cases.groupingSets([[plan, year], [year], []], plan, year).agg(
+            level.alias("level"),
+            _median(F.col("charge").cast("double") / F.col("withdrawn")).alias("rate"),
+            F.count("*").alias("cases"),
         )
     )
     of_plans = F.col("level") == "plan_year"
@@ -73,33 +78,39 @@ def learn_schedule(cases: DataFrame) -> DataFrame:
     return trusted.unionByName(_fit_lines(medians.where(of_plans)), allowMissingColumns=True)
 
 
+def expect_charges(schedule: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add the ``expected`` charge, by the most specific entry of a stored schedule that fits."""
+    entries = broadcast_if_small(schedule)
+
+    def at_level(level: str, *columns: str) -> DataFrame:
+        return entries.where(F.col("level") == level).select(*columns, F.col("rate").alias(level))
+
+    rated = (
+        cases.join(at_level("plan_year", *_PLAN_YEAR), _PLAN_YEAR, "left")
+        .join(at_level("plan", "plan_code", "step"), "plan_code", "left")
+        .join(at_level("year", "policy_year"), "policy_year", "left")
+    )
+    on_line = F.col("plan") + F.col("step") * F.col("policy_year")
+    overall = schedule.where(F.col("level") == "overall").select("rate").scalar()
+    rate = F.coalesce("plan_year", on_line, "year", overall)
+    share = F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0))
+    return rated.select(*cases.columns, (share * F.col("withdrawn")).alias("expected"))
+
+
 def _fit_lines(plan_years: DataFrame) -> DataFrame:
     """A line through the charged years of each plan. All plans share the usual yearly step."""
     charged = plan_years.dropna().where(F.col("rate") > 0)
     years = Window.partitionBy("plan_code").orderBy("policy_year")
     rate, year = F.col("rate"), F.col("policy_year")
     slope = F.try_divide(rate - F.first(rate).over(years), year - F.first(year).over(years))
-    usual = F.coalesce(F.percentile_approx("slope", 0.5), F.lit(0.0))
-    step = charged.select(slope.alias("slope")).agg(usual).scalar()
+    usual_step = charged.select(slope.alias("slope")).agg(_median(F.col("slope"))).scalar()
     return (
-        charged.withColumn("step", step)
-        .groupBy(F.lit("plan").alias("level"), "plan_code", "step")
-        .agg(F.percentile_approx(rate - F.col("step") * year, 0.5).alias("rate"))
+        charged.withColumn("step", F.coalesce(usual_step, F.lit(0.0)))
+        .groupBy("plan_code", "step")
+        .agg(F.lit("plan").alias("level"), _median(rate - F.col("step") * year).alias("rate"))
     )
 
 
-def expect_charges(schedule: DataFrame, cases: DataFrame) -> DataFrame:
-    """Add the ``expected`` charge, by the most specific entry of a stored schedule that fits."""
-    schedule = broadcast_if_small(schedule)
-    step = F.col("step")
-    entry_rate = F.col("rate") + F.when(step.isNull(), 0.0).otherwise(step * F.col("policy_year"))
-    rated = cases.withColumn("best_rate", F.lit(None).cast("double"))
-    for level, keys in _LEVELS.items():
-        entries = schedule.where(F.col("level") == level).select(*keys, "rate", "step")
-        if keys:
-            rated = rated.join(entries, list(keys), "left")
-        else:
-            entry_rate = entries.select("rate").scalar()
-        rated = rated.select(*cases.columns, F.coalesce("best_rate", entry_rate).alias("best_rate"))
-    share = F.least(F.greatest("best_rate", F.lit(0.0)), F.lit(1.0))
-    return rated.select(*cases.columns, (share * F.col("withdrawn")).alias("expected"))
+def _median(value: Column) -> Column:
+    """Aggregate: the median by a mergeable summary, so that no group is held in one task."""
+    return F.percentile_approx(value, 0.5)

@@ -19,6 +19,8 @@ from fundloom.operators.joins import lookup_join
 from fundloom.sources.archive import read_transactions
 from fundloom.workspace import stage
 
+_GROUPS = {"plan": "plan_code", "policy": "policy_number"}
+
 # The plan counts as much as this many of the policy's own transactions.
 _PLAN_WEIGHT = 2.0
 
@@ -55,7 +57,7 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         {"amount": F.log1p(F.abs("gross")), "timing": F.asinh(days_back)}
     )
     compared = measured
-    for group, key in {"plan": "plan_code", "policy": "policy_number"}.items():
+    for group, key in _GROUPS.items():
         keys = [key, "trx_code"]
         compared = lookup_join(compared, _moments(measured, keys, group), keys)
 
@@ -104,12 +106,14 @@ def _fund_surprises(transactions: DataFrame) -> DataFrame:
     uses = transactions.select(
         "trx_num", "plan_code", "policy_number", F.posexplode("funds").alias("position", "fund")
     )
+    transaction_count = F.count_if(F.col("position") == 0)
     compared = uses
-    for group, key in {"plan": "plan_code", "policy": "policy_number"}.items():
+    for group, key in _GROUPS.items():
         using = uses.groupBy(key, "fund").agg((F.count("*") - 1).alias(f"{group}_using"))
-        others = uses.groupBy(key).agg((F.count_if(F.col("position") == 0) - 1).alias(f"{group}_all"))
+        others = uses.groupBy(key).agg((transaction_count - 1).alias(f"{group}_all"))
         compared = lookup_join(compared, lookup_join(using, others, [key]), [key, "fund"])
 
-    in_plan = (F.col("plan_using") + 1) / (F.col("plan_all") + 2)
-    in_policy = (F.col("policy_using") + _PLAN_WEIGHT * in_plan) / (F.col("policy_all") + _PLAN_WEIGHT)
-    return compared.groupBy("trx_num").agg(F.max(-F.log(in_policy)).alias("fund"))
+    share_in_plan = (F.col("plan_using") + 1) / (F.col("plan_all") + 2)
+    times_used = F.col("policy_using") + _PLAN_WEIGHT * share_in_plan
+    share = times_used / (F.col("policy_all") + _PLAN_WEIGHT)
+    return compared.groupBy("trx_num").agg(F.max(-F.log(share)).alias("fund"))

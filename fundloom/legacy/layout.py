@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.model.events import ALLOCATIONS
 from fundloom.model.extract import EXTRACT, MAPPING
-from fundloom.model.fields import Field, constant
+from fundloom.model.fields import Field, constant, either, field
 
 
 def _empty_as_none(name: str) -> Field:
@@ -39,14 +39,8 @@ MULTI_FUND_FAULTS = (
     ),
 )
 
+HAS_SEVERAL_FUNDS = field("has_several_funds", ALLOCATIONS, rule=lambda count: count > 1)
 
-def _with_fault(faulty: Field) -> Field:
-    correct = EXTRACT[faulty.name]
-
-    def either(allocations: Column, *_sources: Column) -> Column:
-        return F.when(allocations > 1, faulty.column()).otherwise(correct.column())
-
-    return Field(faulty.name, (ALLOCATIONS, *correct.sources), either)
-
-
-LEGACY_EXTRACT = EXTRACT.replacing(*map(_with_fault, MULTI_FUND_FAULTS))
+LEGACY_EXTRACT = EXTRACT.replacing(
+    *(either(HAS_SEVERAL_FUNDS, fault, EXTRACT[fault.name]) for fault in MULTI_FUND_FAULTS)
+)

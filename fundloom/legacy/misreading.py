@@ -7,6 +7,7 @@ as a list if it was repeated, and did not check which of them it had.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from xml.etree.ElementTree import Element, SubElement, TreeBuilder, tostring
 from xml.parsers import expat
 
@@ -27,10 +28,11 @@ _DOCUMENTED_PATHS = {
 
 def as_misread(payload: Column) -> Column:
     """The event's XML after the legacy misreadings. A malformed event stays as it is."""
-    return F.udf(_rewrite, "string", useArrow=True)(payload)
+    rewritten = F.pandas_udf(lambda payloads: payloads.map(_rewrite), "string")(payload)
+    return F.coalesce(rewritten, payload)
 
 
-def _rewrite(payload: str) -> str:
+def _rewrite(payload: str) -> str | None:
     builder, parser = TreeBuilder(), expat.ParserCreate()
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
@@ -38,27 +40,36 @@ def _rewrite(payload: str) -> str:
     try:
         parser.Parse(payload, True)
     except expat.ExpatError:
-        return payload
+        return None
     event = builder.close()
-    _misread_children(event, ())
-    return tostring(event, encoding="unicode").replace("\r", "&#13;")
-
-
-def _misread_children(parent: Element, parent_path: tuple[str, ...]) -> None:
+    misreadings = list(_misreadings(event, ()))
+    for parent, elements, texts in misreadings:
+        for element in elements:
+            parent.remove(element)
+        for text in texts:
+            SubElement(parent, elements[0].tag).text = text
+    return tostring(event, encoding="unicode").replace("\r", "&#13;") if misreadings else None
+
+
+def _misreadings(
+    parent: Element, parent_path: tuple[str, ...]
+) -> Iterator[tuple[Element, list[Element], list[str]]]:
+    """Each parent with its misread children, and the texts of the elements that replace them."""
     for tag, elements in _children_by_tag(parent).items():
         path = (*parent_path, tag)
         if path in _PLAIN_PATHS:
             # A dictionary or a list went into the file as Python prints it.
-            _replace(parent, elements, [str(_held_as(elements) or "")])
+            if len(elements) > 1 or len(elements[0]) or elements[0].attrib:
+                yield parent, elements, [str(_held_as(elements))]
         elif len(elements) > 1 and tag not in REPEATING:
             # Nothing below an unexpected list could be found.
-            _replace(parent, elements, [])
+            yield parent, elements, []
         elif tag == ALLOCATIONS and len(elements) == 1 and len(_held_as(elements) or "") != 1:
             # The parts of a lone allocation were counted as so many allocations without values.
-            _replace(parent, elements, [""] * len(_held_as(elements) or ""))
+            yield parent, elements, [""] * len(_held_as(elements) or "")
         elif path in _DOCUMENTED_PATHS:
             for element in elements:
-                _misread_children(element, path)
+                yield from _misreadings(element, path)
 
 
 def _held_as(elements: list[Element]) -> str | dict | list | None:
@@ -78,10 +89,3 @@ def _children_by_tag(parent: Element) -> dict[str, list[Element]]:
     for child in parent:
         children.setdefault(child.tag, []).append(child)
     return children
-
-
-def _replace(parent: Element, elements: list[Element], texts: list[str]) -> None:
-    for element in elements:
-        parent.remove(element)
-    for text in texts:
-        SubElement(parent, elements[0].tag).text = text

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.rules import owner_state
-from fundloom.legacy.layout import LEGACY_EXTRACT, MULTI_FUND_FAULTS
+from fundloom.legacy.layout import HAS_SEVERAL_FUNDS, LEGACY_EXTRACT, MULTI_FUND_FAULTS
 from fundloom.legacy.misreading import as_misread
-from fundloom.model import facts
 from fundloom.model.events import DOCUMENT_TAG
 from fundloom.model.extract import EXTRACT
 from fundloom.model.fields import field
@@ -22,8 +21,8 @@ from fundloom.sinks.delimited import (
     record_line,
     write_extract_files,
 )
-from fundloom.sources.landing import batch_files, explode_records, with_document
-from fundloom.sources.tables import read_archive, read_codes, read_landing_files
+from fundloom.sources.landing import batch_files, explode_records, pick_files, with_document
+from fundloom.sources.tables import read_archive, read_codes, read_landing_files, read_table
 from fundloom.workspace import output_folder, stage
 
 _OWNER_COLUMNS = ("RESDNT_ST", "RESDNT_ST_DESC")
@@ -33,7 +32,7 @@ def legacy_extract_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the legacy extract got wrong in events of several funds, old and new."""
     names = [fault.name for fault in MULTI_FUND_FAULTS]
     old_fields = [fault.named(f"old_{fault.name}") for fault in MULTI_FUND_FAULTS]
-    layout = EXTRACT.only(*names).plus(*old_fields, facts.ALLOCATIONS)
+    layout = EXTRACT.only(*names).plus(*old_fields, HAS_SEVERAL_FUNDS)
     rows = extract_rows(read_archive(spark, data_dir), read_codes(spark, data_dir), layout)
     cells = [
         F.struct(
@@ -44,7 +43,7 @@ def legacy_extract_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in names
     ]
     return (
-        rows.where(F.col("allocations") > 1)
+        rows.where(HAS_SEVERAL_FUNDS.name)
         .select("event_id", "fund_pos", F.inline(F.array(*cells)))
         .where(F.col("old_value") != F.col("new_value"))
     )
@@ -53,9 +52,11 @@ def legacy_extract_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_identical_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write, for every landed batch file, the bytes that the legacy extract made of it.
+    """The lines that the legacy extract makes of each landed batch file, the header as line 0.
+
+    Those of the file that a date's run takes are also written out, so that the output folder can
+    be compared with the legacy one byte for byte.
 
-    Each goes to the folder ``<file_id>``; the result has their lines, the header as line 0.
     Beside its faults in single cells, the legacy extract left no file at all for a document that
     is malformed anywhere or has just one event. It also took a file's columns from the first row:
     owner columns that this row lacked were left out, and a later row that had them ended the run.
@@ -65,8 +66,8 @@ def legacy_identical_extract(
         (F.col("document.root") == DOCUMENT_TAG) & (F.col("document.children") > 1)
     ).select("file_id", extract_file_name(F.col("batch_date")).alias("output_name"), "file_content")
     records = explode_records(readable).withColumn("payload", as_misread(F.col("payload")))
-    layout = LEGACY_EXTRACT.plus(field("owner_columns", "RoleType", "AddressState", rule=_count_set))
-    rows = extract_rows(records, read_codes(spark, data_dir), layout)
+    owner_columns = field("owner_columns", "RoleType", "AddressState", rule=_count_set)
+    rows = extract_rows(records, read_codes(spark, data_dir), LEGACY_EXTRACT.plus(owner_columns))
 
     # These windows hold the rows of one document, which came as a single value.
     in_order = Window.partitionBy("file_id").orderBy("record_no", "fund_pos")
@@ -84,10 +85,11 @@ def legacy_identical_extract(
     header = F.struct(F.lit(0).alias("line_no"), _line(header_line, width).alias("line"))
     with_header = F.when(F.col("line_no") == 1, F.array(header, record)).otherwise(F.array(record))
     lines = stage(finished.select("file_id", "output_name", F.inline(with_header)))
+    picks = pick_files(read_table(spark, data_dir, "landing_files"))
     write_extract_files(
-        lines,
+        lines.join(picks, "file_id", "left_semi"),
         output_folder(spark, "legacy_identical_extract", output_dir),
-        F.concat_ws("/", F.col("file_id").cast("string"), "output_name"),
+        F.col("output_name"),
         ["line_no"],
     )
     return lines

@@ -184,6 +184,9 @@ class Selection:
         """Select leaves, and repeating elements whose occurrences are only to be counted."""
         if unknown := sorted(set(tags) - {*LEAVES, *REPEATING}):
             raise ValueError(f"undocumented tags: {unknown}")
-        chosen = {home: [tag for tag in leaves_in(home) if tag in tags] for home in (None, *REPEATING)}
-        singles = chosen.pop(None)
-        return cls(singles, {tag: leaves for tag, leaves in chosen.items() if leaves or tag in tags})
+
+        def chosen(repeating: str | None) -> list[str]:
+            return [tag for tag in leaves_in(repeating) if tag in tags]
+
+        lists = {tag: chosen(tag) for tag in REPEATING if tag in tags or chosen(tag)}
+        return cls(chosen(None), lists)

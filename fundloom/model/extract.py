@@ -16,7 +16,7 @@ from fundloom.functions import rules
 from fundloom.functions.arrays import first_item, only_item
 from fundloom.functions.dates import normalised_date
 from fundloom.model.facts import RECLASSIFICATION_SOURCES, RECLASSIFIED_CODE
-from fundloom.model.fields import Field, constant, field
+from fundloom.model.fields import Field, constant, either, field
 
 NO_CODE = "NULL"
 NO_DESCRIPTION = "NOT AVAILABLE"
@@ -37,12 +37,7 @@ class Override:
         """The field with this override built in."""
         if target.name not in self.values:
             return target
-
-        def patched(*_sources: Column) -> Column:
-            value = self.values[target.name]
-            return F.when(self.condition.column(), value).otherwise(target.column())
-
-        return Field(target.name, (*target.sources, *self.condition.sources), patched)
+        return either(self.condition, constant(target.name, self.values[target.name]), target)
 
 
 @dataclass(frozen=True)
@@ -59,6 +54,11 @@ class Layout:
     def names(self) -> list[str]:
         return [each.name for each in self.fields]
 
+    @property
+    def schema(self) -> str:
+        """The columns as text columns, in Spark's schema notation."""
+        return ", ".join(f"`{name}` string" for name in self.names)
+
     def __getitem__(self, name: str) -> Field:
         return dict(zip(self.names, self.fields))[name]
 
@@ -90,7 +90,7 @@ def _date(name: str, tag: str) -> Field:
     return field(name, tag, rule=normalised_date)
 
 
-def _either(name: str, source: str, test: Callable[[Column], Column], yes: str, no: str) -> Field:
+def _flag(name: str, source: str, test: Callable[[Column], Column], yes: str, no: str) -> Field:
     return field(name, source, rule=lambda value: rules.decode(test(value), yes, no))
 
 
@@ -112,8 +112,8 @@ _MAPPED_FIELDS = (
     _date("TRANS_EFFECTIVE_DATE", "EffectiveDate"),
     _date("REVERSAL_DATE", "ReversalDate"),
     field("TRANS_RVSL_CD", "ReversalDate", rule=rules.reversal_code),
-    _either("REVERSAL_INDICATOR", "ReversalDate", rules.is_reversal, "R", "N"),
-    _either(
+    _flag("REVERSAL_INDICATOR", "ReversalDate", rules.is_reversal, "R", "N"),
+    _flag(
         "TRANS_RVSL_CD_DESC",
         "ReversalDate",
         rules.is_reversal,
@@ -146,8 +146,8 @@ _MAPPED_FIELDS = (
     field("DSBRSMNT_AMT", "DisbAmt", rule=only_item, default=""),
     field("GROS_AMT", "AmtProcessed"),
     field("NET_AMT", "NetAmtApplied"),
-    _either("1035_EXCHG_IND", "TrxTypeID.code", _is_exchange, "Y", "N"),
-    _either(
+    _flag("1035_EXCHG_IND", "TrxTypeID.code", _is_exchange, "Y", "N"),
+    _flag(
         "1035_EXCHG_IND_DESC",
         "TrxTypeID.code",
         _is_exchange,
@@ -204,7 +204,9 @@ MAPPING = Layout((*_MAPPED_FIELDS, *_PLACEHOLDER_FIELDS))
 
 # Two transactions that have always been delivered with these invalid values.
 STANDING_OVERRIDES = (
-    Override.for_transaction("2980", {"PLAN_CODE": "", "POLICY_EFF_DT": "199912092", "ISS_AGE": ""}),
+    Override.for_transaction(
+        "2980", {"PLAN_CODE": "", "POLICY_EFF_DT": "199912092", "ISS_AGE": ""}
+    ),
     Override.for_transaction("3016", {"PROC_YRMO": "", "POLICY_ISS_DT": "2023122"}),
 )
 

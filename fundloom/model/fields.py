@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -61,6 +61,18 @@ def constant(name: str, value: str) -> Field:
     return Field(name, (), default=value)
 
 
+def combined(name: str, parts: Sequence[Field], rule: Callable[..., Column]) -> Field:
+    """Declare a field whose rule takes the values of other fields."""
+    sources = tuple(dict.fromkeys(source for part in parts for source in part.sources))
+    return Field(name, sources, lambda *_leaves: rule(*(part.column() for part in parts)))
+
+
+def either(condition: Field, then: Field, otherwise: Field) -> Field:
+    """Declare a field that is one of two, under the name of the second."""
+    parts = [condition, then, otherwise]
+    return combined(otherwise.name, parts, lambda holds, a, b: F.when(holds, a).otherwise(b))
+
+
 def tags_of(fields: Iterable[Field]) -> list[str]:
     """The tags to parse for the fields."""
     return list(dict.fromkeys(tag for each in fields for tag in each.tags))

@@ -11,16 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK = "block"
 
-
-def task_count(spark: SparkSession) -> int:
-    """How many pieces work should be cut into to occupy the cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism, 2)
+# Finding more boundaries than this would take a needlessly large summary.
+_MAX_BLOCKS = 8192
 
 
 def with_range_block(rows: DataFrame, column: str) -> DataFrame:
@@ -29,7 +26,9 @@ def with_range_block(rows: DataFrame, column: str) -> DataFrame:
     The boundaries are values of the column, fixed by one scan now, so a task that is run again
     assigns the same blocks. No block but the first is empty.
     """
-    blocks = 2 * task_count(rows.sparkSession)
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(2 * max(shuffle_partitions, spark.sparkContext.defaultParallelism), _MAX_BLOCKS)
     quantiles = [step / blocks for step in range(1, blocks)]
     boundaries = sorted(set(rows.approxQuantile(column, quantiles, 0.25 / blocks))) or [0.0]
     splits = [float("-inf"), *boundaries, float("inf")]

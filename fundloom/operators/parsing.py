@@ -7,8 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.functions.arrays import let
 from fundloom.functions.dates import read_date
+from fundloom.functions.once import let
 from fundloom.model.events import DATE, LEAVES, REPEATING, Selection
 from fundloom.parsing.general import read_any
 from fundloom.parsing.regular import read_regular

@@ -13,6 +13,7 @@ from fundloom.operators.flatten import extract_rows
 from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.delimited import read_extract, record_line, write_extract_folders
 from fundloom.sinks.tables import VersionedTable
+from fundloom.sources.tables import by_batch_date
 from fundloom.storage import Storage
 from fundloom.workspace import staged
 
@@ -46,9 +47,8 @@ class ExtractPublisher:
         """The rows that receivers can see, with their ``batch_date``."""
         published = f"{self._folder}/published"
         if not self._storage.names_in(published):
-            schema = ", ".join(f"`{name}` string" for name in self._layout.names)
-            return self._spark.createDataFrame([], f"{schema}, batch_date date")
-        rows = read_extract(self._spark, published, self._layout.names, header=False)
+            return self._spark.createDataFrame([], f"{self._layout.schema}, batch_date date")
+        rows = read_extract(self._spark, published, self._layout.schema, header=False)
         return rows.withColumn("batch_date", F.col("batch_date").cast("date"))
 
     def attempt(
@@ -110,7 +110,8 @@ class ExtractPublisher:
         # A crash can fall between a date's renaming and its audit entry. That date is whole.
         published = set(self._storage.names_in(f"{self._folder}/published"))
         missing = [day for day in days if _folder_name(day) not in published]
-        rows = extract_rows(archive.where(F.col("batch_date").isin(missing)), codes, self._layout)
+        events = by_batch_date(archive.where(F.col("batch_date").isin(missing)))
+        rows = extract_rows(events, codes, self._layout)
         order = ["event_id", "fund_pos"]
         lines = rows.select("batch_date", *order, record_line(self._layout.names).alias("line"))
         write_extract_folders(lines, folder, "batch_date", order)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.amounts import NUMBER_PATTERN, read_amount, sum_of, total
-from fundloom.functions.arrays import pinned
 from fundloom.functions.dates import NO_DATE_PREFIX
+from fundloom.functions.once import pinned
 from fundloom.model.events import ALLOCATIONS, CODED, DATE, LEAVES, NUMBER, TEXT, Leaf
 from fundloom.model.facts import GROSS, TRX_CODE
 from fundloom.operators.code_filter import flag_listed
@@ -19,6 +19,9 @@ from fundloom.operators.parsing import parse_events
 OUTCOMES = ("malformed", "no_code", "skipped", "no_funds", "incomplete", "kept")
 REJECTED = ("malformed", "no_code", "no_funds", "incomplete")
 
+# What ``control_totals`` needs beside the required leaves.
+CONTROL_TAGS = ("Amount",)
+
 _REQUIRED_LEAVES = [leaf for leaf in LEAVES.values() if leaf.required]
 
 # The reasons why a required leaf can fail, as SQL conditions. The first that holds counts.
@@ -80,7 +83,7 @@ def rejected_events(screened: DataFrame, *keep: str) -> DataFrame:
 def control_totals(screened: DataFrame, *keys: str) -> DataFrame:
     """Per key: events read, how many had each outcome, and the rows and money of those kept.
 
-    The events must have been screened with the tag ``Amount``.
+    The events must have been screened with ``CONTROL_TAGS``.
     """
     outcome = F.col("outcome")
     kept = outcome == "kept"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +16,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     others = [name for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
-
-
-def split_into_loads(rows: DataFrame, day_column: str, starts: Sequence[date]) -> list[DataFrame]:
-    """Cut rows into consecutive loads; each of ``starts`` is the first day of a further one."""
-    day = F.col(day_column)
-    loads, rest = [], rows
-    for start in sorted(starts):
-        loads.append(rest.where(day < start))
-        rest = rows.where(day >= start)
-    return [*loads, rest]

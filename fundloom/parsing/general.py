@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 
-from fundloom.functions.arrays import let
 from fundloom.functions.markup import ATTRIBUTE_PREFIX, TEXT_FIELD, element_schema, parse_element
+from fundloom.functions.once import let
 from fundloom.functions.text import WHITE_SPACE
 from fundloom.model.events import CODED, EVENT_TAG, LEAVES, REPEATING, Leaf, Selection, path_of
 

@@ -16,7 +16,7 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundloom.functions.arrays import let
+from fundloom.functions.once import let
 from fundloom.model.events import CODED, EVENT_TAG, LEAVES, REPEATING, Leaf, Selection, path_of
 
 # Captured values and list items are set apart by characters that XML does not allow.
@@ -46,8 +46,8 @@ def read_regular(payload: Column, selection: Selection) -> Column:
         replaced = F.regexp_replace(xml, rf"\A{_SPACE}*{pattern}{_SPACE}*\z", _replacement(groups))
         return let(replaced, lambda captured: F.when(captured != xml, values(captured)))
 
-    unindented = F.when(payload.contains("\n"), F.regexp_replace(payload, f">{_SPACE}+<", "><"))
-    return let(unindented.otherwise(payload), read)
+    unindented = F.regexp_replace(payload, f">{_SPACE}+<", "><")
+    return let(F.when(payload.startswith(f"<{EVENT_TAG}><"), payload).otherwise(unindented), read)
 
 
 def _element_pattern(path: tuple[str, ...], wanted: Collection[str], text: str) -> str:

@@ -57,7 +57,8 @@ def reclassified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         "QUAL_NON_QUAL_IND_DESC",
     )
     archive, codes = read_archive(spark, data_dir), read_codes(spark, data_dir)
-    return listed_event_rows(archive, codes, layout.fields).withColumnRenamed("trx_code", "raw_code")
+    events = listed_event_rows(archive, codes, layout.fields)
+    return events.withColumnRenamed("trx_code", "raw_code")
 
 
 def owner_residence_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def fund_allocation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_column_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correctable columns of each listed event, patched from the table of corrections."""
-    fields = [each.or_else("") for each in MAPPING.only("TRANS_SEQ_NUM", *CORRECTABLE_COLUMNS).fields]
+    fields = [MAPPING[name].or_else("") for name in ("TRANS_SEQ_NUM", *CORRECTABLE_COLUMNS)]
     events = listed_event_rows(read_archive(spark, data_dir), read_codes(spark, data_dir), fields)
     corrections = read_table(spark, data_dir, "column_overrides")
     return apply_corrections(events.drop("trx_code"), corrections, CORRECTABLE_COLUMNS)

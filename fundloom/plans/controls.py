@@ -10,13 +10,16 @@ from fundloom.functions.arrays import pairs_by_position
 from fundloom.functions.dates import read_eight_digit_day
 from fundloom.functions.text import matches
 from fundloom.model import facts
-from fundloom.model.extract import EXTRACT, Layout
+from fundloom.model.extract import EXTRACT
 from fundloom.model.fields import field
-from fundloom.operators.code_filter import keep_listed
-from fundloom.operators.flatten import complete_events, event_rows, extract_rows, listed_event_rows
-from fundloom.operators.joins import broadcast_if_small
-from fundloom.operators.ordering import BLOCK, BlockedOrder, with_range_block
-from fundloom.operators.screening import control_totals, rejected_events, screen_events
+from fundloom.operators.flatten import event_rows, extract_rows, listed_event_rows
+from fundloom.operators.ordering import BLOCK, with_range_block
+from fundloom.operators.screening import (
+    CONTROL_TAGS,
+    control_totals,
+    rejected_events,
+    screen_events,
+)
 from fundloom.sinks.tables import write_table
 from fundloom.sources.tables import SOURCE_SYSTEM, read_archive, read_codes, read_table
 from fundloom.workspace import output_folder, stage
@@ -58,7 +61,7 @@ def batch_control_totals(
 ) -> DataFrame:
     """Account for every event of every batch by its outcome, with totals for sign-off."""
     archive, codes = read_archive(spark, data_dir, "batch_date"), read_codes(spark, data_dir)
-    totals = control_totals(screen_events(archive, codes, ["Amount"]), "batch_date")
+    totals = control_totals(screen_events(archive, codes, CONTROL_TAGS), "batch_date")
     return write_table(totals, f"{output_folder(spark, 'batch_control_totals', output_dir)}/audit")
 
 
@@ -177,39 +180,3 @@ def transaction_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("missing_numbers") > 0)
     )
-
-
-def audit_sample_by_code(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_in: int = 50
-) -> DataFrame:
-    """Draw a repeatable sample of kept events for audit, at least one per month and code.
-
-    Events are drawn in the order of a hash of their id, and written out with their payloads.
-    """
-    complete = complete_events(read_archive(spark, data_dir, "batch_date"), Layout(()))
-    population = stage(
-        keep_listed(complete, read_codes(spark, data_dir)).select(
-            "event_id",
-            F.trunc("batch_date", "month").alias("month"),
-            "trx_code",
-            F.col("TrxNum").alias("trx_num"),
-        )
-    )
-    lot = F.sha2(F.concat(F.lit("audit:"), F.col("event_id").cast("string")), 256)
-    lots = population.withColumn("lot", lot).withColumn(BLOCK, F.substring("lot", 1, 3))
-
-    # Counting each range of hashes shows which few ranges hold the sample. Only they are sorted.
-    order = BlockedOrder(["month", "trx_code"], [BLOCK], ["lot"])
-    counted = order.with_summaries(
-        lots, passed=order.before_block(F.count("*")), stratum_size=order.in_group(F.count("*"))
-    )
-    sample = stage(
-        counted.where(F.col("passed") * one_in < F.col("stratum_size"))
-        .withColumn("draw", F.col("passed") + F.row_number().over(order.within_block))
-        .where((F.col("draw") - 1) * one_in < F.col("stratum_size"))
-        .select(*population.columns, "draw", "stratum_size")
-    )
-    payloads = read_table(spark, data_dir, "commission_events").select("event_id", "payload")
-    folder = output_folder(spark, "audit_sample_by_code", output_dir)
-    with_payloads = payloads.join(broadcast_if_small(sample), "event_id")
-    return write_table(with_payloads, f"{folder}/sample").drop("payload")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from fundloom.model.events import DOCUMENT_TAG
 from fundloom.model.extract import EXTRACT, Layout
 from fundloom.operators.flatten import explode_funds, fund_row_tags
-from fundloom.operators.screening import REJECTED, control_totals, rejected_events, screen_events
-from fundloom.sinks.delimited import (
-    FILE_PREFIX,
-    extract_file_name,
-    header_line,
-    record_line,
-    write_extract_files,
+from fundloom.operators.screening import (
+    CONTROL_TAGS,
+    REJECTED,
+    control_totals,
+    rejected_events,
+    screen_events,
 )
+from fundloom.sinks.delimited import FILE_NAME, header_line, record_line, write_extract_files
 from fundloom.sinks.tables import write_table
 from fundloom.sources.code_table import codes_of
 from fundloom.sources.parameters import RunParameters
@@ -34,16 +34,16 @@ _RECORD = ["file_name", "record_no"]
 class ExtractSettings:
     """What stays the same from night to night.
 
-    ``name_pattern`` is a regular expression for the start of an input file's name, in which
-    ``{batch_date}`` stands for the run's date. Unless ``all_files`` is set, a run takes only the
-    first match by name.
+    ``name_pattern`` is a regular expression for the start of an input file's name. In it and in
+    ``output_name``, ``{batch_date}`` stands for the run's date. Unless ``all_files`` is set, a run
+    takes only the first match by name.
     """
 
     landing_dir: str
     output_dir: str
     name_pattern: str = "[a-zA-Z]*_{batch_date}"
     all_files: bool = False
-    file_prefix: str = FILE_PREFIX
+    output_name: str = FILE_NAME
     layout: Layout = EXTRACT
 
 
@@ -56,12 +56,16 @@ def run_extract(
     without kept events gives a file with just the header. Input that is missing or no extract at
     all raises an error, as does a file that has already been delivered.
     """
+    output_name = settings.output_name.replace("{batch_date}", parameters.batch_date)
+    if Storage(spark, settings.output_dir).exists(f"{settings.output_dir}/{output_name}"):
+        raise FileExistsError(f"{output_name} has already been delivered")
     names = _input_names(spark, settings, parameters.batch_date)
     records = read_xml_records(spark, settings.landing_dir, F.col("file_name").isin(names))
     codes = stage(codes_of(code_table, parameters.src_sys))
-    screened = screen_events(records, codes, ["Amount", *fund_row_tags(settings.layout.fields)])
+    tags = [*CONTROL_TAGS, *fund_row_tags(settings.layout.fields)]
     outcome = F.col("outcome")
-    events = stage(screened.withColumn("payload", F.when(outcome.isin(*REJECTED), F.col("payload"))))
+    rejected_payload = F.when(outcome.isin(*REJECTED), F.col("payload"))
+    events = stage(screen_events(records, codes, tags).withColumn("payload", rejected_payload))
 
     controls = f"{settings.output_dir}/controls/{parameters.batch_date}-{uuid4().hex}"
     totals = write_table(control_totals(events, "file_name"), f"{controls}/totals")
@@ -69,20 +73,19 @@ def run_extract(
     for name in sorted(set(names) - with_events):
         _require_extract_document(spark, f"{settings.landing_dir}/{name}")
     write_table(rejected_events(events, *_RECORD), f"{controls}/rejects")
-
-    rows = explode_funds(events.where(outcome == "kept"), settings.layout.fields, _RECORD)
-    order = [*_RECORD, "fund_pos"]
-    header = spark.range(1).select(header_line(settings.layout.names).alias("line"))
-    lines = rows.select(*order, record_line(settings.layout.names).alias("line"))
-    write_extract_files(
-        lines.unionByName(header, allowMissingColumns=True),
-        settings.output_dir,
-        extract_file_name(F.lit(parameters.batch_date), settings.file_prefix),
-        order,
-    )
+    _deliver(events.where(outcome == "kept"), settings, output_name)
     return totals
 
 
+def _deliver(kept: DataFrame, settings: ExtractSettings, output_name: str) -> None:
+    layout, order = settings.layout, [*_RECORD, "fund_pos"]
+    rows = explode_funds(kept, layout.fields, _RECORD)
+    records = stage(rows.select(*order, record_line(layout.names).alias("line")))
+    header = kept.sparkSession.range(1).select(header_line(layout.names).alias("line"))
+    lines = records.unionByName(header, allowMissingColumns=True)
+    write_extract_files(lines, settings.output_dir, F.lit(output_name), order)
+
+
 def _input_names(spark: SparkSession, settings: ExtractSettings, batch_date: str) -> list[str]:
     pattern = re.compile(settings.name_pattern.replace("{batch_date}", batch_date))
     landed = Storage(spark, settings.landing_dir).names_in(settings.landing_dir)

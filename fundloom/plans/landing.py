@@ -14,9 +14,10 @@ from fundloom.model.events import DOCUMENT_TAG, EVENT_TAG
 from fundloom.model.fields import Field, tags_of
 from fundloom.operators.joins import lookup_join
 from fundloom.operators.parsing import parse_events
+from fundloom.operators.screening import CONTROL_TAGS, control_totals, screen_events
 from fundloom.sinks.tables import write_with_quarantine
 from fundloom.sources.landing import batch_date_of, explode_records, pick_files, with_document
-from fundloom.sources.tables import read_landing_files, read_table
+from fundloom.sources.tables import read_codes, read_landing_files, read_table
 from fundloom.sources.xml_files import read_xml_records
 from fundloom.workspace import output_folder, stage
 
@@ -113,3 +114,10 @@ def landing_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_tags",
         (records == F.col("event_tags")).alias("counts_agree"),
     )
+
+
+def landing_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every record of every landed file by its outcome, to acknowledge the file."""
+    records = explode_records(read_landing_files(spark, data_dir))
+    screened = screen_events(records, read_codes(spark, data_dir), CONTROL_TAGS)
+    return control_totals(screened, "file_id", "file_name")

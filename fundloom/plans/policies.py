@@ -1,6 +1,6 @@
 """Each policy's history in order.
 
-One group contract can hold a large share of all events, so no job here puts a policy's rows into
+One group policy can hold a large share of all events, so no job here puts a policy's rows into
 one window. They are ordered in blocks, or reduced to one row per day first.
 """
 

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.operators.joins import lookup_join
-from fundloom.operators.versions import split_into_loads
-from fundloom.plans.staging import LOAD_STARTS
 from fundloom.sinks.tables import VersionedTable, write_with_quarantine
+from fundloom.sources.loads import LOAD_STARTS, split_into_loads
 from fundloom.sources.prices import (
     PRICE_KEY,
     PRICE_LAYOUT,

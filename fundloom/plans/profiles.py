@@ -67,10 +67,10 @@ def coded_value_dictionary(
 ) -> DataFrame:
     """Derive the table of codes and their usual descriptions from the events themselves."""
     tags = leaves_of_kind(CODED)
-    events = parse_events(read_archive(spark, data_dir), tags)
-    lists = events.select(*(tag if LEAVES[tag].repeats_in else F.array(tag).alias(tag) for tag in tags))
     spellings = (
-        lists.unpivot([], tags, "leaf", "values")
+        parse_events(read_archive(spark, data_dir), tags)
+        .withColumns({tag: F.array(tag) for tag in tags if not LEAVES[tag].repeats_in})
+        .unpivot([], tags, "leaf", "values")
         .select("leaf", F.inline_outer("values"))
         .where(F.col("code").isNotNull())
         .groupBy("leaf", "code", "text")

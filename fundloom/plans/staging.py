@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.dates import NO_DATE_PREFIX
+from fundloom.functions.dates import states_a_date
 from fundloom.model import events, facts
 from fundloom.model.extract import MAPPING
-from fundloom.model.fields import Field, field
+from fundloom.model.fields import Field, combined, field
 from fundloom.operators.code_filter import keep_listed
 from fundloom.operators.flatten import (
     complete_events,
@@ -21,15 +21,19 @@ from fundloom.operators.flatten import (
     listed_event_rows,
 )
 from fundloom.operators.parsing import parse_events
-from fundloom.operators.versions import latest_per_key, split_into_loads
+from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.tables import VersionedTable, write_table, write_with_quarantine
 from fundloom.sources.code_table import codes_of
-from fundloom.sources.tables import SOURCE_SYSTEM, read_archive, read_codes, read_table
+from fundloom.sources.loads import LOAD_STARTS, split_into_loads
+from fundloom.sources.tables import (
+    SOURCE_SYSTEM,
+    by_batch_date,
+    read_archive,
+    read_codes,
+    read_table,
+)
 from fundloom.workspace import output_folder
 
-# The first days of the second and of the third load.
-LOAD_STARTS = (date(2024, 1, 1), date(2024, 3, 1))
-
 FUND_ROW_SCHEMA = (
     "TRANS_SEQ_NUM string, fund_pos int, event_id bigint, batch_date date, POLICY_NUMBER string,"
     " TRANS_CD string, GROS_AMT string, FUND_NUMBER string, FUND_ALLOC_AMT string"
@@ -58,14 +62,14 @@ def nested_event_table(
     Every repeating element becomes a list of structs, whether it occurs never, once or often.
     Malformed payloads are quarantined.
     """
-    dates = events.leaves_of_kind(events.DATE)
-    nested = parse_events(read_archive(spark, data_dir, "batch_date"), events.LEAVES).select(
-        "event_id",
-        "batch_date",
+    archive = read_table(spark, data_dir, "commission_events").drop("received_at")
+    parsed = parse_events(by_batch_date(archive), events.LEAVES)
+    date_texts = {tag: F.col(f"{tag}.text") for tag in events.leaves_of_kind(events.DATE)}
+    nested = parsed.withColumns(date_texts).select(
+        *archive.columns,
         "well_formed",
-        *(F.col(f"{tag}.text").alias(tag) if tag in dates else tag for tag in events.leaves_in(None)),
+        *events.leaves_in(None),
         *(F.arrays_zip(*events.leaves_in(tag)).alias(tag) for tag in events.REPEATING),
-        "payload",
     )
     path = f"{output_folder(spark, 'nested_event_table', output_dir)}/events"
     stored = write_with_quarantine(nested, path, ~F.col("well_formed"), "payload", ["batch_date"])
@@ -105,20 +109,18 @@ def typed_transaction_table(
 
 
 def _unconverted(converted: Sequence[Field]) -> Field:
-    """The sorted tags of the leaves that have a text but gave no value."""
-    by_tag = dict(sorted((each.tags[0], each) for each in converted))
+    """The sorted tags of the leaves that state something but gave no value."""
 
-    def failed(tag: str, leaf: Column) -> Column:
-        if events.LEAVES[tag].kind is events.DATE:
-            stated = (leaf["text"] != "") & ~leaf["text"].startswith(NO_DATE_PREFIX)
-        else:
-            stated = leaf != ""
-        return F.when(stated & by_tag[tag].column().isNull(), tag)
+    def failure(value: Field) -> Field:
+        (tag,) = value.tags
+        is_date = events.LEAVES[tag].kind is events.DATE
+        stated = field("stated", tag, rule=states_a_date if is_date else lambda text: text != "")
+        return combined(tag, [stated, value], lambda said, got: F.when(said & got.isNull(), tag))
 
-    return field(
+    return combined(
         "unconverted",
-        *by_tag,
-        rule=lambda *leaves: F.array_compact(F.array(*map(failed, by_tag, leaves))),
+        [failure(value) for value in converted],
+        lambda *tags: F.sort_array(F.array_compact(F.array(*tags))),
     )
 
 

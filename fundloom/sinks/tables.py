@@ -17,10 +17,10 @@ from fundloom.workspace import staged
 Resolver = Callable[[DataFrame], DataFrame]
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as stored."""
-    _gathered(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_with_quarantine(
@@ -34,15 +34,10 @@ def write_with_quarantine(
     routed = rows.withColumns(
         {"quarantined": faulty, raw_column: F.when(faulty, F.col(raw_column))}
     )
-    _gathered(routed, partition_by).write.partitionBy("quarantined", *partition_by).parquet(path)
+    routed.write.partitionBy("quarantined", *partition_by).parquet(path)
     return rows.sparkSession.read.schema(routed.schema).parquet(path)
 
 
-def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring a small partition's rows together into one file, while splitting a large one."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -114,12 +109,13 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data-{uuid4().hex}"
-        writer = _gathered(rows, partition_by).write.partitionBy(*partition_by)
-        writer.parquet(f"{self._path}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self._path}/{folder}")
         return folder
 
     def _write_segments(self, rows: DataFrame, segment: Column) -> list[str]:
-        folder = self._write(rows.withColumn("segment", segment), "segment")
+        # Ranges keep a small segment in one file and spread a large one over many tasks.
+        ranged = rows.withColumn("segment", segment).repartitionByRange("segment", *rows.columns)
+        folder = self._write(ranged, "segment")
         return [f"{folder}/{name}" for name in self._storage.names_in(f"{self._path}/{folder}")]
 
     def _current(self) -> _Version:
@@ -132,7 +128,8 @@ class VersionedTable:
         # A repeated batch is dropped only here, at the end: its stream needs it to have been read.
         if batch_id is not None and batch_id <= base.batch_id:
             return
-        version = _Version(base.number + 1, folders, base.batch_id if batch_id is None else batch_id)
+        last_batch_id = base.batch_id if batch_id is None else batch_id
+        version = _Version(base.number + 1, folders, last_batch_id)
         draft = f"{self._path}/versions/_{uuid4().hex}"
         self._storage.write_text(draft, json.dumps(asdict(version)))
         self._storage.publish(draft, f"{self._path}/versions/{version.number:010d}.json")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.functions.arrays import pinned
 from fundloom.functions.markup import inspect_document, split_records
+from fundloom.functions.once import pinned
 from fundloom.functions.text import non_empty
 from fundloom.model.events import DOCUMENT_TAG, EVENT_TAG
 

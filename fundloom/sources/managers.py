@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.amounts import read_whole_number
-from fundloom.functions.arrays import pinned
 from fundloom.functions.delimited import split_fields
+from fundloom.functions.once import pinned
 from fundloom.functions.text import non_empty
 from fundloom.operators.joins import lookup_join
 from fundloom.operators.versions import latest_per_key

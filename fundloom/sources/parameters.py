@@ -38,7 +38,8 @@ def read_parameter_file(spark: SparkSession, path: str) -> RunParameters:
 
 def with_parameters(runs: DataFrame) -> DataFrame:
     """Replace each request's ``params`` by ``batch_date``, ``src_sys`` and ``usable``."""
-    parsed = F.from_json("params", "batch_date string, src_sys string, _corrupt string", _STRICT_JSON)
+    schema = "batch_date string, src_sys string, _corrupt string"
+    parsed = F.from_json("params", schema, _STRICT_JSON)
     # from_json ignores whatever follows the object; as an array item it has to stand alone.
     stands_alone = F.json_array_length(F.concat(F.lit("["), "params", F.lit(", 0]"))) == 2
     values = F.when(stands_alone & parsed["_corrupt"].isNull(), parsed.dropFields("_corrupt"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.markup import start_tag_pattern
+from fundloom.functions.markup import from_start_tag
 from fundloom.model.events import EVENT_TAG
 from fundloom.operators.joins import broadcast_if_small
 from fundloom.sources.text_files import SPLIT, scan_pieces
@@ -49,14 +49,12 @@ def _cut_at_end_tags(spark: SparkSession, path: str, file_filter: Column | None)
     pieces = scan_pieces(spark, path, _END_TAG)
     if file_filter is not None:
         pieces = pieces.where(file_filter)
-    # The dummy first character keeps a start tag at the very beginning from being passed over.
-    halves = F.split(F.concat(F.lit(" "), "value"), f"(?={start_tag_pattern(EVENT_TAG)})", 2)
     return (
         pieces.withColumns(
             {
                 "piece_id": F.monotonically_increasing_id(),
                 "piece_bytes": F.octet_length("value") + len(_END_TAG),
-                "record": F.get(halves, 1),
+                "record": from_start_tag(F.col("value"), EVENT_TAG),
             }
         )
         .withColumn("has_record", F.col("record").isNotNull())

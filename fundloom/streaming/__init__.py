@@ -1,6 +1,6 @@
 """Structured Streaming jobs on the event feed.
 
-Each module has a function that turns a stream of archive rows into a ``DataStreamWriter`` with its
-checkpoint set, to be started with any trigger, and a ``stream_...`` job that replays the archive
+Each module has a function that turns a stream of input rows into a ``DataStreamWriter`` with its
+checkpoint set, to be started with any trigger, and a ``stream_...`` job that replays the history
 through it. None uses a watermark: events come up to months late and must all be counted.
 """

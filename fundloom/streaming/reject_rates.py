@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fundloom.operators.screening import REJECTED, screen_events
 from fundloom.sinks.tables import VersionedTable
 from fundloom.sources.tables import read_codes
-from fundloom.streaming.replay import catch_up, replay_archive
+from fundloom.streaming.replay import catch_up, replay
 from fundloom.workspace import output_folder, staged
 
 # An hour raises an alert if it has this many events and more than one in so many is rejected.
@@ -31,7 +31,7 @@ def stream_hourly_reject_rates(
 ) -> DataFrame:
     """Replay the archive and return the reject rate and the alert of every UTC hour."""
     folder = output_folder(spark, "stream_hourly_reject_rates", output_dir)
-    stream = replay_archive(spark, data_dir, folder)
+    stream = replay(spark, data_dir, folder)
     catch_up(watch_reject_rates(stream, read_codes(spark, data_dir), folder))
     return reject_rates_table(spark, folder).read()
 

@@ -1,4 +1,4 @@
-"""Reading archive files as a stream, and running a stream until it has caught up."""
+"""Reading an input table as a stream, and running a stream until it has caught up."""
 
 from __future__ import annotations
 
@@ -13,30 +13,34 @@ from fundloom.storage import Storage
 _ARCHIVE = "commission_events"
 
 
-def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The archive rows in the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[_ARCHIVE])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_arrivals(
+    spark: SparkSession, inbox: str, files_per_batch: int, table: str = _ARCHIVE
+) -> DataFrame:
+    """The rows of an input table in the Parquet files that arrive in a folder."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def replay_archive(spark: SparkSession, data_dir: str, folder: str, batches: int = 3) -> DataFrame:
-    """The whole archive as a stream of about so many batches.
+def replay(
+    spark: SparkSession, data_dir: str, folder: str, table: str = _ARCHIVE, batches: int = 3
+) -> DataFrame:
+    """A whole input table as a stream of about so many batches, to give a new stream its history.
 
-    A file stream cannot cut a file. An archive of many files is streamed where it lies; one of few
-    is first copied into smaller files below ``folder``, where a restart finds them again.
+    A file stream cannot cut a file. A table of many files is streamed where it lies; one of few is
+    first copied into smaller files below ``folder``, where a restart finds them again.
     """
-    archive = read_table(spark, data_dir, _ARCHIVE)
-    files = len(archive.inputFiles())
+    rows = read_table(spark, data_dir, table)
+    files = len(rows.inputFiles())
     if files >= batches:
-        return read_event_stream(spark, table_path(data_dir, _ARCHIVE), ceil(files / batches))
+        return read_arrivals(spark, table_path(data_dir, table), ceil(files / batches), table)
 
     storage, copy = Storage(spark, folder), f"{folder}/replayed"
     if not storage.exists(copy):
-        rows_per_file = ceil(archive.count() / (batches * spark.sparkContext.defaultParallelism))
+        rows_per_file = ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
         with storage.temporary_folder(folder, "_draft") as draft:
-            archive.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{draft}/rows")
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{draft}/rows")
             storage.publish(f"{draft}/rows", copy)
-    return read_event_stream(spark, copy, ceil(len(storage.names_in(copy)) / batches))
+    return read_arrivals(spark, copy, ceil(len(storage.names_in(copy)) / batches), table)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -16,12 +16,13 @@ from fundloom.model import facts
 from fundloom.operators.flatten import listed_event_rows
 from fundloom.sinks.tables import VersionedTable
 from fundloom.sources.tables import read_codes
-from fundloom.streaming.replay import catch_up, replay_archive
+from fundloom.streaming.replay import catch_up, replay
 from fundloom.workspace import output_folder
 
 # How long after its original a reversal may be received.
 MATCH_WINDOW = timedelta(hours=720)
 
+_BATCHES_PER_COMPACTION = 100
 _ALIKE = ["policy_number", "trx_code", "effective_day", "amount"]
 _ALIKE_SCHEMA = "policy_number string, trx_code string, effective_day date, amount decimal(14,2)"
 _SEEN_SCHEMA = (
@@ -36,7 +37,7 @@ def stream_reversal_matches(
 ) -> DataFrame:
     """Replay the archive and return each pair of a reversal and an original that it may undo."""
     folder = output_folder(spark, "stream_reversal_matches", output_dir)
-    stream = replay_archive(spark, data_dir, folder)
+    stream = replay(spark, data_dir, folder)
     catch_up(emit_reversal_matches(stream, read_codes(spark, data_dir), folder))
     return reversal_matches_table(spark, folder).read()
 
@@ -60,6 +61,7 @@ def emit_reversal_matches(stream: DataFrame, codes: DataFrame, folder: str) -> D
         earlier = _within_reach(seen.read().where(F.col("batch_id") < batch_id), new)
         pairs = _pairs(new, new.unionByName(earlier)).unionByName(_pairs(earlier, new))
         matches.append(pairs, batch_id)
+        seen.compact(lambda keys: keys.orderBy("received_at"), _BATCHES_PER_COMPACTION)
 
     return events.writeStream.foreachBatch(match).option(
         "checkpointLocation", f"{folder}/checkpoint"

@@ -38,7 +38,10 @@ TEXT_COLUMNS = {
         "FundBalance": "FUND_AMOUNT FUND_NET_PREM",
     },
     "cash": {"CommissionWithheld": "DPST_RETAIN_AGENT_1_AMT"},
-    "payee": {"DisbAmt": "DSBRSMNT_AMT CHK_AMT DTH_CLM_SEC_PAYEE_CHK_AMT", "MailCharge": "FLAT_FEE"},
+    "payee": {
+        "DisbAmt": "DSBRSMNT_AMT CHK_AMT DTH_CLM_SEC_PAYEE_CHK_AMT",
+        "MailCharge": "FLAT_FEE",
+    },
     "fund": {"Fund": "FUND_NAME", "Amount": "FUND_ALLOC_AMT"},
     "result": {"GainLoss": "FUND_GAIN FUND_LOSS", "IndexFee": "FUND_ADMIN_FEE"},
 }

@@ -107,6 +107,7 @@ def _irregular():
         return event(TrxNum=str(number)).replace(old, new)
 
     three = [fund("7", "50.00"), fund("123456789", "30"), fund("7", "+20.0")]
+    faulty = [{}, fund("", ""), fund(None, "1,250.00"), fund("A1", "$4", "")]
     owners = [role("Joint Owner"), role(" OWNER ", ("ZL", "")), role("owner", ("QG", "Coast"))]
     changes = [
         dict(funds=three, results=[result("1"), result("-2", "0.10"), result("")]),
@@ -114,7 +115,7 @@ def _irregular():
         dict(funds=three, results=[result("1")], GrossSurrValue="", SurrenderCharge=""),
         dict(results=[result("1"), result("2")]),
         dict(results=[]),
-        dict(funds=[{}, fund("", ""), fund(None, "1,250.00"), fund("A1", "$4", "")], results=[{}] * 5),
+        dict(funds=faulty, results=[{}] * 5),
         dict(funds=[fund(name='Target "2040" | A\\B\nC &#13;&#8211; 成長 🌱')]),
         dict(funds=[fund(name="<![CDATA[Cap <5% & <fund>]]>")]),
         dict(funds=[fund(name="Core<!-- was <Fund>x</Fund> --> Bond")], PlanCode="V<!-- -->X"),
@@ -350,5 +351,7 @@ def _manager_lines(chance):
         deliveries.append((name, [header, *entries, "-/-,Unassigned,", f"1/2/2024,{name},10"]))
     days, ids = (date(2024, 1, 2) + timedelta(offset) for offset in count()), count(1, 3)
     return [
-        (next(ids), name, day, line) for (name, lines), day in zip(deliveries, days) for line in lines
+        (next(ids), name, day, line)
+        for (name, lines), day in zip(deliveries, days)
+        for line in lines
     ]

@@ -31,17 +31,17 @@ def shared_session(spark, monkeypatch):
 
 @pytest.fixture
 def extract(odd, tmp_path):
-    """A function that runs the extract command on a landing folder and returns its output folder."""
+    """A function that runs the extract command and returns its output folder."""
     landing = tmp_path / "landing"
     landing.mkdir()
     files = {"A_20240102.xml": FIRST, "B_2024010209.txt": SECOND, "A_20240103.xml": document()}
     for name, content in {**files, "A_20240104.xml": "Export failed."}.items():
         (landing / name).write_text(content)
 
-    def command(batch_date, *options, codes=("--code-table", f"{odd.folder}/fin_trans_val.parquet")):
+    def command(batch_date, *options, codes=f"--code-table={odd.folder}/fin_trans_val.parquet"):
         (tmp_path / "params").write_text(json.dumps({"batch_date": batch_date, "src_sys": "ANU"}))
         paths = [f"--{name}={tmp_path / name}" for name in ("params", "landing", "output")]
-        cli.main(["extract", *paths, *codes, *options])
+        cli.main(["extract", *paths, codes, *options])
         return tmp_path / "output"
 
     return command
@@ -62,12 +62,14 @@ def test_the_first_matching_file_is_extracted_and_accounted_for(spark, extract):
 
 def test_all_matching_files_can_be_extracted_from_many_splits(extract, settings):
     settings({"spark.sql.files.maxPartitionBytes": "3000"})
-    output = extract("20240102", "--all-files", "--file-prefix=OTHER")
-    assert (output / "OTHERMD_20240102.txt").read_bytes() == expected_file(FIRST, SECOND)
+    output = extract("20240102", "--all-files", "--output-name=all_{batch_date}.txt")
+    assert (output / "all_20240102.txt").read_bytes() == expected_file(FIRST, SECOND)
 
 
-def test_a_day_without_events_gives_a_header(extract):
+def test_a_day_without_events_gives_a_header_and_is_delivered_only_once(extract):
     assert (extract("20240103") / "TRX_EXTMD_20240103.txt").read_bytes() == expected_file()
+    with pytest.raises(FileExistsError, match="already been delivered"):
+        extract("20240103")
 
 
 @pytest.mark.parametrize(
@@ -96,7 +98,7 @@ def test_codes_can_come_from_a_database(spark, extract, tmp_path, monkeypatch):
     connection = {"url": "jdbc:example:codes", "schema": "ods", "user": "nobody"}
     (tmp_path / "connection").write_text(json.dumps(connection))
     monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
-    output = extract("20240102", codes=[f"--code-database={tmp_path / 'connection'}"])
+    output = extract("20240102", codes=f"--code-database={tmp_path / 'connection'}")
     assert requests == [("jdbc:example:codes", "ods.FIN_TRANS_VAL", {"user": "nobody"})]
     assert (output / "TRX_EXTMD_20240102.txt").read_bytes() == expected_file(FIRST, codes=["LOAN"])
 

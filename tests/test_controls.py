@@ -8,7 +8,7 @@ from hashlib import sha256
 from itertools import pairwise
 from math import ceil
 
-from fundloom.plans import controls
+from fundloom.plans import audit, controls, landing
 from tests.support.by_hand import NOTHING, add, grouped, money, month_of, strict_day, whole
 from tests.support.compare import assert_rows
 from tests.support.extract_by_hand import extract_of
@@ -26,20 +26,33 @@ def test_rejects_name_every_failing_field(spark, run, tables, tmp_path):
             expected += [(event.event_id, *fault, event.batch_date) for fault in faults.items()]
             payloads.append((event.event_id, event.payload))
     assert_rows(run(controls.event_rejects, tmp_path), expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("event_id", "payload"), payloads)
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert_rows(quarantine.select("event_id", "payload"), payloads)
 
 
-def test_control_totals_account_for_every_event(run, tables):
-    expected = []
-    for day, events in grouped(tables.deliveries, lambda event: event.batch_date).items():
-        counts = Counter(event.outcome(tables.codes) for event in events)
-        kept = [event for event in events if event.outcome(tables.codes) == "kept"]
-        amounts = [fund.amount("Amount") for event in kept for fund in event.funds]
-        totals = len(amounts), add(event.gross for event in kept), add(amounts)
-        expected.append((day, len(events), *(counts[name] for name in OUTCOMES), *totals))
+def totals_of(events, codes):
+    counts = Counter(event.outcome(codes) for event in events)
+    kept = [event for event in events if event.outcome(codes) == "kept"]
+    amounts = [fund.amount("Amount") for event in kept for fund in event.funds]
+    of_kept = len(amounts), add(event.gross for event in kept), add(amounts)
+    return len(events), *(counts[name] for name in OUTCOMES), *of_kept
+
+
+def test_control_totals_account_for_every_event_of_a_batch(run, tables):
+    batches = grouped(tables.deliveries, lambda event: event.batch_date)
+    expected = [(day, *totals_of(events, tables.codes)) for day, events in batches.items()]
     assert_rows(run(controls.batch_control_totals), expected)
 
 
+def test_control_totals_account_for_every_record_of_a_file(run, tables):
+    expected = [
+        (file.file_id, file.file_name, *totals_of(file.records, tables.codes))
+        for file in tables.files
+        if file.records
+    ]
+    assert_rows(run(landing.landing_control_totals), expected)
+
+
 def test_code_coverage_has_occurring_and_listed_codes(run, tables):
     by_code = grouped(tables.events, lambda event: event.trx_code)
 
@@ -126,5 +139,5 @@ def test_the_audit_sample_takes_the_lowest_hashes(spark, run, tables, tmp_path):
         for draw, event in enumerate(drawn[: ceil(len(events) / 50)], 1):
             expected.append((event.event_id, *key, event.trx, draw, len(events)))
             payloads.append((event.event_id, event.payload))
-    assert_rows(run(controls.audit_sample_by_code, tmp_path), expected)
+    assert_rows(run(audit.audit_sample_by_code, tmp_path), expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/sample").select("event_id", "payload"), payloads)

@@ -33,7 +33,7 @@ def written_plans(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", find_jobs())
-def test_a_job_copes_with_empty_tables_and_has_sound_plans(spark, empty_tables, written_plans, name):
+def test_a_job_takes_empty_tables_and_has_sound_plans(spark, empty_tables, written_plans, name):
     settings_before = spark.conf.getAll
     result = find_jobs()[name](spark, empty_tables)
     for plan in [*written_plans, plan_of(result)]:

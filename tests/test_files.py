@@ -7,7 +7,6 @@ import os
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundloom.sinks.delimited import read_extract, record_line, write_extract_folders
 from fundloom.sinks.named_files import write_named_files
@@ -24,11 +23,11 @@ from tests.support.odd_tables import price_line
 
 
 @pytest.mark.parametrize("split_bytes", [9_973, 2**27])
-def test_records_keep_their_place_however_files_are_split(spark, odd, settings, tmp_path, split_bytes):
+def test_records_keep_their_place_across_splits(spark, odd, settings, tmp_path, split_bytes):
     contents = {f"{file.file_id} a+é.xml": file.file_content or "" for file in odd.files}
     contents["ends at a tag.xml"] = event() * 9
     contents["ends before a tag.xml"] = (event() * 9).removesuffix(END_TAG)
-    contents["stray tags.xml"] = "﻿" + document(*[event(), END_TAG, END_TAG] * 9)
+    contents["stray tags.xml"] = "\ufeff" + document(*[event(), END_TAG, END_TAG] * 9)
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
     contents["packed.xml.gz"] = document(event(), event())
@@ -119,4 +118,4 @@ def test_awkward_values_come_back_from_delimited_files(spark, tmp_path):
     frame = spark.createDataFrame(rows, "a string, b string, part int")
     folder = f"{tmp_path}/rows"
     write_extract_folders(frame.withColumn("line", record_line(["a", "b"])), folder, "part", ["a"])
-    assert_rows(read_extract(spark, folder, ["a", "b"], header=False), rows)
+    assert_rows(read_extract(spark, folder, "a string, b string", header=False), rows)

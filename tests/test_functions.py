@@ -96,7 +96,10 @@ def test_quotients_are_rounded_only_once(check):
             context.prec = 60
             return (value / divisor).quantize(Decimal("0.000001"), ROUND_HALF_UP)
 
-    check(values, lambda v: amounts.rounded_quotient(v, F.lit(divisor), 6), by_hand, "decimal(14,2)")
+    def quotient(value):
+        return amounts.rounded_quotient(value, F.lit(divisor), 6)
+
+    check(values, quotient, by_hand, "decimal(14,2)")
 
 
 @pytest.mark.parametrize("days", [[1], [1, 2, 180], [3, 40_000]])
@@ -127,7 +130,7 @@ def test_lines_are_joined_as_the_csv_module_does(check):
 
 def test_lines_are_split_as_the_csv_module_does(check):
     lines = mutations(['ab,"Doe, Sam ""Sy""",0A', "a, b ,", '"",c'], '", \\x', 3000)
-    check(lines, lambda line: delimited.split_fields(line, ","), lambda line: fields_of(line) or None)
+    check(lines, lambda v: delimited.split_fields(v, ","), lambda v: fields_of(v) or None)
 
 
 MARKUP = [*"<>/&;\"'= -!?[]x\x01", "<E>", "</E>", "<a/>", "<!---->", "]]>", "&#0;", "<?xml?>"]
@@ -156,7 +159,7 @@ def test_an_element_is_well_formed_exactly_when_expat_says_so(check):
 
 def test_a_document_is_well_formed_exactly_when_expat_says_so(check):
     bodies = mutations([ELEMENT, "<!-- a --> <E/> <?p?>", "<F><a>x</a></F>"], MARKUP, 5000)
-    prologs = ["", '<?xml version="1.0"?>\n', "﻿<?xml version='1.0' encoding='UTF-8' ?>"]
+    prologs = ["", '<?xml version="1.0"?>\n', "\ufeff<?xml version='1.0' encoding='UTF-8' ?>"]
     prologs += ["<!DOCTYPE E>", ' <?xml version="1.0"?>', "<?xml?>"]
     values = [prologs[position % len(prologs)] + body for position, body in enumerate(bodies)]
     check(values, lambda xml: markup.inspect_document(xml, "E", "a")["root"], root_by_expat)

@@ -58,8 +58,8 @@ def test_the_differences_are_the_multi_fund_faults(run, tables):
 
 def legacy_file(file, codes):
     """The columns and rows of a landed file's legacy output; no rows if it gave none."""
-    root = file.root
-    if root is None or root.tag != "CommissionExtract" or len(root.findall("CommissionableEvent")) < 2:
+    is_extract = file.root is not None and file.root.tag == "CommissionExtract"
+    if not is_extract or len(file.root.findall("CommissionableEvent")) < 2:
         return [], []
     rows = []
     for e, position, row in extract_of(file.records, codes):
@@ -78,12 +78,13 @@ def assert_legacy_files(spark, tables, folder):
         names, rows = legacy_file(file, tables.codes)
         if rows and file.batch_date:
             name = f"TRX_EXTMD_{file.batch_date}.txt"
-            files[f"{file.file_id}/{name}"] = file_of(rows, names)
+            if file is tables.picked(file.batch_date):
+                files[name] = file_of(rows, names)
             texts = [line_of(names), *(line_of(map(row.get, names)) for row in rows)]
             lines += [(file.file_id, name, number, text) for number, text in enumerate(texts)]
     assert_rows(parallel_run.legacy_identical_extract(spark, tables.folder, str(folder)), lines)
     assert files_in(folder) == files
-    return sorted(int(path.partition("/")[0]) for path in files)
+    return sorted({file_id for file_id, *_ in lines})
 
 
 def test_supplied_files_come_out_byte_for_byte(spark, supplied, tmp_path):
@@ -91,7 +92,7 @@ def test_supplied_files_come_out_byte_for_byte(spark, supplied, tmp_path):
 
 
 def landed(folder, documents):
-    files = [(number, "Events_20240102.xml", NOON, text) for number, text in enumerate(documents)]
+    files = [(n, f"Events_{20240101 + n}.xml", NOON, text) for n, text in enumerate(documents)]
     return write_tables(folder, landing_files=files)
 
 
@@ -130,8 +131,9 @@ def test_irregular_elements_are_misread(spark, tmp_path):
     lines = parallel_run.legacy_identical_extract(spark, folder).orderBy("line_no").collect()
     names = ["TRANS_SEQ_NUM", "GROS_AMT", "PLAN_CODE", "ISS_AGE", "FUND_NUMBER", "PROC_YRMO"]
     rows = csv.DictReader([row.line for row in lines], delimiter="|")
+    printed = """{'@currency': "it's", '#text': '100.00'}"""
     assert [[row[name] for name in names] for row in rows] == [
-        ["attribute", """{'@currency': "it's", '#text': '100.00'}""", "0932", "47", "00000007", "2024"],
+        ["attribute", printed, "0932", "47", "00000007", "2024"],
         ["child", "100.00", "{'Old': ['1', None]}", "47", "00000007", "2024"],
         ["twice", "100.00", "0932", "['47', '48']", "00000007", "2024"],
         *[["lone allocation", "100.00", "0932", "47", "00000000", ""]] * 2,

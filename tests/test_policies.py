@@ -32,7 +32,7 @@ def test_status_history_has_one_period_per_run(run, tables):
     in_order = sorted(usable, key=lambda event: (event.processed, event.event_id))
     expected = []
     for policy, events in grouped(in_order, lambda event: event.policy).items():
-        runs = [(status, list(same)) for status, same in groupby(events, lambda e: e.code("Status"))]
+        runs = [(code, list(same)) for code, same in groupby(events, lambda e: e.code("Status"))]
         statuses = [None, *(status for status, _ in runs)]
         starts = [*(same[0].processed for _, same in runs), None]
         for n, (status, same) in enumerate(runs):

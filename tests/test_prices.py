@@ -6,9 +6,9 @@ from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from types import SimpleNamespace
 
-from fundloom.operators.versions import split_into_loads
 from fundloom.plans import holdings, prices
 from fundloom.sinks.tables import VersionedTable
+from fundloom.sources.loads import split_into_loads
 from fundloom.sources.tables import read_table
 from tests.support.by_hand import BLANKS, add, grouped, shape_and_day, strict_day, whole
 from tests.support.compare import assert_rows
@@ -83,7 +83,7 @@ def test_the_last_line_is_the_current_price(run, tables):
 def test_price_loads_may_repeat_and_come_in_any_order(spark, odd, tmp_path):
     table = VersionedTable(spark, str(tmp_path), prices.PRICE_TABLE_SCHEMA)
     lines = read_table(spark, odd.folder, "unit_value_lines")
-    first, second, third = split_into_loads(lines, "delivered_on", prices.LOAD_STARTS)
+    first, second, third = split_into_loads(lines, "delivered_on")
     for load in third, first, third, second, first:
         prices.merge_prices(table, load)
     assert_rows(table.read().drop("first_line_id"), current_prices(odd))

@@ -76,8 +76,8 @@ def test_tax_withheld(run, tables):
 
     taxed = [e for e in tables.transactions if e.processed and any(map(e.amount, taxes))]
     expected = [
-        (*group, len(events), policies(events), -summed(events), *(summed(events, t) for t in taxes))
-        for group, events in grouped(taxed, key).items()
+        (*group, len(rows), policies(rows), -summed(rows), *(summed(rows, tax) for tax in taxes))
+        for group, rows in grouped(taxed, key).items()
     ]
     assert_rows(run(reports.tax_withholding_by_state), expected)
 

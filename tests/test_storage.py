@@ -111,7 +111,7 @@ def test_a_stopped_publication_resumes_without_redoing_anything(spark, odd, tmp_
     assert files_in(tmp_path) == everything
 
 
-def test_a_crash_right_after_publishing_a_date_does_not_double_it(spark, odd, tmp_path, monkeypatch):
+def test_a_crash_after_publishing_a_date_does_not_double_it(spark, odd, tmp_path, monkeypatch):
     publication, publish = Publication(spark, odd, tmp_path), Storage.publish
 
     def publish_and_crash(storage, draft, target):

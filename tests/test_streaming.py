@@ -11,10 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from fundloom.sinks.tables import VersionedTable
 from fundloom.sources.tables import read_codes
-from fundloom.streaming import daily_totals, deliveries, policy_state, reject_rates, reversals
-from fundloom.streaming.replay import catch_up, read_event_stream
+from fundloom.streaming import (
+    arrivals,
+    daily_totals,
+    deliveries,
+    policy_state,
+    reject_rates,
+    reversals,
+)
+from fundloom.streaming.replay import catch_up, read_arrivals
 from tests.support.by_hand import add, grouped
 from tests.support.compare import assert_rows
+from tests.support.extract_by_hand import extract_of
 
 
 def assert_distinct_deliveries(actual, tables):
@@ -99,6 +107,17 @@ def test_replayed_reject_rates(run, tables):
     assert_rows(run(reject_rates.stream_hourly_reject_rates), rates_by_hand(tables))
 
 
+def test_landed_files_are_flattened_once_however_often_the_stream_starts(run, tables, tmp_path):
+    expected = [
+        (file.file_id, event.record_no, position, file.batch_date, *row.values())
+        for file in tables.files
+        if file.batch_date
+        for event, position, row in extract_of(file.records, tables.codes)
+    ]
+    run(arrivals.stream_landing_extract, tmp_path)
+    assert_rows(run(arrivals.stream_landing_extract, tmp_path), expected)
+
+
 @pytest.fixture
 def feed(spark, odd, tmp_path, monkeypatch):
     """A function that feeds the odd archive to a stream in two runs, and returns its folder.
@@ -117,7 +136,7 @@ def feed(spark, odd, tmp_path, monkeypatch):
 
     def feed_to(build_writer, crash=True):
         def start():
-            catch_up(build_writer(read_event_stream(spark, str(inbox), 1), folder))
+            catch_up(build_writer(read_arrivals(spark, str(inbox), 1), folder))
 
         pq.write_table(archive[:200], inbox / "first.parquet")
         start()
