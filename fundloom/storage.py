@@ -66,12 +66,13 @@ class Storage:
         """Whether files can be joined without copying their bytes, as on HDFS."""
         return self._files.hasPathCapability(self._root, "fs.capability.paths.concat")
 
-    def concatenate(self, first: str, others: Sequence[str]) -> None:
-        """Attach other files to the end of the first."""
-        paths = self._gateway.new_array(self._path, len(others))
-        for position, other in enumerate(others):
-            paths[position] = self._path(other)
-        self._files.concat(self._path(first), paths)
+    def concatenate(self, parts: Sequence[str], whole: str) -> None:
+        """Make a new file out of others, which may be used up in doing so."""
+        paths = self._gateway.new_array(self._path, len(parts))
+        for position, part in enumerate(parts):
+            paths[position] = self._path(part)
+        self.write_text(whole, "")
+        self._files.concat(self._path(whole), paths)
 
     def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a new folder that is removed when the application ends."""

@@ -42,12 +42,14 @@ def settings(spark):
 
     def change(values):
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

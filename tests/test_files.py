@@ -69,24 +69,20 @@ def test_price_ids_keep_their_leading_zeros(spark, tmp_path):
     assert_rows(ids, [("ABC001", "0007", date(2024, 1, 31), 15)])
 
 
-def concatenate_on_disk(storage, first, others):
-    with open(storage.mount_point(first), "ab") as target:
-        for other in others:
-            with open(storage.mount_point(other), "rb") as source:
-                target.write(source.read())
-
-
-STORAGES = {
-    "shared disk": {},
-    "can concatenate": {"can_concatenate": lambda _: True, "concatenate": concatenate_on_disk},
-    "object store": {"mount_point": lambda *_: None},
-}
-
-
-@pytest.mark.parametrize("kind", STORAGES)
-def test_a_large_file_is_joined_from_parts_in_order(spark, settings, tmp_path, monkeypatch, kind):
-    for name, stand_in in STORAGES[kind].items():
-        monkeypatch.setattr(Storage, name, stand_in)
+@pytest.fixture(params=["shared disk", "concatenating", "neither"])
+def output_uri(request, settings, tmp_path, monkeypatch):
+    """The test's folder, reached through a Hadoop file system of each kind."""
+    if request.param == "concatenating":
+        raw = "org.apache.hadoop.fs.RawLocalFileSystem"
+        settings({"fs.file.impl": raw, "fs.file.impl.disable.cache": "true"})
+        monkeypatch.setattr(Storage, "mount_point", lambda *_: None)
+    if request.param == "neither":
+        settings({"fs.viewfs.mounttable.files.link./output": tmp_path.as_uri()})
+        return "viewfs://files/output"
+    return tmp_path.as_uri()
+
+
+def test_a_large_file_comes_out_whole_and_in_order(spark, settings, tmp_path, output_uri, caplog):
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -96,12 +92,13 @@ def test_a_large_file_is_joined_from_parts_in_order(spark, settings, tmp_path, m
     names = ["hot.txt"] * 8 + ["a b/c=1%.txt", "é.txt"]
     rows = [(names[number % 10], -number, f" line\n{number} 🌱") for number in range(2000)]
     lines = spark.createDataFrame(rows, "file string, place int, line string")
-    write_named_files(lines, tmp_path.as_uri(), ["place"], "\r\n")
+    write_named_files(lines, output_uri, ["place"], "\r\n")
     assert files_in(tmp_path) == {
         name: "".join(f"{line}\r\n" for file, _, line in sorted(rows) if file == name).encode()
         for name in names
     }
     assert not list(tmp_path.glob("_*"))
+    assert ("written by one task" in caplog.text) == output_uri.startswith("viewfs")
 
 
 def test_an_existing_file_is_never_replaced(spark, tmp_path):
