@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.arrays import pairs_by_position
@@ -17,7 +17,7 @@ from fundloom.model.extract import EXTRACT, Layout
 from fundloom.model.facts import TRX_CODE, TRX_NUM
 from fundloom.model.fields import FUND_LEAVES, Field, columns_of, tags_of
 from fundloom.operators.code_filter import keep_listed
-from fundloom.operators.parsing import parse_events
+from fundloom.operators.parsing import NESTED_EVENT, PAYLOAD, parse_events
 from fundloom.operators.screening import inspect_events, is_complete
 from fundloom.operators.versions import latest_per_key
 
@@ -41,8 +41,9 @@ def transaction_rows(rows: DataFrame, codes: DataFrame, fields: Sequence[Field])
 
 def listed_fund_rows(rows: DataFrame, codes: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per allocation of each event with a listed code, complete or not."""
-    events = _with_code(parse_events(rows, [*TRX_CODE.tags, *fund_row_tags(fields)]))
-    return explode_funds(keep_listed(events, codes), fields, _passed_through(rows))
+    events = parse_events(rows, [*TRX_CODE.tags, *fund_row_tags(fields)])
+    listed = keep_listed(events.withColumn("trx_code", TRX_CODE.column()), codes)
+    return explode_funds(listed, fields, _passed_through(rows))
 
 
 def transaction_fund_rows(rows: DataFrame, codes: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -88,30 +89,31 @@ def explode_funds(events: DataFrame, fields: Sequence[Field], keep: Sequence[str
         {shared[each.name]: each.column() for each in fields if each.name in shared}
     )
 
-    listed = [tag for tag in tags_of(fields) if tag in FUND_LEAVES]
-    allocations = F.col(ALLOCATIONS)
-    paired = F.when(pairs_by_position(allocations, F.col(RESULTS)), allocations).otherwise(0)
-    lists = [
-        F.slice(tag, 1, paired).alias(tag) if LEAVES[tag].repeats_in == RESULTS else F.col(tag)
-        for tag in listed
-    ]
-    side_by_side = F.arrays_zip(F.array_repeat(F.lit(0), allocations), *lists)
+    fund_tags = [tag for tag in tags_of(fields) if tag in FUND_LEAVES]
     funds = (
-        events.select("*", F.posexplode(side_by_side).alias("fund_pos", "_fund"))
-        .drop(*listed)
+        events.select("*", F.posexplode(_side_by_side(fund_tags)).alias("fund_pos", "_fund"))
+        .drop(*fund_tags)
         .select("*", "_fund.*")
     )
-    values = [F.col(shared[each.name]) if each.name in shared else each.column() for each in fields]
+    values = [shared[each.name] if each.name in shared else each.column() for each in fields]
     names = [each.name for each in fields]
     return funds.select(*keep, "fund_pos", *values).toDF(*keep, "fund_pos", *names)
 
 
-def _passed_through(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name != "payload"]
+def _side_by_side(fund_tags: Sequence[str]) -> Column:
+    """One struct per allocation, of its leaves and those of the result that is paired with it."""
+    allocations = F.col(ALLOCATIONS)
+    paired = F.when(pairs_by_position(allocations, F.col(RESULTS)), allocations).otherwise(0)
+    lists = [
+        F.slice(tag, 1, paired).alias(tag) if LEAVES[tag].repeats_in == RESULTS else tag
+        for tag in fund_tags
+    ]
+    # The first list sets the length even if no leaf of the allocations is asked for.
+    return F.arrays_zip(F.array_repeat(F.lit(0), allocations), *lists)
 
 
-def _with_code(events: DataFrame) -> DataFrame:
-    return events.withColumn(TRX_CODE.name, TRX_CODE.column())
+def _passed_through(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in (PAYLOAD, NESTED_EVENT)]
 
 
 def _current_and_listed(events: DataFrame, codes: DataFrame) -> DataFrame:

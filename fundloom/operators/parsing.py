@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import read_date
-from fundloom.functions.once import let
+from fundloom.functions.once import let, pinned
 from fundloom.model.events import DATE, LEAVES, REPEATING, Selection
 from fundloom.parsing.general import read_any
 from fundloom.parsing.regular import read_regular
 
+# Rows carry their event either as XML or, if it has been parsed and stored before, as a struct.
+PAYLOAD, NESTED_EVENT = "payload", "nested_event"
+
+
+def with_nested_event(rows: DataFrame) -> DataFrame:
+    """Add ``nested_event``: every documented leaf of the payload; null if that is malformed."""
+    return rows.withColumn(NESTED_EVENT, pinned(_from_payload(Selection.of(LEAVES))))
+
 
 def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
     """Parse the ``payload`` column; add ``well_formed`` and one column named after each tag.
@@ -26,11 +34,14 @@ def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
     * a repeating element itself, the number of its occurrences.
 
     Everything is missing in a malformed event. Only the given tags are converted, but the whole
-    payload is always checked.
+    payload is always checked. Rows that have a ``nested_event`` are read from that instead.
     """
     tags = list(dict.fromkeys(tags))
-    selection, payload = Selection.of(tags), F.col("payload")
-    event = F.coalesce(read_regular(payload, selection), read_any(payload, selection))
+    selection = Selection.of(tags)
+    if NESTED_EVENT in rows.columns:
+        rows, event = _narrowed(rows, selection), F.col(NESTED_EVENT)
+    else:
+        event = _from_payload(selection)
     dates = [tag for tag in selection.singles if LEAVES[tag].kind is DATE]
 
     def with_dates(values: Column) -> Column:
@@ -47,6 +58,18 @@ def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
     return rows.select("*", F.inline(F.array(row)))
 
 
+def _from_payload(selection: Selection) -> Column:
+    payload = F.col(PAYLOAD)
+    return F.coalesce(read_regular(payload, selection), read_any(payload, selection))
+
+
+def _narrowed(rows: DataFrame, selection: Selection) -> DataFrame:
+    """Cut nested events down to the selection, so that Spark reads no more from a stored table."""
+    event = F.col(NESTED_EVENT)
+    members = [event[tag].alias(tag) for tag in (*selection.singles, *selection.lists)]
+    return rows.withColumn(NESTED_EVENT, F.when(event.isNotNull(), F.struct(*members)))
+
+
 def _column_sql(tag: str, dates: Sequence[str]) -> str:
     if tag in dates:
         return f"event.dates[{dates.index(tag)}]"

@@ -72,6 +72,7 @@ class ExtractPublisher:
             .withColumn("attempt", F.lit(number))
         )
         with staged(open_dates) as entries:
+            # One value per calendar day.
             days = sorted(day for (day,) in entries.select("batch_date").collect())
             for start in range(0, len(days), dates_per_job):
                 wave = days[start : start + dates_per_job]

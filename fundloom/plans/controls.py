@@ -12,7 +12,7 @@ from fundloom.functions.text import matches
 from fundloom.model import facts
 from fundloom.model.extract import EXTRACT
 from fundloom.model.fields import field
-from fundloom.operators.flatten import event_rows, extract_rows, listed_event_rows
+from fundloom.operators.flatten import event_rows, extract_rows
 from fundloom.operators.ordering import BLOCK, with_range_block
 from fundloom.operators.screening import (
     CONTROL_TAGS,
@@ -21,6 +21,7 @@ from fundloom.operators.screening import (
     screen_events,
 )
 from fundloom.sinks.tables import write_table
+from fundloom.sources.archive import read_events, read_listed_events
 from fundloom.sources.tables import SOURCE_SYSTEM, read_archive, read_codes, read_table
 from fundloom.workspace import output_folder, stage
 
@@ -67,7 +68,7 @@ def batch_control_totals(
 
 def code_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code that occurs or is listed: what the list skips, and what it names in vain."""
-    events = event_rows(read_archive(spark, data_dir, "batch_date"), [facts.TRX_CODE, facts.GROSS])
+    events = read_events(spark, data_dir, facts.TRX_CODE, facts.GROSS)
     occurring = events.groupBy("trx_code").agg(
         F.count("*").alias("events"),
         total("gross").alias("gross"),
@@ -115,8 +116,7 @@ def fund_detail_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         return (sum_of(F.transform(amounts, read_amount)) - read_amount(net)).cast(TOTAL_TYPE)
 
     difference = field("difference", "Amount", "NetAmtApplied", rule=surplus)
-    fields = [facts.ALLOCATIONS, facts.RESULTS, difference]
-    events = listed_event_rows(read_archive(spark, data_dir), read_codes(spark, data_dir), fields)
+    events = read_listed_events(spark, data_dir, facts.ALLOCATIONS, facts.RESULTS, difference)
     allocations, results = F.col("allocations"), F.col("results")
     paired = F.when(pairs_by_position(allocations, results), F.least(allocations, results))
     mismatched = (allocations != results) | ~F.col("difference").eqNullSafe(0)
@@ -159,7 +159,7 @@ def redelivered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of transaction numbers that never arrived in readable form."""
     as_number = field("number", "TrxNum", rule=lambda text: read_whole_number(text, 18))
-    events = event_rows(read_archive(spark, data_dir, "batch_date"), [as_number]).dropna()
+    events = read_events(spark, data_dir, as_number).dropna()
     seen = stage(events.groupBy("number").agg(F.min("batch_date").alias("batch_date")))
 
     # Each range is searched by its own task, and is lent the next range's first number to end on.

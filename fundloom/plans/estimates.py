@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.amounts import AMOUNT_TYPE
 from fundloom.model import facts
-from fundloom.operators.flatten import event_rows, listed_fund_rows
 from fundloom.sinks.tables import write_table
-from fundloom.sources.archive import read_listed_events
-from fundloom.sources.tables import read_archive, read_codes
+from fundloom.sources.archive import read_events, read_listed_events, read_listed_funds
 from fundloom.workspace import output_folder, stage
 
 # 2**14 registers give a standard error of 0.8%.
@@ -28,11 +26,7 @@ def approx_policies_per_fund(
 
     The monthly HyperLogLog sketches are stored; ``estimate_policies`` combines any choice of them.
     """
-    allocations = listed_fund_rows(
-        read_archive(spark, data_dir, "batch_date"),
-        read_codes(spark, data_dir),
-        [facts.POLICY_NUMBER, facts.FUND_NUMBER],
-    )
+    allocations = read_listed_funds(spark, data_dir, facts.POLICY_NUMBER, facts.FUND_NUMBER)
     month = F.substring(F.col("batch_date").cast("string"), 1, 7)
     monthly = (
         allocations.dropna(subset="policy_number")
@@ -84,7 +78,7 @@ def heavy_policies(spark: SparkSession, data_dir: str, one_in: int = 100) -> Dat
 
     The counts are exact: next to parsing the XML, counting per policy costs next to nothing.
     """
-    events = event_rows(read_archive(spark, data_dir, "batch_date"), [facts.POLICY_NUMBER])
+    events = read_events(spark, data_dir, facts.POLICY_NUMBER)
     counts = stage(
         events.dropna(subset="policy_number")
         .groupBy(F.trunc("batch_date", "month").alias("month"), "policy_number")

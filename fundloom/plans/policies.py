@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from fundloom.functions import rules
 from fundloom.functions.amounts import TOTAL_TYPE, total
 from fundloom.model import facts
-from fundloom.operators.flatten import event_rows
 from fundloom.operators.joins import lookup_join
 from fundloom.operators.ordering import BLOCK, BlockedOrder, number_rows, with_range_block
 from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.tables import write_table
-from fundloom.sources.archive import read_transactions
-from fundloom.sources.tables import read_archive
+from fundloom.sources.archive import read_events, read_transactions
 from fundloom.workspace import output_folder, stage
 
 # How long before a free-look cancellation a premium may have been paid and still be refunded.
@@ -64,7 +62,7 @@ def policy_status_history(
 ) -> DataFrame:
     """A history table with one validity period for each run of events with the same status."""
     fields = [facts.TRX_NUM, facts.POLICY_NUMBER, facts.STATUS, facts.PROCESSED_DAY]
-    events = event_rows(read_archive(spark, data_dir), fields).dropna(subset="trx_num")
+    events = read_events(spark, data_dir, *fields).drop("batch_date").dropna(subset="trx_num")
     current = latest_per_key(events, ["trx_num"], "event_id").drop("trx_num")
     observations = stage(current.dropna().where(F.col("status") != ""))
     history = BlockedOrder(["policy_number"], ["processed_day", BLOCK], ["event_id"])

@@ -20,7 +20,7 @@ from fundloom.operators.flatten import (
     fund_row_tags,
     listed_event_rows,
 )
-from fundloom.operators.parsing import parse_events
+from fundloom.operators.parsing import NESTED_EVENT, parse_events, with_nested_event
 from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.tables import VersionedTable, write_table, write_with_quarantine
 from fundloom.sources.code_table import codes_of
@@ -60,24 +60,17 @@ def nested_event_table(
     """Parse the archive once into a table of all leaves by batch date; return its keys and lists.
 
     Every repeating element becomes a list of structs, whether it occurs never, once or often.
-    Malformed payloads are quarantined.
+    Malformed payloads are quarantined. Reports can run on this table; see ``sources.archive``.
     """
-    archive = read_table(spark, data_dir, "commission_events").drop("received_at")
-    parsed = parse_events(by_batch_date(archive), events.LEAVES)
-    date_texts = {tag: F.col(f"{tag}.text") for tag in events.leaves_of_kind(events.DATE)}
-    nested = parsed.withColumns(date_texts).select(
-        *archive.columns,
-        "well_formed",
-        *events.leaves_in(None),
-        *(F.arrays_zip(*events.leaves_in(tag)).alias(tag) for tag in events.REPEATING),
-    )
+    nested = with_nested_event(by_batch_date(read_table(spark, data_dir, "commission_events")))
     path = f"{output_folder(spark, 'nested_event_table', output_dir)}/events"
-    stored = write_with_quarantine(nested, path, ~F.col("well_formed"), "payload", ["batch_date"])
+    event = F.col(NESTED_EVENT)
+    stored = write_with_quarantine(nested, path, event.isNull(), "payload", ["batch_date"])
     return stored.where(~F.col("quarantined")).select(
         "event_id",
         "batch_date",
-        F.col("TrxNum").alias("trx_num"),
-        F.col("PolicyNumber").alias("policy_number"),
+        event["TrxNum"].alias("trx_num"),
+        event["PolicyNumber"].alias("policy_number"),
         _list_of(
             events.ALLOCATIONS, fund_code="Fund.code", fund_name="Fund.text", amount="Amount"
         ).alias("allocations"),
@@ -85,14 +78,14 @@ def nested_event_table(
             events.RESULTS, fund_type="FundType.code", gain_loss="GainLoss", index_fee="IndexFee"
         ).alias("results"),
         _list_of(events.ROLES, role_type="RoleType.text", state="AddressState.code").alias("roles"),
-        F.col(f"{events.CASH_DETAILS}.CommissionWithheld").alias("commissions"),
+        event[events.CASH_DETAILS].getField("CommissionWithheld").alias("commissions"),
     )
 
 
 def _list_of(repeating: str, **members: str) -> Column:
     """Some members of a stored list's items, under new names."""
     named = ", ".join(f"item.{path} AS {name}" for name, path in members.items())
-    return F.expr(f"transform({repeating}, item -> struct({named}))")
+    return F.expr(f"transform({NESTED_EVENT}.{repeating}, item -> struct({named}))")
 
 
 def typed_transaction_table(
@@ -134,21 +127,25 @@ def fund_row_upsert(
     folder = output_folder(spark, "fund_row_upsert", output_dir)
     table = VersionedTable(spark, f"{folder}/fund_rows", FUND_ROW_SCHEMA)
     archive, codes = read_archive(spark, data_dir, "batch_date"), read_codes(spark, data_dir)
-    for load in split_into_loads(archive, "batch_date", load_starts):
-        merge_fund_rows(table, load, codes)
+    for load in split_into_loads(kept_versions(archive, codes), "batch_date", load_starts):
+        merge_fund_rows(table, load)
     return table.read()
 
 
-def merge_fund_rows(table: VersionedTable, load: DataFrame, codes: DataFrame) -> None:
-    """Merge one load of events. Of a transaction's kept events, the highest id has all its rows.
+def kept_versions(archive: DataFrame, codes: DataFrame) -> DataFrame:
+    """The kept events that have a transaction number, parsed for ``merge_fund_rows``."""
+    kept = keep_listed(complete_events(archive, _FUND_ROW_LAYOUT), codes)
+    numbered = kept.where(F.col("TrxNum") != "")
+    return numbered.select("event_id", "batch_date", *fund_row_tags(_FUND_ROW_LAYOUT.fields))
+
+
+def merge_fund_rows(table: VersionedTable, versions: DataFrame) -> None:
+    """Merge one load. Of a transaction's versions, the highest event id has all its rows.
 
     Loads may come twice and in any order.
     """
-    layout = _FUND_ROW_LAYOUT
-    kept = keep_listed(complete_events(load, layout), codes).where(F.col("TrxNum") != "")
-    versions = kept.select("event_id", "batch_date", *fund_row_tags(layout.fields))
     winners = latest_per_key(versions, ["TrxNum"], "event_id")
-    changes = explode_funds(winners, layout.fields, ["event_id", "batch_date"])
+    changes = explode_funds(winners, _FUND_ROW_LAYOUT.fields, ["event_id", "batch_date"])
 
     # Numbers are issued in sequence, so a load touches few of these runs of ten million.
     number_range = F.regexp_replace("TRANS_SEQ_NUM", r"(?s).{1,7}\z", "")

@@ -76,9 +76,7 @@ class VersionedTable:
         base = self._current()
         self._commit(base, [self._write(rows)], batch_id)
 
-    def merge(
-        self, changes: DataFrame, resolve: Resolver, segment: Column, batch_id: int | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, resolve: Resolver, segment: Column) -> None:
         """Let ``resolve`` decide between the stored rows and the changes, given both together.
 
         ``segment`` is a number with at most a few thousand values that depends only on a row's
@@ -86,15 +84,16 @@ class VersionedTable:
         """
         base = self._current()
         if not base.folders:
-            self._commit(base, self._write_segments(resolve(changes), segment), batch_id)
+            self._commit(base, self._write_segments(resolve(changes), segment))
             return
         with staged(changes) as incoming:
             numbers = incoming.select(segment).distinct().collect()
             endings = tuple(f"/segment={number}" for (number,) in numbers)
+            # An appended folder has no segments and may hold any key, so it is rewritten too.
             kept = [name for name in base.folders if "/" in name and not name.endswith(endings)]
             affected = self._read(sorted(set(base.folders) - set(kept)))
             rewritten = self._write_segments(resolve(affected.unionByName(incoming)), segment)
-        self._commit(base, [*kept, *rewritten], batch_id)
+        self._commit(base, [*kept, *rewritten])
 
     def compact(self, resolve: Resolver, max_folders: int) -> None:
         """Rewrite the table through ``resolve`` once appends have left it in too many folders."""
@@ -124,7 +123,7 @@ class VersionedTable:
             return _Version()
         return _Version(**json.loads(self._storage.read_text(f"{self._path}/versions/{names[-1]}")))
 
-    def _commit(self, base: _Version, folders: list[str], batch_id: int | None) -> None:
+    def _commit(self, base: _Version, folders: list[str], batch_id: int | None = None) -> None:
         # A repeated batch is dropped only here, at the end: its stream needs it to have been read.
         if batch_id is not None and batch_id <= base.batch_id:
             return

@@ -1,26 +1,58 @@
-"""The event archive as typed rows. Only the leaves behind the requested fields are parsed."""
+"""The event archive as typed rows. Only the leaves behind the requested fields are read.
+
+Whoever runs many reports on the same events can have them parsed once: run ``nested_event_table``
+and name its ``events`` folder in the session setting ``spark.fundloom.nestedEvents``. The readers
+here then scan a few columns of that table instead of the XML.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.model.fields import Field
-from fundloom.operators.flatten import listed_event_rows, transaction_fund_rows, transaction_rows
+from fundloom.operators.flatten import (
+    event_rows,
+    listed_event_rows,
+    listed_fund_rows,
+    transaction_fund_rows,
+    transaction_rows,
+)
+from fundloom.operators.parsing import NESTED_EVENT
 from fundloom.sources.tables import read_archive, read_codes
 
+NESTED_EVENTS_SETTING = "spark.fundloom.nestedEvents"
+
+
+def read_events(spark: SparkSession, data_dir: str, *fields: Field) -> DataFrame:
+    """Every well-formed delivery: ``event_id``, ``batch_date`` and the fields."""
+    return event_rows(_deliveries(spark, data_dir, "batch_date"), fields)
+
 
 def read_listed_events(spark: SparkSession, data_dir: str, *fields: Field) -> DataFrame:
-    """Every delivery with a listed code: the archive's own columns, ``trx_code`` and the fields."""
-    archive = read_archive(spark, data_dir, "batch_date", "received_at")
-    return listed_event_rows(archive, read_codes(spark, data_dir), fields)
+    """Every delivery with a listed code, which adds ``received_at`` and ``trx_code``."""
+    deliveries = _deliveries(spark, data_dir, "batch_date", "received_at")
+    return listed_event_rows(deliveries, read_codes(spark, data_dir), fields)
+
+
+def read_listed_funds(spark: SparkSession, data_dir: str, *fields: Field) -> DataFrame:
+    """Their allocations: ``event_id``, ``batch_date``, ``fund_pos`` and the fields."""
+    deliveries = _deliveries(spark, data_dir, "batch_date")
+    return listed_fund_rows(deliveries, read_codes(spark, data_dir), fields)
 
 
 def read_transactions(spark: SparkSession, data_dir: str, *fields: Field) -> DataFrame:
     """Each transaction: ``event_id``, ``batch_date``, ``trx_num``, ``trx_code`` and the fields."""
-    archive = read_archive(spark, data_dir, "batch_date")
-    return transaction_rows(archive, read_codes(spark, data_dir), fields)
+    deliveries = _deliveries(spark, data_dir, "batch_date")
+    return transaction_rows(deliveries, read_codes(spark, data_dir), fields)
 
 
 def read_transaction_funds(spark: SparkSession, data_dir: str, *fields: Field) -> DataFrame:
     """Each transaction's allocations: ``trx_num``, ``trx_code``, ``fund_pos`` and the fields."""
-    return transaction_fund_rows(read_archive(spark, data_dir), read_codes(spark, data_dir), fields)
+    return transaction_fund_rows(_deliveries(spark, data_dir), read_codes(spark, data_dir), fields)
+
+
+def _deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    if nested := spark.conf.get(NESTED_EVENTS_SETTING, None):
+        stored = spark.read.parquet(nested).where("quarantined = 'false'")
+        return stored.select("event_id", *columns, NESTED_EVENT)
+    return read_archive(spark, data_dir, *columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from functools import cache
 
 from fundloom.model.extract import EXTRACT
 from tests.support.by_hand import DATES, NOTHING, number
@@ -75,7 +76,8 @@ def parts_of(event, position):
     }
 
 
-def mapped_row(event, position=0):
+@cache
+def mapped_row(event, position):
     """The 143 cells of one fund row before any override. What is missing is blank."""
     parts = parts_of(event, position)
     row = {name: "NOT AVAILABLE" if name.endswith("_DESC") else "NULL" for name in NAMES[71:]}

@@ -23,9 +23,10 @@ SPELLED_NONE = "Amount GainLoss IndexFee FundBalance GrossSurrValue SurrenderCha
 
 
 def copied_leaves(event, position):
+    parts = parts_of(event, position)
     for part, leaves in TEXT_COLUMNS.items():
         for tag, names in leaves.items():
-            yield from ((name, parts_of(event, position)[part], tag) for name in names.split())
+            yield from ((name, parts[part], tag) for name in names.split())
 
 
 def multi_fund_faults(event, position):
