@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Rows of keys and short values; this many take a few tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+_MAX_SALTS = 1000
+
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it proves to be small; else leave it to a shuffle.
@@ -22,18 +25,36 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a computed lookup that has one row per key and grows with the data.
+    """Join rows, whose keys may be hot, to a computed lookup that grows with the data.
 
     Adaptive execution broadcasts the lookup if its measured size allows, and otherwise splits each
     hot key over many tasks. It can only split a join whose inputs both come straight from a
     shuffle, which a lookup just aggregated by the same keys does not. Joining on the keys' hash as
     well forces that shuffle.
+
+    In a session that does not split skewed joins, the hot keys are salted instead.
     """
     key_hash = F.xxhash64(*keys)
+    rows, lookup = rows.withColumn("_route", key_hash), lookup.withColumn("_route", key_hash)
+    if any(rows.sparkSession.conf.get(setting).lower() != "true" for setting in _SKEW_SETTINGS):
+        rows, lookup = _salted(rows, lookup)
+    return rows.join(lookup, [*keys, "_route"], how).drop("_route")
+
+
+def _salted(rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of frequent keys over all tasks, and give each task their lookup rows.
+
+    Finding these keys, at most one per task, takes an extra pass over the rows.
+    """
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    (frequent,) = rows.freqItems(["_route"], support=1 / tasks).first()
+    route = F.col("_route")
+    hot = route.isin(frequent)
+    one_salt = F.pmod(F.xxhash64(*rows.columns), tasks)
+    all_salts = F.sequence(F.lit(0), F.lit(tasks - 1))
     return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
+        rows.withColumn("_route", F.when(hot, one_salt).otherwise(route)),
+        lookup.withColumn("_route", F.explode(F.when(hot, all_salts).otherwise(F.array(route)))),
     )
 
 

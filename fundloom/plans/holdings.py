@@ -33,7 +33,7 @@ def policy_fund_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = _read_prices(spark, data_dir)
     allocations = _read_allocations(spark, data_dir).dropna(subset="policy_number")
     positions = (
-        _in_units(allocations.drop("trx_num", "fund_pos", "trx_code"), prices)
+        _in_units(allocations, prices)
         .groupBy("policy_number", "fund_number")
         .agg(
             F.count("*").alias("allocations"),
@@ -59,7 +59,6 @@ def policy_money_weighted_return(
         _read_allocations(spark, data_dir)
         .where(F.col("trx_code").isin(*rules.PREMIUMS) & (F.col("amount") > 0))
         .where(F.col("policy_number").isNotNull() & (F.col("effective_day") < valuation_day))
-        .select("policy_number", "fund_number", "effective_day", "amount")
     )
     closing_prices = _last_prices(prices).drop("last_price_day")
     history = lookup_join(prices, closing_prices, ["fund_number"], "inner")

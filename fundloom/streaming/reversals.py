@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fundloom.model import facts
 from fundloom.operators.flatten import listed_event_rows
+from fundloom.operators.joins import lookup_join
 from fundloom.sinks.tables import VersionedTable
 from fundloom.sources.tables import read_codes
 from fundloom.streaming.replay import catch_up, replay
@@ -89,9 +90,9 @@ def _pairs(with_reversals: DataFrame, with_originals: DataFrame) -> DataFrame:
         )
 
     original_at = F.col("original_at")
+    originals, reversals = side(with_originals, "original"), side(with_reversals, "reversal")
     return (
-        side(with_reversals, "reversal")
-        .join(side(with_originals, "original"), _ALIKE)
+        lookup_join(originals, reversals, _ALIKE, "inner")
         .where(F.col("reversal_at").between(original_at, original_at + MATCH_WINDOW))
         .select("reversal_event_id", "original_event_id", *_ALIKE)
     )
