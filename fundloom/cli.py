@@ -23,7 +23,7 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function that needs only a session and the folder of input tables."""
+    """Every public function from just a session and the folder of input tables to a DataFrame."""
     modules = [
         import_module(found.name)
         for package in (plans, streaming, learning, legacy)
@@ -33,8 +33,7 @@ def find_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-        if _required_arguments(function) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
@@ -105,6 +104,11 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _required_arguments(function: Job) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return (
+        not function.__name__.startswith("_")
+        and required == ["spark", "data_dir"]
+        and signature.return_annotation == "DataFrame"
+    )

@@ -165,7 +165,7 @@ def newly_listed_code_backfill(
 ) -> DataFrame:
     """Store the extract, widen the code list by another system's codes, and add what was skipped.
 
-    Returns the key columns of the added rows.
+    Returns the key columns of the added rows. An extract that is already stored is kept as it is.
     """
     archive = read_archive(spark, data_dir, "batch_date")
     code_table = read_table(spark, data_dir, "fin_trans_val")
@@ -173,7 +173,8 @@ def newly_listed_code_backfill(
     rows = extract_rows(archive, old_codes)
     folder = output_folder(spark, "newly_listed_code_backfill", output_dir)
     table = VersionedTable(spark, f"{folder}/extract", rows.schema)
-    table.append(rows)
+    if table.read().isEmpty():
+        table.append(rows)
 
     new_codes = codes_of(code_table, SOURCE_SYSTEM, added_system)
     return backfill(table, archive, old_codes, new_codes).select(

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     # XML compresses twentyfold and is costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     "spark.sql.files.maxPartitionBytes": str(32 * 1024 * 1024),
+    # A row can hold a whole document of several megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Joins that are too large to broadcast rely on these to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

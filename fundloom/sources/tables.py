@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_archive(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The event archive, ready to parse: ``event_id``, the given columns and ``payload``."""
     archive = read_table(spark, data_dir, "commission_events")
-    return spread(archive.select("event_id", *columns, "payload"), "event_id")
+    return spread(archive.select("event_id", *columns, "payload"), "event_id", tasks_per_core=0.5)
 
 
 def by_batch_date(archive: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def by_batch_date(archive: DataFrame) -> DataFrame:
 
 
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed documents, ready to parse."""
-    return spread(read_table(spark, data_dir, "landing_files"), "file_id")
+    """The landed documents, ready to parse. They are so uneven that a task per core is too few."""
+    return spread(read_table(spark, data_dir, "landing_files"), "file_id", tasks_per_core=1)
 
 
 def read_codes(spark: SparkSession, data_dir: str, source_system: str = SOURCE_SYSTEM) -> DataFrame:
@@ -61,9 +61,12 @@ def read_codes(spark: SparkSession, data_dir: str, source_system: str = SOURCE_S
     return codes_of(read_table(spark, data_dir, "fin_trans_val"), source_system)
 
 
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal out a scan that would leave most cores idle during the parse. Large scans never do."""
+def spread(scan: DataFrame, unique_key: str, tasks_per_core: float) -> DataFrame:
+    """Deal out a scan of no more than so many tasks, which would leave cores idle in the parse.
+
+    A large scan is left as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.rdd.getNumPartitions() > tasks_per_core * cores:
         return scan
     return scan.repartition(cores, unique_key)

@@ -11,7 +11,7 @@ from fundloom.model import facts
 from fundloom.operators.flatten import listed_event_rows
 from fundloom.sinks.tables import VersionedTable
 from fundloom.sources.tables import read_codes
-from fundloom.streaming.replay import catch_up, replay
+from fundloom.streaming.replay import catch_up, replay, state_sized_for_archive
 from fundloom.workspace import output_folder
 
 _SCHEMA = (
@@ -26,7 +26,8 @@ def stream_daily_code_totals(
     """Replay the archive and return the totals of its listed events. Redeliveries each count."""
     folder = output_folder(spark, "stream_daily_code_totals", output_dir)
     stream = replay(spark, data_dir, folder)
-    catch_up(keep_daily_totals(stream, read_codes(spark, data_dir), folder))
+    with state_sized_for_archive(spark, data_dir):
+        catch_up(keep_daily_totals(stream, read_codes(spark, data_dir), folder))
     return daily_totals_table(spark, folder).read()
 
 

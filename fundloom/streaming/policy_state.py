@@ -10,7 +10,7 @@ from fundloom.model import facts
 from fundloom.operators.flatten import event_rows
 from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.tables import VersionedTable
-from fundloom.streaming.replay import catch_up, replay
+from fundloom.streaming.replay import catch_up, replay, state_sized_for_archive
 from fundloom.workspace import output_folder
 
 _SCHEMA = (
@@ -24,7 +24,8 @@ def stream_policy_state(
 ) -> DataFrame:
     """Replay the archive and return every policy as its latest processed event shows it."""
     folder = output_folder(spark, "stream_policy_state", output_dir)
-    catch_up(keep_policy_state(replay(spark, data_dir, folder), folder))
+    with state_sized_for_archive(spark, data_dir):
+        catch_up(keep_policy_state(replay(spark, data_dir, folder), folder))
     return read_policy_state(spark, folder)
 
 

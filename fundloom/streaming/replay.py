@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,24 @@ def replay(
     return read_arrivals(spark, copy, ceil(len(storage.names_in(copy)) / batches), table)
 
 
+@contextmanager
+def state_sized_for_archive(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Keep a stream that starts in the ``with`` block from having far more state stores than data.
+
+    Spark gives a new stream one store per shuffle partition, for good, and commits each of them in
+    every batch. This allows one per core or, if that is more, one per task of an archive scan.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    scan_tasks = read_table(spark, data_dir, _ARCHIVE).rdd.getNumPartitions()
+    enough = max(scan_tasks, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, min(int(configured), enough))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     query = writer.trigger(availableNow=True).start()

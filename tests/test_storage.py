@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.model.extract import EXTRACT
-from fundloom.operators.publishing import ExtractPublisher
 from fundloom.operators.versions import latest_per_key
+from fundloom.sinks.publisher import ExtractPublisher
 from fundloom.sinks.tables import VersionedTable
 from fundloom.sources.tables import read_archive, read_codes
 from fundloom.storage import Storage

@@ -91,8 +91,11 @@ def test_replayed_deliveries(run, tables, tmp_path):
     assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]"))) == 3
 
 
-def test_replayed_totals(run, tables):
-    assert_rows(run(daily_totals.stream_daily_code_totals), totals_by_hand(tables))
+def test_replayed_totals_use_few_state_stores(spark, run, tables, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    assert_rows(run(daily_totals.stream_daily_code_totals, tmp_path), totals_by_hand(tables))
+    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) < 500
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
 def test_replayed_policy_state(run, tables):
