@@ -35,6 +35,11 @@ class Field:
         """Whether the value differs between an event's fund rows."""
         return any(tag in FUND_LEAVES for tag in self.tags)
 
+    @property
+    def per_event(self) -> bool:
+        """Whether the value differs between events, but not between an event's fund rows."""
+        return bool(self.sources) and not self.per_fund
+
     def column(self) -> Column:
         if not self.sources:
             return F.lit(self.default)

@@ -61,13 +61,17 @@ def complete_events(rows: DataFrame, layout: Layout = EXTRACT) -> DataFrame:
     return inspect_events(rows, fund_row_tags(layout.fields)).where(is_complete())
 
 
+def kept_events(rows: DataFrame, codes: DataFrame, layout: Layout = EXTRACT) -> DataFrame:
+    """The complete events with a listed code, parsed for a layout."""
+    return keep_listed(complete_events(rows, layout), codes)
+
+
 def extract_rows(rows: DataFrame, codes: DataFrame, layout: Layout = EXTRACT) -> DataFrame:
     """The extract: one row per allocation of each listed, complete event.
 
     The payloads are parsed once and nothing is shuffled.
     """
-    events = keep_listed(complete_events(rows, layout), codes)
-    return explode_funds(events, layout.fields, _passed_through(rows))
+    return explode_funds(kept_events(rows, codes, layout), layout.fields, _passed_through(rows))
 
 
 def fund_row_tags(fields: Sequence[Field]) -> list[str]:
@@ -84,7 +88,7 @@ def explode_funds(events: DataFrame, fields: Sequence[Field], keep: Sequence[str
     event has exactly one of each or several of each.
     """
     # What all fund rows of an event share is computed once, before they are made.
-    shared = {each.name: f"_{each.name}" for each in fields if each.sources and not each.per_fund}
+    shared = {each.name: f"_{each.name}" for each in fields if each.per_event}
     events = events.withColumns(
         {shared[each.name]: each.column() for each in fields if each.name in shared}
     )

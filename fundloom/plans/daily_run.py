@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundloom.model.events import DOCUMENT_TAG
 from fundloom.model.extract import EXTRACT, Layout
-from fundloom.operators.flatten import explode_funds, fund_row_tags
+from fundloom.operators.flatten import fund_row_tags
 from fundloom.operators.screening import (
     CONTROL_TAGS,
     REJECTED,
@@ -19,7 +19,8 @@ from fundloom.operators.screening import (
     rejected_events,
     screen_events,
 )
-from fundloom.sinks.delimited import FILE_NAME, header_line, record_line, write_extract_files
+from fundloom.sinks.delimited import FILE_NAME, header_line, write_extract_files
+from fundloom.sinks.records import render_records
 from fundloom.sinks.tables import write_table
 from fundloom.sources.code_table import codes_of
 from fundloom.sources.parameters import RunParameters
@@ -79,8 +80,7 @@ def run_extract(
 
 def _deliver(kept: DataFrame, settings: ExtractSettings, output_name: str) -> None:
     layout, order = settings.layout, [*_RECORD, "fund_pos"]
-    rows = explode_funds(kept, layout.fields, _RECORD)
-    records = stage(rows.select(*order, record_line(layout.names).alias("line")))
+    records = stage(render_records(kept, _RECORD, layout))
     header = kept.sparkSession.range(1).select(header_line(layout.names).alias("line"))
     lines = records.unionByName(header, allowMissingColumns=True)
     write_extract_files(lines, settings.output_dir, F.lit(output_name), order)

@@ -14,10 +14,10 @@ from fundloom.model.extract import MAPPING
 from fundloom.model.fields import Field, combined, field
 from fundloom.operators.code_filter import keep_listed
 from fundloom.operators.flatten import (
-    complete_events,
     explode_funds,
     extract_rows,
     fund_row_tags,
+    kept_events,
     listed_event_rows,
 )
 from fundloom.operators.parsing import NESTED_EVENT, parse_events, with_nested_event
@@ -134,8 +134,7 @@ def fund_row_upsert(
 
 def kept_versions(archive: DataFrame, codes: DataFrame) -> DataFrame:
     """The kept events that have a transaction number, parsed for ``merge_fund_rows``."""
-    kept = keep_listed(complete_events(archive, _FUND_ROW_LAYOUT), codes)
-    numbered = kept.where(F.col("TrxNum") != "")
+    numbered = kept_events(archive, codes, _FUND_ROW_LAYOUT).where(F.col("TrxNum") != "")
     return numbered.select("event_id", "batch_date", *fund_row_tags(_FUND_ROW_LAYOUT.fields))
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.model.extract import EXTRACT, Layout
-from fundloom.operators.flatten import extract_rows
 from fundloom.operators.versions import latest_per_key
-from fundloom.sinks.delimited import read_extract, record_line, write_extract_folders
+from fundloom.sinks.delimited import read_extract, write_extract_folders
+from fundloom.sinks.records import extract_records
 from fundloom.sinks.tables import VersionedTable
 from fundloom.sources.tables import by_batch_date
 from fundloom.storage import Storage
@@ -112,10 +112,8 @@ class ExtractPublisher:
         published = set(self._storage.names_in(f"{self._folder}/published"))
         missing = [day for day in days if _folder_name(day) not in published]
         events = by_batch_date(archive.where(F.col("batch_date").isin(missing)))
-        rows = extract_rows(events, codes, self._layout)
-        order = ["event_id", "fund_pos"]
-        lines = rows.select("batch_date", *order, record_line(self._layout.names).alias("line"))
-        write_extract_folders(lines, folder, "batch_date", order)
+        lines = extract_records(events, codes, ["batch_date", "event_id"], self._layout)
+        write_extract_folders(lines, folder, "batch_date", ["event_id", "fund_pos"])
         return set(self._storage.names_in(folder))
 
     def _record(self, entries: DataFrame, days: Sequence[date], status: str) -> None:
