@@ -7,19 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of keys and short values; this many take a few tens of megabytes.
+# A broadcast table stays within both of these.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _MAX_SALTS = 1000
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it proves to be small; else leave it to a shuffle.
+def broadcast_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark a table for broadcast if it proves to be small; else leave it to a shuffle.
 
-    The check runs the table's plan until it has seen enough rows, so that plan should be a scan.
+    A few rows can hold long texts or lists, so their size as JSON is measured as well. The check
+    runs the table's plan, so that plan should be a scan.
     """
-    return F.broadcast(table) if not table.select().offset(max_rows).take(1) else table
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return F.broadcast(table) if rows <= max_rows and (size or 0) <= max_bytes else table
 
 
 def lookup_join(

@@ -87,3 +87,14 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     """``row_number`` for groups of any size. The first order column is numeric and fine-grained."""
     blocked = with_range_block(rows, order[0])
     return BlockedOrder(keys, [BLOCK], order).numbered(blocked, name).drop(BLOCK)
+
+
+def with_predecessor(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """``lag`` for groups of any size: the group's next lower value of a unique numeric column."""
+    order = BlockedOrder(keys, [BLOCK], [column])
+    last_before = F.lag(F.max(column)).over(order.across_blocks)
+    return (
+        order.with_summaries(with_range_block(rows, column), _last_before=last_before)
+        .withColumn(name, F.coalesce(F.lag(column).over(order.within_block), "_last_before"))
+        .select(*rows.columns, name)
+    )
