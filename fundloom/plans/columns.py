@@ -13,15 +13,12 @@ from fundloom.functions.amounts import read_number
 from fundloom.functions.arrays import pairs_by_position
 from fundloom.functions.rules import owner_position
 from fundloom.model import facts
-from fundloom.model.extract import DORMANT_FIELDS, EXTRACT, MAPPING
+from fundloom.model.extract import CORRECTABLE_COLUMNS, DORMANT_FIELDS, EXTRACT, MAPPING
 from fundloom.model.fields import field
 from fundloom.operators.flatten import event_rows, extract_rows, listed_event_rows, listed_fund_rows
 from fundloom.operators.overrides import apply_corrections
 from fundloom.sources.tables import read_archive, read_codes, read_table
 
-# The columns that hand-made corrections may change.
-CORRECTABLE_COLUMNS = ("PLAN_CODE", "ISS_AGE", "ST", "GROS_AMT")
-
 
 def normalised_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's seven dates as yyyyMMdd (zeros for no date, null if unreadable) and its year."""

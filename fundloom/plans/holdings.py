@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions import rules
@@ -28,6 +28,29 @@ def allocation_units_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return _in_units(allocations, _read_prices(spark, data_dir))
 
 
+def price_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allocations whose price has been restated, with the units that they gain or lose by it.
+
+    ``first_units`` are at the value first stated for the price's day, ``units`` at the last one.
+    """
+    prices = _read_prices(spark, data_dir)
+    restated = _priced(_read_allocations(spark, data_dir).dropna(subset="amount"), prices).where(
+        F.col("first_value") != F.col("unit_value")
+    )
+    return restated.select(
+        "trx_num",
+        "fund_pos",
+        "policy_number",
+        "fund_number",
+        "amount",
+        "price_day",
+        "first_value",
+        "unit_value",
+        _units_at("first_value").alias("first_units"),
+        _units_at("unit_value").alias("units"),
+    ).withColumn("unit_change", F.col("units") - F.col("first_units"))
+
+
 def policy_fund_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units that each policy bought and sold in each fund, valued at the latest price."""
     prices = _read_prices(spark, data_dir)
@@ -97,10 +120,18 @@ def _read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund_prices(read_table(spark, data_dir, "unit_value_lines"))
 
 
+def _priced(allocations: DataFrame, prices: DataFrame) -> DataFrame:
+    return as_of_join(stage(allocations), prices, "fund_number", "effective_day", "price_day")
+
+
+def _units_at(price: str) -> Column:
+    return rounded_quotient(F.col("amount"), F.col(price), 6).cast("decimal(28,6)")
+
+
 def _in_units(allocations: DataFrame, prices: DataFrame) -> DataFrame:
-    priced = as_of_join(stage(allocations), prices, "fund_number", "effective_day", "price_day")
-    units = rounded_quotient(F.col("amount"), F.col("unit_value"), 6).cast("decimal(28,6)")
-    return priced.select(*allocations.columns, "price_day", "unit_value", units.alias("units"))
+    return _priced(allocations, prices).select(
+        *allocations.columns, "price_day", "unit_value", _units_at("unit_value").alias("units")
+    )
 
 
 def _last_prices(prices: DataFrame) -> DataFrame:

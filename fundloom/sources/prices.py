@@ -74,12 +74,19 @@ def series_prices(lines: DataFrame) -> DataFrame:
 
 
 def fund_prices(lines: DataFrame) -> DataFrame:
-    """Per ``fund_number`` and day, the last ``unit_value`` stated. A zero is no price."""
-    prices = sound_prices(lines).where(F.col("unit_value") > 0)
-    stated = prices.select(
-        fund_number(F.col("fund_code")).alias("fund_number"), "price_day", "unit_value", "line_id"
+    """Per ``fund_number`` and day, the last ``unit_value`` stated and the ``first_value``.
+
+    A zero is no price.
+    """
+    return (
+        sound_prices(lines)
+        .where(F.col("unit_value") > 0)
+        .groupBy(fund_number(F.col("fund_code")).alias("fund_number"), "price_day")
+        .agg(
+            F.max_by("unit_value", "line_id").alias("unit_value"),
+            F.min_by("unit_value", "line_id").alias("first_value"),
+        )
     )
-    return latest_per_key(stated, ["fund_number", "price_day"], "line_id").drop("line_id")
 
 
 def usable_price_ids(lookup: DataFrame) -> DataFrame:

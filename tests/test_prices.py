@@ -155,6 +155,20 @@ def test_allocations_are_priced_as_of_their_day(run, tables):
     assert_rows(run(holdings.allocation_units_as_of), map(row, priced_allocations(tables)))
 
 
+def test_allocations_at_a_restated_price_show_their_change_in_units(run, tables):
+    newest_first = [line for line in reversed(sound_lines(tables)) if line.value]
+    first_values = {("00" + line.fund, line.key[2]): line.value for line in newest_first}
+    expected = []
+    for a in priced_allocations(tables):
+        day, value = a.price
+        if a.units is not None and (first := first_values[a.fund, day]) != value:
+            units = (a.amount / first).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+            keys = a.event.trx, a.position, a.event.policy or None, a.fund
+            expected.append((*keys, a.amount, day, first, value, units, a.units, a.units - units))
+    assert expected
+    assert_rows(run(holdings.price_restatement_impact), expected)
+
+
 def test_positions_are_valued_at_the_latest_price(run, tables):
     owned = [each for each in priced_allocations(tables) if each.event.policy]
     expected = []
