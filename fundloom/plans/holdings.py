@@ -12,7 +12,6 @@ from fundloom.functions.amounts import rounded_quotient, total
 from fundloom.functions.growth import solve_daily_growth
 from fundloom.model import facts
 from fundloom.operators.joins import as_of_join, lookup_join
-from fundloom.operators.versions import latest_per_key
 from fundloom.sources.archive import read_transaction_funds
 from fundloom.sources.prices import fund_prices
 from fundloom.sources.tables import read_table
@@ -135,6 +134,7 @@ def _in_units(allocations: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _last_prices(prices: DataFrame) -> DataFrame:
-    return latest_per_key(prices, ["fund_number"], "price_day").withColumnsRenamed(
-        {"price_day": "last_price_day", "unit_value": "last_value"}
+    return prices.groupBy("fund_number").agg(
+        F.max("price_day").alias("last_price_day"),
+        F.max_by("unit_value", "price_day").alias("last_value"),
     )
