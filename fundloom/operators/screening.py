@@ -43,18 +43,19 @@ _FIELD_AT_FAULT = {"malformed": "payload", "no_code": "TrxTypeID", "no_funds": A
 
 
 def inspect_events(rows: DataFrame, tags: Iterable[str] = ()) -> DataFrame:
-    """Parse the required leaves and any further tags; add ``trx_code`` and ``leaf_faults``."""
+    """Parse the required leaves and any further tags; add ``trx_code`` and ``has_leaf_fault``."""
     events = parse_events(rows, [ALLOCATIONS, *(leaf.tag for leaf in _REQUIRED_LEAVES), *tags])
-    checks = ", ".join(map(_check_sql, _REQUIRED_LEAVES))
-    leaf_faults = F.expr(f"filter(array({checks}), fault -> fault IS NOT NULL)")
+    tests = ", ".join(test for leaf in _REQUIRED_LEAVES for test in _fault_tests(leaf).values())
+    # Unpinned, a filter on so many columns makes Spark infer constraints without end.
+    has_fault = pinned(F.array_position(F.expr(f"array({tests})"), True) > 0)
     return events.select(
-        "*", TRX_CODE.column().alias("trx_code"), pinned(leaf_faults).alias("leaf_faults")
+        "*", TRX_CODE.column().alias("trx_code"), has_fault.alias("has_leaf_fault")
     )
 
 
 def is_complete() -> Column:
     """Whether an inspected event has an allocation and none of its required leaves is at fault."""
-    return (F.col(ALLOCATIONS) > 0) & (F.size("leaf_faults") == 0)
+    return (F.col(ALLOCATIONS) > 0) & ~F.col("has_leaf_fault")
 
 
 def screen_events(rows: DataFrame, codes: DataFrame, tags: Iterable[str] = ()) -> DataFrame:
@@ -73,7 +74,7 @@ def screen_events(rows: DataFrame, codes: DataFrame, tags: Iterable[str] = ()) -
 def rejected_events(screened: DataFrame, *keep: str) -> DataFrame:
     """The faulty ones among screened events, with ``payload`` and ``faults`` (field and reason)."""
     outcome = F.col("outcome")
-    faults = F.when(outcome == "incomplete", F.col("leaf_faults"))
+    faults = F.when(outcome == "incomplete", _leaf_faults())
     for name, field in _FIELD_AT_FAULT.items():
         fault = F.struct(F.lit(field).alias("field"), F.lit(name).alias("reason"))
         faults = faults.when(outcome == name, F.array(fault))
@@ -97,10 +98,19 @@ def control_totals(screened: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _check_sql(leaf: Leaf) -> str:
+def _fault_tests(leaf: Leaf) -> dict[str, str]:
     value = f"get(`{leaf.tag}`, 0)" if leaf.repeats_in else f"`{leaf.tag}`"
-    cases = [
-        f"WHEN {test.format(leaf=value)} THEN struct('{leaf.tag}' AS field, '{reason}' AS reason)"
-        for reason, test in _LEAF_FAULTS[leaf.kind].items()
-    ]
-    return f"CASE {' '.join(cases)} END"
+    return {reason: test.format(leaf=value) for reason, test in _LEAF_FAULTS[leaf.kind].items()}
+
+
+def _leaf_faults() -> Column:
+    """The failing required leaves with their reasons, which only rejected events need."""
+
+    def check(leaf: Leaf) -> str:
+        cases = [
+            f"WHEN {test} THEN struct('{leaf.tag}' AS field, '{reason}' AS reason)"
+            for reason, test in _fault_tests(leaf).items()
+        ]
+        return f"CASE {' '.join(cases)} END"
+
+    return F.array_compact(F.expr(f"array({', '.join(map(check, _REQUIRED_LEAVES))})"))

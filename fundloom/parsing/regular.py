@@ -10,6 +10,7 @@ a change in the source's habits can cost time but never a result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from itertools import groupby
 
@@ -43,7 +44,8 @@ def read_regular(payload: Column, selection: Selection) -> Column:
         return let(parts, f"parts -> struct({', '.join(members)})")
 
     def read(xml: Column) -> Column:
-        replaced = F.regexp_replace(xml, rf"\A{_SPACE}*{pattern}{_SPACE}*\z", _replacement(groups))
+        whole = rf"\A{_SPACE}*{pattern}{_SPACE}*\z"
+        replaced = F.regexp_replace(xml, whole, _replacement(pattern, groups))
         return let(replaced, lambda captured: F.when(captured != xml, values(captured)))
 
     unindented = F.regexp_replace(payload, f">{_SPACE}+<", "><")
@@ -93,8 +95,10 @@ def _groups_of(tags: Sequence[str]) -> list[str]:
     return [*tags, *(f"codeOf{tag}" for tag in tags if LEAVES[tag].kind is CODED)]
 
 
-def _replacement(groups: Sequence[str]) -> str:
-    return _VALUE_END.join(f"${{{name}}}" for name in groups) + _VALUE_END
+def _replacement(pattern: str, groups: Sequence[str]) -> str:
+    """What the groups captured, asked for by number: the JVM looks names up anew for every row."""
+    names = re.findall(r"\(\?<(\w+)>", pattern)
+    return _VALUE_END.join(f"${names.index(name) + 1}" for name in groups) + _VALUE_END
 
 
 def _values_sql(tags: Sequence[str], parts: str) -> list[str]:
@@ -114,8 +118,7 @@ def _values_sql(tags: Sequence[str], parts: str) -> list[str]:
 def _items_sql(tag: str, leaves: Sequence[str], occurrences: str) -> str:
     """The list of a repeating element, from the XML of all its occurrences."""
     pattern = _element_pattern(path_of(tag), leaves, _CHECKED_TEXT)
-    # Unescaped, Spark would take ${name} in SQL text for one of its own variables.
-    replacement = _ITEM_START + _replacement(_groups_of(leaves)).replace("$", r"\u0024")
+    replacement = _ITEM_START + _replacement(pattern, _groups_of(leaves))
     items = f"split(regexp_replace({occurrences}, r'{pattern}', '{replacement}'), '{_ITEM_START}')"
     parts = f"transform(array_remove({items}, ''), item -> split(item, '{_VALUE_END}'))"
     return f"transform({parts}, item -> struct({', '.join(_values_sql(leaves, 'item'))}))"
