@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--name-pattern", default=ExtractSettings.name_pattern)
     extract.add_argument("--all-files", action="store_true", help="take every match, not the first")
     extract.add_argument("--output-name", default=ExtractSettings.output_name)
+    extract.add_argument("--corrections", help="Parquet table of hand-made corrections to apply")
     codes = extract.add_mutually_exclusive_group(required=True)
     codes.add_argument("--code-table", help="Parquet copy of the code table")
     codes.add_argument("--code-database", help="JSON file with url, schema and JDBC properties")
@@ -79,7 +80,9 @@ def _extract(options: argparse.Namespace) -> None:
         output_name=options.output_name,
     )
     parameters = read_parameter_file(spark, options.params)
-    run_extract(spark, settings, parameters, _code_table(spark, options)).show(truncate=False)
+    corrections = spark.read.parquet(options.corrections) if options.corrections else None
+    totals = run_extract(spark, settings, parameters, _code_table(spark, options), corrections)
+    totals.show(truncate=False)
 
 
 def _code_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.model.extract import CORRECTABLE_COLUMNS, Layout
+from fundloom.model.fields import field
 from fundloom.operators.joins import lookup_join
 
 
@@ -38,3 +40,18 @@ def apply_corrections(
         .withColumns({name: F.coalesce(patch, name) for name, patch in patches.items()})
         .select(*rows.columns, overridden.alias("overridden"))
     )
+
+
+def correct_events(
+    events: DataFrame, corrections: DataFrame, layout: Layout
+) -> tuple[DataFrame, Layout]:
+    """Parsed events with their correctable cells patched, and the layout that delivers these.
+
+    Patching events instead of fund rows lets each event pass through the join only once.
+    """
+    names = [name for name in CORRECTABLE_COLUMNS if name in layout.names]
+    if not names:
+        return events, layout
+    cells = events.withColumns({name: layout[name].column() for name in names})
+    patched = apply_corrections(cells, corrections, names, key="TrxNum")
+    return patched, layout.replacing(*(field(name, name) for name in names))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from fundloom.model.events import DOCUMENT_TAG
 from fundloom.model.extract import EXTRACT, Layout
 from fundloom.operators.flatten import fund_row_tags
+from fundloom.operators.overrides import correct_events
 from fundloom.operators.screening import (
     CONTROL_TAGS,
     REJECTED,
@@ -20,10 +22,11 @@ from fundloom.operators.screening import (
     screen_events,
 )
 from fundloom.sinks.delimited import FILE_NAME, header_line, write_extract_files
-from fundloom.sinks.records import render_records
+from fundloom.sinks.records import manifest_totals, render_records
 from fundloom.sinks.tables import write_table
 from fundloom.sources.code_table import codes_of
 from fundloom.sources.parameters import RunParameters
+from fundloom.sources.text_files import scan_pieces
 from fundloom.sources.xml_files import read_xml_records
 from fundloom.storage import Storage
 from fundloom.workspace import stage
@@ -49,13 +52,19 @@ class ExtractSettings:
 
 
 def run_extract(
-    spark: SparkSession, settings: ExtractSettings, parameters: RunParameters, code_table: DataFrame
+    spark: SparkSession,
+    settings: ExtractSettings,
+    parameters: RunParameters,
+    code_table: DataFrame,
+    corrections: DataFrame | None = None,
 ) -> DataFrame:
     """Write the extract file of one batch date, and return control totals per input file.
 
-    Totals and rejected events go to a new folder under ``controls``; the file comes last. A day
-    without kept events gives a file with just the header. Input that is missing or no extract at
-    all raises an error, as does a file that has already been delivered.
+    Totals, rejected events and the file's manifest go to a new folder under ``controls``; the file
+    comes last. A day without kept events gives a file with just the header. Input that is missing
+    or no extract at all raises an error, as does a file that has already been delivered.
+
+    Hand-made ``corrections`` change the file but not the totals, which state what the source sent.
     """
     output_name = settings.output_name.replace("{batch_date}", parameters.batch_date)
     if Storage(spark, settings.output_dir).exists(f"{settings.output_dir}/{output_name}"):
@@ -70,20 +79,23 @@ def run_extract(
 
     controls = f"{settings.output_dir}/controls/{parameters.batch_date}-{uuid4().hex}"
     totals = write_table(control_totals(events, "file_name"), f"{controls}/totals")
-    with_events = {name for (name,) in totals.select("file_name").collect()}
-    for name in sorted(set(names) - with_events):
-        _require_extract_document(spark, f"{settings.landing_dir}/{name}")
+    _require_extract_documents(totals, settings.landing_dir, names)
     write_table(rejected_events(events, *_RECORD), f"{controls}/rejects")
-    _deliver(events.where(outcome == "kept"), settings, output_name)
+
+    kept, layout = events.where(outcome == "kept"), settings.layout
+    if corrections is not None:
+        kept, layout = correct_events(kept, corrections, layout)
+    records = stage(render_records(kept, _RECORD, layout))
+    manifest = records.agg(F.lit(output_name).alias("file_name"), *manifest_totals(layout))
+    write_table(manifest, f"{controls}/manifest")
+    _deliver(records, layout, settings.output_dir, output_name)
     return totals
 
 
-def _deliver(kept: DataFrame, settings: ExtractSettings, output_name: str) -> None:
-    layout, order = settings.layout, [*_RECORD, "fund_pos"]
-    records = stage(render_records(kept, _RECORD, layout))
-    header = kept.sparkSession.range(1).select(header_line(layout.names).alias("line"))
+def _deliver(records: DataFrame, layout: Layout, folder: str, name: str) -> None:
+    header = records.sparkSession.range(1).select(header_line(layout.names).alias("line"))
     lines = records.unionByName(header, allowMissingColumns=True)
-    write_extract_files(lines, settings.output_dir, F.lit(output_name), order)
+    write_extract_files(lines, folder, F.lit(name), [*_RECORD, "fund_pos"])
 
 
 def _input_names(spark: SparkSession, settings: ExtractSettings, batch_date: str) -> list[str]:
@@ -95,7 +107,16 @@ def _input_names(spark: SparkSession, settings: ExtractSettings, batch_date: str
     return names if settings.all_files else names[:1]
 
 
-def _require_extract_document(spark: SparkSession, path: str) -> None:
-    """Tell an extract without events from, say, an error message that landed in its place."""
-    if spark.read.text(path).where(F.col("value").contains(f"<{DOCUMENT_TAG}")).isEmpty():
-        raise ValueError(f"{path} is not an extract document")
+def _require_extract_documents(totals: DataFrame, folder: str, names: Sequence[str]) -> None:
+    """Tell extracts without events from, say, an error message that landed in the place of one."""
+    doubtful = set(names) - _file_names(totals)
+    if doubtful:
+        lines = scan_pieces(totals.sparkSession, folder).where(F.col("file_name").isin(doubtful))
+        doubtful -= _file_names(lines.where(F.col("value").contains(f"<{DOCUMENT_TAG}")))
+    if doubtful:
+        raise ValueError(f"{folder}/{min(doubtful)} is not an extract document")
+
+
+def _file_names(rows: DataFrame) -> set[str]:
+    """At most the run's input files, whose names the folder's listing has given already."""
+    return {name for (name,) in rows.select("file_name").distinct().collect()}

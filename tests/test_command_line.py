@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from zlib import crc32
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -60,6 +61,32 @@ def test_the_first_matching_file_is_extracted_and_accounted_for(spark, extract):
     assert_rows(rejects, [(2, [("payload", "malformed")]), (4, [("IssueAge", "missing")])])
 
 
+@pytest.mark.parametrize(("batch_date", "events"), [("20240102", 2), ("20240103", 0)])
+def test_the_manifest_agrees_with_the_delivered_bytes(spark, extract, batch_date, events):
+    output, name = extract(batch_date), f"TRX_EXTMD_{batch_date}.txt"
+    content = (output / name).read_bytes()
+    _header, *records = content.splitlines()
+    expected = name, events, len(records), len(content), sum(map(crc32, records))
+    assert_rows(spark.read.parquet(f"{output}/controls/*/manifest"), [expected])
+
+
+def test_corrections_reach_every_fund_row_of_their_transaction(spark, extract, tmp_path):
+    corrections = [
+        (1, "9", "PLAN_CODE", "OLD"),
+        (2, "9", "PLAN_CODE", "A|B"),
+        (3, "9", "ST", None),
+        (4, "9", "NET_AMT", "1.00"),
+        (5, "2980", "ISS_AGE", "50"),
+        (6, "3", "ISS_AGE", "50"),
+    ]
+    schema = "override_id bigint, trx_num string, target_column string, new_value string"
+    spark.createDataFrame(corrections, schema).write.parquet(f"{tmp_path}/corrections")
+    output = extract("20240102", f"--corrections={tmp_path}/corrections")
+    patches = {"9": {"PLAN_CODE": "A|B", "ST": ""}, "2980": {"ISS_AGE": "50"}}
+    rows = [row | patches[event.trx] for event, _, row in extract_of(records_of(FIRST), ["PP"])]
+    assert (output / "TRX_EXTMD_20240102.txt").read_bytes() == file_of(rows)
+
+
 def test_all_matching_files_can_be_extracted_from_many_splits(extract, settings):
     settings({"spark.sql.files.maxPartitionBytes": "3000"})
     output = extract("20240102", "--all-files", "--output-name=all_{batch_date}.txt")
