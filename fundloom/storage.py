@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -13,7 +15,8 @@ class Storage:
     """The Hadoop file system behind a path, with the session's own configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        context = spark.sparkContext
+        self._context = context = spark.sparkContext
+        self._own: set[str] = set()
         self._gateway = context._gateway
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._root = self._path(path)
@@ -22,6 +25,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._files.getFileStatus(self._path(path)).isDirectory()
+
     def size(self, path: str) -> int:
         return self._files.getFileStatus(self._path(path)).getLen()
 
@@ -32,11 +38,24 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's files, but for those that start with a dot."""
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries if entry.isFile())
+        return sorted(name for name in names if not name.startswith("."))
+
     def mount_point(self, path: str) -> str | None:
         """The path as the operating system knows it; None unless it lies on a mounted disk."""
         uri = self._files.makeQualified(self._path(path)).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def require_shared(self, folder: str) -> None:
+        """Raise if an existing folder lies on a disk that a cluster's executors do not see."""
+        mounted, tasks = self.mount_point(folder), self._context.defaultParallelism
+        if mounted and not re.fullmatch(r"local(\[.*])?", self._context.master):
+            if not self._context.parallelize([mounted] * tasks, tasks).map(os.path.isdir).min():
+                raise ValueError(f"{folder} is not on a disk that all executors share")
+
     def read_text(self, path: str) -> str:
         """The content of a small control file."""
         stream = self._files.open(self._path(path))
@@ -53,6 +72,12 @@ class Storage:
         finally:
             stream.close()
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy one file to a new path, which may be on another file system."""
+        settings, to = self._files.getConf(), self._path(target)
+        copy = self._context._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._files, self._path(source), to.getFileSystem(settings), to, False, settings)
+
     def publish(self, draft: str, target: str) -> None:
         """Give a finished file or folder its final name, which must not be taken."""
         destination = self._path(target)
@@ -87,9 +112,19 @@ class Storage:
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.remove_own(folder)
+
+    def new_path(self, parent: str, prefix: str) -> str:
+        """A path that nothing else uses."""
+        path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a path only if this object's ``new_path`` gave it; say whether it did."""
+        return path in self._own and self._files.delete(self._path(path), True)
 
     def _new_folder(self, parent: str, prefix: str) -> str:
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        folder = self.new_path(parent, prefix)
         self._files.mkdirs(self._path(folder))
         return folder

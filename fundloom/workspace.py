@@ -7,13 +7,16 @@ executors can reach it and losing one of them loses no data.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fundloom.storage import Storage
 
@@ -45,10 +48,20 @@ def scratch_path(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     folders = _scratch_folders.setdefault(spark.sparkContext, {})
     if shared not in folders:
-        folders[shared] = Storage(spark, shared).folder_until_exit(shared, _SCRATCH_PREFIX)
+        storage = Storage(spark, shared)
+        folder = storage.folder_until_exit(shared, _SCRATCH_PREFIX)
+        storage.require_shared(folder)
+        folders[shared] = folder
     return f"{folders[shared]}/{uuid4().hex}"
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as part of a plan. Unlike a list, they need no Python task when they are read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, for plans that read them more than once.
 

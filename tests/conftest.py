@@ -12,11 +12,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.by_hand import Tables
+from tests.support.compare import plan_of
 from tests.support.odd_tables import write_odd_tables
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01").split(",")
 
 
+def supplied_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session without the recommended settings, and far from UTC: results must not need them."""
@@ -52,6 +59,20 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """All DataFrames that get written during a test, each with its plan."""
+    frames, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+
+    def recording(frame):
+        frames.append((frame, plan_of(frame)))
+        return write(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return frames
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory):
     """The hand-built odd tables."""
@@ -62,7 +83,7 @@ def odd(tmp_path_factory):
 def supplied():
     """A function from the name of a folder of supplied tables to those tables."""
     loaded = {}
-    return lambda scale: loaded.setdefault(scale, Tables(f"{os.environ['TEST_DATA_DIR']}/{scale}"))
+    return lambda scale: loaded.setdefault(scale, Tables(supplied_folder(scale)))
 
 
 @pytest.fixture(params=["built", *SCALES])
