@@ -29,12 +29,14 @@ def write_with_quarantine(
     """Write good and faulty rows apart in one pass, and return both as stored.
 
     They go to the partitions ``quarantined=false`` and ``quarantined=true``. Only faulty rows keep
-    their ``raw_column``.
+    their ``raw_column``. With ``partition_by``, rows are first gathered by those columns: few
+    values to a task, and many tasks for a large one.
     """
     routed = rows.withColumns(
         {"quarantined": faulty, raw_column: F.when(faulty, F.col(raw_column))}
     )
-    routed.write.partitionBy("quarantined", *partition_by).parquet(path)
+    arranged = routed.hint("rebalance", *partition_by) if partition_by else routed
+    arranged.write.partitionBy("quarantined", *partition_by).parquet(path)
     return rows.sparkSession.read.schema(routed.schema).parquet(path)
 
 
@@ -49,9 +51,9 @@ class VersionedTable:
     """A Parquet table for one writer at a time, which an interrupted change cannot damage.
 
     A change writes new folders and then one small file that lists the folders of the new version.
-    Nothing is altered or deleted, so readers of the previous version are undisturbed. A change
-    with a ``batch_id`` that the table has already seen is dropped, which makes it safe for a
-    stream to repeat a batch.
+    Nothing is altered, so readers of the previous version are undisturbed. A change with a
+    ``batch_id`` that the table has already seen is dropped, which makes it safe for a stream to
+    repeat a batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
@@ -60,9 +62,16 @@ class VersionedTable:
         self._schema = schema
         self._storage = Storage(spark, path)
 
-    def read(self) -> DataFrame:
-        """The current version; empty before the first change."""
-        return self._read(self._current().folders)
+    def read(self, segments: range | None = None) -> DataFrame:
+        """The current version; empty before the first change.
+
+        ``segments`` skips the folders of all others. Appended folders have none and are read.
+        """
+        folders = self._current().folders
+        if segments is not None:
+            endings = tuple(f"/segment={number}" for number in segments)
+            folders = [name for name in folders if "/" not in name or name.endswith(endings)]
+        return self._read(folders)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
@@ -100,6 +109,25 @@ class VersionedTable:
         if len(self._current().folders) > max_folders:
             self.replace(resolve(self.read()))
 
+    def file_away(self, segment: Column, max_folders: int) -> None:
+        """Sort appended folders into segments once there are too many. No row is moved twice."""
+        base = self._current()
+        appended = [name for name in base.folders if "/" not in name]
+        if len(appended) > max_folders:
+            filed = [name for name in base.folders if "/" in name]
+            self._commit(base, [*filed, *self._write_segments(self._read(appended), segment)])
+
+    def expire(self, keep_versions: int = 3) -> list[str]:
+        """Remove the data that this object wrote and that none of the latest versions needs.
+
+        Such data from earlier runs is not touched. Its paths are returned, for its owner to remove.
+        """
+        names = self._storage.names_in(f"{self._path}/versions")[-max(keep_versions, 1) :]
+        needed = {folder.split("/")[0] for name in names for folder in self._version(name).folders}
+        present = (name for name in self._storage.names_in(self._path) if name.startswith("data-"))
+        unneeded = [f"{self._path}/{name}" for name in present if name not in needed]
+        return [path for path in unneeded if not self._storage.remove_own(path)]
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
@@ -107,21 +135,22 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._path}/{folder}")
-        return folder
+        path = self._storage.new_path(self._path, "data")
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return path.rpartition("/")[2]
 
     def _write_segments(self, rows: DataFrame, segment: Column) -> list[str]:
-        # Ranges keep a small segment in one file and spread a large one over many tasks.
-        ranged = rows.withColumn("segment", segment).repartitionByRange("segment", *rows.columns)
-        folder = self._write(ranged, "segment")
+        # Rebalancing keeps a small segment in one file and spreads a large one over many tasks.
+        gathered = rows.withColumn("segment", segment).hint("rebalance", "segment")
+        folder = self._write(gathered, "segment")
         return [f"{folder}/{name}" for name in self._storage.names_in(f"{self._path}/{folder}")]
 
     def _current(self) -> _Version:
         names = self._storage.names_in(f"{self._path}/versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._storage.read_text(f"{self._path}/versions/{names[-1]}")))
+        return self._version(names[-1]) if names else _Version()
+
+    def _version(self, name: str) -> _Version:
+        return _Version(**json.loads(self._storage.read_text(f"{self._path}/versions/{name}")))
 
     def _commit(self, base: _Version, folders: list[str], batch_id: int | None = None) -> None:
         # A repeated batch is dropped only here, at the end: its stream needs it to have been read.

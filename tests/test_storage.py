@@ -69,6 +69,40 @@ def test_a_repeated_batch_is_dropped(spark, table):
     assert_rows(table.read(), [(0, 1), (1, 1)])
 
 
+def test_appended_folders_are_filed_into_segments_once(spark, table):
+    def append(*keys):
+        table.append(spark.createDataFrame([(key, 1) for key in keys], "key int, version int"))
+        table.file_away(F.floor(F.col("key") / 10), max_folders=1)
+
+    append(1, 11)
+    append(21)
+    filed = set(table.read().inputFiles())
+    append(12)
+    append(22)
+    append(2)
+    assert filed < set(table.read().inputFiles())
+    assert_rows(table.read(range(1, 2)).select("key"), [(11,), (12,), (2,)])
+
+
+def test_expiry_removes_only_what_this_run_wrote(spark, table, tmp_path):
+    rows = spark.createDataFrame([(1, 1)], "key int, version int")
+    VersionedTable(spark, str(tmp_path), rows.schema).replace(rows)
+    earlier = [str(path) for path in tmp_path.glob("data-*")]
+    for _ in range(3):
+        table.replace(rows)
+    assert table.expire(keep_versions=2) == earlier
+    assert len(list(tmp_path.glob("data-*"))) == 3
+    assert_rows(table.read(), [(1, 1)])
+
+
+def test_a_cluster_must_see_a_mounted_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    storage = Storage(spark, str(tmp_path))
+    storage.require_shared(str(tmp_path))
+    with pytest.raises(ValueError, match="all executors share"):
+        storage.require_shared(f"{tmp_path}/elsewhere")
+
+
 class Publication:
     """Attempts on the odd archive, each by a new publisher that knows only the folder."""
 
