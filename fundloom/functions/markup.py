@@ -43,6 +43,8 @@ _DECLARATION = (
     rf"(?:\s+standalone\s*=\s*{_QUOTED})?\s*\?>"
 )
 _DOCUMENT_TYPE = r"<!DOCTYPE\s[^\[>]*+(?:\[.*?]\s*)?>"
+_PROLOG = rf"(?s)\A\x{{FEFF}}?{_MISCELLANY}(?:{_DOCUMENT_TYPE}{_MISCELLANY})?"
+_SOUND_COMMENT = r"<!--(?:[^-\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]++|-(?!-))*+-->"
 
 
 def element_schema(paths: Iterable[tuple[str, ...]], repeating: Collection[str]) -> StructType:
@@ -70,6 +72,18 @@ def framed_by(xml: Column, tag: str) -> Column:
     return closes & xml.rlike(rf"\A\s*+<{tag}[\s/>]")
 
 
+def opens_document(text: Column, root: str) -> Column:
+    """Whether the text starts with a ``root`` start tag, after what may come before a root."""
+    return text.rlike(rf"{_PROLOG}<{root}[\s/>]")
+
+
+def closes_document(text: Column, root: str) -> Column:
+    """Whether the text ends with a ``root`` end tag, or is a self-closed root, comments aside."""
+    rest = F.substring_index(text, f"</{root}", -1).rlike(rf"(?s)\A\s*+>{_MISCELLANY}\z")
+    self_closed = rf"{_PROLOG}<{root}(?:\s(?:{_QUOTED}|[^/>])*+)?/>{_MISCELLANY}\z"
+    return F.when(text.contains(f"</{root}"), rest).otherwise(text.rlike(self_closed))
+
+
 def parse_element(xml: Column, tag: str, schema: StructType) -> Column:
     """The content of a text that is exactly one well-formed ``tag`` element; else null."""
 
@@ -77,7 +91,8 @@ def parse_element(xml: Column, tag: str, schema: StructType) -> Column:
         return F.when(parsed[_CORRUPT_FIELD].isNull(), only_item(parsed[tag]))
 
     envelope = StructType().add(tag, ArrayType(schema)).add(_CORRUPT_FIELD, StringType())
-    exact = _hide_miscased(xml, set(_names_in(schema)))
+    names = set(_names_in(schema))
+    exact = let(_keep_blanks_between_comments(xml), lambda text: _hide_miscased(text, names))
     return let(_parse_enveloped(F.when(framed_by(xml, tag), exact), envelope), sole_element)
 
 
@@ -140,6 +155,13 @@ def _count(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+def _keep_blanks_between_comments(xml: Column) -> Column:
+    """``from_xml`` loses blanks that stand between two comments, so drop the later comment."""
+    later_comments = rf"(?s)({_OPAQUE}|<\?.*?\?>)|\G(?<=>)(\s++)(?:{_SOUND_COMMENT})++"
+    thinned = F.regexp_replace(xml, later_comments, "$1$2")
+    return F.when(xml.contains("<!--"), thinned).otherwise(xml)
+
+
 def _hide_miscased(xml: Column, names: set[str]) -> Column:
     """Rename, by doubling, the tags and attributes that equal a wanted name in all but case."""
     tags = _any_of(name for name in names if not name.startswith(("#", ATTRIBUTE_PREFIX)))

@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.functions.markup import inspect_document, split_records
+from fundloom.functions.markup import (
+    closes_document,
+    inspect_document,
+    opens_document,
+    split_records,
+)
 from fundloom.functions.once import pinned
-from fundloom.functions.text import non_empty
+from fundloom.functions.text import WHITE_SPACE, matches, non_empty
 from fundloom.model.events import DOCUMENT_TAG, EVENT_TAG
+from fundloom.operators.joins import lookup_join
 
 # A batch file's name: any letters, an underscore, the batch date, then anything.
 BATCH_NAME = r"\A[a-zA-Z]*_([0-9]{8})"
 
+ACCEPTED = "accepted"
+DESCRIPTION_SCHEMA = (
+    "file_id bigint, file_name string, batch_date string, digest string, fault string"
+)
+
 
 def batch_date_of(file_name: Column) -> Column:
     """The eight digits in a batch file's name; null for any other name."""
@@ -38,6 +49,38 @@ def pick_files(files: DataFrame) -> DataFrame:
     )
 
 
+def describe_files(files: DataFrame) -> DataFrame:
+    """Each file's ``batch_date``, the ``digest`` of its content and the first ``fault`` it has.
+
+    That is ``stray`` (no batch name), ``empty``, ``foreign`` (it does not open the extract's root)
+    or ``cut_off`` (it does not close it). What lies between is left to each record.
+    """
+    batch_date, content = batch_date_of(F.col("file_name")), F.coalesce("file_content", F.lit(""))
+    fault = (
+        F.when(batch_date.isNull(), "stray")
+        .when(matches(content, f"[{WHITE_SPACE}]*+"), "empty")
+        .when(~opens_document(content, DOCUMENT_TAG), "foreign")
+        .when(~closes_document(content, DOCUMENT_TAG), "cut_off")
+    )
+    described = {"batch_date": batch_date, "digest": F.sha2(content, 256), "fault": fault}
+    return files.withColumns(described).select("file_id", "file_name", *described)
+
+
+def judge_files(described: DataFrame) -> DataFrame:
+    """Each described file's ``status``: its fault, or else ``resent`` or ``accepted``.
+
+    A resent file is a ``copy_of`` one with a smaller id and the same batch date.
+    """
+    content = ["batch_date", "digest"]
+    sound = described.where(F.col("fault").isNull())
+    firsts = sound.groupBy(*content).agg(F.min("file_id").alias("first_id"))
+    copy_of = F.nullif("first_id", "file_id")
+    status = F.coalesce("fault", F.when(copy_of.isNull(), ACCEPTED).otherwise("resent"))
+    return lookup_join(described, firsts, content).select(
+        "file_id", "file_name", "batch_date", status.alias("status"), copy_of.alias("copy_of")
+    )
+
+
 def with_document(files: DataFrame) -> DataFrame:
     """Add ``document``: the ``root`` tag and event ``children`` of well-formed content, or null."""
     document = inspect_document(F.col("file_content"), DOCUMENT_TAG, EVENT_TAG)

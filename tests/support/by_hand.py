@@ -110,6 +110,16 @@ def root_of(xml):
         return None
 
 
+def frame_fault(content):
+    """Why a document is not whole; None if it opens and closes the extract's root."""
+    if not (content or "").strip(BLANKS):
+        return "empty"
+    body = re.sub(r"(?s)\A\ufeff|<\?.*?\?>|<!--.*?-->", "", content).strip(BLANKS)
+    if not re.match(r"<CommissionExtract[\s/>]", body):
+        return "foreign"
+    return None if body.endswith("</CommissionExtract>") or body[18:] == "/>" else "cut_off"
+
+
 def records_of(content):
     records, position = [], 0
     start_tag = re.compile(r"<CommissionableEvent(\s[^>]*)?(?<!/)>")
@@ -280,12 +290,16 @@ class Tables:
 
     @cached_property
     def files(self):
-        files = self.rows("landing_files")
+        files, firsts = self.rows("landing_files"), {}
         for file in files:
             name = re.match("[A-Za-z]*_([0-9]{8})", file.file_name)
             file.batch_date = name and name[1]
             file.records = records_of(file.file_content)
             file.root = root_of(file.file_content)
+            fault = frame_fault(file.file_content) if name else "stray"
+            first = firsts.setdefault((file.batch_date, file.file_content), file.file_id)
+            file.copy_of = None if fault or first == file.file_id else first
+            file.status = fault or ("accepted" if file.copy_of is None else "resent")
         return files
 
     def picked(self, batch_date):
