@@ -3,22 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fundloom.model.extract import EXTRACT
 from fundloom.operators.flatten import extract_rows
-from fundloom.sources.landing import batch_files, explode_records
+from fundloom.operators.joins import broadcast_if_small
+from fundloom.sinks.tables import VersionedTable
+from fundloom.sources.landing import (
+    DESCRIPTION_SCHEMA,
+    batch_files,
+    describe_files,
+    explode_records,
+    judge_files,
+)
 from fundloom.sources.tables import read_codes
 from fundloom.streaming.replay import catch_up, replay
-from fundloom.workspace import output_folder
+from fundloom.workspace import output_folder, staged
 
 _KEYS = {"file_id": "bigint", "record_no": "int", "fund_pos": "int", "batch_date": "string"}
+_CONTENT = ["batch_date", "digest"]
 
 
 def stream_landing_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the landed files and return the extract rows of all that have a batch name."""
+    """Replay the landed files and return the extract rows of each whole batch file, once.
+
+    Broken, foreign and resent files give no rows; ``read_arrival_log`` names them.
+    """
     folder = output_folder(spark, "stream_landing_extract", output_dir)
     files = replay(spark, data_dir, folder, "landing_files")
     catch_up(flatten_arrivals(files, read_codes(spark, data_dir), folder))
@@ -26,14 +39,44 @@ def stream_landing_extract(
 
 
 def flatten_arrivals(files: DataFrame, codes: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each file's rows exactly once. This is the batch plan, and it keeps no state."""
-    rows = extract_rows(explode_records(batch_files(files)), codes).select(*_KEYS, *EXTRACT.names)
-    return rows.writeStream.format("parquet").options(
-        path=f"{folder}/extract", checkpointLocation=f"{folder}/checkpoint"
+    """Log every file, and append the rows of those whose content is new for their batch date."""
+    log, extract = _log(files.sparkSession, folder), _extract(files.sparkSession, folder)
+
+    def flatten(batch: DataFrame, batch_id: int) -> None:
+        described = describe_files(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        sound = log.append(described, batch_id).where(F.col("fault").isNull())
+        firsts = sound.groupBy(*_CONTENT).agg(F.min("file_id").alias("file_id"))
+        earlier = log.read().where(F.col("batch_id") < batch_id).select(*_CONTENT).distinct()
+        with staged(firsts.join(earlier, _CONTENT, "left_anti").select("file_id")) as new:
+            rows = extract_rows(explode_records(batch_files(batch)), codes)
+            rows = rows.join(broadcast_if_small(new), "file_id", "left_semi")
+            extract.append(rows.select(*_KEYS, *EXTRACT.names), batch_id)
+
+    return files.writeStream.foreachBatch(flatten).option(
+        "checkpointLocation", f"{folder}/checkpoint"
     )
 
 
+def read_arrival_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file that has arrived, with its ``status`` and the file that it is a ``copy_of``."""
+    return judge_files(_log(spark, folder).read())
+
+
 def read_flattened_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all finished batches."""
+    """The rows of all finished batches.
+
+    A copy may arrive before its original. Its rows are then reported under the original's id, so
+    that the order of arrival does not show.
+    """
+    copies = read_arrival_log(spark, folder).select("file_id", "copy_of").dropna()
+    rows = _extract(spark, folder).read().join(broadcast_if_small(copies), "file_id", "left")
+    return rows.withColumn("file_id", F.coalesce("copy_of", "file_id")).drop("copy_of")
+
+
+def _log(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/files", f"{DESCRIPTION_SCHEMA}, batch_id bigint")
+
+
+def _extract(spark: SparkSession, folder: str) -> VersionedTable:
     keys = ", ".join(f"{name} {data_type}" for name, data_type in _KEYS.items())
-    return spark.read.schema(f"{keys}, {EXTRACT.schema}").parquet(f"{folder}/extract")
+    return VersionedTable(spark, f"{folder}/extract", f"{keys}, {EXTRACT.schema}")

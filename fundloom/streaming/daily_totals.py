@@ -11,7 +11,7 @@ from fundloom.model import facts
 from fundloom.operators.flatten import listed_event_rows
 from fundloom.sinks.tables import VersionedTable
 from fundloom.sources.tables import read_codes
-from fundloom.streaming.replay import catch_up, replay, state_sized_for_archive
+from fundloom.streaming.replay import catch_up, replay
 from fundloom.workspace import output_folder
 
 _SCHEMA = (
@@ -21,13 +21,15 @@ _SCHEMA = (
 
 
 def stream_daily_code_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the archive and return the totals of its listed events. Redeliveries each count."""
     folder = output_folder(spark, "stream_daily_code_totals", output_dir)
     stream = replay(spark, data_dir, folder)
-    with state_sized_for_archive(spark, data_dir):
-        catch_up(keep_daily_totals(stream, read_codes(spark, data_dir), folder))
+    catch_up(keep_daily_totals(stream, read_codes(spark, data_dir), folder), state_partitions)
     return daily_totals_table(spark, folder).read()
 
 
@@ -44,9 +46,15 @@ def keep_daily_totals(stream: DataFrame, codes: DataFrame, folder: str) -> DataS
             F.max("batch_date").alias("last_batch"),
         )
     )
+    table = daily_totals_table(stream.sparkSession, folder)
+
+    def renew(batch: DataFrame, batch_id: int) -> None:
+        table.replace(batch, batch_id)
+        table.expire()
+
     return (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(daily_totals_table(stream.sparkSession, folder).replace)
+        .foreachBatch(renew)
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
 

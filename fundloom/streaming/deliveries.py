@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fundloom.model import facts
 from fundloom.operators.flatten import event_rows
-from fundloom.streaming.replay import catch_up, replay, state_sized_for_archive
+from fundloom.streaming.replay import catch_up, replay
 from fundloom.workspace import output_folder
 
 # Executors then need no copy of this package.
@@ -26,12 +26,14 @@ _SCHEMA = (
 
 
 def stream_distinct_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the archive and return one row for each distinct payload of a numbered event."""
     folder = output_folder(spark, "stream_distinct_deliveries", output_dir)
-    with state_sized_for_archive(spark, data_dir):
-        catch_up(emit_distinct_deliveries(replay(spark, data_dir, folder), folder))
+    catch_up(emit_distinct_deliveries(replay(spark, data_dir, folder), folder), state_partitions)
     return read_distinct_deliveries(spark, folder)
 
 

@@ -10,7 +10,7 @@ from fundloom.model import facts
 from fundloom.operators.flatten import event_rows
 from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.tables import VersionedTable
-from fundloom.streaming.replay import catch_up, replay, state_sized_for_archive
+from fundloom.streaming.replay import catch_up, replay
 from fundloom.workspace import output_folder
 
 _SCHEMA = (
@@ -20,12 +20,14 @@ _SCHEMA = (
 
 
 def stream_policy_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the archive and return every policy as its latest processed event shows it."""
     folder = output_folder(spark, "stream_policy_state", output_dir)
-    with state_sized_for_archive(spark, data_dir):
-        catch_up(keep_policy_state(replay(spark, data_dir, folder), folder))
+    catch_up(keep_policy_state(replay(spark, data_dir, folder), folder), state_partitions)
     return read_policy_state(spark, folder)
 
 
@@ -57,6 +59,7 @@ def keep_policy_state(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.append(changed, batch_id)
         table.compact(_current_rows, batches_per_compaction)
+        table.expire()
 
     return (
         policies.writeStream.outputMode("update")

@@ -36,7 +36,9 @@ def stream_hourly_reject_rates(
     return reject_rates_table(spark, folder).read()
 
 
-def watch_reject_rates(stream: DataFrame, codes: DataFrame, folder: str) -> DataStreamWriter:
+def watch_reject_rates(
+    stream: DataFrame, codes: DataFrame, folder: str, batches_per_compaction: int = 100
+) -> DataStreamWriter:
     """Quarantine each batch's rejected events and add its counts to the hourly rates."""
     rejected = F.col("outcome").isin(*REJECTED)
     screened = screen_events(stream, codes).select(
@@ -59,6 +61,9 @@ def watch_reject_rates(stream: DataFrame, codes: DataFrame, folder: str) -> Data
                 rejected.cast("int").alias("rejected"),
             )
             rates.replace(_rates(rates.read().select(*counts.columns).union(counts)), batch_id)
+        quarantine.file_away(F.unix_date("batch_date"), batches_per_compaction)
+        quarantine.expire()
+        rates.expire()
 
     return screened.writeStream.foreachBatch(record).option(
         "checkpointLocation", f"{folder}/checkpoint"

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fundloom.session import settings_changed
 from fundloom.sources.tables import SCHEMAS, read_table, table_path
 from fundloom.storage import Storage
 
 _ARCHIVE = "commission_events"
+_ORIGINS = "_origins.json"
 
 
 def read_arrivals(
@@ -20,52 +22,53 @@ def read_arrivals(
 ) -> DataFrame:
     """The rows of an input table in the Parquet files that arrive in a folder."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    return reader.option("maxFilesPerTrigger", max(files_per_batch, 1)).parquet(inbox)
 
 
 def replay(
     spark: SparkSession, data_dir: str, folder: str, table: str = _ARCHIVE, batches: int = 3
 ) -> DataFrame:
-    """A whole input table as a stream of about so many batches, to give a new stream its history.
+    """An input table as a stream: its history in about so many batches, then each file it gains.
 
-    A file stream cannot cut a file. A table of many files is streamed where it lies; one of few is
-    first copied into smaller files below ``folder``, where a restart finds them again.
+    The table is always streamed where it lies. A file stream cannot cut a file, though. So the
+    first start copies those files that hold more than a batch's share of the rows, which are fewer
+    than ``batches``, into smaller ones below ``folder``. These stand in for them from then on.
     """
-    rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files >= batches:
-        return read_arrivals(spark, table_path(data_dir, table), ceil(files / batches), table)
-
-    storage, copy = Storage(spark, folder), f"{folder}/replayed"
-    if not storage.exists(copy):
-        rows_per_file = ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+    storage, cut = Storage(spark, folder), f"{folder}/cut"
+    if not storage.exists(cut):
         with storage.temporary_folder(folder, "_draft") as draft:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{draft}/rows")
-            storage.publish(f"{draft}/rows", copy)
-    return read_arrivals(spark, copy, ceil(len(storage.names_in(copy)) / batches), table)
+            origins = _cut_large_files(rows, f"{draft}/rows", batches)
+            storage.write_text(f"{draft}/rows/{_ORIGINS}", json.dumps(origins))
+            storage.publish(f"{draft}/rows", cut)
+    was_cut = F.col("_metadata.file_path").isin(json.loads(storage.read_text(f"{cut}/{_ORIGINS}")))
 
+    if not Storage(spark, path).is_folder(path):
+        # A stream reads a folder or a pattern, but not a file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    in_place = read_arrivals(spark, path, ceil(len(rows.inputFiles()) / batches), table)
+    pieces = read_arrivals(spark, cut, ceil(len(storage.names_in(cut)) / batches), table)
+    return in_place.where(~was_cut).select(*rows.columns).unionByName(pieces)
 
-@contextmanager
-def state_sized_for_archive(spark: SparkSession, data_dir: str) -> Iterator[None]:
-    """Keep a stream that starts in the ``with`` block from having far more state stores than data.
 
-    Spark gives a new stream one store per shuffle partition, for good, and commits each of them in
-    every batch. This allows one per core or, if that is more, one per task of an archive scan.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    scan_tasks = read_table(spark, data_dir, _ARCHIVE).rdd.getNumPartitions()
-    enough = max(scan_tasks, spark.sparkContext.defaultParallelism)
-    spark.conf.set(setting, min(int(configured), enough))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+def _cut_large_files(rows: DataFrame, path: str, batches: int) -> list[str]:
+    origin, total = F.col("_metadata.file_path"), rows.count()
+    large = rows.groupBy(origin).count().where(F.col("count") * batches > total)
+    origins = [name for name, _ in large.collect()]
+    rows_per_file = ceil(total / (batches * rows.sparkSession.sparkContext.defaultParallelism))
+    rows.where(origin.isin(origins)).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    return origins
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the checkpoint, then stop."""
-    query = writer.trigger(availableNow=True).start()
+def catch_up(writer: DataStreamWriter, state_partitions: int | None = None) -> None:
+    """Process everything that has arrived since the checkpoint, then stop.
+
+    A new stream gets ``state_partitions`` state stores, by default one per shuffle partition. Its
+    checkpoint keeps that number for good, so choose it for the size that the stream will grow to.
+    """
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with settings_changed(writer._spark, sizing):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

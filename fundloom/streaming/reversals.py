@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,10 +20,9 @@ from fundloom.sources.tables import read_codes
 from fundloom.streaming.replay import catch_up, replay
 from fundloom.workspace import output_folder
 
-# How long after its original a reversal may be received.
-MATCH_WINDOW = timedelta(hours=720)
+# How long after its original a reversal may be received, in whole days.
+MATCH_WINDOW = timedelta(days=30)
 
-_BATCHES_PER_COMPACTION = 100
 _ALIKE = ["policy_number", "trx_code", "effective_day", "amount"]
 _ALIKE_SCHEMA = "policy_number string, trx_code string, effective_day date, amount decimal(14,2)"
 _SEEN_SCHEMA = (
@@ -43,7 +42,9 @@ def stream_reversal_matches(
     return reversal_matches_table(spark, folder).read()
 
 
-def emit_reversal_matches(stream: DataFrame, codes: DataFrame, folder: str) -> DataStreamWriter:
+def emit_reversal_matches(
+    stream: DataFrame, codes: DataFrame, folder: str, batches_per_compaction: int = 100
+) -> DataStreamWriter:
     """Append each pair once: in the batch that brings the second of its two events."""
     fields = [facts.POLICY_NUMBER, facts.EFFECTIVE_DAY, facts.GROSS, facts.IS_REVERSAL]
     gross = F.col("gross")
@@ -59,10 +60,11 @@ def emit_reversal_matches(stream: DataFrame, codes: DataFrame, folder: str) -> D
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new = seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        earlier = _within_reach(seen.read().where(F.col("batch_id") < batch_id), new)
+        earlier = _within_reach(seen, new).where(F.col("batch_id") < batch_id)
         pairs = _pairs(new, new.unionByName(earlier)).unionByName(_pairs(earlier, new))
         matches.append(pairs, batch_id)
-        seen.compact(lambda keys: keys.orderBy("received_at"), _BATCHES_PER_COMPACTION)
+        seen.file_away(_day_number("received_at"), batches_per_compaction)
+        seen.expire()
 
     return events.writeStream.foreachBatch(match).option(
         "checkpointLocation", f"{folder}/checkpoint"
@@ -74,25 +76,42 @@ def reversal_matches_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/matches", _MATCH_SCHEMA)
 
 
-def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """Bound the earlier events by constants, which lets the scan skip files of other times."""
-    span = new.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
-    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
-    return earlier.where(F.col("received_at").between(first - MATCH_WINDOW, last + MATCH_WINDOW))
+def _day_number(moment: str) -> Column:
+    return F.unix_date(F.col(moment).cast("date"))
 
 
-def _pairs(with_reversals: DataFrame, with_originals: DataFrame) -> DataFrame:
-    def side(events: DataFrame, role: str) -> DataFrame:
+def _within_reach(seen: VersionedTable, new: DataFrame) -> DataFrame:
+    """The seen events, without the folders of days that are too far from all new ones."""
+    day = _day_number("received_at")
+    first, last = new.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    days = range(first - MATCH_WINDOW.days, last + MATCH_WINDOW.days + 1)
+    return seen.read(days).where(day.between(days[0], days[-1]))
+
+
+def _neighbours(with_reversals: DataFrame, with_originals: DataFrame) -> DataFrame:
+    """Pair each reversal with the alike originals of its own period and of the one before.
+
+    A period is as long as the window, so events of one key that lie further apart never meet.
+    """
+
+    def side(events: DataFrame, role: str, period: Column) -> DataFrame:
         return events.where(F.col("is_reversal") == (role == "reversal")).select(
             F.col("event_id").alias(f"{role}_event_id"),
             F.col("received_at").alias(f"{role}_at"),
             *_ALIKE,
+            period.alias("period"),
         )
 
+    own = F.floor(_day_number("received_at") / MATCH_WINDOW.days)
+    reversals = side(with_reversals, "reversal", F.explode(F.array(own - 1, own)))
+    originals = side(with_originals, "original", own)
+    return lookup_join(originals, reversals, [*_ALIKE, "period"], "inner")
+
+
+def _pairs(with_reversals: DataFrame, with_originals: DataFrame) -> DataFrame:
     original_at = F.col("original_at")
-    originals, reversals = side(with_originals, "original"), side(with_reversals, "reversal")
     return (
-        lookup_join(originals, reversals, _ALIKE, "inner")
+        _neighbours(with_reversals, with_originals)
         .where(F.col("reversal_at").between(original_at, original_at + MATCH_WINDOW))
         .select("reversal_event_id", "original_event_id", *_ALIKE)
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from hashlib import sha256
+from shutil import copy
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,10 +92,11 @@ def test_replayed_deliveries(run, tables, tmp_path):
     assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]"))) == 3
 
 
-def test_replayed_totals_use_few_state_stores(spark, run, tables, settings, tmp_path):
+def test_replayed_totals_use_the_state_stores_asked_for(spark, tables, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": "5000"})
-    assert_rows(run(daily_totals.stream_daily_code_totals, tmp_path), totals_by_hand(tables))
-    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) < 500
+    totals = daily_totals.stream_daily_code_totals(spark, tables.folder, str(tmp_path), 3)
+    assert_rows(totals, totals_by_hand(tables))
+    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
@@ -110,15 +112,51 @@ def test_replayed_reject_rates(run, tables):
     assert_rows(run(reject_rates.stream_hourly_reject_rates), rates_by_hand(tables))
 
 
-def test_landed_files_are_flattened_once_however_often_the_stream_starts(run, tables, tmp_path):
-    expected = [
+def arrivals_by_hand(tables):
+    return [
         (file.file_id, event.record_no, position, file.batch_date, *row.values())
         for file in tables.files
-        if file.batch_date
+        if file.status == "accepted"
         for event, position, row in extract_of(file.records, tables.codes)
     ]
+
+
+def test_whole_files_are_flattened_once_however_often_they_come(spark, run, tables, tmp_path):
     run(arrivals.stream_landing_extract, tmp_path)
-    assert_rows(run(arrivals.stream_landing_extract, tmp_path), expected)
+    assert_rows(run(arrivals.stream_landing_extract, tmp_path), arrivals_by_hand(tables))
+    log = arrivals.read_arrival_log(spark, str(tmp_path)).select("file_id", "status", "copy_of")
+    assert_rows(log, [(file.file_id, file.status, file.copy_of) for file in tables.files])
+
+
+@pytest.mark.parametrize(
+    ("stream", "by_hand"),
+    [
+        (deliveries.stream_distinct_deliveries, None),
+        (daily_totals.stream_daily_code_totals, totals_by_hand),
+        (policy_state.stream_policy_state, policies_by_hand),
+        (reversals.stream_reversal_matches, matches_by_hand),
+        (reject_rates.stream_hourly_reject_rates, rates_by_hand),
+        (arrivals.stream_landing_extract, arrivals_by_hand),
+    ],
+)
+def test_a_resumed_stream_takes_every_file_that_its_table_gains(
+    spark, odd, settings, tmp_path, stream, by_hand
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    copy(f"{odd.folder}/fin_trans_val.parquet", tmp_path)
+    for quarters in [3], [0], [1, 2]:
+        for name in "commission_events", "landing_files":
+            table = pq.read_table(f"{odd.folder}/{name}.parquet")
+            folder = tmp_path / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
+            for quarter in quarters:
+                rows = table[quarter * len(table) // 4 : (quarter + 1) * len(table) // 4]
+                pq.write_table(rows, folder / f"{quarter}.parquet")
+        result = stream(spark, str(tmp_path), f"{tmp_path}/output")
+    if by_hand:
+        assert_rows(result, by_hand(odd))
+    else:
+        assert_distinct_deliveries(result, odd)
 
 
 @pytest.fixture
@@ -156,7 +194,8 @@ def feed(spark, odd, tmp_path, monkeypatch):
 
 @pytest.fixture
 def with_codes(spark, odd):
-    return lambda build: lambda stream, folder: build(stream, read_codes(spark, odd.folder), folder)
+    codes = read_codes(spark, odd.folder)
+    return lambda build, *more: lambda stream, folder: build(stream, codes, folder, *more)
 
 
 def test_seen_versions_are_remembered_across_a_restart(spark, odd, feed):
@@ -175,13 +214,29 @@ def test_policy_state_survives_a_crash_and_a_compaction(spark, odd, feed):
 
 
 def test_each_pair_is_emitted_once_despite_a_crash(spark, odd, feed, with_codes):
-    folder = feed(with_codes(reversals.emit_reversal_matches))
+    folder = feed(with_codes(reversals.emit_reversal_matches, 0))
     assert matches_by_hand(odd)
     assert_rows(reversals.reversal_matches_table(spark, folder).read(), matches_by_hand(odd))
 
 
 def test_rejects_are_counted_and_quarantined_once_despite_a_crash(spark, odd, feed, with_codes):
-    folder = feed(with_codes(reject_rates.watch_reject_rates))
+    folder = feed(with_codes(reject_rates.watch_reject_rates, 1))
     assert_rows(reject_rates.reject_rates_table(spark, folder).read(), rates_by_hand(odd))
     quarantine = reject_rates.quarantine_table(spark, folder).read().select("event_id", "payload")
     assert_rows(quarantine, [(e.event_id, e.payload) for e in rejected(odd.deliveries, odd)])
+    assert all("/segment=" in path for path in quarantine.inputFiles())
+
+
+def test_only_events_of_neighbouring_periods_meet(spark):
+    start = datetime(2024, 1, 1, 23, 30)
+    originals = [start + timedelta(days=120 * number + number % 30) for number in range(60)]
+    delays = [timedelta(hours=hours, seconds=s) for hours in (0, 720) for s in (-1, 0, 1)]
+    moments = [(at, False) for at in originals]
+    moments += [(at + delay, True) for at in originals for delay in delays]
+    events = spark.createDataFrame(
+        [(event_id, *moment) for event_id, moment in enumerate(moments)],
+        "event_id bigint, received_at timestamp_ntz, is_reversal boolean",
+    ).selectExpr("*", *(f"'hot' AS {name}" for name in reversals._ALIKE))
+    assert reversals._neighbours(events, events).count() <= 60 * len(delays)
+    pairs = reversals._pairs(events, events).select("original_event_id", "reversal_event_id")
+    assert_rows(pairs, [(n, 60 + 6 * n + delay) for n in range(60) for delay in (1, 2, 3, 4)])
