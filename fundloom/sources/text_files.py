@@ -5,26 +5,48 @@ The readers give them the shape of the input tables, so that the same loads appl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.operators.joins import broadcast_if_small
 from fundloom.sources.tables import SCHEMAS
-from fundloom.workspace import stage
+from fundloom.storage import Storage
+from fundloom.workspace import scratch_path, stage
 
 SPLIT = ["file_path", "split_start"]
 
-# A piece's id has its task in the upper bits and its place within that task in these.
-_PLACE_BITS = 33
+# A line's id has its day in the upper bits and its place within that day in these.
+_LINES_PER_DAY_BITS = 40
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def scan_pieces(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+def from_uri(name: Column | str) -> Column:
+    """A name that Spark reports as a part of a URI, in which a plus sign is itself."""
+    return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
+
+
+def readable_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A path by which ``scan_pieces`` reads just this file, whatever its name.
+
+    Spark passes over a name that starts with ``_`` unless it has a ``=``, so such a file is copied.
+    """
+    path = f"{folder}/{name}"
+    if name.startswith("_"):
+        original, path = path, f"{scratch_path(spark)}/{name}="
+        Storage(spark, folder).copy(original, path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def scan_pieces(
+    spark: SparkSession, path: str | Sequence[str], separator: str | None = None
+) -> DataFrame:
     """Each ``value`` between separators (line ends by default), with its file and its split."""
-    return spark.read.text(path, lineSep=separator).select(
+    return spark.read.text(path, lineSep=separator, recursiveFileLookup=True).select(
         "_metadata.file_path",
-        # Spark reports the name as a part of a URI, in which a plus sign is itself.
-        F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
+        from_uri(F.regexp_replace("_metadata.file_name", r"\A(_.*)=\z", "$1")).alias("file_name"),
         "_metadata.file_size",
         "_metadata.file_modification_time",
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -33,26 +55,39 @@ def scan_pieces(spark: SparkSession, path: str, separator: str | None = None) ->
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files at ``path``: ``line_id``, ``file_name``, ``delivered_on``, ``line``.
+    """Every ``line`` of the files at or below ``path``, in the shape of the input tables.
 
-    A file counts as delivered on the UTC day on which it was written. Ids ascend through each file
-    and from older to newer files, but are not consecutive.
+    A file counts as ``delivered_on`` the day that its folder is named after, as yyyy-MM-dd, or
+    else the UTC day on which it was written. ``line_no`` counts a file's lines from 1. ``line_id``
+    ascends through each file and from older to newer files.
     """
-    pieces = stage(scan_pieces(spark, path).withColumn("piece_id", F.monotonically_increasing_id()))
-    # This window has one row for each task of the scan.
-    arrival = Window.orderBy("file_modification_time", *SPLIT)
-    splits = (
-        pieces.select("file_modification_time", *SPLIT)
-        .distinct()
-        .select(*SPLIT, F.row_number().over(arrival).cast("bigint").alias("split_no"))
-    )
-    place = F.col("piece_id").bitwiseAND(2**_PLACE_BITS - 1)
+    dated = F.regexp_extract("file_path", r"/(\d{4}-\d\d-\d\d)/[^/]*\z", 1).try_cast("date")
     day_number = F.floor(F.unix_seconds("file_modification_time") / _SECONDS_PER_DAY)
-    return pieces.join(broadcast_if_small(stage(splits)), SPLIT).select(
-        (F.shiftleft("split_no", _PLACE_BITS) + place).alias("line_id"),
+    added = {
+        "piece_id": F.monotonically_increasing_id(),
+        "delivered_on": F.coalesce(dated, F.date_from_unix_date(day_number.cast("int"))),
+    }
+    pieces = stage(scan_pieces(spark, path).withColumns(added))
+
+    # These windows have one row for each split of the scan.
+    def lines_before(*keys: str) -> Column:
+        in_order = Window.partitionBy(*keys).orderBy("file_modification_time", *SPLIT)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("piece_id")
+
+    first_of_day = F.shiftleft(F.unix_date("delivered_on").cast("bigint"), _LINES_PER_DAY_BITS)
+    splits = pieces.groupBy("delivered_on", "file_modification_time", *SPLIT).agg(
+        (first_of_day + lines_before("delivered_on")).alias("id_shift"),
+        (1 + lines_before("file_path")).alias("number_shift"),
+    )
+    shifts = stage(splits.select(*SPLIT, "id_shift", "number_shift"))
+    return pieces.join(broadcast_if_small(shifts), SPLIT).select(
+        (F.col("piece_id") + F.col("id_shift")).alias("line_id"),
         "file_name",
-        F.date_from_unix_date(day_number.cast("int")).alias("delivered_on"),
+        "delivered_on",
         F.col("value").alias("line"),
+        "file_path",
+        (F.col("piece_id") + F.col("number_shift")).alias("line_no"),
     )
 
 
