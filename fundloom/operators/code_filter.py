@@ -13,13 +13,14 @@ from fundloom.operators.joins import broadcast_if_small
 
 
 def keep_listed(events: DataFrame, codes: DataFrame) -> DataFrame:
-    """The events whose code is listed."""
-    return events.join(broadcast_if_small(codes), "trx_code", "left_semi").select(*events.columns)
+    """The events whose code is listed. Any further columns of the list must match as well."""
+    listed = events.join(broadcast_if_small(codes), codes.columns, "left_semi")
+    return listed.select(*events.columns)
 
 
 def flag_listed(events: DataFrame, codes: DataFrame) -> DataFrame:
     """All events, with ``listed`` saying whether their code is."""
     marks = broadcast_if_small(codes.distinct().withColumn("listed", F.lit(True)))
-    return events.join(marks, "trx_code", "left").select(
+    return events.join(marks, codes.columns, "left").select(
         *events.columns, F.col("listed").isNotNull().alias("listed")
     )

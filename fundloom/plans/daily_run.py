@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.model.events import DOCUMENT_TAG
 from fundloom.model.extract import EXTRACT, Layout
 from fundloom.operators.flatten import fund_row_tags
+from fundloom.operators.joins import broadcast_if_small
 from fundloom.operators.overrides import correct_events
 from fundloom.operators.screening import (
     CONTROL_TAGS,
@@ -22,14 +22,14 @@ from fundloom.operators.screening import (
     screen_events,
 )
 from fundloom.sinks.delimited import FILE_NAME, header_line, write_extract_files
+from fundloom.sinks.named_files import is_written
 from fundloom.sinks.records import manifest_totals, render_records
 from fundloom.sinks.tables import write_table
-from fundloom.sources.code_table import codes_of
-from fundloom.sources.parameters import RunParameters
-from fundloom.sources.text_files import scan_pieces
-from fundloom.sources.xml_files import read_xml_records
+from fundloom.sources.parameters import BATCH_DATE, RunParameters
+from fundloom.sources.text_files import readable_path
+from fundloom.sources.xml_files import XmlScan, scan_xml_files
 from fundloom.storage import Storage
-from fundloom.workspace import stage
+from fundloom.workspace import small_table, stage
 
 _RECORD = ["file_name", "record_no"]
 
@@ -40,7 +40,8 @@ class ExtractSettings:
 
     ``name_pattern`` is a regular expression for the start of an input file's name. In it and in
     ``output_name``, ``{batch_date}`` stands for the run's date. Unless ``all_files`` is set, a run
-    takes only the first match by name.
+    takes only the first match by name. With ``deliver_empty``, a day without kept events gives a
+    file with just the header. ``in_parts`` asks for ordered parts and a manifest on any storage.
     """
 
     landing_dir: str
@@ -49,6 +50,30 @@ class ExtractSettings:
     all_files: bool = False
     output_name: str = FILE_NAME
     layout: Layout = EXTRACT
+    deliver_empty: bool = True
+    in_parts: bool = False
+
+
+@dataclass(frozen=True)
+class Controls:
+    """The stored record of some runs: their outcomes, the landed files, and totals per file."""
+
+    runs: DataFrame
+    files: DataFrame
+    totals: DataFrame
+
+
+@dataclass
+class _Run:
+    """A run, which is still going while it has no ``status``."""
+
+    batch_date: str
+    src_sys: str
+    output_name: str
+    picked: list[str]
+    passed_over: list[str]
+    broken: list[str] = field(default_factory=list)
+    status: str | None = None
 
 
 def run_extract(
@@ -58,65 +83,138 @@ def run_extract(
     code_table: DataFrame,
     corrections: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the extract file of one batch date, and return control totals per input file.
+    """One run of ``run_extracts``. Returns its control totals, and raises if it was refused."""
+    controls = run_extracts(spark, settings, [parameters], code_table, corrections)
+    run = controls.runs.first()
+    if run.status == "already_delivered":
+        raise FileExistsError(f"{run.output_name} has already been delivered")
+    if run.status == "no_file":
+        raise FileNotFoundError(f"no file in {settings.landing_dir} is of {run.batch_date}")
+    if run.status == "bad_file":
+        raise ValueError(f"{', '.join(run.broken)} is cut off or not an extract document")
+    return controls.totals
+
+
+def run_extracts(
+    spark: SparkSession,
+    settings: ExtractSettings,
+    requests: Sequence[RunParameters],
+    code_table: DataFrame,
+    corrections: DataFrame | None = None,
+) -> Controls:
+    """Write the extract files of some batch dates, in one scan. A refused run stops no other.
 
-    Totals, rejected events and the file's manifest go to a new folder under ``controls``; the file
-    comes last. A day without kept events gives a file with just the header. Input that is missing
-    or no extract at all raises an error, as does a file that has already been delivered.
+    A run ends as ``already_delivered``, ``no_file``, ``bad_file`` (a picked file does not open and
+    close the extract's root), ``no_rows`` or ``done``. A refused date leaves nothing but its
+    outcome, and can run again when its file has been resent. A malformed event spoils only itself.
 
-    Hand-made ``corrections`` change the file but not the totals, which state what the source sent.
+    A new folder under ``controls`` gets ``totals`` and ``rejects`` before the files appear, and
+    ``manifest``, ``files`` and ``runs`` afterwards. Hand-made ``corrections`` change the files but
+    not the totals, which state what the source sent.
     """
-    output_name = settings.output_name.replace("{batch_date}", parameters.batch_date)
-    if Storage(spark, settings.output_dir).exists(f"{settings.output_dir}/{output_name}"):
-        raise FileExistsError(f"{output_name} has already been delivered")
-    names = _input_names(spark, settings, parameters.batch_date)
-    records = read_xml_records(spark, settings.landing_dir, F.col("file_name").isin(names))
-    codes = stage(codes_of(code_table, parameters.src_sys))
-    tags = [*CONTROL_TAGS, *fund_row_tags(settings.layout.fields)]
-    outcome = F.col("outcome")
-    rejected_payload = F.when(outcome.isin(*REJECTED), F.col("payload"))
-    events = stage(screen_events(records, codes, tags).withColumn("payload", rejected_payload))
-
-    controls = f"{settings.output_dir}/controls/{parameters.batch_date}-{uuid4().hex}"
+    landed = Storage(spark, settings.landing_dir).files_in(settings.landing_dir)
+    runs = [_plan(spark, settings, request, landed) for request in requests]
+    if len({run.output_name for run in runs}) < len(runs):
+        raise ValueError("two runs would write the same file")
+    scan = _screen(spark, settings, [run for run in runs if not run.status], code_table)
+    whole = _values(scan.files.where("whole"), "file_name")
+    for run in (run for run in runs if not run.status):
+        run.broken = sorted(set(run.picked) - whole)
+        run.status = "bad_file" if run.broken else None
+    going = [run for run in runs if not run.status]
+
+    first_date = min((run.batch_date for run in runs), default="none")
+    controls = f"{settings.output_dir}/controls/{first_date}-{uuid4().hex}"
+    events = scan.records.where(F.col("output_name").isin([run.output_name for run in going]))
     totals = write_table(control_totals(events, "file_name"), f"{controls}/totals")
-    _require_extract_documents(totals, settings.landing_dir, names)
     write_table(rejected_events(events, *_RECORD), f"{controls}/rejects")
 
-    kept, layout = events.where(outcome == "kept"), settings.layout
+    kept, layout = events.where(F.col("outcome") == "kept"), settings.layout
     if corrections is not None:
         kept, layout = correct_events(kept, corrections, layout)
-    records = stage(render_records(kept, _RECORD, layout))
-    manifest = records.agg(F.lit(output_name).alias("file_name"), *manifest_totals(layout))
-    write_table(manifest, f"{controls}/manifest")
-    _deliver(records, layout, settings.output_dir, output_name)
-    return totals
+    records = stage(render_records(kept, ["output_name", *_RECORD], layout))
+    filled = _values(records, "output_name")
+    for run in going:
+        run.status = "done" if run.output_name in filled else "no_rows"
+    names = [run.output_name for run in going if run.status == "done" or settings.deliver_empty]
+    write_table(_deliver(records, names, layout, settings), f"{controls}/manifest")
+
+    files = write_table(_file_outcomes(spark, settings, runs, landed), f"{controls}/files")
+    schema = "batch_date string, src_sys string, status string, output_name string"
+    outcomes = [(r.batch_date, r.src_sys, r.status, r.output_name, r.broken) for r in runs]
+    outcomes = small_table(spark, outcomes, f"{schema}, broken array<string>")
+    return Controls(write_table(outcomes, f"{controls}/runs"), files, totals)
+
+
+def _plan(
+    spark: SparkSession, settings: ExtractSettings, request: RunParameters, landed: list[str]
+) -> _Run:
+    names = _matching(settings, request.batch_date, landed)
+    taken = len(names) if settings.all_files else 1
+    output_name = settings.output_name.replace("{batch_date}", request.batch_date)
+    run = _Run(request.batch_date, request.src_sys, output_name, names[:taken], names[taken:])
+    if is_written(Storage(spark, settings.output_dir), f"{settings.output_dir}/{output_name}"):
+        run.status = "already_delivered"
+    elif not names:
+        run.status = "no_file"
+    return run
+
+
+def _matching(settings: ExtractSettings, batch_date: str, landed: list[str]) -> list[str]:
+    pattern = re.compile(settings.name_pattern.replace("{batch_date}", batch_date))
+    return list(filter(pattern.match, landed))
 
 
-def _deliver(records: DataFrame, layout: Layout, folder: str, name: str) -> None:
-    header = records.sparkSession.range(1).select(header_line(layout.names).alias("line"))
-    lines = records.unionByName(header, allowMissingColumns=True)
-    write_extract_files(lines, folder, F.lit(name), [*_RECORD, "fund_pos"])
+def _screen(
+    spark: SparkSession, settings: ExtractSettings, runs: list[_Run], code_table: DataFrame
+) -> XmlScan:
+    """The picked files' events with their outcomes. Only rejected ones keep their XML."""
+    picks = [(name, run.src_sys, run.output_name) for run in runs for name in run.picked]
+    run_of = small_table(spark, picks, "picked string, src_sys string, output_name string")
+    codes = stage(
+        code_table.where(F.col("src_sys").isin([run.src_sys for run in runs])).select(
+            F.col("src_sys").alias("src_sys"), F.col("fin_trans_cd").alias("trx_code")
+        )
+    )
 
+    def screen(rows: DataFrame) -> DataFrame:
+        rows = rows.join(broadcast_if_small(run_of), F.col("piece.file_name") == F.col("picked"))
+        tags = [*CONTROL_TAGS, *fund_row_tags(settings.layout.fields)]
+        rejected_payload = F.when(F.col("outcome").isin(*REJECTED), F.col("payload"))
+        return screen_events(rows, codes, tags).withColumn("payload", rejected_payload)
 
-def _input_names(spark: SparkSession, settings: ExtractSettings, batch_date: str) -> list[str]:
-    pattern = re.compile(settings.name_pattern.replace("{batch_date}", batch_date))
-    landed = Storage(spark, settings.landing_dir).names_in(settings.landing_dir)
-    names = [name for name in landed if pattern.match(name)]
-    if not names:
-        raise FileNotFoundError(f"no file in {settings.landing_dir} matches {pattern.pattern}")
-    return names if settings.all_files else names[:1]
-
-
-def _require_extract_documents(totals: DataFrame, folder: str, names: Sequence[str]) -> None:
-    """Tell extracts without events from, say, an error message that landed in the place of one."""
-    doubtful = set(names) - _file_names(totals)
-    if doubtful:
-        lines = scan_pieces(totals.sparkSession, folder).where(F.col("file_name").isin(doubtful))
-        doubtful -= _file_names(lines.where(F.col("value").contains(f"<{DOCUMENT_TAG}")))
-    if doubtful:
-        raise ValueError(f"{folder}/{min(doubtful)} is not an extract document")
-
-
-def _file_names(rows: DataFrame) -> set[str]:
-    """At most the run's input files, whose names the folder's listing has given already."""
-    return {name for (name,) in rows.select("file_name").distinct().collect()}
+    paths = [readable_path(spark, settings.landing_dir, name) for name, *_ in picks]
+    return scan_xml_files(spark, paths, screen)
+
+
+def _deliver(
+    records: DataFrame, names: list[str], layout: Layout, settings: ExtractSettings
+) -> DataFrame:
+    """Write the named files, and return their manifest."""
+    files = small_table(records.sparkSession, [(name,) for name in names], "output_name string")
+    lines = records.unionByName(files, allowMissingColumns=True)
+    write_extract_files(
+        lines.withColumn("line", F.coalesce("line", header_line(layout.names))),
+        settings.output_dir,
+        F.col("output_name"),
+        [*_RECORD, "fund_pos"],
+        settings.in_parts,
+    )
+    return lines.groupBy(F.col("output_name").alias("file_name")).agg(*manifest_totals(layout))
+
+
+def _file_outcomes(
+    spark: SparkSession, settings: ExtractSettings, runs: list[_Run], landed: list[str]
+) -> DataFrame:
+    """The files of no date and of the runs' dates. A picked file has the status of its run."""
+    strays = set(landed) - set(_matching(settings, BATCH_DATE, landed))
+    rows = [(name, None, "stray") for name in sorted(strays)]
+    for run in runs:
+        rows += [(name, run.batch_date, run.status) for name in run.picked]
+        rows += [(name, run.batch_date, "passed_over") for name in run.passed_over]
+    return small_table(spark, rows, "file_name string, batch_date string, status string")
+
+
+def _values(rows: DataFrame, name_column: str) -> set[str]:
+    """At most one value per picked file, and the folder's listing has given those already."""
+    return {name for (name,) in rows.select(name_column).distinct().collect()}

@@ -16,9 +16,16 @@ from fundloom.operators.joins import lookup_join
 from fundloom.operators.parsing import parse_events
 from fundloom.operators.screening import CONTROL_TAGS, control_totals, screen_events
 from fundloom.sinks.tables import write_with_quarantine
-from fundloom.sources.landing import batch_date_of, explode_records, pick_files, with_document
+from fundloom.sources.landing import (
+    batch_date_of,
+    describe_files,
+    explode_records,
+    judge_files,
+    pick_files,
+    with_document,
+)
 from fundloom.sources.tables import read_codes, read_landing_files, read_table
-from fundloom.sources.xml_files import read_xml_records
+from fundloom.sources.xml_files import scan_xml_files
 from fundloom.workspace import output_folder, stage
 
 
@@ -42,10 +49,15 @@ def xml_event_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
 def index_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """An index of the records in a folder with one XML file, of any size, per batch date."""
     batch_date = read_eight_digit_day(batch_date_of(F.col("file_name")))
-    records = read_xml_records(spark, folder).select(
-        batch_date.alias("batch_date"), "record_no", "payload"
+    fields = [facts.TRX_NUM_AS_WRITTEN, facts.ALLOCATIONS]
+    scan = scan_xml_files(spark, folder, lambda records: _index(records, fields).drop("payload"))
+    well_formed = F.col("well_formed") & ~F.col("cut_off")
+    return scan.records.select(
+        batch_date.alias("batch_date"),
+        "record_no",
+        well_formed.alias("well_formed"),
+        *(F.when(well_formed, F.col(each.name)).alias(each.name) for each in fields),
     )
-    return _index(records, [facts.TRX_NUM_AS_WRITTEN, facts.ALLOCATIONS]).drop("payload")
 
 
 def _index(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -117,7 +129,14 @@ def landing_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of every landed file by its outcome, to acknowledge the file."""
+    """Acknowledge every landed file: its status, and each of its records by outcome.
+
+    Only the kept records of an ``accepted`` file are delivered; ``judge_files`` has the other
+    statuses. A file without records has zero counts.
+    """
+    files = judge_files(stage(describe_files(read_table(spark, data_dir, "landing_files"))))
     records = explode_records(read_landing_files(spark, data_dir))
     screened = screen_events(records, read_codes(spark, data_dir), CONTROL_TAGS)
-    return control_totals(screened, "file_id", "file_name")
+    totals = control_totals(screened, "file_id")
+    counts = totals.drop("file_id").columns
+    return files.drop("batch_date").join(totals, "file_id", "left").fillna(0, counts)

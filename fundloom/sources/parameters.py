@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.text import matches
 from fundloom.storage import Storage
 
-_BATCH_DATE = "[0-9]{8}"
+BATCH_DATE = "[0-9]{8}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
@@ -24,7 +24,7 @@ class RunParameters:
     src_sys: str
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(_BATCH_DATE, self.batch_date):
+        if not re.fullmatch(BATCH_DATE, self.batch_date):
             raise ValueError(f"batch_date must be yyyyMMdd, not {self.batch_date!r}")
 
 
@@ -43,7 +43,7 @@ def with_parameters(runs: DataFrame) -> DataFrame:
     # from_json ignores whatever follows the object; as an array item it has to stand alone.
     stands_alone = F.json_array_length(F.concat(F.lit("["), "params", F.lit(", 0]"))) == 2
     values = F.when(stands_alone & parsed["_corrupt"].isNull(), parsed.dropFields("_corrupt"))
-    usable = matches(F.col("batch_date"), _BATCH_DATE) & F.col("src_sys").isNotNull()
+    usable = matches(F.col("batch_date"), BATCH_DATE) & F.col("src_sys").isNotNull()
     return (
         runs.withColumn("params", values)
         .select("*", "params.*")

@@ -7,11 +7,14 @@ holds more than one event at a time, and a malformed event spoils only itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.markup import from_start_tag
-from fundloom.model.events import EVENT_TAG
+from fundloom.functions.markup import closes_document, from_start_tag, opens_document
+from fundloom.model.events import DOCUMENT_TAG, EVENT_TAG
 from fundloom.operators.joins import broadcast_if_small
 from fundloom.sources.text_files import SPLIT, scan_pieces
 from fundloom.workspace import stage
@@ -19,54 +22,84 @@ from fundloom.workspace import stage
 _END_TAG = f"</{EVENT_TAG}>"
 
 
-def read_xml_records(
-    spark: SparkSession, path: str, file_filter: Column | None = None
-) -> DataFrame:
-    """One row per record in the UTF-8 files at ``path``: ``file_name``, ``record_no``, ``payload``.
+@dataclass(frozen=True)
+class XmlScan:
+    """What a scan found.
 
-    ``record_no`` counts from 1 in file order. ``file_filter`` is a condition on ``file_name``;
-    files that fail it are not opened. The files are read once, into a compressed scratch table,
-    because a split's first record number depends on all the splits before it.
+    ``records`` has ``file_name``, ``record_no`` (from 1, in file order), ``cut_off`` and the
+    columns that were read from the record. ``files`` has ``file_name`` and ``whole``: whether the
+    file opens and closes the extract's root. A file of no bytes has no row there.
     """
-    pieces = stage(_cut_at_end_tags(spark, path, file_filter))
-    splits = broadcast_if_small(stage(_describe_splits(pieces)))
+
+    records: DataFrame
+    files: DataFrame
+
+
+def scan_xml_files(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    read: Callable[[DataFrame], DataFrame],
+    file_filter: Column | None = None,
+) -> XmlScan:
+    """Read the UTF-8 files at ``path`` once; those that fail ``file_filter`` are not opened.
+
+    A split's first record number depends on all the splits before it, so the scan goes through a
+    scratch table. That holds only what ``read`` makes of each ``payload``; it must return every
+    row, with its other columns. The end of a file shows only afterwards, too: a record that is
+    ``cut_off`` was given to ``read`` with an end tag, which a ``payload`` that is kept loses again.
+    """
+    found = read(_cut_at_end_tags(spark, path, file_filter))
+    pieces = stage(found.select("*", "piece.*").drop("piece"))
+    splits = stage(_describe_splits(pieces))
 
     piece = F.col("piece_id")
     skipped = F.size(F.filter("recordless_pieces", lambda other: other < piece))
     record_no = F.col("records_before") + (piece - F.col("first_piece") - skipped) + 1
-    end_tag = F.when(piece == F.col("cut_off_piece"), "").otherwise(_END_TAG)
-    return (
-        pieces.where("has_record")
-        .join(splits, SPLIT)
-        .select(
-            "file_name", record_no.alias("record_no"), F.concat("record", end_tag).alias("payload")
-        )
+    cut_off = piece.eqNullSafe(F.col("cut_off_piece"))
+    records = pieces.where("has_record").join(broadcast_if_small(splits), [*SPLIT, "file_name"])
+    if "payload" in found.columns:
+        as_written = F.left("payload", F.length("payload") - len(_END_TAG))
+        records = records.withColumn("payload", F.coalesce(F.when(cut_off, as_written), "payload"))
+    return XmlScan(
+        records.select(
+            "file_name",
+            record_no.alias("record_no"),
+            cut_off.alias("cut_off"),
+            *found.drop("piece").columns,
+        ),
+        splits.groupBy("file_name").agg((F.max("opened") & F.max("closed")).alias("whole")),
     )
 
 
-def _cut_at_end_tags(spark: SparkSession, path: str, file_filter: Column | None) -> DataFrame:
+def _cut_at_end_tags(
+    spark: SparkSession, path: str | Sequence[str], file_filter: Column | None
+) -> DataFrame:
     """The texts between end tags, with ids that are consecutive within a split."""
-    pieces = scan_pieces(spark, path, _END_TAG)
+    pieces, value = scan_pieces(spark, path, _END_TAG), F.col("value")
     if file_filter is not None:
         pieces = pieces.where(file_filter)
-    return (
-        pieces.withColumns(
-            {
-                "piece_id": F.monotonically_increasing_id(),
-                "piece_bytes": F.octet_length("value") + len(_END_TAG),
-                "record": from_start_tag(F.col("value"), EVENT_TAG),
-            }
-        )
-        .withColumn("has_record", F.col("record").isNotNull())
-        .drop("value", "file_modification_time")
+    payload = F.concat(from_start_tag(value, EVENT_TAG), F.lit(_END_TAG))
+    piece = F.struct(
+        *SPLIT,
+        "file_name",
+        "file_size",
+        "piece_id",
+        (F.octet_length(value) + len(_END_TAG)).alias("piece_bytes"),
+        F.col("payload").isNotNull().alias("has_record"),
+        opens_document(value, DOCUMENT_TAG).alias("opens"),
+        closes_document(value, DOCUMENT_TAG).alias("closes"),
     )
+    numbered = pieces.withColumns({"piece_id": F.monotonically_increasing_id(), "payload": payload})
+    return numbered.select(piece.alias("piece"), "payload")
 
 
 def _describe_splits(pieces: DataFrame) -> DataFrame:
-    """One row per split, with what is needed to number and close its records."""
-    splits = pieces.groupBy(*SPLIT, "file_size").agg(
+    """One row per split, with what is needed to number its records and to judge its file."""
+    splits = pieces.groupBy(*SPLIT, "file_name", "file_size").agg(
         F.min("piece_id").alias("first_piece"),
         F.max("piece_id").alias("last_piece"),
+        F.min_by("opens", "piece_id").alias("opens"),
+        F.max_by("closes", "piece_id").alias("closes"),
         F.count_if("has_record").alias("records"),
         F.sum("piece_bytes").alias("split_bytes"),
         F.collect_list(F.when(~F.col("has_record"), F.col("piece_id"))).alias("recordless_pieces"),
@@ -82,8 +115,11 @@ def _describe_splits(pieces: DataFrame) -> DataFrame:
     cut_off = is_last & (bytes_so_far > F.col("file_size"))
     return splits.select(
         *SPLIT,
+        "file_name",
         "first_piece",
         "recordless_pieces",
         F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("records_before"),
         F.when(cut_off, F.col("last_piece")).alias("cut_off_piece"),
+        ((F.col("split_start") == 0) & F.col("opens")).alias("opened"),
+        (cut_off & F.col("closes")).alias("closed"),
     )

@@ -44,11 +44,10 @@ def test_control_totals_account_for_every_event_of_a_batch(run, tables):
     assert_rows(run(controls.batch_control_totals), expected)
 
 
-def test_control_totals_account_for_every_record_of_a_file(run, tables):
+def test_control_totals_account_for_every_file_and_its_records(run, tables):
     expected = [
-        (file.file_id, file.file_name, *totals_of(file.records, tables.codes))
-        for file in tables.files
-        if file.records
+        (f.file_id, f.file_name, f.status, f.copy_of, *totals_of(f.records, tables.codes))
+        for f in tables.files
     ]
     assert_rows(run(landing.landing_control_totals), expected)
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
 from datetime import date
 
 import pytest
 
+from fundloom.plans.landing import index_extract_files
 from fundloom.sinks.delimited import read_extract, record_line, write_extract_folders
 from fundloom.sinks.named_files import write_named_files
 from fundloom.sources.managers import check_deliveries, parse_manager_lines
 from fundloom.sources.prices import series_prices, usable_price_ids
 from fundloom.sources.text_files import read_lines, read_price_id_file, scan_pieces
-from fundloom.sources.xml_files import read_xml_records
+from fundloom.sources.xml_files import scan_xml_files
 from fundloom.storage import Storage
-from tests.support.by_hand import END_TAG, records_of
+from tests.support.by_hand import END_TAG, frame_fault, records_of
 from tests.support.compare import assert_rows
 from tests.support.event_xml import document, event
 from tests.support.extract_by_hand import files_in
@@ -28,6 +30,8 @@ def test_records_keep_their_place_across_splits(spark, odd, settings, tmp_path,
     contents["ends at a tag.xml"] = event() * 9
     contents["ends before a tag.xml"] = (event() * 9).removesuffix(END_TAG)
     contents["stray tags.xml"] = "\ufeff" + document(*[event(), END_TAG, END_TAG] * 9)
+    contents["closed and empty.xml"] = "<CommissionExtract/>\n"
+    contents["an event too many.xml"] = document(event()) + END_TAG
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
     contents["packed.xml.gz"] = document(event(), event())
@@ -39,7 +43,23 @@ def test_records_keep_their_place_across_splits(spark, odd, settings, tmp_path,
         for name, content in contents.items()
         for record in records_of(content)
     ]
-    assert_rows(read_xml_records(spark, str(tmp_path)), expected)
+    scan = scan_xml_files(spark, str(tmp_path), lambda records: records)
+    assert_rows(scan.records.drop("cut_off"), expected)
+    whole = [(name, not frame_fault(content)) for name, content in contents.items() if content]
+    assert_rows(scan.files, whole)
+
+
+def test_files_are_indexed_without_copying_their_xml(spark, tmp_path, written):
+    (tmp_path / "A_20240102.xml").write_text(document(event(TrxNum="7"), event(PlanCode="&")))
+    (tmp_path / "A_20240103.xml").write_text(event() + event().removesuffix(END_TAG))
+    expected = [
+        (date(2024, 1, 2), 1, True, "7", 1),
+        (date(2024, 1, 2), 2, False, None, None),
+        (date(2024, 1, 3), 1, True, "1", 1),
+        (date(2024, 1, 3), 2, False, None, None),
+    ]
+    assert_rows(index_extract_files(spark, str(tmp_path)), expected)
+    assert not any("TrxNum>" in str(frame.collect()) for frame, _ in written)
 
 
 def test_lines_ascend_through_a_file_and_from_older_to_newer_files(spark, settings, tmp_path):
@@ -76,13 +96,27 @@ def output_uri(request, settings, tmp_path, monkeypatch):
         raw = "org.apache.hadoop.fs.RawLocalFileSystem"
         settings({"fs.file.impl": raw, "fs.file.impl.disable.cache": "true"})
         monkeypatch.setattr(Storage, "mount_point", lambda *_: None)
+        concatenate = Storage.concatenate
+
+        def within_one_folder(storage, parts, whole):
+            assert {os.path.dirname(part) for part in parts} == {os.path.dirname(whole)}
+            concatenate(storage, parts, whole)
+
+        monkeypatch.setattr(Storage, "concatenate", within_one_folder)
     if request.param == "neither":
         settings({"fs.viewfs.mounttable.files.link./output": tmp_path.as_uri()})
         return "viewfs://files/output"
     return tmp_path.as_uri()
 
 
-def test_a_large_file_comes_out_whole_and_in_order(spark, settings, tmp_path, output_uri, caplog):
+def parts_of(path):
+    manifest = json.loads(path.with_name(f"{path.name}.manifest.json").read_text())
+    parts = [(path.parent / part["path"]).read_bytes() for part in manifest["parts"]]
+    assert list(map(len, parts)) == [part["bytes"] for part in manifest["parts"]]
+    return parts
+
+
+def test_a_large_file_comes_out_whole_and_in_order(spark, settings, tmp_path, output_uri):
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -93,19 +127,24 @@ def test_a_large_file_comes_out_whole_and_in_order(spark, settings, tmp_path, ou
     rows = [(names[number % 10], -number, f" line\n{number} 🌱") for number in range(2000)]
     lines = spark.createDataFrame(rows, "file string, place int, line string")
     write_named_files(lines, output_uri, ["place"], "\r\n")
-    assert files_in(tmp_path) == {
+    expected = {
         name: "".join(f"{line}\r\n" for file, _, line in sorted(rows) if file == name).encode()
         for name in names
     }
+    if output_uri.startswith("viewfs"):
+        assert {name: b"".join(parts_of(tmp_path / name)) for name in names} == expected
+        assert len(parts_of(tmp_path / "hot.txt")) > 4
+    else:
+        assert files_in(tmp_path) == expected
     assert not list(tmp_path.glob("_*"))
-    assert ("written by one task" in caplog.text) == output_uri.startswith("viewfs")
 
 
-def test_an_existing_file_is_never_replaced(spark, tmp_path):
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_an_existing_file_is_never_replaced(spark, tmp_path, in_parts):
     (tmp_path / "a.txt").write_text("delivered")
     lines = spark.createDataFrame([("a.txt", 1, "new")], "file string, place int, line string")
     with pytest.raises(FileExistsError):
-        write_named_files(lines, str(tmp_path), ["place"], "\n")
+        write_named_files(lines, str(tmp_path), ["place"], "\n", in_parts)
     assert files_in(tmp_path) == {"a.txt": b"delivered"}
 
 
