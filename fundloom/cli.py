@@ -1,4 +1,4 @@
-"""The command line: the nightly ``extract``, any job by name with ``run``, and ``list``."""
+"""The command line: the jobs on real files, any other by name with ``run``, and ``list``."""
 
 from __future__ import annotations
 
@@ -12,7 +12,10 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom import learning, legacy, plans, streaming
+from fundloom.model.extract import EXTRACT, MAPPING
 from fundloom.plans.daily_run import ExtractSettings, run_extract
+from fundloom.plans.reload import reload_extract_files
+from fundloom.plans.side_files import SideFileStage
 from fundloom.session import build_session
 from fundloom.sinks.tables import write_table
 from fundloom.sources.code_table import read_jdbc_code_table
@@ -56,10 +59,24 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--all-files", action="store_true", help="take every match, not the first")
     extract.add_argument("--output-name", default=ExtractSettings.output_name)
     extract.add_argument("--corrections", help="Parquet table of hand-made corrections to apply")
+    extract.add_argument("--in-parts", action="store_true", help="deliver parts and a manifest")
+    extract.add_argument(
+        "--no-standing-overrides", action="store_true", help="deliver every event as it came"
+    )
     codes = extract.add_mutually_exclusive_group(required=True)
     codes.add_argument("--code-table", help="Parquet copy of the code table")
     codes.add_argument("--code-database", help="JSON file with url, schema and JDBC properties")
 
+    load = commands.add_parser("load", help="stage raw price files and manager lists")
+    load.set_defaults(command=_load)
+    load.add_argument("folder", help="holds prices/<day>/<file> and managers/<day>/<file>")
+    load.add_argument("--output", required=True, help="folder of the staging tables")
+
+    reload = commands.add_parser("reload", help="load delivered extract files into a table")
+    reload.set_defaults(command=_reload)
+    reload.add_argument("folder", help="holds the delivered files")
+    reload.add_argument("--output", required=True, help="path of the new table")
+
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=sorted(find_jobs()), metavar="JOB")
@@ -78,6 +95,8 @@ def _extract(options: argparse.Namespace) -> None:
         name_pattern=options.name_pattern,
         all_files=options.all_files,
         output_name=options.output_name,
+        layout=MAPPING if options.no_standing_overrides else EXTRACT,
+        in_parts=options.in_parts,
     )
     parameters = read_parameter_file(spark, options.params)
     corrections = spark.read.parquet(options.corrections) if options.corrections else None
@@ -92,6 +111,17 @@ def _code_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_jdbc_code_table(spark, connection.pop("url"), connection.pop("schema"), connection)
 
 
+def _load(options: argparse.Namespace) -> None:
+    tables = SideFileStage(build_session("fundloom load"), options.output)
+    tables.load(options.folder)
+    tables.audit().groupBy("feed", "status").count().show()
+
+
+def _reload(options: argparse.Namespace) -> None:
+    rows = reload_extract_files(build_session("fundloom reload"), options.folder, options.output)
+    rows.groupBy("batch_date").count().orderBy("batch_date").show()
+
+
 def _run(options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
     writes = "output_dir" in inspect.signature(job).parameters

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from fundloom import cli
+from fundloom.plans import daily_run
 from fundloom.sources.code_table import read_jdbc_code_table
 from tests.support.by_hand import records_of
 from tests.support.compare import assert_rows
@@ -59,6 +60,8 @@ def test_the_first_matching_file_is_extracted_and_accounted_for(spark, extract):
     assert_rows(totals, [("A_20240102.xml", 5, 1, 0, 1, 0, 1, 2, 3, 200, 300)])
     rejects = spark.read.parquet(f"{output}/controls/*/rejects").select("record_no", "faults")
     assert_rows(rejects, [(2, [("payload", "malformed")]), (4, [("IssueAge", "missing")])])
+    files = spark.read.parquet(f"{output}/controls/*/files").drop("batch_date")
+    assert_rows(files, [("A_20240102.xml", "done"), ("B_2024010209.txt", "passed_over")])
 
 
 @pytest.mark.parametrize(("batch_date", "events"), [("20240102", 2), ("20240103", 0)])
@@ -114,6 +117,39 @@ def test_a_run_that_cannot_work_fails_loudly(extract, tmp_path, batch_date, erro
     assert not list(tmp_path.glob("output/*.txt"))
 
 
+# These documents are broken on purpose.
+@pytest.mark.parametrize(
+    "broken",
+    [FIRST.rpartition("</")[0], FIRST[:-900], FIRST.replace("Extract", "Archive")],
+    ids=["cut between events", "cut inside an event", "another root"],
+)
+def test_a_broken_document_is_refused_until_it_is_resent(spark, extract, tmp_path, broken):
+    landed = tmp_path / "landing/_20240108 [1].xml"
+    landed.write_text(broken)
+    with pytest.raises(ValueError, match="cut off or not an extract document"):
+        extract("20240108")
+    assert not list(tmp_path.glob("output/*.*"))
+    landed.write_text(FIRST)
+    assert (extract("20240108") / "TRX_EXTMD_20240108.txt").read_bytes() == expected_file(FIRST)
+    outcomes = spark.read.parquet(f"{tmp_path}/output/controls/*/runs").select("status", "broken")
+    assert_rows(outcomes, [("bad_file", [landed.name]), ("done", [])])
+
+
+def test_a_file_that_was_not_written_has_no_manifest(extract, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily_run, "write_extract_files", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        extract("20240102")
+    assert {path.name for path in tmp_path.glob("output/controls/*/*")} == {"totals", "rejects"}
+
+
+def test_a_file_in_parts_and_without_standing_overrides_can_be_reloaded(spark, extract, tmp_path):
+    output = extract("20240102", "--in-parts", "--no-standing-overrides")
+    assert [path.name for path in output.glob("TRX*")] == ["TRX_EXTMD_20240102.txt.manifest.json"]
+    cli.main(["reload", str(output), f"--output={tmp_path}/table"])
+    rows = spark.read.parquet(f"{tmp_path}/table").select("line_no", "TRANS_SEQ_NUM", "ISS_AGE")
+    assert_rows(rows, [(1, "9", "47"), (2, "9", "47"), (3, "2980", "47")])
+
+
 def test_codes_can_come_from_a_database(spark, extract, tmp_path, monkeypatch):
     requests = []
 
