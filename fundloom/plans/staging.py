@@ -25,13 +25,7 @@ from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.tables import VersionedTable, write_table, write_with_quarantine
 from fundloom.sources.code_table import codes_of
 from fundloom.sources.loads import LOAD_STARTS, split_into_loads
-from fundloom.sources.tables import (
-    SOURCE_SYSTEM,
-    by_batch_date,
-    read_archive,
-    read_codes,
-    read_table,
-)
+from fundloom.sources.tables import SOURCE_SYSTEM, read_archive, read_codes, read_table
 from fundloom.workspace import output_folder
 
 FUND_ROW_SCHEMA = (
@@ -41,7 +35,6 @@ FUND_ROW_SCHEMA = (
 _FUND_ROW_LAYOUT = MAPPING.only(
     "TRANS_SEQ_NUM", "POLICY_NUMBER", "TRANS_CD", "GROS_AMT", "FUND_NUMBER", "FUND_ALLOC_AMT"
 )
-_FUND_ROW_SEGMENTS = 4096
 
 _CONVERTED = (
     facts.PROCESSED_DAY,
@@ -62,7 +55,7 @@ def nested_event_table(
     Every repeating element becomes a list of structs, whether it occurs never, once or often.
     Malformed payloads are quarantined. Reports can run on this table; see ``sources.archive``.
     """
-    nested = with_nested_event(by_batch_date(read_table(spark, data_dir, "commission_events")))
+    nested = with_nested_event(read_archive(spark, data_dir, "batch_date", "received_at"))
     path = f"{output_folder(spark, 'nested_event_table', output_dir)}/events"
     event = F.col(NESTED_EVENT)
     stored = write_with_quarantine(nested, path, event.isNull(), "payload", ["batch_date"])
@@ -129,7 +122,7 @@ def fund_row_upsert(
     archive, codes = read_archive(spark, data_dir, "batch_date"), read_codes(spark, data_dir)
     for load in split_into_loads(kept_versions(archive, codes), "batch_date", load_starts):
         merge_fund_rows(table, load)
-    return table.read()
+    return current_fund_rows(table.read())
 
 
 def kept_versions(archive: DataFrame, codes: DataFrame) -> DataFrame:
@@ -138,21 +131,23 @@ def kept_versions(archive: DataFrame, codes: DataFrame) -> DataFrame:
     return numbered.select("event_id", "batch_date", *fund_row_tags(_FUND_ROW_LAYOUT.fields))
 
 
-def merge_fund_rows(table: VersionedTable, versions: DataFrame) -> None:
-    """Merge one load. Of a transaction's versions, the highest event id has all its rows.
+def merge_fund_rows(
+    table: VersionedTable, versions: DataFrame, loads_per_compaction: int = 30
+) -> None:
+    """Merge one load, at the cost of its own rows. Loads may come twice and in any order.
 
-    Loads may come twice and in any order.
+    Corrections come months late and fall all over the table, so nothing is rewritten. A load's
+    winners are appended and supersede the rows before them, which a compaction drops now and then.
     """
     winners = latest_per_key(versions, ["TrxNum"], "event_id")
-    changes = explode_funds(winners, _FUND_ROW_LAYOUT.fields, ["event_id", "batch_date"])
-
-    # Numbers are issued in sequence, so a load touches few of these runs of ten million.
-    number_range = F.regexp_replace("TRANS_SEQ_NUM", r"(?s).{1,7}\z", "")
-    table.merge(changes, _newest_fund_rows, F.pmod(F.hash(number_range), _FUND_ROW_SEGMENTS))
+    table.append(explode_funds(winners, _FUND_ROW_LAYOUT.fields, ["event_id", "batch_date"]))
+    table.compact(current_fund_rows, loads_per_compaction)
+    table.expire()
 
 
-def _newest_fund_rows(rows: DataFrame) -> DataFrame:
-    # A transaction has the rows of at most two events here: the stored one and the incoming one.
+def current_fund_rows(rows: DataFrame) -> DataFrame:
+    """Resolve stored rows: of a transaction's versions, the highest event id has them all."""
+    # A transaction has the rows of one event for each load since the last compaction, at most.
     newest_first = Window.partitionBy("TRANS_SEQ_NUM").orderBy(F.desc("event_id"), "fund_pos")
     repeated = F.lag("fund_pos").over(newest_first).eqNullSafe(F.col("fund_pos"))
     current = (F.col("event_id") == F.first("event_id").over(newest_first)) & ~repeated

@@ -13,7 +13,6 @@ from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.delimited import read_extract, write_extract_folders
 from fundloom.sinks.records import extract_records
 from fundloom.sinks.tables import VersionedTable
-from fundloom.sources.tables import by_batch_date
 from fundloom.storage import Storage
 from fundloom.workspace import staged
 
@@ -111,9 +110,10 @@ class ExtractPublisher:
         # A crash can fall between a date's renaming and its audit entry. That date is whole.
         published = set(self._storage.names_in(f"{self._folder}/published"))
         missing = [day for day in days if _folder_name(day) not in published]
-        events = by_batch_date(archive.where(F.col("batch_date").isin(missing)))
+        events = archive.where(F.col("batch_date").isin(missing))
         lines = extract_records(events, codes, ["batch_date", "event_id"], self._layout)
-        write_extract_folders(lines, folder, "batch_date", ["event_id", "fund_pos"])
+        by_date = lines.hint("rebalance", "batch_date")
+        write_extract_folders(by_date, folder, "batch_date", ["event_id", "fund_pos"])
         return set(self._storage.names_in(folder))
 
     def _record(self, entries: DataFrame, days: Sequence[date], status: str) -> None:

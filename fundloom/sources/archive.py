@@ -2,12 +2,14 @@
 
 Whoever runs many reports on the same events can have them parsed once: run ``nested_event_table``
 and name its ``events`` folder in the session setting ``spark.fundloom.nestedEvents``. The readers
-here then scan a few columns of that table instead of the XML.
+here then scan a few columns of that table instead of the XML, after checking that it was made from
+the same deliveries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.model.fields import Field
 from fundloom.operators.flatten import (
@@ -18,7 +20,7 @@ from fundloom.operators.flatten import (
     transaction_rows,
 )
 from fundloom.operators.parsing import NESTED_EVENT
-from fundloom.sources.tables import read_archive, read_codes
+from fundloom.sources.tables import read_archive, read_codes, read_table
 
 NESTED_EVENTS_SETTING = "spark.fundloom.nestedEvents"
 
@@ -53,6 +55,14 @@ def read_transaction_funds(spark: SparkSession, data_dir: str, *fields: Field) -
 
 def _deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     if nested := spark.conf.get(NESTED_EVENTS_SETTING, None):
-        stored = spark.read.parquet(nested).where("quarantined = 'false'")
-        return stored.select("event_id", *columns, NESTED_EVENT)
+        stored = spark.read.parquet(nested)
+        if _checksum(stored) != _checksum(read_table(spark, data_dir, "commission_events")):
+            raise ValueError(f"{nested} does not hold the events of {data_dir}; build it again")
+        return stored.where("quarantined = 'false'").select("event_id", *columns, NESTED_EVENT)
     return read_archive(spark, data_dir, *columns)
+
+
+def _checksum(deliveries: DataFrame) -> tuple[int, int | None]:
+    """The number of deliveries and a hash of their keys, for which no XML has to be read."""
+    keys = F.xxhash64("event_id", F.col("batch_date").cast("date"), "received_at")
+    return tuple(deliveries.agg(F.count("*"), F.bit_xor(keys)).first())

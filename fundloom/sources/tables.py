@@ -46,11 +46,6 @@ def read_archive(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return spread(archive.select("event_id", *columns, "payload"), "event_id", tasks_per_core=0.5)
 
 
-def by_batch_date(archive: DataFrame) -> DataFrame:
-    """Arrange events for output per date: few dates to a task, and many tasks for a large date."""
-    return archive.repartitionByRange("batch_date", "event_id")
-
-
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed documents, ready to parse. They are so uneven that a task per core is too few."""
     return spread(read_table(spark, data_dir, "landing_files"), "file_id", tasks_per_core=1)

@@ -21,22 +21,11 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), fin_trans_val=[])
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of all DataFrames that get written during a test."""
-    plans, frame_type = [], type(spark.range(0))
-    write = frame_type.write.fget
-    monkeypatch.setattr(
-        frame_type, "write", property(lambda frame: plans.append(plan_of(frame)) or write(frame))
-    )
-    return plans
-
-
 @pytest.mark.parametrize("name", find_jobs())
-def test_a_job_takes_empty_tables_and_has_sound_plans(spark, empty_tables, written_plans, name):
+def test_a_job_takes_empty_tables_and_has_sound_plans(spark, empty_tables, written, name):
     settings_before = spark.conf.getAll
     result = find_jobs()[name](spark, empty_tables)
-    for plan in [*written_plans, plan_of(result)]:
+    for _, plan in [*written, (result, plan_of(result))]:
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
         assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
         assert plan.count("from_xml(") <= (2 if name in PARSING_TWICE else 1)
@@ -51,3 +40,15 @@ def test_the_extract_needs_no_shuffle_and_pushes_filters_to_the_scan(spark, odd)
     assert not re.search(r"\bExchange", plan)
     assert "EqualTo(batch_date,2024-01-01)" in plan
     assert "received_at" not in plan
+
+
+@pytest.mark.parametrize("name", ["nested_event_table", "extract_restart_after_stop"])
+def test_a_large_archive_is_parsed_before_it_is_shuffled(spark, odd, settings, written, name):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    find_jobs()[name](spark, odd.folder)
+    parsing = [plan for _, plan in written if "from_xml(" in plan]
+    assert parsing
+    for plan in parsing:
+        above, _, below = plan.partition("from_xml(")
+        assert re.search(r"\bExchange", above)
+        assert not re.search(r"\bExchange", below.partition("FileScan")[0])
