@@ -13,7 +13,6 @@ from fundloom.operators.flatten import extract_rows
 from fundloom.operators.joins import lookup_join
 from fundloom.operators.ordering import with_predecessor
 from fundloom.operators.screening import REJECTED, screen_events
-from fundloom.sources.archive import read_listed_events
 from fundloom.sources.tables import read_archive, read_codes, read_table
 from fundloom.workspace import stage
 
@@ -55,18 +54,25 @@ def override_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every hand-made correction whether it takes effect, since a faulty one is ignored.
 
     Its ``status`` is the first that applies: ``unknown_column``, ``locked_column`` (one that may
-    not be corrected), ``no_event`` (no listed event has its number), ``superseded`` (by a later
-    correction of the same cell) or ``applied``. ``events`` counts those that it patches.
+    not be corrected), ``no_event`` (no listed event has its number), ``event_rejected`` (the
+    extract keeps none of those that have it), ``superseded`` (by a later correction of the same
+    cell) or ``applied``. ``events`` counts the kept events that it patches.
     """
     corrections = read_table(spark, data_dir, "column_overrides").drop("new_value")
     cell = ["trx_num", "target_column"]
     winners = corrections.groupBy(*cell).agg(F.max("override_id").alias("winner_id"))
-    deliveries = read_listed_events(spark, data_dir, facts.TRX_NUM).groupBy("trx_num").count()
+    deliveries = (
+        screen_events(read_archive(spark, data_dir), read_codes(spark, data_dir))
+        .where("listed")
+        .groupBy(facts.TRX_NUM.column().alias("trx_num"))
+        .agg(F.count_if(F.col("outcome") == "kept").alias("kept"))
+    )
     target = F.col("target_column")
     status = (
         F.when(~target.isin(EXTRACT.names), "unknown_column")
         .when(~target.isin(*CORRECTABLE_COLUMNS), "locked_column")
-        .when(F.col("count").isNull(), "no_event")
+        .when(F.col("kept").isNull(), "no_event")
+        .when(F.col("kept") == 0, "event_rejected")
         .when(F.col("override_id") < F.col("winner_id"), "superseded")
         .otherwise("applied")
     )
@@ -74,7 +80,7 @@ def override_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         *corrections.columns,
         status.alias("status"),
         F.when(status == "superseded", F.col("winner_id")).alias("superseded_by"),
-        F.when(status == "applied", F.col("count")).otherwise(0).alias("events"),
+        F.when(status == "applied", F.col("kept")).otherwise(0).alias("events"),
     )
 
 
