@@ -12,10 +12,12 @@ from xml.etree.ElementTree import Element, SubElement, TreeBuilder, tostring
 from xml.parsers import expat
 
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.model.events import ALLOCATIONS, CODED, LEAVES, REPEATING
+from fundloom.functions.once import pinned
+from fundloom.model.events import ALLOCATIONS, CODED, LEAVES, REPEATING, Selection
+from fundloom.parsing.regular import read_regular
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,10 +28,28 @@ _DOCUMENTED_PATHS = {
 }
 
 
-def as_misread(payload: Column) -> Column:
-    """The event's XML after the legacy misreadings. A malformed event stays as it is."""
-    rewritten = F.pandas_udf(lambda payloads: payloads.map(_rewrite), "string")(payload)
-    return F.coalesce(rewritten, payload)
+# An end tag and, after any number of other leaves, a start tag of the same name.
+_REPEATED_LEAF = (
+    rf"</(?!(?:{'|'.join(REPEATING)})>)(\w++)>\s*+"
+    r"(?:<(?!\1[ >])\w[^>]*+>[^<]*+</\w++>\s*+)*+<\1[ >]"
+)
+
+
+def as_misread(records: DataFrame) -> DataFrame:
+    """Change each ``payload`` by the legacy misreadings. A malformed event stays as it is.
+
+    Python gets the text of suspect records only, and null for the others. That takes one pass,
+    whereas a branch for the suspects would read and check every document a second time.
+    """
+    rewrite = F.pandas_udf(lambda texts: texts.map(_rewrite, na_action="ignore"), "string")
+    marked = records.withColumn("suspect", pinned(suspect_payload(F.col("payload"))))
+    return marked.withColumn("payload", F.coalesce(rewrite("suspect"), "payload")).drop("suspect")
+
+
+def suspect_payload(payload: Column) -> Column:
+    """The payload, or null if it is regular and repeats no leaf, and so cannot be misread."""
+    irregular = read_regular(payload, Selection.of([])).isNull()
+    return F.when(irregular | payload.rlike(_REPEATED_LEAF), payload)
 
 
 def _rewrite(payload: str) -> str | None:
@@ -57,6 +77,8 @@ def _misreadings(
     """Each parent with its misread children, and the texts of the elements that replace them."""
     for tag, elements in _children_by_tag(parent).items():
         path = (*parent_path, tag)
+        if path not in _DOCUMENTED_PATHS:
+            continue
         if path in _PLAIN_PATHS:
             # A dictionary or a list went into the file as Python prints it.
             if len(elements) > 1 or len(elements[0]) or elements[0].attrib:
@@ -67,7 +89,7 @@ def _misreadings(
         elif tag == ALLOCATIONS and len(elements) == 1 and len(_held_as(elements) or "") != 1:
             # The parts of a lone allocation were counted as so many allocations without values.
             yield parent, elements, [""] * len(_held_as(elements) or "")
-        elif path in _DOCUMENTED_PATHS:
+        else:
             for element in elements:
                 yield from _misreadings(element, path)
 

@@ -65,7 +65,7 @@ def legacy_identical_extract(
     readable = files.where(
         (F.col("document.root") == DOCUMENT_TAG) & (F.col("document.children") > 1)
     ).select("file_id", extract_file_name(F.col("batch_date")).alias("output_name"), "file_content")
-    records = explode_records(readable).withColumn("payload", as_misread(F.col("payload")))
+    records = as_misread(explode_records(readable))
     owner_columns = field("owner_columns", "RoleType", "AddressState", rule=_count_set)
     rows = extract_rows(records, read_codes(spark, data_dir), LEGACY_EXTRACT.plus(owner_columns))
 
