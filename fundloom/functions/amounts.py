@@ -21,6 +21,11 @@ def read_amount(text: Column) -> Column:
     return F.when(matches(text, _AMOUNT), text).cast(AMOUNT_TYPE)
 
 
+def read_amounts(texts: Column) -> Column:
+    """``read_amount`` for each item of a list."""
+    return F.transform(texts, read_amount)
+
+
 def read_whole_number(text: Column, max_digits: int) -> Column:
     """One to ``max_digits`` (at most 18) digits as a bigint; else null."""
     return F.when(matches(text, rf"\d{{1,{max_digits}}}"), text).cast("bigint")

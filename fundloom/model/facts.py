@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fundloom.functions import rules
-from fundloom.functions.amounts import read_amount, read_whole_number
+from fundloom.functions.amounts import read_amount, read_amounts, read_whole_number
 from fundloom.functions.arrays import first_item, only_item
 from fundloom.functions.text import non_empty
 from fundloom.model import events
@@ -39,6 +39,11 @@ COMMISSION = field(
     "commission", "CommissionWithheld", rule=lambda amounts: read_amount(first_item(amounts))
 )
 
+# Lists with one item per payee.
+DESTINATIONS = field("destination", "DestinationType.code")
+PAYMENTS = field("paid", "DisbAmt", rule=read_amounts)
+MAIL_CHARGES = field("mail_charge", "MailCharge", rule=read_amounts)
+
 # The policy, as it was at the time.
 PLAN_CODE = field("plan_code", "PlanCode")
 STATUS = field("status", "Status.code")
