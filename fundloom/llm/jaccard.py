@@ -41,6 +41,9 @@ from fundloom.llm.words import Words
 from fundloom.operators.components import least_connected_node
 from fundloom.operators.joins import lookup_join
 
+_PROFILES = "doc_id long, variant int, size long, digest binary, quorum long, probes array<long>"
+_SETS = "doc_id long, variant int, size long, copies long, overlap long, shingles array<long>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -130,27 +133,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    spark = docs.sparkSession
     texts = docs.where(F.col("doc_id").isNotNull()).select(*document_key(), "text")
-    with scratch_tables(docs.sparkSession) as keep:
-        profiles = keep(
-            texts.mapInArrow(
-                similarity.profiles,
-                "doc_id long, variant int, size long, digest binary, quorum long,"
-                " probes array<long>",
-            )
-        )
+    with scratch_tables(spark) as keep:
+        with scratch_tables(spark) as briefly:
+            probed = briefly(texts.mapInArrow(similarity.profiles, _PROFILES))
+            suspect_ids = keep(_suspect_ids(probed))
+            profiles = keep(probed.drop("quorum", "probes"))
         distinct = keep(_distinct_sets(profiles))
-        suspects = distinct.join(_suspect_ids(profiles), "doc_id", "left_semi").drop("digest")
-        sets = keep(
-            texts.join(suspects, DOCUMENT)
-            .dropDuplicates(DOCUMENT)
-            .mapInArrow(
-                similarity.sets,
-                "doc_id long, variant int, size long, copies long, overlap long,"
-                " shingles array<long>",
-            )
-        )
-        links = _links(keep(_candidates(sets)), similarity, count_links, keep)
+        suspects = distinct.join(suspect_ids, "doc_id", "left_semi").drop("digest")
+        with scratch_tables(spark) as briefly:
+            sets = texts.join(suspects, DOCUMENT).dropDuplicates(DOCUMENT)
+            sets = sets.mapInArrow(similarity.sets, _SETS)
+            sets = briefly(sets.withColumn("set_no", F.monotonically_increasing_id()))
+            candidates = keep(_candidates(sets))
+        links = _links(candidates, similarity, count_links, keep)
         edges = links.select("doc_id", "root").union(_reused_ids(profiles, distinct))
         return settle(_per_document(profiles, distinct, links, least_connected_node(edges)))
 
@@ -169,7 +166,7 @@ def _suspect_ids(profiles: DataFrame) -> DataFrame:
     """The documents that have enough probes in common with others to have a partner."""
     probes = profiles.select("doc_id", "quorum", F.explode("probes").alias("shingle"))
     return (
-        lookup_join(probes, _shared(probes), ["shingle"], "left_semi")
+        lookup_join(probes, _shared(probes, "doc_id"), ["shingle"], "left_semi")
         .groupBy("doc_id", "quorum")
         .count()
         .where(F.col("count") >= F.col("quorum"))
@@ -177,23 +174,23 @@ def _suspect_ids(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _shared(postings: DataFrame) -> DataFrame:
+def _shared(postings: DataFrame, holder: str) -> DataFrame:
     return (
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
+        .agg(F.count("*").alias("holders"), F.min(holder).alias("first_holder"))
         .where(F.col("holders") > 1)
     )
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """The sets that share enough shingles, with just those, rarest first, and their cell."""
-    each_set = [*DOCUMENT, "size", "copies", "overlap"]
-    postings = sets.select(*each_set, F.explode("shingles").alias("shingle"))
+    postings = sets.select("set_no", F.explode("shingles").alias("shingle"))
     shared, count = F.col("shared"), F.size("shared")
     return (
-        lookup_join(postings, _shared(postings), ["shingle"], "inner")
-        .groupBy(*each_set)
+        lookup_join(postings, _shared(postings, "set_no"), ["shingle"], "inner")
+        .groupBy("set_no")
         .agg(F.collect_list(F.struct("holders", "shingle", "first_holder")).alias("shared"))
+        .join(sets.drop("shingles"), "set_no")
         .where(count >= F.col("overlap"))
         .select(
             *DOCUMENT,
