@@ -65,7 +65,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " "))
+    other_gaps = r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+"
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), other_gaps, " "))
     return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
     )
