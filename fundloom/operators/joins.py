@@ -35,14 +35,15 @@ def lookup_join(
 
     Adaptive execution broadcasts the lookup if its measured size allows, and otherwise splits each
     hot key over many tasks. It can only split a join whose inputs both come straight from a
-    shuffle, which a lookup just aggregated by the same keys does not. Joining on the keys' hash as
-    well forces that shuffle.
+    shuffle, which a lookup just aggregated by the same keys does not. Joining on one bit of the
+    keys' hash as well forces that shuffle, and adds next to nothing to it.
 
     In a session that does not split skewed joins, the hot keys are salted instead.
     """
-    key_hash = F.xxhash64(*keys)
-    rows, lookup = rows.withColumn("_route", key_hash), lookup.withColumn("_route", key_hash)
-    if any(rows.sparkSession.conf.get(setting).lower() != "true" for setting in _SKEW_SETTINGS):
+    adaptive = all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_SETTINGS)
+    route = F.xxhash64(*keys) < 0 if adaptive else F.xxhash64(*keys)
+    rows, lookup = rows.withColumn("_route", route), lookup.withColumn("_route", route)
+    if not adaptive:
         rows, lookup = _salted(rows, lookup)
     return rows.join(lookup, [*keys, "_route"], how).drop("_route")
 
