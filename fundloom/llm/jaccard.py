@@ -23,7 +23,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import as_lists, bounds_of, from_lists, ranges, text_chunks
@@ -146,7 +146,7 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
             sets = texts.join(suspects, DOCUMENT).dropDuplicates(DOCUMENT)
             sets = sets.mapInArrow(similarity.sets, _SETS)
             sets = briefly(sets.withColumn("set_no", F.monotonically_increasing_id()))
-            candidates = keep(_candidates(sets))
+            candidates = keep(_candidates(sets, similarity))
         links = _links(candidates, similarity, count_links, keep)
         edges = links.select("doc_id", "root").union(_reused_ids(profiles, distinct))
         return settle(_per_document(profiles, distinct, links, least_connected_node(edges)))
@@ -182,22 +182,33 @@ def _shared(postings: DataFrame, holder: str) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """The sets that share enough shingles, with just those, rarest first, and their cell."""
+def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share enough shingles, with just those, rarest first, and their cell.
+
+    ``reach`` is the largest size that a partner can have. ``typical`` grows with how much of a set
+    many others have too.
+    """
     postings = sets.select("set_no", F.explode("shingles").alias("shingle"))
-    shared, count = F.col("shared"), F.size("shared")
+    shared, count, ratio = F.col("shared"), F.size("shared"), similarity.ratio
+    both_sizes = f"size(shared) * {ratio.numerator + ratio.denominator}L div {ratio.numerator}"
     return (
         lookup_join(postings, _shared(postings, "set_no"), ["shingle"], "inner")
         .groupBy("set_no")
-        .agg(F.collect_list(F.struct("holders", "shingle", "first_holder")).alias("shared"))
+        .agg(
+            F.collect_list(F.struct("holders", "shingle", "first_holder")).alias("shared"),
+            F.sum(F.log("holders")).alias("spread"),
+        )
         .join(sets.drop("shingles"), "set_no")
         .where(count >= F.col("overlap"))
         .select(
             *DOCUMENT,
+            "set_no",
             "size",
             "copies",
             F.sort_array(shared)["shingle"].alias("shingles"),
             (count - F.col("overlap") + 1).cast("int").alias("prefix"),
+            (F.expr(both_sizes) - F.col("size")).alias("reach"),
+            (F.col("spread") * count / F.col("size")).alias("typical"),
             F.get(F.sort_array(shared["first_holder"]), F.shiftright(count, 1)).alias("cell"),
         )
     )
@@ -206,84 +217,96 @@ def _candidates(sets: DataFrame) -> DataFrame:
 def _links(sets: DataFrame, similarity: Similarity, count_links: bool, keep: Keep) -> DataFrame:
     """Per meeting, each set that found partners: the least id it leads to, and their weight."""
     if count_links:
-        return keep(_meet_tiles(sets.withColumn("settled", F.lit(False)), similarity))
+        return keep(_meet_tiles(sets.withColumn("settled", F.lit(False)), similarity, keep))
     within = keep(_meet_pivots(sets, similarity))
-    pivots = sets.groupBy("cell").agg(F.min("doc_id").alias("root"))
-    reached = lookup_join(within, pivots, ["root"], "inner")
-    settled = reached.select(*DOCUMENT, "cell", F.lit(True).alias("settled")).distinct()
-    marked = sets.join(settled, [*DOCUMENT, "cell"], "left").fillna({"settled": False})
-    return within.union(keep(_meet_tiles(keep(marked), similarity)))
-
-
-def _tile_counts(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    load = F.greatest(
-        F.count("*") / similarity.tile_sets, F.sum("size") / similarity.tile_shingles
+    settled = within.where("settled").select(*DOCUMENT, "settled").distinct()
+    marked = sets.join(settled, DOCUMENT, "left").fillna({"settled": False})
+    return within.union(keep(_meet_tiles(keep(marked), similarity, keep)))
+
+
+def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    load = F.greatest(F.count("*") / similarity.tile_sets, F.sum("size") / similarity.tile_shingles)
+    return sets.groupBy("cell").agg(
+        F.least(F.ceil(load), F.count("*")).alias("tiles"),
+        F.max(F.struct("typical", "set_no"))["set_no"].alias("pivot"),
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("furthest"),
     )
-    tiles = F.least(F.ceil(load), F.count("*"))
-    return sets.groupBy("cell").agg(tiles.alias("tiles"), F.min("doc_id").alias("pivot"))
 
 
 def _tiled(sets: DataFrame, cells: DataFrame) -> DataFrame:
-    tile = F.pmod(F.xxhash64(*DOCUMENT), F.col("tiles"))
+    tile = F.pmod(F.xxhash64("set_no"), F.col("tiles"))
     return lookup_join(sets, cells, ["cell"], "inner").withColumn("tile", tile)
 
 
+def _all_below(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
 def _meet_pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join each tile with itself and with its cell's first set, the pivot."""
-    every_tile = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)
-    tiles = F.when(F.col("doc_id") == F.col("pivot"), every_tile).otherwise(F.array("tile"))
-    tiled = _tiled(sets, _tile_counts(sets, similarity)).withColumn("tile", F.explode(tiles))
-    seats = {"meeting": F.struct("cell", "tile"), "on_right": F.lit(False), "alone": F.lit(True)}
-    return _traverse(tiled.withColumns(seats), similarity)
+    """Join each tile with itself and with its cell's most typical set, the pivot."""
+    is_pivot = F.col("set_no") == F.col("pivot")
+    tiles = F.when(is_pivot, _all_below("tiles")).otherwise(F.array("tile"))
+    tiled = _tiled(sets, _cells(sets, similarity)).withColumn("tile", F.explode(tiles))
+    own = F.struct("cell", "tile")
+    return _traverse(tiled, own, own, is_pivot, similarity)
 
 
-def _meet_tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join the tiles of cells that share a prefix shingle.
+def _meet_tiles(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Join the tiles of cells that share a prefix shingle and whose sizes allow a link.
 
-    The settled sets of a cell, which are known to lead to its pivot, are a cell of their own that
-    does not meet itself.
+    Cells are first divided further. The sets that are settled, as they lead to their pivot, need
+    not meet each other. Nor need those that only reach smaller sets than themselves.
     """
-    sets = sets.withColumn("cell", F.struct(F.col("cell").alias("origin"), "settled"))
-    cells = _tile_counts(sets, similarity)
-    held = sets.select("cell", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
-    held = held.distinct()
+    level = (F.col("reach") >= F.col("size")).alias("level")
+    sets = sets.withColumn("cell", F.struct(F.col("cell").alias("origin"), "settled", level))
+    prefixes = F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle")
+    held = sets.select("cell", prefixes).distinct()
+    held = keep(lookup_join(held, _cells(sets, similarity), ["cell"], "inner"))
     neighbours = (
-        held.join(held.withColumnRenamed("cell", "other"), "shingle")
-        .where((F.col("cell") != F.col("other")) | ~F.col("cell.settled"))
-        .select("cell", "other")
+        held.join(held.select("shingle", F.struct("*").alias("other")), "shingle")
+        .where("NOT (cell.settled AND other.cell.settled AND cell.origin = other.cell.origin)")
+        .where("cell.level OR other.cell.level")
+        .where("smallest <= other.furthest AND other.smallest <= furthest")
+        .selectExpr("cell", "tiles", "other.cell AS other", "other.tiles AS other_tiles")
         .distinct()
-        .join(cells.select(F.col("cell").alias("other"), F.col("tiles").alias("others")), "other")
     )
-    own = F.struct("cell", "tile")
+    tiled = _tiled(sets, neighbours).withColumn("other_tile", F.explode(_all_below("other_tiles")))
     other = F.struct(F.col("other").alias("cell"), F.col("other_tile").alias("tile"))
+    return _traverse(tiled, F.struct("cell", "tile"), other, F.lit(False), similarity)
+
+
+def _traverse(
+    sets: DataFrame, own: Column, other: Column, is_pivot: Column, similarity: Similarity
+) -> DataFrame:
+    """Send each set to the meeting of its own tile with another, which may be the same."""
+
+    def meet(met: pa.Table) -> pa.Table:
+        met = met.sort_by("doc_id")
+        sizes, copies, on_right = (met[name].to_numpy() for name in ("size", "copies", "on_right"))
+        roots = links = np.zeros(len(met), np.int64)
+        if len(met) > 1 and (met["alone"][0].as_py() or 0 < on_right.sum() < len(met)):
+            shingles = from_lists(met["shingles"])
+            roots, links = link_sets(*shingles, sizes, copies, on_right, similarity.ratio)
+        found = {
+            **{name: met[name] for name in DOCUMENT},
+            "root": met["doc_id"].take(roots),
+            "links": links,
+            "settled": np.isin(roots, roots[met["is_pivot"].to_numpy()]),
+        }
+        return pa.table(found).filter(pa.array(links > 0))
+
     seats = {
         "meeting": F.array(F.least(own, other), F.greatest(own, other)),
         "on_right": own > other,
         "alone": own == other,
+        "is_pivot": is_pivot,
     }
-    return _traverse(
-        lookup_join(_tiled(sets, cells), neighbours, ["cell"], "inner")
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)))
-        .withColumns(seats),
-        similarity,
-    )
-
-
-def _traverse(seated: DataFrame, similarity: Similarity) -> DataFrame:
-    def meet(sets: pa.Table) -> pa.Table:
-        sets = sets.sort_by("doc_id")
-        sizes, copies, on_right = (sets[name].to_numpy() for name in ("size", "copies", "on_right"))
-        roots = links = np.zeros(len(sets), np.int64)
-        if len(sets) > 1 and (sets["alone"][0].as_py() or 0 < on_right.sum() < len(sets)):
-            shingles = from_lists(sets["shingles"])
-            roots, links = link_sets(*shingles, sizes, copies, on_right, similarity.ratio)
-        found = sets.select(DOCUMENT).append_column("root", sets["doc_id"].take(roots))
-        return found.append_column("links", pa.array(links)).filter(pa.array(links > 0))
-
     return (
-        seated.select("meeting", "on_right", "alone", *DOCUMENT, "size", "copies", "shingles")
+        sets.withColumns(seats)
+        .select(*seats, *DOCUMENT, "size", "copies", "shingles")
         .groupBy("meeting")
-        .applyInArrow(meet, "doc_id long, variant int, root long, links long")
+        .applyInArrow(meet, "doc_id long, variant int, root long, links long, settled boolean")
     )
 
 

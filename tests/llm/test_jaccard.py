@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from fundloom.llm import jaccard
 from fundloom.llm.arrays import bounds_of
 from fundloom.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from fundloom.llm.signature_tree import SignatureTree, link_sets, similar_nodes
@@ -113,5 +114,19 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark, corpus):
     assert sorted(row[0] for row in rows.elements()) == sorted(expected)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_tile_by_tile(spark, monkeypatch):
+    rng, met = random.Random(0), []
+    base = prose(rng, 300)
+    texts = [list(base) for _ in range(600)]
+    for words in texts[:-1]:
+        for place in rng.sample(range(300), rng.randrange(1, 14)):
+            words[place] = f"x{rng.random()}"
+    pairs, traverse = list(enumerate(map(" ".join, texts))), jaccard._traverse
+    monkeypatch.setattr(jaccard, "_traverse", lambda *a: met.append(a[0].count()) or traverse(*a))
+    got = jaccard_join(documents(spark, pairs), Similarity(4, 0.85, tile_sets=10), False)
+    assert counted(got) == Counter(row[:3] for row in by_all_pairs(pairs, 4, 0.85))
+    assert sum(met) < 2 * len(texts)
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
