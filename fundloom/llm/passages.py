@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.once import pinned
 from fundloom.llm.arrays import (
     as_lists,
     bounds_of,
@@ -99,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     spans = later.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     cut = F.arrow_udf(_cut, f"text string, n_words long, n_removed long, removed {_SPANS}")
     rows = boxed(docs, *document_key()).join(spans, DOCUMENT, "left")
-    rows = rows.select("row", cut("row.text", "spans").alias("cut"))
+    rows = rows.select("row", pinned(cut("row.text", "spans")).alias("cut"))
     return unboxed(rows, **{name: F.col("cut")[name] for name in cut.returnType.names})
 
 
