@@ -38,7 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that loses none, null or empty, is unchanged.
     """
-    cut = remove_repeated_passages(boxed(docs, "doc_id", "text"))
+    others = F.col("row").withField("text", F.lit(""))
+    cut = remove_repeated_passages(boxed(docs, "doc_id", "text").withColumn("row", others))
     touched = F.col("n_removed") > 0
     kept = cut.where(~touched | (F.col("n_removed") < F.col("n_words")))
     n_chars = F.when(touched, F.length("text")).otherwise(F.col("row.n_chars"))
