@@ -12,8 +12,6 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +20,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.once import let
 from fundloom.llm.arrays import changes, owners, sums, text_portions
-from fundloom.llm.frames import boxed, scratch_tables, unboxed
+from fundloom.llm.frames import Keep, boxed, scratch_tables, unboxed
 from fundloom.llm.words import Words
 
 # Kinds of bytes. Any other ASCII byte is a symbol, and the rest belong to non-ASCII characters.
@@ -55,18 +54,14 @@ _SPLIT = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULT
 
 @dataclass(frozen=True, order=True)
 class Condition:
-    """A statistic lies above a limit, or else at or below it."""
+    """A statistic lies above a limit of three decimals, or else at or below it."""
 
     statistic: str
     above: bool
     limit: float
 
-    def holds(self, statistics: Column) -> Column:
-        value = statistics[self.statistic]
-        return value > self.limit if self.above else value <= self.limit
-
     def __str__(self) -> str:
-        return f"{self.statistic} {'>' if self.above else '<='} {self.limit:g}"
+        return f"{self.statistic} {'>' if self.above else '<='} {self.limit:.3f}"
 
 
 Rule = tuple[Condition, ...]
@@ -81,8 +76,9 @@ class RuleEnsemble:
 
     def probability(self, statistics: Column) -> Column:
         """The model as one expression over the struct that ``text_statistics`` gives."""
-        terms = (_holds(rule, statistics).cast("double") * weight for rule, weight in self.rules)
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        terms = (f" + if({_test_sql(rule)}, {weight!r}D, 0D)" for rule, weight in self.rules)
+        log_odds = let(statistics, f"text -> {float(self.intercept)!r}D{''.join(terms)}")
+        return 1 / (1 + F.exp(-log_odds))
 
     def __str__(self) -> str:
         lines = [f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in self.rules]
@@ -108,29 +104,24 @@ def fit_rule_ensemble(
     another label are ignored. An id counts once, with its least label and statistics. If the
     examples do not show both labels, the model has no rules and gives their smoothed mean.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("label").cast("double").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
     with scratch_tables(docs.sparkSession) as keep:
         measured = (
             docs.select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id")
+            .join(F.broadcast(_sample(labels, max_examples, keep)), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.min(text_statistics("text")).alias("statistics"))
         )
-        # One sorted partition makes the model independent of how the corpus is laid out.
-        examples = keep(measured.repartition(1)).coalesce(1).sortWithinPartitions("doc_id")
+        examples = keep(measured)
         count, good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         rules = _tree_rules(examples, trees, depth) if 0 < good < count else []
         if not rules:
             return RuleEnsemble(math.log((good + 1) / (count - good + 1)))
-        fired = [_holds(rule, F.col("statistics")).cast("double") for rule in rules]
-        lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5)
-        model = lasso.fit(_with_features(examples, fired))
+        fired = let(F.col("statistics"), f"text -> array({', '.join(map(_test_sql, rules))})")
+        patterns = keep(examples.withColumn("values", fired).groupBy("values", "label").count())
+        lasso = LogisticRegression(
+            elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5, weightCol="count"
+        )
+        model = lasso.fit(_training_rows(patterns))
     weighted = [(rule, float(weight)) for rule, weight in zip(rules, model.coefficients) if weight]
     return RuleEnsemble(model.intercept, tuple(sorted(weighted, key=lambda each: -abs(each[1]))))
 
@@ -150,18 +141,32 @@ def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float) -> DataFra
     return unboxed(rows.where(model.probability(F.col("statistics")) >= threshold))
 
 
-def _holds(rule: Rule, statistics: Column) -> Column:
-    return reduce(and_, (condition.holds(statistics) for condition in rule))
+def _test_sql(rule: Rule) -> str:
+    return " AND ".join(f"text.{condition}D" for condition in rule)
+
+
+def _sample(labels: DataFrame, size: int, keep: Keep) -> DataFrame:
+    """The usable labels with the lowest hashes. About twice as many are ranked to find them."""
+    usable = keep(
+        labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("label").cast("double").alias("label"))
+    )
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return usable.where(lot * usable.count() <= 2 * size).orderBy(lot, "doc_id").limit(size)
 
 
-def _with_features(examples: DataFrame, features: list[Column]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*features)).alias("features"))
+def _training_rows(examples: DataFrame) -> DataFrame:
+    """The bounded examples in one sorted partition, so a model does not depend on their layout."""
+    in_order = examples.coalesce(1).sortWithinPartitions("values", "label")
+    return in_order.withColumn("features", array_to_vector(F.col("values").cast("array<double>")))
 
 
 def _tree_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
+    values = F.array(*(f"statistics.{name}" for name in STATISTICS))
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=1
-    ).fit(_with_features(examples, [F.col("statistics")[name] for name in STATISTICS]))
+    ).fit(_training_rows(examples.select("label", values.alias("values"))))
     return sorted({rule for tree in forest.trees for rule in _paths(tree.toDebugString)})
 
 
@@ -170,7 +175,8 @@ def _paths(tree: str) -> Iterator[Rule]:
     path: dict[int, Condition] = {}
     for indent, feature, relation, limit in _SPLIT.findall(tree):
         path = {level: condition for level, condition in path.items() if level < len(indent)}
-        path[len(indent)] = Condition(STATISTICS[int(feature)], relation == ">", float(limit))
+        statistic = STATISTICS[int(feature)]
+        path[len(indent)] = Condition(statistic, relation == ">", round(float(limit), 3))
         tightest = {(each.statistic, each.above): each for each in path.values()}
         yield tuple(sorted(tightest.values()))
 
