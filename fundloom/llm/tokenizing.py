@@ -16,7 +16,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # So many bytes of distinct words are remembered with their ids.
 _MEMORY_BYTES = 6 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
 
 
 def default_tokenizer_path() -> str:
@@ -85,7 +85,14 @@ class Encoder:
 
     def _learn(self, words: list[bytes]) -> None:
         texts = [word.decode(errors="replace") for word in words]
-        ids = np.array(self._ids(texts, is_pretokenized=True), "<u4")
+        # The tokenizer is faster on long texts, so words are joined where it would cut again.
+        apart = [
+            place
+            for place, (before, after) in enumerate(pairwise(texts), 1)
+            if after[0] != " " or before[-1] == " " or not before[-1].isprintable()
+        ]
+        runs = ["".join(texts[start:end]) for start, end in pairwise([0, *apart, len(texts)])]
+        ids = np.array(self._ids(runs, is_pretokenized=True), "<u4")
         word_bounds = bounds_of([len(text.encode()) for text in texts])
         bounds = 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
         packed = ids.tobytes()
