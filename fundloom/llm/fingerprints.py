@@ -9,12 +9,14 @@ filters, and two digests are compared by the bits that their filters share beyon
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundloom.llm.arrays import (
     bounds_of,
@@ -24,8 +26,10 @@ from fundloom.llm.arrays import (
     ranges,
     run_bounds,
     sliding_minimum,
+    text_chunks,
     text_portions,
 )
+from fundloom.llm.frames import boxed_without, unboxed
 from fundloom.llm.words import eight_bytes, text_bytes
 
 WINDOW_BYTES = 32
@@ -66,16 +70,14 @@ def learn_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def fingerprint(text: Column | str, rarity: np.ndarray) -> Column:
-    """The digest of a whole text, in Base64: about a fifteenth of its size, and never null.
+    """The digest of a whole text in Base64: a filter of 256 bytes for every few kilobytes.
 
     Equal texts have equal digests. Null counts as empty. A text shorter than a window is padded
     with zero bytes to one window, which is its only feature.
     """
 
     def digests(texts: pa.Array) -> pa.Array:
-        portions = (texts[own] for own in text_portions(texts, _PORTION_BYTES))
-        chains = (chain for portion in portions for chain in _filter_chains(portion, rarity))
-        return pa.array([base64.b64encode(chain) for chain in chains], pa.string())
+        return _digests(texts, rarity)
 
     return F.arrow_udf(digests, "string")(text)
 
@@ -86,12 +88,38 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     Each filter is scored against its best match in the other chain. The result is the mean over
     the filters of both chains, weighted by their bits, so it is the same in either direction.
     """
+    return F.arrow_udf(_compare, "double")(left, right)
 
-    def compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        pairs = zip(ours.to_pylist(), theirs.to_pylist())
-        return pa.array([_likeness(a, b) if a and b else None for a, b in pairs], pa.float64())
 
-    return F.arrow_udf(compare, "double")(left, right)
+def compare_texts(rows: DataFrame, others: Sequence[str], rarity: np.ndarray) -> DataFrame:
+    """Digest each row's ``text`` and some other text columns, and compare them, in one step.
+
+    The texts are replaced by ``fingerprint`` and, for each other column, ``<name>_fingerprint`` and
+    its likeness ``near_<name>``. All rows stay, with those other columns that do not clash.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            own, *theirs = (_digests(chunk[name], rarity) for name in ("text", *others))
+            near = map(partial(_compare, own), theirs)
+            yield pa.record_batch([chunk["row"], own, *theirs, *near], ["row", *added.names])
+
+    digests = ["fingerprint string", *(f"{name}_fingerprint string" for name in others)]
+    added = StructType.fromDDL(", ".join([*digests, *(f"near_{name} double" for name in others)]))
+    rows = boxed_without(rows, "text", *others)
+    compared = rows.mapInArrow(compare, StructType([rows.schema["row"], *added]))
+    return unboxed(compared, **{name: F.col(name) for name in added.names})
+
+
+def _digests(texts: pa.Array, rarity: np.ndarray) -> pa.Array:
+    portions = (texts[own] for own in text_portions(texts, _PORTION_BYTES))
+    chains = (chain for portion in portions for chain in _filter_chains(portion, rarity))
+    return pa.array([base64.b64encode(chain) for chain in chains], pa.string())
+
+
+def _compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    pairs = zip(ours.to_pylist(), theirs.to_pylist())
+    return pa.array([_likeness(a, b) if a and b else None for a, b in pairs], pa.float64())
 
 
 class _Windows:

@@ -13,6 +13,8 @@ from fundloom.workspace import stage, staged
 # Tells documents apart even if an id comes twice with different texts.
 DOCUMENT = ["doc_id", "variant"]
 
+# A struct needs at least one field.
+_FILLER = "_fundloom_filler"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -28,9 +30,15 @@ def boxed(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *columns)
 
 
+def boxed_without(rows: DataFrame, *names: str) -> DataFrame:
+    """Like ``boxed``, but the named columns are moved out of ``row`` instead of being copied."""
+    others = F.struct("*", F.lit(0).alias(_FILLER)).dropFields(*names)
+    return rows.select(others.alias("row"), *names)
+
+
 def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns in ``row`` and the added ones, which take the place of any of the same name."""
-    names = rows.schema["row"].dataType.names
+    names = [name for name in rows.schema["row"].dataType.names if name != _FILLER]
     own = {name.lower(): F.col("row")[name].alias(name) for name in names}
     new = {name: column.alias(name) for name, column in added.items()}
     return rows.select(*{**own, **new}.values())

@@ -36,7 +36,7 @@ from fundloom.llm.arrays import (
     sums,
     text_chunks,
 )
-from fundloom.llm.frames import scratch_tables, settle, shuffles_freed, unboxed
+from fundloom.llm.frames import boxed_without, scratch_tables, settle, shuffles_freed, unboxed
 from fundloom.llm.ngram_trie import (
     LOG_UNIT,
     NO_WORD,
@@ -122,8 +122,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     Rows are scored each on its own, so ids may be null or repeated.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary(folder)
-    others = F.struct("*", F.lit(0).alias("_filler")).dropFields("text")
-    rows = docs.select(others.alias("row"), "text")
+    rows = boxed_without(docs, "text")
     added = "ids array<int>, rare array<long>, n_tokens long, class_score double"
     schema = StructType([rows.schema["row"], *StructType.fromDDL(added)])
     with scratch_tables(spark) as keep:
@@ -144,7 +143,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
         base_score=F.col("class_score") + F.col("rare_score"),
         score=score,
         perplexity=F.pow(10.0, -score / F.col("n_tokens")),
-    ).drop("_filler")
+    )
 
 
 class Vocabulary:
