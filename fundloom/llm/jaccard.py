@@ -8,10 +8,10 @@ out which sets need to meet at all, by filters that lose no link:
 2. Of the suspects, one stands for each distinct set. Its shingles are ordered by how many suspects
    have them. Two similar sets share one of their rarest shingles, their *prefix*.
 3. Sets that have most shingles from the same earlier document form a *cell*, which is cut into
-   *tiles* of bounded size. Tiles meet if their cells' prefixes have a shingle in common.
+   *tiles* of bounded size. A set visits the cells whose prefixes have a shingle of its own.
 
-Each meeting is a dual traversal of the two tiles' signature trees, which decides every link. It
-returns a spanning forest and a count per set, never the pairs.
+Where two tiles meet, the sets that came from each get a signature tree, and a dual traversal of the
+trees decides every link. It returns a spanning forest and a count per set, never the pairs.
 """
 
 from __future__ import annotations
@@ -229,8 +229,6 @@ def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return sets.groupBy("cell").agg(
         F.least(F.ceil(load), F.count("*")).alias("tiles"),
         F.max(F.struct("typical", "set_no"))["set_no"].alias("pivot"),
-        F.min("size").alias("smallest"),
-        F.max("reach").alias("furthest"),
     )
 
 
@@ -253,7 +251,7 @@ def _meet_pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _meet_tiles(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Join the tiles of cells that share a prefix shingle and whose sizes allow a link.
+    """Send each set to all tiles of the cells in which it may have a partner.
 
     Cells are first divided further. The sets that are settled, as they lead to their pivot, need
     not meet each other. Nor need those that only reach smaller sets than themselves.
@@ -261,19 +259,26 @@ def _meet_tiles(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFram
     level = (F.col("reach") >= F.col("size")).alias("level")
     sets = sets.withColumn("cell", F.struct(F.col("cell").alias("origin"), "settled", level))
     prefixes = F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle")
-    held = sets.select("cell", prefixes).distinct()
-    held = keep(lookup_join(held, _cells(sets, similarity), ["cell"], "inner"))
-    neighbours = (
-        held.join(held.select("shingle", F.struct("*").alias("other")), "shingle")
-        .where("NOT (cell.settled AND other.cell.settled AND cell.origin = other.cell.origin)")
-        .where("cell.level OR other.cell.level")
-        .where("smallest <= other.furthest AND other.smallest <= furthest")
-        .selectExpr("cell", "tiles", "other.cell AS other", "other.tiles AS other_tiles")
+    postings = sets.select("set_no", "cell", "size", "reach", prefixes)
+    hosts = postings.groupBy("shingle", F.col("cell").alias("host")).agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("smallest"),
+        F.max("reach").alias("furthest"),
+    )
+    visits = (
+        lookup_join(postings, hosts, ["shingle"], "inner")
+        .where("cell != host OR holders > 1")
+        .where("NOT (cell.settled AND host.settled AND cell.origin = host.origin)")
+        .where("(cell.level OR host.level) AND size <= furthest AND smallest <= reach")
+        .select("set_no", "host")
         .distinct()
     )
-    tiled = _tiled(sets, neighbours).withColumn("other_tile", F.explode(_all_below("other_tiles")))
-    other = F.struct(F.col("other").alias("cell"), F.col("other_tile").alias("tile"))
-    return _traverse(tiled, F.struct("cell", "tile"), other, F.lit(False), similarity)
+    cells = keep(_cells(sets, similarity))
+    visits = lookup_join(visits, cells.selectExpr("cell AS host", "tiles AS host_tiles"), ["host"])
+    guests = _tiled(sets.join(visits, "set_no"), cells)
+    guests = guests.withColumn("host_tile", F.explode(_all_below("host_tiles")))
+    host = F.struct(F.col("host").alias("cell"), F.col("host_tile").alias("tile"))
+    return _traverse(guests, F.struct("cell", "tile"), host, F.lit(False), similarity)
 
 
 def _traverse(

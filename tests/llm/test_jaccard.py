@@ -60,6 +60,8 @@ def corpus():
     texts += [chain := edited(rng, chain, 1) for _ in range(25)]
     for base in (prose(rng, rng.randrange(1, 200)) for _ in range(40)):
         texts += [edited(rng, base, changes) for changes in range(rng.randrange(1, 5))]
+    sentences = [prose(rng, rng.randrange(8, 40)) for _ in range(7)]
+    texts += [sum(rng.sample(sentences, rng.randrange(3, 7)), []) for _ in range(60)]
     # On the thresholds: 17 of 20 shingles of four words, and 16 of 20 of five.
     texts += [(base := prose(rng, 23)), base[:20], (base := prose(rng, 24)), base[:20]]
     rng.shuffle(texts)
