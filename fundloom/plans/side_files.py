@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.operators.joins import lookup_join
@@ -75,10 +75,11 @@ class SideFileStage:
         audit = self._tables["audit"]
         load_no = (audit.read().agg(F.max("load_no")).first()[0] or 0) + 1
         feed = F.regexp_extract("file_path", f"/({PRICES}|{MANAGERS})/[^/]+/[^/]+$", 1)
-        lines = read_lines(self._spark, folder)
+        # One name per file, as in the listing that any scan of the folder starts with.
+        loaded = [name for (name,) in self._finished().select(_full_name("feed")).collect()]
+        lines = read_lines(self._spark, folder, ~_full_name(feed).isin(loaded))
         lines = lines.withColumns({"feed": feed, "load_no": F.lit(load_no)})
-        new = lookup_join(_judged(lines), self._finished().select(*_FILE), _FILE, "left_anti")
-        with staged(new) as judged:
+        with staged(_judged(lines)) as judged:
             if judged.isEmpty():
                 return
             files = judged.groupBy(*_FILE, "load_no")
@@ -106,6 +107,10 @@ class SideFileStage:
         return self._tables["audit"].read().where(F.col("status") != IN_PROGRESS)
 
 
+def _full_name(feed: Column | str) -> Column:
+    return F.concat_ws("/", feed, F.col("delivered_on").cast("string"), "file_name")
+
+
 def _judged(lines: DataFrame) -> DataFrame:
     """Each line with its typed fields, whether it ``stages``, and its ``fault`` if it has one."""
     prices = parse_price_lines(lines.where(F.col("feed") == PRICES))

@@ -54,20 +54,21 @@ def scan_pieces(
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, file_filter: Column | None = None) -> DataFrame:
     """Every ``line`` of the files at or below ``path``, in the shape of the input tables.
 
     A file counts as ``delivered_on`` the day that its folder is named after, as yyyy-MM-dd, or
     else the UTC day on which it was written. ``line_no`` counts a file's lines from 1. ``line_id``
-    ascends through each file and from older to newer files.
+    ascends through each file and from older to newer files. Files that fail ``file_filter``, a
+    condition on ``file_path``, ``file_name`` or ``delivered_on``, are not opened.
     """
     dated = F.regexp_extract("file_path", r"/(\d{4}-\d\d-\d\d)/[^/]*\z", 1).try_cast("date")
     day_number = F.floor(F.unix_seconds("file_modification_time") / _SECONDS_PER_DAY)
-    added = {
-        "piece_id": F.monotonically_increasing_id(),
-        "delivered_on": F.coalesce(dated, F.date_from_unix_date(day_number.cast("int"))),
-    }
-    pieces = stage(scan_pieces(spark, path).withColumns(added))
+    delivered_on = F.coalesce(dated, F.date_from_unix_date(day_number.cast("int")))
+    pieces = scan_pieces(spark, path).withColumn("delivered_on", delivered_on)
+    if file_filter is not None:
+        pieces = pieces.where(file_filter)
+    pieces = stage(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
 
     # These windows have one row for each split of the scan.
     def lines_before(*keys: str) -> Column:

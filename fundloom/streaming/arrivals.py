@@ -38,7 +38,9 @@ def stream_landing_extract(
     return read_flattened_arrivals(spark, folder)
 
 
-def flatten_arrivals(files: DataFrame, codes: DataFrame, folder: str) -> DataStreamWriter:
+def flatten_arrivals(
+    files: DataFrame, codes: DataFrame, folder: str, batches_per_compaction: int = 100
+) -> DataStreamWriter:
     """Log every file, and append the rows of those whose content is new for their batch date."""
     log, extract = _log(files.sparkSession, folder), _extract(files.sparkSession, folder)
 
@@ -51,6 +53,9 @@ def flatten_arrivals(files: DataFrame, codes: DataFrame, folder: str) -> DataStr
             rows = extract_rows(explode_records(batch_files(batch)), codes)
             rows = rows.join(broadcast_if_small(new), "file_id", "left_semi")
             extract.append(rows.select(*_KEYS, *EXTRACT.names), batch_id)
+        for table in log, extract:
+            table.file_away(F.zeroifnull(F.col("batch_date").cast("int")), batches_per_compaction)
+            table.expire()
 
     return files.writeStream.foreachBatch(flatten).option(
         "checkpointLocation", f"{folder}/checkpoint"

@@ -64,7 +64,9 @@ def emit_reversal_matches(
         pairs = _pairs(new, new.unionByName(earlier)).unionByName(_pairs(earlier, new))
         matches.append(pairs, batch_id)
         seen.file_away(_day_number("received_at"), batches_per_compaction)
+        matches.file_away(F.year("effective_day"), batches_per_compaction)
         seen.expire()
+        matches.expire()
 
     return events.writeStream.foreachBatch(match).option(
         "checkpointLocation", f"{folder}/checkpoint"

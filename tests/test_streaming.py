@@ -20,7 +20,7 @@ from fundloom.streaming import (
     reject_rates,
     reversals,
 )
-from fundloom.streaming.replay import catch_up, read_arrivals
+from fundloom.streaming.replay import catch_up, read_arrivals, replay
 from tests.support.by_hand import add, grouped
 from tests.support.compare import assert_rows
 from tests.support.extract_by_hand import extract_of
@@ -128,6 +128,12 @@ def test_whole_files_are_flattened_once_however_often_they_come(spark, run, tabl
     assert_rows(log, [(file.file_id, file.status, file.copy_of) for file in tables.files])
 
 
+def test_flattened_rows_survive_compactions(spark, odd, tmp_path):
+    files = replay(spark, odd.folder, str(tmp_path), "landing_files")
+    catch_up(arrivals.flatten_arrivals(files, read_codes(spark, odd.folder), str(tmp_path), 1))
+    assert_rows(arrivals.read_flattened_arrivals(spark, str(tmp_path)), arrivals_by_hand(odd))
+
+
 @pytest.mark.parametrize(
     ("stream", "by_hand"),
     [
