@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -104,3 +106,11 @@ def text_chunks(
     for batch in batches:
         for portion in text_portions(batch["text"], limit):
             yield batch[portion]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, since a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

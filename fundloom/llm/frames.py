@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.session import settings_changed
 from fundloom.workspace import stage, staged
 
 # Tells documents apart even if an id comes twice with different texts.
@@ -15,7 +16,10 @@ DOCUMENT = ["doc_id", "variant"]
 
 # A struct needs at least one field.
 _FILLER = "_fundloom_filler"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -44,28 +48,19 @@ def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*{**own, **new}.values())
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of each query in the block as soon as it has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+def frugally(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the queries of a ``with`` block: small Arrow batches, and shuffle files freed at once."""
+    return settings_changed(spark, _FRUGAL_SETTINGS)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to a table in the shared folder that lasts as long as the application."""
-    with shuffles_freed(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return stage(rows)
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """A function that writes rows to a table in the shared folder that lasts for the block."""
-    with shuffles_freed(spark), ExitStack() as tables:
+    with frugally(spark), ExitStack() as tables:
         yield lambda rows: tables.enter_context(staged(rows))

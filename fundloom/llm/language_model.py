@@ -36,7 +36,7 @@ from fundloom.llm.arrays import (
     sums,
     text_chunks,
 )
-from fundloom.llm.frames import boxed_without, scratch_tables, settle, shuffles_freed, unboxed
+from fundloom.llm.frames import boxed_without, frugally, scratch_tables, settle, unboxed
 from fundloom.llm.ngram_trie import (
     LOG_UNIT,
     NO_WORD,
@@ -86,7 +86,7 @@ def train_language_model(docs: DataFrame, folder: str, smoothing: Smoothing = Sm
     probability 1. The table ``shards`` is written last and lists each shard's size.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    with shuffles_freed(spark):
+    with frugally(spark):
         counted = texts.mapInArrow(_count_tokens, "token long, count long")
         counts = counted.groupBy("token").agg(F.sum("count").alias("count"))
         counts.write.parquet(f"{folder}/counts")

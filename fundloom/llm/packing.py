@@ -21,12 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.arrays import bounds_of, text_chunks
+from fundloom.llm.arrays import CHUNK_BYTES, bounds_of, portions, release_memory, text_chunks
 from fundloom.llm.files import mapped
 from fundloom.llm.tokenizing import Encoder, default_tokenizer_path
 
 _PIECE_COLUMNS = ["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset"]
 
+# The ids of consecutive documents, their numbers of tokens, and all those tokens.
+_Pool = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -68,17 +71,8 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        first_sequence = TaskContext.get().partitionId() << 32
-        for doc_ids, sizes, ids in _pools(batches, definition, packing):
-            rows, start, length, sequence, offset = np.array(assign(sizes.tolist(), packing)).T
-            begins = bounds_of(sizes)[rows] + start
-            own_ids = [ids[a:b].tobytes() for a, b in zip(begins, begins + length)]
-            places = [start, length, first_sequence + sequence, offset]
-            yield pa.record_batch(
-                [doc_ids.take(rows), sizes[rows], *places, packing.cost(length), own_ids],
-                [*_PIECE_COLUMNS, "cost", "ids"],
-            )
-            first_sequence += int(sequence.max()) + 1
+        yield from _pieces(_pools(batches, definition, packing), packing)
+        release_memory()
 
     ordered = docs.sortWithinPartitions(*order) if order else docs
     schema = ", ".join([*(f"{name} long" for name in _PIECE_COLUMNS), "cost double, ids binary"])
@@ -122,19 +116,32 @@ def assign(sizes: list[int], packing: Packing) -> list[tuple[int, int, int, int,
     return sorted(placed, key=lambda piece: piece[3:])
 
 
-def _pools(
-    batches: Iterator[pa.RecordBatch], definition: str, packing: Packing
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Consecutive documents with their numbers of ids, and all those ids."""
+def _pieces(pools: Iterator[_Pool], packing: Packing) -> Iterator[pa.RecordBatch]:
+    first_sequence = TaskContext.get().partitionId() << 32
+    for doc_ids, sizes, ids in pools:
+        pieces, bounds = np.array(assign(sizes.tolist(), packing)), bounds_of(sizes)
+        for own in portions(pieces[:, 2] * ids.itemsize, CHUNK_BYTES):
+            rows, start, length, sequence, offset = pieces[own].T
+            own_ids = [ids[a : a + n].tobytes() for a, n in zip(bounds[rows] + start, length)]
+            places = [start, length, first_sequence + sequence, offset]
+            yield pa.record_batch(
+                [doc_ids.take(rows), sizes[rows], *places, packing.cost(length), own_ids],
+                [*_PIECE_COLUMNS, "cost", "ids"],
+            )
+        first_sequence += -(-len(ids) // packing.capacity)
+        del ids
+        release_memory()
+
 
-    def joined() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _pools(batches: Iterator[pa.RecordBatch], definition: str, packing: Packing) -> Iterator[_Pool]:
+    def joined() -> _Pool:
         doc_ids, sizes, ids = zip(*pool)
         pool.clear()
         return pa.concat_arrays(doc_ids), np.concatenate(sizes), np.concatenate(ids)
 
     encoder, pool = None, []
     pool_tokens = packing.pool_sequences * packing.capacity
-    for chunk in text_chunks(batches, pool_tokens):
+    for chunk in text_chunks(batches, min(pool_tokens, CHUNK_BYTES)):
         encoder = encoder or Encoder(definition, packing.end_id)
         ids, bounds = encoder.encode(chunk["text"])
         pool.append((chunk["doc_id"], np.diff(bounds), ids))

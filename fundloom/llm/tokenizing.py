@@ -47,6 +47,9 @@ class Encoder:
                 for each in tokenizer.get_added_tokens_decoder().values()
             )
         )
+        if self._by_word:
+            # Its own cache would never be hit, and stays in memory even after the tokenizer.
+            tokenizer.model._resize_cache(0)
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
