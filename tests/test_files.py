@@ -10,6 +10,7 @@ from datetime import date
 import pytest
 
 from fundloom.plans.landing import index_extract_files
+from fundloom.sinks import named_files
 from fundloom.sinks.delimited import read_extract, record_line, write_extract_folders
 from fundloom.sinks.named_files import write_named_files
 from fundloom.sources.managers import check_deliveries, parse_manager_lines
@@ -92,6 +93,7 @@ def test_price_ids_keep_their_leading_zeros(spark, tmp_path):
 @pytest.fixture(params=["shared disk", "concatenating", "neither"])
 def output_uri(request, settings, tmp_path, monkeypatch):
     """The test's folder, reached through a Hadoop file system of each kind."""
+    monkeypatch.setattr(named_files, "MAX_DIRECT_COPY_BYTES", 0)
     if request.param == "concatenating":
         raw = "org.apache.hadoop.fs.RawLocalFileSystem"
         settings({"fs.file.impl": raw, "fs.file.impl.disable.cache": "true"})
