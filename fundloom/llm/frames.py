@@ -16,9 +16,10 @@ DOCUMENT = ["doc_id", "variant"]
 
 # A struct needs at least one field.
 _FILLER = "_fundloom_filler"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    _BATCH_BYTES: "8m",
 }
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -53,6 +54,12 @@ def frugally(spark: SparkSession) -> AbstractContextManager[None]:
     return settings_changed(spark, _FRUGAL_SETTINGS)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a whole session small Arrow batches, unless it has been given a size of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _FRUGAL_SETTINGS[_BATCH_BYTES])
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to a table in the shared folder that lasts as long as the application."""
     with frugally(rows.sparkSession):
