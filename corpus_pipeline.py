@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+A stage whose result still sends texts to Python asks the session for small Arrow batches, since it
+runs only when its caller writes it.
 """
 
 from __future__ import annotations
@@ -8,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm.frames import boxed, settle, unboxed
+from fundloom.llm.frames import boxed, prefer_small_batches, settle, unboxed
 from fundloom.llm.jaccard import drop_near_duplicates
 from fundloom.llm.mixing import mix_sources
 from fundloom.llm.packing import pack_documents
@@ -22,6 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     It learns from the folder's labelled documents. Without labels, everything stays.
     """
+    prefer_small_batches(spark)
     return keep_good(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
@@ -38,6 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that loses none, null or empty, is unchanged.
     """
+    prefer_small_batches(spark)
     others = F.col("row").withField("text", F.lit(""))
     cut = remove_repeated_passages(boxed(docs, "doc_id", "text").withColumn("row", others))
     touched = F.col("n_removed") > 0
@@ -59,6 +63,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just the end id.
     """
+    prefer_small_batches(spark)
     return pack_documents(docs)
 
 
