@@ -7,6 +7,8 @@ of edges never grows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,17 @@ from fundloom.operators.joins import lookup_join
 from fundloom.workspace import stage
 
 
-def least_connected_node(edges: DataFrame) -> DataFrame:
+def least_connected_node(
+    edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
     """For undirected edges ``a``, ``b``: each ``node`` with ``root``, the least node it reaches.
 
-    Nodes may be of any orderable type. Those that are their own root get no row.
+    Nodes may be of any orderable type. Those that are their own root get no row. ``keep`` writes
+    the outcome of each pass to a table.
     """
-    links = stage(_pointing_down(edges.toDF("node", "root")))
+    links = keep(_pointing_down(edges.toDF("node", "root")))
     while not _is_forest_of_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = keep(_small_star(_large_star(links)))
     return links
 
 

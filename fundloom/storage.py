@@ -10,6 +10,13 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Writer options. On a mounted disk, Hadoop would put a checksum file beside each file and, without
+# its native library, start a process just to set that file's permissions.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Storage:
     """The Hadoop file system behind a path, with the session's own configuration."""
@@ -39,10 +46,9 @@ class Storage:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def files_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's files, but for those that start with a dot."""
+        """The sorted names of a folder's files, hidden ones too; none if it does not exist."""
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
-        names = (entry.getPath().getName() for entry in entries if entry.isFile())
-        return sorted(name for name in names if not name.startswith("."))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
     def mount_point(self, path: str) -> str | None:
         """The path as the operating system knows it; None unless it lies on a mounted disk."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundloom.storage import Storage
+from fundloom.storage import WITHOUT_CHECKSUM_FILES, Storage
 
 _SCRATCH_PREFIX = "fundloom-scratch"
 _scratch_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
@@ -80,5 +80,5 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

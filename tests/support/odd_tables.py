@@ -244,7 +244,7 @@ def _landing_files(payloads):
         ("Events2_20240102.xml", "Export failed."),
         ("Events_2024010.xml", " \r\n"),
         ("a_b_20240102.xml", ""),
-        ("notes.txt", None),
+        (".notes.txt", None),
         ("Resent_20240117.xml", document(*good) + "<!-- done -->"),
     ]
     return [(number, name, NOON, content) for number, (name, content) in enumerate(files, 1)]
