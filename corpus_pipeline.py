@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm.frames import boxed, prefer_small_batches, settle, unboxed
+from fundloom.llm.frames import boxed, frugally, prefer_small_batches, unboxed
 from fundloom.llm.jaccard import drop_near_duplicates
 from fundloom.llm.mixing import mix_sources
 from fundloom.llm.packing import pack_documents
 from fundloom.llm.passages import remove_repeated_passages
 from fundloom.llm.quality import keep_good
 from fundloom.llm.queries import QUALITY_THRESHOLD, quality_model, read_corpus_table
+from fundloom.workspace import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +80,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    with frugally(spark):
+        for _, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir))
     return docs
