@@ -22,6 +22,9 @@ _FRUGAL_SETTINGS = {
     _BATCH_BYTES: "8m",
 }
 
+# A scratch table is gathered if it could get so many times the files of its input.
+_MAX_SCATTER = 5
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -61,13 +64,24 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to a table in the shared folder that lasts as long as the application."""
+    """Write rows, in any order, to a table in the shared folder that lasts for the application."""
     with frugally(rows.sparkSession):
-        return stage(rows)
+        return stage(_in_few_files(rows))
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """A function that writes rows to a table in the shared folder that lasts for the block."""
     with frugally(spark), ExitStack() as tables:
-        yield lambda rows: tables.enter_context(staged(rows))
+        yield lambda rows: tables.enter_context(staged(_in_few_files(rows)))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows that a session sized for far more data would scatter over tiny files.
+
+    They are still computed in all their partitions; only the writing is gathered.
+    """
+    spark = rows.sparkSession
+    files = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_SCATTER * files
+    return rows.repartition(files) if scattered else rows

@@ -149,7 +149,8 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
             candidates = keep(_candidates(sets, similarity))
         links = _links(candidates, similarity, count_links, keep)
         edges = links.select("doc_id", "root").union(_reused_ids(profiles, distinct))
-        return settle(_per_document(profiles, distinct, links, least_connected_node(edges)))
+        roots = least_connected_node(edges, keep)
+        return settle(_per_document(profiles, distinct, links, roots))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
