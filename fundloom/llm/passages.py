@@ -79,8 +79,8 @@ def passage_occurrences(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     """Every occurrence in documents (``doc_id``, ``text``) of a passage that two ids have.
 
     Returns ``doc_id``, ``start`` and ``length`` in words, and ``first_doc_id``, the least id that
-    has the passage. A long common text comes as several overlapping passages, which together hold
-    each recurring window. Null texts and rows without an id have none; repeated rows count once.
+    has its windows. A long common text comes as several overlapping rows, which together hold each
+    recurring window. Null texts and rows without an id have none; repeated rows count once.
     """
     return _occurrences(docs, repeats).drop("variant")
 
@@ -210,7 +210,7 @@ def _match_shards(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterat
             shard = pa.RecordBatch.from_struct_array(anchors[portion].flatten())
             found = _locate(_recurring_passages(shard, repeats.window_words), shard)
             if found:
-                rows, *columns = np.array(found, np.int64).T
+                rows, *columns = _chained(found, repeats.window_words)
                 keys = shard.select(["anchor", "digest"]).take(rows)
                 names = [*keys.schema.names, "offset", "length", "first_doc_id"]
                 yield pa.record_batch([*keys.columns, *columns], names)
@@ -263,6 +263,18 @@ def _locate(passages: list[bytes], shard: pa.RecordBatch) -> list[tuple[int, int
     return found
 
 
+def _chained(found: list[tuple[int, int, int, int]], window: int) -> list[np.ndarray]:
+    """Merge occurrences whose windows follow on and have the same first id, column by column.
+
+    In periodic text each window is a passage, and would else be a row for every copy of a stretch.
+    """
+    rows, offsets, lengths, firsts = np.array(sorted(found), np.int64).T
+    ends = offsets + lengths
+    begins = np.flatnonzero(changes(rows, firsts) | (offsets != np.roll(ends, 1) - window + 1))
+    spans = np.maximum.reduceat(ends, begins) - offsets[begins]
+    return [rows[begins], offsets[begins], spans, firsts[begins]]
+
+
 def _between_blanks(words: bytes) -> str:
     """One character per byte, with a blank on each side so that only whole words match."""
     return f" {words.decode('latin-1')} "

@@ -76,6 +76,11 @@ def test_occurrences_hold_every_recurring_window_of_very_repetitive_texts(spark)
     assert got == set(expected)
 
 
+def test_periodic_text_gives_a_row_per_stretch_and_not_per_window(spark):
+    docs = documents(spark, [(doc_id, "to fro " * 500) for doc_id in range(3)])
+    assert passage_occurrences(docs).count() == 3 * 20
+
+
 def test_white_space_around_a_cut_is_kept(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\ta\nb  c\ny\n"), (3, "a b c")])
     cut = remove_repeated_passages(docs, Repeats(3)).select("doc_id", "text")
