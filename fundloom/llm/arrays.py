@@ -106,7 +106,6 @@ def text_chunks(
     for batch in batches:
         for portion in text_portions(batch["text"], limit):
             yield batch[portion]
-    release_memory()
 
 
 def release_memory() -> None:

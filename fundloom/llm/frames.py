@@ -17,10 +17,7 @@ DOCUMENT = ["doc_id", "variant"]
 # A struct needs at least one field.
 _FILLER = "_fundloom_filler"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_FRUGAL_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    _BATCH_BYTES: "8m",
-}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A scratch table is gathered if it could get so many times the files of its input.
 _MAX_SCATTER = 5
@@ -52,27 +49,27 @@ def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*{**own, **new}.values())
 
 
-def frugally(spark: SparkSession) -> AbstractContextManager[None]:
-    """For the queries of a ``with`` block: small Arrow batches, and shuffle files freed at once."""
-    return settings_changed(spark, _FRUGAL_SETTINGS)
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark delete the shuffle files of each query in a ``with`` block when it has ended."""
+    return settings_changed(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
     """Give a whole session small Arrow batches, unless it has been given a size of its own."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, _FRUGAL_SETTINGS[_BATCH_BYTES])
+        spark.conf.set(_BATCH_BYTES, "8m")
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows, in any order, to a table in the shared folder that lasts for the application."""
-    with frugally(rows.sparkSession):
+    with shuffles_freed(rows.sparkSession):
         return stage(_in_few_files(rows))
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """A function that writes rows to a table in the shared folder that lasts for the block."""
-    with frugally(spark), ExitStack() as tables:
+    with shuffles_freed(spark), ExitStack() as tables:
         yield lambda rows: tables.enter_context(staged(_in_few_files(rows)))
 
 
