@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm.frames import boxed, frugally, prefer_small_batches, unboxed
+from fundloom.llm.frames import boxed, prefer_small_batches, shuffles_freed, unboxed
 from fundloom.llm.jaccard import drop_near_duplicates
 from fundloom.llm.mixing import mix_sources
 from fundloom.llm.packing import pack_documents
@@ -80,7 +80,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with frugally(spark):
+    with shuffles_freed(spark):
         for _, apply in STAGES:
             docs = stage(apply(spark, docs, sf_dir))
     return docs
