@@ -22,6 +22,9 @@ _WITH_EXTRA, _SKIP_LENGTHS = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff", b"\x0c\0sl
 _BLANK_LINE = b"\r\n\r\n"
 _HEAD_STEP, _BLOCK_STEP = 1024, 256 << 10
 _MAX_HEAD_BYTES = 1 << 20
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:[ \t]*chunked")
+_CHUNK_HEAD = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;.*)?\r?\n")
 
 
 def encode_record(headers: Mapping[str, object], block: bytes, compress: bool) -> bytes:
@@ -65,37 +68,62 @@ class Record:
         text = re.sub(r"\r\n[ \t]+", " ", self._data[:head_end].decode(errors="replace"))
         fields = (line.partition(":") for line in text.split("\r\n")[1:])
         self.headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+        if not self.headers.get("content-length", "").isdecimal():
+            raise ValueError(f"the record at byte {offset} has no valid length")
         self._block_start = head_end + len(_BLANK_LINE)
-        self._block_end = self._block_start + int(self.headers.get("content-length", "none"))
+        self._block_end = self._block_start + int(self.headers["content-length"])
 
     def payload(self) -> bytes:
-        """The block, less the HTTP headers if it is an HTTP message."""
+        """The block or, if that is an HTTP message, its body."""
         while (missing := self._block_end - len(self._data)) > 0:
             self._data += self._more(min(missing, _BLOCK_STEP))
+        if self._inflater:
+            self._member_size = self._finish_member()
         block = bytes(self._data[self._block_start : self._block_end])
         if self.headers.get("content-type", "").startswith("application/http"):
-            return block.partition(_BLANK_LINE)[2]
+            return _http_body(block)
         return block
 
     def end(self) -> int:
         """Where the next record starts. The payload cannot be read after this."""
         if self._inflater is None:
             return self.offset + self._block_end + len(_BLANK_LINE)
-        if self._member_size:
-            return self.offset + self._member_size
-        inflated = len(self._data)
-        while not self._inflater.eof:
-            inflated += len(self._more(16 * _HEAD_STEP))
-        if inflated > self._block_end + len(_BLANK_LINE):
+        return self.offset + (self._member_size or self._finish_member())
+
+    def _finish_member(self) -> int:
+        """Inflate the rest of the gzip member, which verifies its checksum, and return its size."""
+        left = self._block_end + len(_BLANK_LINE) - len(self._data)
+        while left >= 0 and not self._inflater.eof:
+            left -= len(self._more(16 * _HEAD_STEP))
+        if left < 0:
             raise ValueError(f"the gzip member at byte {self.offset} holds more than one record")
-        return self._position - len(self._inflater.unused_data)
+        return self._position - len(self._inflater.unused_data) - self.offset
 
     def _more(self, count: int) -> bytes:
         data = self._source.read(count)
         if not data or (self._inflater and self._inflater.eof):
             raise ValueError(f"the record at byte {self.offset} is cut off")
         self._position += len(data)
-        return self._inflater.decompress(data) if self._inflater else data
+        try:
+            return self._inflater.decompress(data) if self._inflater else data
+        except zlib.error as fault:
+            raise ValueError(f"the record at byte {self.offset} is damaged: {fault}") from fault
+
+
+def _http_body(message: bytes) -> bytes:
+    """What follows the headers, with its chunks joined as far as they were received.
+
+    Some crawlers join the chunks themselves but keep the header; such a body stays as it is.
+    """
+    start = _HTTP_HEAD_END.search(message).end()
+    body = message[start:]
+    if not (_CHUNKED.search(message, 0, start) and _CHUNK_HEAD.match(body)):
+        return body
+    chunks, position = [], 0
+    while (head := _CHUNK_HEAD.match(body, position)) and (size := int(head[1], 16)):
+        position = head.end() + size
+        chunks.append(body[head.end() : position])
+    return b"".join(chunks)
 
 
 def records(source: BinaryIO, start: int, end: int) -> Iterator[Record]:

@@ -20,6 +20,8 @@ from tests.llm.corpus import counted, with_clashes
 from tests.support.compare import plan_of
 
 PAGES = "page_id long, url string, html string"
+# The head of some made-up HTTP messages.
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
 SCAN = (
     StructType()
     .add("record_type", StringType())
@@ -64,8 +66,9 @@ def test_foreign_records_are_read_or_skipped(pack):
         record("resource", b"x" * 99, compress=True)[:-5],
         gzip.compress(record("resource", b"x") * 2),
         b"<html>\r\n\r\n",
+        b"WARC/1.1\r\nContent-Length: -37\r\n\r\n",
     ],
-    ids=["cut off", "member cut off", "one member for all", "no archive"],
+    ids=["cut off", "member cut off", "one member for all", "no archive", "length leads back"],
 )
 def test_damaged_files_raise(tmp_path, data):
     (tmp_path / "a.warc").write_bytes(data)
@@ -73,6 +76,32 @@ def test_damaged_files_raise(tmp_path, data):
         scan(tmp_path)
 
 
+def test_a_payload_is_held_against_its_checksum(tmp_path):
+    # One bit is flipped on purpose. Noise is stored uncompressed, so only the checksum tells.
+    spoiled = bytearray(record("resource", random.Random(0).randbytes(50_000), compress=True))
+    spoiled[40_000] ^= 1
+    (tmp_path / "a.warc.gz").write_bytes(spoiled)
+    with pytest.raises(ValueError, match="a.warc.gz: the record at byte 0 is damaged"):
+        scan(tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("message", "body"),
+    [
+        (CHUNKED + b"2\r\nab\r\nA;x=1\r\n\r\n0\r\n\r\ncde\r\n0\r\n\r\n", b"ab\r\n0\r\n\r\ncde"),
+        (CHUNKED + b"2\r\nab\r\n9\r\ncut", b"abcut"),
+        (CHUNKED + b"<p>already joined", b"<p>already joined"),
+        (b"HTTP/1.1 200 OK\r\n\r\n2\r\n" + CHUNKED, b"2\r\n" + CHUNKED),
+        (b"HTTP/1.0 200 OK\n\na\r\n\r\nb", b"a\r\n\r\nb"),
+        (b"HTTP/1.1 304 Not Modified\r\n", b""),
+    ],
+)
+def test_the_payload_of_an_http_message_is_its_body(tmp_path, message, body):
+    http = {"Content-Type": "application/http; msgtype=response"}
+    (tmp_path / "a.warc").write_bytes(record("response", message, **http))
+    assert scan(tmp_path) == [("response", None, body)]
+
+
 def test_unwanted_payloads_are_never_inflated(tmp_path):
     # The middle of this record is spoiled on purpose, so that inflating it fails.
     spoiled = bytearray(record("metadata", random.Random(0).randbytes(50_000), compress=True))
