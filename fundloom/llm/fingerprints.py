@@ -4,6 +4,9 @@ Every window of bytes has an entropy, and the rarer that entropy is in the corpu
 window's rank. Each run of windows elects its best one, and windows with enough votes are the text's
 features. An edit moves only the features near it. They go, in order, into a chain of small Bloom
 filters, and two digests are compared by the bits that their filters share beyond chance.
+
+A short text elects so few features that one edit can take them all. Its digest therefore has a
+second, *fine* part: one filter with every run of a few bytes, by which short texts are compared.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ ENTROPY_CLASSES = 1001
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 FEATURE_BITS = 5
+FINE_WINDOW_BYTES = 4
 
 # Small enough for the many passes over a portion to stay in the processor's cache.
 _PORTION_BYTES = 128 << 10
@@ -72,8 +76,9 @@ def learn_rarity(docs: DataFrame) -> np.ndarray:
 def fingerprint(text: Column | str, rarity: np.ndarray) -> Column:
     """The digest of a whole text in Base64: a filter of 256 bytes for every few kilobytes.
 
-    Equal texts have equal digests. Null counts as empty. A text shorter than a window is padded
-    with zero bytes to one window, which is its only feature.
+    A text whose fine windows fit into one filter has that filter too, after a colon. Equal texts
+    have equal digests. Null counts as empty. A text shorter than a window is padded with zero
+    bytes to one window.
     """
 
     def digests(texts: pa.Array) -> pa.Array:
@@ -87,6 +92,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     Each filter is scored against its best match in the other chain. The result is the mean over
     the filters of both chains, weighted by their bits, so it is the same in either direction.
+    If both digests have a fine filter, those are compared instead.
     """
     return F.arrow_udf(_compare, "double")(left, right)
 
@@ -112,9 +118,12 @@ def compare_texts(rows: DataFrame, others: Sequence[str], rarity: np.ndarray) ->
 
 
 def _digests(texts: pa.Array, rarity: np.ndarray) -> pa.Array:
-    portions = (texts[own] for own in text_portions(texts, _PORTION_BYTES))
-    chains = (chain for portion in portions for chain in _filter_chains(portion, rarity))
-    return pa.array([base64.b64encode(chain) for chain in chains], pa.string())
+    digests = [
+        b":".join(base64.b64encode(part) for part in parts if len(part))
+        for own in text_portions(texts, _PORTION_BYTES)
+        for parts in zip(_filter_chains(texts[own], rarity), _fine_filters(texts[own]))
+    ]
+    return pa.array(digests, pa.string())
 
 
 def _compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -164,17 +173,35 @@ def _features(windows: _Windows, rarity: np.ndarray) -> np.ndarray:
 
 
 def _filter_chains(texts: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
-    """Per text, the bytes of the filters that hold its distinct features in order."""
+    """Per text, the filters of its elected features."""
     windows = _Windows(texts)
     positions, eights = _features(windows, rarity), eight_bytes(windows.data)
     hashes = np.full(len(positions), WINDOW_BYTES, np.uint64)
     for offset in range(0, WINDOW_BYTES, 8):
         hashes = mix(hashes + eights[positions + offset])
-    rows = owners(np.searchsorted(positions, windows.bounds))
+    return _chained(hashes, np.searchsorted(positions, windows.bounds))
+
+
+def _fine_filters(texts: pa.Array) -> list[np.ndarray]:
+    """Per text, the one filter of all its fine windows, or none if they are too many for it."""
+    data, bounds = text_bytes(texts, bytes(FINE_WINDOW_BYTES))
+    sizes = np.diff(bounds) - FINE_WINDOW_BYTES
+    counts = np.maximum(sizes - FINE_WINDOW_BYTES, 0) + 1
+    counts[counts > FILTER_FEATURES] = 0
+    positions = ranges(bounds[:-1], counts)
+    packed = np.ones(len(positions), np.uint64)
+    for offset in range(FINE_WINDOW_BYTES):
+        packed = packed << np.uint64(8) | data[positions + offset]
+    return _chained(mix(packed), bounds_of(counts))
+
+
+def _chained(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Per text, the bytes of the filters that hold the distinct ones of its hashes in order."""
+    rows = owners(bounds)
     firsts = np.sort(np.unique(hashes + rows.astype(np.uint64), return_index=True)[1])
     hashes, rows = hashes[firsts], rows[firsts]
 
-    counts = np.bincount(rows, minlength=len(texts))
+    counts = np.bincount(rows, minlength=len(bounds) - 1)
     chains = bounds_of(-(-counts // FILTER_FEATURES))
     filters = chains[rows] + (np.arange(len(rows)) - bounds_of(counts)[rows]) // FILTER_FEATURES
     bits = np.zeros((chains[-1], FILTER_BITS), bool)
@@ -185,9 +212,10 @@ def _filter_chains(texts: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
 
 
 def _likeness(left: str, right: str) -> float:
+    *_, finest_in_both = zip(left.split(":"), right.split(":"))
     ours, theirs = (
-        np.frombuffer(base64.b64decode(digest), np.uint64).reshape(-1, FILTER_BITS // 64)
-        for digest in (left, right)
+        np.frombuffer(base64.b64decode(part), np.uint64).reshape(-1, FILTER_BITS // 64)
+        for part in finest_in_both
     )
     our_bits, their_bits = ones(ours), ones(theirs)
     our_best, their_best = np.zeros(len(ours)), np.zeros(len(theirs))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import base64
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -15,6 +15,8 @@ from fundloom.llm import fingerprints
 from fundloom.llm.fingerprints import (
     ELECTION_WINDOWS,
     ENTROPY_CLASSES,
+    FILTER_FEATURES,
+    FINE_WINDOW_BYTES,
     MIN_VOTES,
     WINDOW_BYTES,
     compare_texts,
@@ -82,8 +84,31 @@ def test_odd_texts_get_digests_that_depend_on_the_text_alone(spark):
     rows = docs.select("text", digest, likeness(digest, digest), likeness(digest, "lang")).collect()
     assert len(rows) == len(odd_texts())
     for text, got, with_itself, with_null in rows:
-        (alone,) = fingerprints._filter_chains(pa.array([text or ""]), rarity)
-        assert (base64.b64decode(got), with_itself, with_null) == (alone.tobytes(), 1, None)
+        (alone,) = fingerprints._digests(pa.array([text or ""]), rarity).to_pylist()
+        assert (got, with_itself, with_null) == (alone, 1, None)
+
+
+def likeness_of(text, other):
+    digests = fingerprints._digests(pa.array([text, other]), np.arange(ENTROPY_CLASSES))
+    return fingerprints._likeness(*digests.to_pylist())
+
+
+@pytest.mark.parametrize("size", [9, 20, 47, 100, 160])
+def test_a_short_text_stays_near_to_its_edits(size):
+    rng = random.Random(size)
+    text, other = ("".join(rng.choices(string.ascii_lowercase + " ", k=size)) for _ in range(2))
+    for start in (0, size // 2, size - size // 5):
+        edit = text[:start] + other[: size // 5] + text[start + size // 5 :]
+        assert 0.25 < likeness_of(text, edit) < 1
+    assert likeness_of(text, other) < 0.05
+
+
+def test_likeness_does_not_jump_where_texts_stop_being_short():
+    text = " ".join(prose(random.Random(7), 60))
+    longest_short = FILTER_FEATURES + FINE_WINDOW_BYTES - 1
+    pair = text[:longest_short], text[: longest_short + 1]
+    assert [len(fine) for fine in fingerprints._fine_filters(pa.array(pair))] == [1, 0]
+    assert likeness_of(*pair) > 0.8
 
 
 def test_the_commonest_entropy_ranks_last(spark):
