@@ -76,9 +76,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
 def _in_few_files(rows: DataFrame) -> DataFrame:
     """Gather rows that a session sized for far more data would scatter over tiny files.
 
-    They are still computed in all their partitions; only the writing is gathered.
+    They are still computed in all their partitions; only the writing is gathered. A partition goes
+    to one file whole. Dealing out its rows would lose some and repeat others if its task, run again
+    after an executor was lost, gave them other numbers or sums that differ in the last bit.
     """
     spark = rows.sparkSession
     files = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
     scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_SCATTER * files
-    return rows.repartition(files) if scattered else rows
+    return rows.repartitionById(files, F.spark_partition_id()) if scattered else rows
