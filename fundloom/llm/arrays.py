@@ -54,6 +54,19 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def joint_key(*columns: np.ndarray) -> np.ndarray:
+    """One integer per row that sorts as the rows do. Ranks stand in for values too wide for it."""
+    key, size = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns if len(key) else ():
+        span = int(column.max()) - int(column.min()) + 1
+        if size * span >= 1 << 63:
+            key, size = np.unique(key, return_inverse=True)[1], len(key)
+        if size * span >= 1 << 63:
+            column, span = np.unique(column, return_inverse=True)[1], len(key)
+        key, size = key * span + (column - column.min()), size * span
+    return key
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each piece; 0 for an empty one."""
     totals = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)

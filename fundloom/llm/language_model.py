@@ -6,9 +6,10 @@ The model is a folder:
 - ``counts``: the exact count of every token, as a table.
 - ``vocabulary``: the frequent tokens, at most a million, which have an id of their own in the
   n-grams. The others share the id ``RARE``, and divide its probability by their exact counts.
-- ``shard-N``: Elias-Fano tries of bounded size, split by the word before the predicted one. That
-  word's bigrams and trigrams lie together, so a shard is estimated and queried on its own. A word
-  too frequent for one shard is split by the word before it, and each part has its own bigrams.
+- ``shard-N``: Elias-Fano tries, split by the word before the predicted one. A word too frequent for
+  one shard is split by the predicted word, so a bigram lies with all trigrams that end in it. The
+  totals of its contexts are added up over all parts, and each context has one part as its home,
+  which is asked for its backoff weight.
 
 No task needs the whole model. Trigrams travel to their shard, and sums per text travel back.
 """
@@ -22,6 +23,7 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,29 +35,35 @@ from fundloom.llm.arrays import (
     mix,
     owners,
     portions,
+    ranges,
     sums,
     text_chunks,
 )
-from fundloom.llm.frames import boxed_without, scratch_tables, settle, shuffles_freed, unboxed
+from fundloom.llm.frames import boxed_without, scratch_tables, settle, unboxed
 from fundloom.llm.ngram_trie import (
     LOG_UNIT,
     NO_WORD,
-    WORD_BITS,
+    Ngrams,
     Trie,
     build_trie,
+    distinct,
     map_arrays,
     save_arrays,
     trigram_keys,
 )
-from fundloom.llm.parcels import PARCELS, add_up, totals, unwrap, wrap
+from fundloom.llm.parcels import PARCELS, add_up, contents, totals, unwrap, wrap
 from fundloom.llm.words import Words
 from fundloom.operators.joins import lookup_join
 
 START, RARE, FIRST_WORD = NO_WORD + 1, NO_WORD + 2, NO_WORD + 3
 
+WORD_BITS = 20
+
 _END_HASH = 0
 _CHUNK_BYTES, _CHUNK_TOKENS = 4 << 20, 1 << 19
 _TEXTS_PER_SUM = 500_000
+# Parcels of trigrams with their counts, or of contexts with their tallies.
+_COUNTED = f"{PARCELS}, of_contexts boolean"
 
 
 @dataclass(frozen=True)
@@ -86,31 +94,15 @@ def train_language_model(docs: DataFrame, folder: str, smoothing: Smoothing = Sm
     probability 1. The table ``shards`` is written last and lists each shard's size.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    with shuffles_freed(spark):
+    with scratch_tables(spark) as keep:
         counted = texts.mapInArrow(_count_tokens, "token long, count long")
         counts = counted.groupBy("token").agg(F.sum("count").alias("count"))
         counts.write.parquet(f"{folder}/counts")
         _write_vocabulary(spark.read.parquet(f"{folder}/counts"), folder, smoothing)
-
-        def estimate(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard, unigrams = key[0].as_py(), Vocabulary(folder).probabilities
-            trie = build_trie(
-                *totals(batches), unigrams, smoothing.discount, smoothing.min_trigram_count
-            )
-            save_arrays(f"{folder}/shard-{shard}", trie)
-            size = sum(array.nbytes for array in trie.values())
-            yield pa.record_batch(
-                {"shard": [shard], "ngrams": [len(trie["probability_codes"])], "bytes": [size]}
-            )
-
-        every_shard = spark.range(Vocabulary(folder).shards).toDF("address")
-        (
-            texts.mapInArrow(partial(_count_trigrams, folder=folder), PARCELS)
-            .unionByName(every_shard, allowMissingColumns=True)
-            .groupBy("address")
-            .applyInArrow(estimate, "shard long, ngrams long, bytes long")
-            .write.parquet(f"{folder}/shards")
-        )
+        trigrams = texts.mapInArrow(partial(_count_trigrams, folder=folder), PARCELS)
+        by_shard = keep(_shard_counts(trigrams, folder, smoothing))
+        shared = _shared_contexts(by_shard.where("of_contexts"), folder)
+        _write_shards(by_shard.where("not of_contexts").union(shared), folder, smoothing)
 
 
 def score_texts(docs: DataFrame, folder: str) -> DataFrame:
@@ -163,10 +155,16 @@ class Vocabulary:
         found = self._positions.get_indexer(tokens)
         return np.where(found < 0, RARE, found + FIRST_WORD)
 
-    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
-        previous = trigrams >> 2 * WORD_BITS
-        lot = (mix(trigrams >> WORD_BITS) >> np.uint64(33)).astype(np.int64)
-        return self._arrays["first_shards"][previous] + lot % self._arrays["parts"][previous]
+    def parts_of(self, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first of the shards that hold what follows each word, and their number."""
+        return self._arrays["first_shards"][previous], self._arrays["parts"][previous]
+
+    def shards_of(self, previous: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """A trigram's shard, given its last word; a context's home, given its first."""
+        shards, parts = self.parts_of(previous)
+        split = np.flatnonzero(parts > 1)
+        shards[split] += (mix(neighbours[split]) >> np.uint64(33)).astype(np.int64) % parts[split]
+        return shards
 
 
 def _write_vocabulary(counts: DataFrame, folder: str, smoothing: Smoothing) -> None:
@@ -200,8 +198,85 @@ def _write_vocabulary(counts: DataFrame, folder: str, smoothing: Smoothing) -> N
     )
 
 
+def _shard_counts(trigrams: DataFrame, folder: str, smoothing: Smoothing) -> DataFrame:
+    """Each shard's trigram counts, and for their homes its tallies of split words' contexts."""
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, vocabulary, columns = key[0].as_py(), Vocabulary(folder), totals(batches, 4)
+        yield _marked(wrap(np.full(len(columns[0]), shard), *columns), of_contexts=False)
+        split = vocabulary.parts_of(columns[0])[1] > 1
+        previous, older, words, counts = (column[split] for column in columns)
+        seen = Ngrams(trigram_keys(older, previous, words), counts, smoothing.min_trigram_count)
+        previous, older = seen.contexts["previous"], seen.contexts["older"]
+        homes, senders = vocabulary.shards_of(previous, older), np.full(len(older), shard)
+        yield _marked(wrap(homes, previous, older, senders, *seen.tallies), of_contexts=True)
+
+    return trigrams.groupBy("address").applyInArrow(count, _COUNTED)
+
+
+def _shared_contexts(shares: DataFrame, folder: str) -> DataFrame:
+    """Add up each context's tallies, for its home and the shards that keep n-grams of it.
+
+    Those of a single word go to all its parts, since any of them may be asked an unseen bigram.
+    """
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous, older, senders, *tallies = contents(batches, 6)
+        contexts, places = distinct(trigram_keys(older, previous, NO_WORD))
+        whole = [add_up(places, tally)[1] for tally in tallies]
+        keepers, at_home = tallies[-1] > 0, np.flatnonzero(whole[-1])
+        single = np.flatnonzero(contexts["older"] == NO_WORD)
+        firsts, parts = Vocabulary(folder).parts_of(contexts["previous"][single])
+        for shards, told in (
+            (senders[keepers], places[keepers]),
+            (np.full(len(at_home), key[0].as_py()), at_home),
+            (ranges(firsts, parts), np.repeat(single, parts)),
+        ):
+            columns = (each[told] for each in (contexts["previous"], contexts["older"], *whole))
+            yield _marked(wrap(shards, *columns), of_contexts=True)
+
+    return shares.groupBy("address").applyInArrow(merge, _COUNTED)
+
+
+def _write_shards(counted: DataFrame, folder: str, smoothing: Smoothing) -> None:
+    def estimate(key: tuple, parcels: pa.Table) -> pa.Table:
+        shard, of_contexts = key[0].as_py(), pc.field("of_contexts")
+        previous, older, *tallies = contents(parcels.filter(of_contexts).to_batches(), 5)
+        shared = trigram_keys(older, previous, NO_WORD), np.stack(tallies)
+        previous, older, words, counts = contents(parcels.filter(~of_contexts).to_batches(), 4)
+        trie = build_trie(
+            trigram_keys(older, previous, words),
+            counts,
+            Vocabulary(folder).probabilities,
+            smoothing.discount,
+            smoothing.min_trigram_count,
+            shared,
+        )
+        save_arrays(f"{folder}/shard-{shard}", trie)
+        size = sum(array.nbytes for array in trie.values())
+        return pa.table(
+            {"shard": [shard], "ngrams": [len(trie["probability_codes"])], "bytes": [size]}
+        )
+
+    every_shard = counted.sparkSession.range(Vocabulary(folder).shards).toDF("address")
+    (
+        counted.unionByName(every_shard, allowMissingColumns=True)
+        .groupBy("address")
+        .applyInArrow(estimate, "shard long, ngrams long, bytes long")
+        .write.parquet(f"{folder}/shards")
+    )
+
+
+def _marked(parcels: pa.RecordBatch, of_contexts: bool) -> pa.RecordBatch:
+    return parcels.append_column("of_contexts", pa.repeat(of_contexts, len(parcels)))
+
+
 def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
-    """Per text, the log10 probability of its word ids."""
+    """Per text, the log10 probability of its word ids.
+
+    A shard that is not the home of a trigram's context leaves the backoff weight out of its answer.
+    The home, asked with ``NO_WORD`` as the last word, puts it in.
+    """
     tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     addresses = max(tasks, encoded.count() // _TEXTS_PER_SUM)
 
@@ -210,19 +285,28 @@ def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for own in portions(batch["ids"].value_lengths().to_numpy(), _CHUNK_TOKENS):
                 ids, bounds = from_lists(batch["ids"][own])
-                trigrams = _trigrams(ids.astype(np.int64), bounds)
+                previous, older, words = _trigrams(ids.astype(np.int64), bounds)
                 askers = batch["text_no"][own].to_numpy()[owners(bounds)]
-                yield wrap(vocabulary.shards_of(trigrams), trigrams, askers)
+                shards, homes = (vocabulary.shards_of(previous, each) for each in (words, older))
+                yield wrap(shards, previous, older, words, askers)
+                away = np.flatnonzero(homes != shards)
+                no_words = np.full(len(away), NO_WORD)
+                yield wrap(homes[away], previous[away], older[away], no_words, askers[away])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigrams = Vocabulary(folder).probabilities
-        for shard, trigrams, askers in unwrap(batches):
-            trie = Trie(map_arrays(f"{folder}/shard-{shard}"), unigrams)
-            askers, scores = add_up(askers, trie.log_probabilities(trigrams))
+        vocabulary = Vocabulary(folder)
+        for shard, (previous, older, words, askers) in unwrap(batches, 4):
+            trie = Trie(map_arrays(f"{folder}/shard-{shard}"), vocabulary.probabilities)
+            logs, full = np.zeros(len(words), np.int64), words != NO_WORD
+            logs[full] = trie.log_probabilities(trigram_keys(older, previous, words).compress(full))
+            logs[~full] = trie.log_backoffs(older[~full], previous[~full])
+            away = vocabulary.shards_of(previous, older) != shard
+            logs[away] -= trie.log_backoffs(older[away], previous[away])
+            askers, scores = add_up(askers, logs)
             yield wrap((mix(askers) % np.uint64(addresses)).astype(np.int64), askers, scores)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        askers, scores = totals(batches)
+        askers, scores = totals(batches, 2)
         yield pa.record_batch({"text_no": askers, "ngram_score": scores * LOG_UNIT})
 
     return (
@@ -257,12 +341,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, bounds_of(words.counts + 1)
 
 
-def _trigrams(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _trigrams(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word, the one just before, the one before that, and itself."""
     previous = np.roll(ids, 1)
     previous[bounds[:-1]] = START
     older = np.roll(previous, 1)
     older[bounds[:-1]] = START
-    return trigram_keys(older, previous, ids)
+    return previous, older, ids
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,8 +360,9 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
     vocabulary = Vocabulary(folder)
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         tokens, bounds = _tokens(chunk["text"])
-        trigrams, counts = np.unique(_trigrams(vocabulary.ids(tokens), bounds), return_counts=True)
-        yield wrap(vocabulary.shards_of(trigrams), trigrams, counts)
+        trigrams = _trigrams(vocabulary.ids(tokens), bounds)
+        previous, older, words, counts = add_up(*trigrams, np.ones(len(tokens), np.int64))
+        yield wrap(vocabulary.shards_of(previous, words), previous, older, words, counts)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,8 @@
 The three levels are the word just before, the word before that, and the next word. ``NO_WORD`` on
 the second level leads to the bigrams. A level has pointers to each parent's children, and their
 word ids, made ascending by adding the last value of the parent before. Probabilities are smoothed
-by interpolated Kneser-Ney and stored, like the backoff weights, as one byte each.
+by interpolated Kneser-Ney and stored, like the backoff weights, as one byte each. A context whose
+n-grams all lie in other shards has ``NO_WORD`` as its only child, to hold its backoff weight.
 """
 
 from __future__ import annotations
@@ -13,23 +14,35 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 
-from fundloom.llm.arrays import as_lists, changes, owners, run_bounds, sums
+from fundloom.llm.arrays import as_lists, changes, joint_key, owners, run_bounds, sums
 from fundloom.llm.elias_fano import EliasFano, encode
 from fundloom.llm.files import created_whole, mapped
 
-WORD_BITS = 20
 NO_WORD = 0
 # Log probabilities are whole multiples of this, so their sums do not depend on the order.
 LOG_UNIT = 2.0**-12
 
-_WORD = (1 << WORD_BITS) - 1
 _LEVELS = ("previous", "older", "next")
+_KEY = np.dtype([(level, np.int64) for level in _LEVELS])
 _CODES = 256
 
 
-def trigram_keys(older: np.ndarray, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Trigrams as integers that sort in the order of the trie."""
-    return (previous << WORD_BITS | older) << WORD_BITS | words
+def trigram_keys(
+    older: np.ndarray | int, previous: np.ndarray, words: np.ndarray | int
+) -> np.ndarray:
+    """Trigrams as records that sort in the order of the trie."""
+    keys = np.empty(previous.shape, _KEY)
+    keys["previous"], keys["older"], keys["next"] = previous, older, words
+    return keys
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigram keys in ascending order, and each key's place among them."""
+    joint = joint_key(*(keys[level] for level in _LEVELS))
+    order = np.argsort(joint)
+    new, places = changes(joint[order]), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return keys.take(order[new]), places
 
 
 def in_log_units(probabilities: np.ndarray) -> np.ndarray:
@@ -49,31 +62,69 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
     return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
+class Ngrams:
+    """What sorted distinct trigrams give a trie: all their bigrams, then the trigrams to keep.
+
+    A bigram's count is the number of words seen before it. ``tallies`` has three rows, which add
+    up over shards: each context's total count, that of its kept n-grams, and their number.
+    """
+
+    def __init__(self, trigrams: np.ndarray, counts: np.ndarray, min_count: int) -> None:
+        bigrams, shorter = distinct(_bigram(trigrams))
+        self.bigrams, self.shorter = len(bigrams), shorter[counts >= min_count]
+        kept = np.append(np.ones(len(bigrams), bool), counts >= min_count)
+        counts = np.append(np.bincount(shorter), counts)
+        previous, older, words = (np.append(bigrams[level], trigrams[level]) for level in _LEVELS)
+        bounds = run_bounds(previous, older)
+        self.contexts = trigram_keys(older[bounds[:-1]], previous[bounds[:-1]], NO_WORD)
+        self.tallies = np.stack([sums(each, bounds) for each in (counts, counts * kept, kept)])
+        self.owners, self.words, self.counts = owners(bounds)[kept], words[kept], counts[kept]
+
+
 def build_trie(
-    trigrams: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discount: float, min_count: int
+    trigrams: np.ndarray,
+    counts: np.ndarray,
+    unigrams: np.ndarray,
+    discount: float,
+    min_count: int,
+    shared: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> dict[str, np.ndarray]:
     """The arrays of a trie, from sorted distinct trigram keys and each word's probability.
 
-    Trigrams seen less than ``min_count`` times give their whole mass to the bigrams.
+    Trigrams seen less than ``min_count`` times give their whole mass to the bigrams. ``shared``
+    has the contexts that reach into other shards, and their tallies over all shards.
     """
-    bigrams, shorter, leads = np.unique(_bigram(trigrams), return_inverse=True, return_counts=True)
-    lower, lower_backoff = _smooth(bigrams, leads, unigrams[bigrams & _WORD], discount, 1)
-    upper, upper_backoff = _smooth(trigrams, counts, lower[shorter], discount, min_count)
-    kept = counts >= min_count
-    keys = np.concatenate([bigrams, trigrams[kept]])
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    backoffs = np.concatenate([lower_backoff, upper_backoff[kept]])[order]
+    seen = Ngrams(trigrams, counts, min_count)
+    shared_contexts, shared_tallies = shared or (seen.contexts[:0], seen.tallies[:, :0])
+    contexts, places = distinct(np.concatenate([seen.contexts, shared_contexts]))
+    tallies = np.zeros((len(seen.tallies), len(contexts)), np.int64)
+    tallies[:, places[: len(seen.contexts)]] = seen.tallies
+    tallies[:, places[len(seen.contexts) :]] = shared_tallies
+    total, kept_total, kept = tallies
+    backoffs = (total - kept_total + discount * kept) / total
+
+    context = places[seen.owners]
+    probabilities = (seen.counts - discount) / total[context]
+    lower, upper = slice(seen.bigrams), slice(seen.bigrams, None)
+    probabilities[lower] += backoffs[context[lower]] * unigrams[seen.words[lower]]
+    probabilities[upper] += backoffs[context[upper]] * probabilities[seen.shorter]
+
+    childless = np.flatnonzero((kept > 0) & (np.bincount(context, minlength=len(kept)) == 0))
+    context = np.append(context, childless)
+    words = np.append(seen.words, np.full(len(childless), NO_WORD))
+    probabilities = np.append(probabilities, np.full(len(childless), probabilities.min(initial=1)))
+    order = np.argsort(context, kind="stable")
     arrays = {
-        **_quantised("probability", np.concatenate([lower, upper[kept]])[order]),
-        **_quantised("backoff", backoffs[changes(keys >> WORD_BITS)]),
+        **_quantised("probability", probabilities[order]),
+        **_quantised("backoff", backoffs[kept > 0]),
     }
+    path = [*(column[context[order]] for column in _from_root(contexts)[:-1]), words[order]]
     for level in reversed(_LEVELS):
-        ids, pointers = keys & _WORD, run_bounds(keys >> WORD_BITS)
+        ids, pointers = path[-1], run_bounds(*path[:-1])
         lasts = ids[pointers[1:] - 1]
         arrays[f"{level}_pointers"] = encode(pointers)
         arrays[f"{level}_ids"] = encode(ids + (np.cumsum(lasts) - lasts)[owners(pointers)])
-        keys = keys[pointers[:-1]] >> WORD_BITS
+        path = [column[pointers[:-1]] for column in path[:-1]]
     return arrays
 
 
@@ -89,13 +140,21 @@ class Trie:
 
     def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """For each trigram key, log10 of its last word's probability, in ``LOG_UNIT``."""
-        trigrams, asked = np.unique(trigrams, return_inverse=True)
-        bigrams, shorter = np.unique(_bigram(trigrams), return_inverse=True)
-        lower = self._backed_off(bigrams, in_log_units(self._unigrams[bigrams & _WORD]))
+        trigrams, asked = distinct(trigrams)
+        bigrams, shorter = distinct(_bigram(trigrams))
+        lower = self._backed_off(bigrams, in_log_units(self._unigrams[bigrams["next"]]))
         return self._backed_off(trigrams, lower[shorter])[asked]
 
+    def log_backoffs(self, older: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        """For each context, log10 of its backoff weight in ``LOG_UNIT``; 0 if it is not here."""
+        contexts, asked = distinct(trigram_keys(older, previous, NO_WORD))
+        nodes = self._path(_from_root(contexts)[:-1])[-1]
+        logs = np.zeros(len(nodes), np.int64)
+        logs[nodes >= 0] = self._decoded("backoff", nodes[nodes >= 0])
+        return logs[asked]
+
     def _backed_off(self, keys: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-        *_, contexts, nodes = self._path(keys, len(_LEVELS))
+        *_, contexts, nodes = self._path(_from_root(keys))
         fallback[contexts >= 0] += self._decoded("backoff", contexts[contexts >= 0])
         fallback[nodes >= 0] = self._decoded("probability", nodes[nodes >= 0])
         return fallback
@@ -103,12 +162,13 @@ class Trie:
     def _decoded(self, name: str, nodes: np.ndarray) -> np.ndarray:
         return self._arrays[f"{name}_values"][self._arrays[f"{name}_codes"][nodes]]
 
-    def _path(self, keys: np.ndarray, depth: int) -> list[np.ndarray]:
-        """For sorted keys of so many words, their nodes from the root down; -1 where none is."""
+    def _path(self, columns: list[np.ndarray]) -> list[np.ndarray]:
+        """For sorted rows of words, their nodes from the root down; -1 where none is."""
+        words, depth = columns[-1], len(columns) - 1
         if depth == 0:
-            return [np.full(len(keys), 0 if len(self._levels[0][1]) else -1)]
-        siblings = run_bounds(keys >> WORD_BITS)
-        above = self._path(keys[siblings[:-1]] >> WORD_BITS, depth - 1)
+            return [np.full(len(words), 0 if len(self._levels[0][1]) else -1)]
+        siblings = run_bounds(*columns[:-1])
+        above = self._path([column[siblings[:-1]] for column in columns[:-1]])
         pointers, ids = self._levels[depth - 1]
         present = above[-1] >= 0
         parents = above[-1][present]
@@ -118,26 +178,20 @@ class Trie:
         family = owners(siblings)
         asked = np.flatnonzero(present[family])
         parent = (np.cumsum(present) - 1)[family[asked]]
-        targets, ends = bases[parent] + (keys[asked] & _WORD), ends[parent]
+        targets, ends = bases[parent] + words[asked], ends[parent]
         found = np.minimum(ids.successor(targets, begins[parent], ends), ends - 1)
-        nodes = np.full(len(keys), -1)
+        nodes = np.full(len(words), -1)
         nodes[asked] = np.where(ids[found] == targets, found, -1)
         return [*(level[family] for level in above), nodes]
 
 
 def _bigram(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams & ~(_WORD << WORD_BITS)
-
-
-def _smooth(
-    keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray, discount: float, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram's interpolated probability and its context's backoff weight."""
-    bounds = run_bounds(keys >> WORD_BITS)
-    context = owners(bounds)
-    own = np.where(counts >= min_count, counts - discount, 0) / sums(counts, bounds)[context]
-    backoff = 1 - sums(own, bounds)[context]
-    return own + backoff * shorter, backoff
+    return trigram_keys(NO_WORD, trigrams["previous"], trigrams["next"])
+
+
+def _from_root(keys: np.ndarray) -> list[np.ndarray]:
+    """One column for the root, which all keys share, and one for each level."""
+    return [np.zeros(len(keys), np.int8), *(keys[level] for level in _LEVELS)]
 
 
 def _quantised(name: str, probabilities: np.ndarray) -> dict[str, np.ndarray]:

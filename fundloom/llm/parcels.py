@@ -1,4 +1,4 @@
-"""Pairs of integers sent through a shuffle many to a row, where a row each would cost too much."""
+"""Tuples of integers sent through a shuffle many to a row, where a row each would cost too much."""
 
 from __future__ import annotations
 
@@ -9,58 +9,71 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from fundloom.llm.arrays import run_bounds, sums
+from fundloom.llm.arrays import joint_key, run_bounds, sums
 
 PARCELS = "address long, parcel binary"
 
-# A task opens about so many pairs at a time.
-_PAIRS_AT_ONCE = 1 << 19
+# A task opens about so many tuples at a time.
+_TUPLES_AT_ONCE = 1 << 19
 
 
-def wrap(addresses: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def wrap(addresses: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row per address. Bytes of equal significance are put together, which compresses well."""
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     addresses = addresses[order]
-    pairs = np.column_stack([keys[order], values[order]]).astype("<i8", copy=False).view(np.uint8)
+    planes = np.empty((len(columns), 8, len(order)), np.uint8)
+    for own, column in zip(planes, columns):
+        own[:] = column[order].astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T
     bounds, compressor = run_bounds(addresses), zstandard.ZstdCompressor(level=1)
-    parcels = [compressor.compress(pairs[a:b].T.tobytes()) for a, b in pairwise(bounds.tolist())]
+    parcels = [compressor.compress(planes[..., a:b].copy()) for a, b in pairwise(bounds.tolist())]
     return pa.record_batch(
         {"address": addresses[bounds[:-1]], "parcel": pa.array(parcels, pa.binary())}
     )
 
 
-def unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The address, keys and values of consecutive parcels of one address, in bounded portions."""
+def unwrap(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The address and the columns of consecutive parcels of one address, in bounded portions."""
 
-    def opened() -> tuple[int, np.ndarray, np.ndarray]:
-        keys, values = np.concatenate(held, axis=1).T.copy().view("<i8").T
-        return current, keys, values
+    def opened() -> tuple[int, np.ndarray]:
+        columns = np.empty((width, count, 8), np.uint8)
+        np.concatenate(held, axis=2, out=columns.transpose(0, 2, 1))
+        held.clear()
+        return current, columns.view("<i8")[..., 0]
 
     decompressor, current, held, count = zstandard.ZstdDecompressor(), None, [], 0
     for batch in batches:
         for address, parcel in zip(batch["address"].to_pylist(), batch["parcel"]):
-            if held and (address != current or count >= _PAIRS_AT_ONCE):
+            if held and (address != current or count >= _TUPLES_AT_ONCE):
                 yield opened()
-                held, count = [], 0
+                count = 0
             if parcel.is_valid:
                 content = np.frombuffer(decompressor.decompress(parcel.as_buffer()), np.uint8)
-                held.append(content.reshape(16, -1))
-                current, count = address, count + held[-1].shape[1]
+                held.append(content.reshape(width, 8, -1))
+                current, count = address, count + held[-1].shape[2]
     if held:
         yield opened()
 
 
-def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, with the sum of each one's values."""
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    return keys[order[bounds[:-1]]], sums(values[order], bounds)
+def contents(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
+    """The columns of all parcels at once."""
+    opened = [columns for _, columns in unwrap(batches, width)]
+    return np.concatenate([np.zeros((width, 0), np.int64), *opened], axis=1)
 
 
-def totals(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def add_up(*columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of all columns but the last in ascending order, with the last's sums."""
+    *keys, values = columns
+    joint = joint_key(*keys)
+    order = np.argsort(joint)
+    bounds = run_bounds(joint[order])
+    firsts = order[bounds[:-1]]
+    return [*(key[firsts] for key in keys), sums(values[order], bounds)]
+
+
+def totals(batches: Iterable[pa.RecordBatch], width: int) -> list[np.ndarray]:
     """``add_up`` over parcels, in memory that only grows with the distinct keys."""
-    keys = values = np.zeros(0, np.int64)
-    for _, more_keys, more_values in unwrap(batches):
-        keys, values = add_up(np.append(keys, more_keys), np.append(values, more_values))
-    return keys, values
+    columns = [np.zeros(0, np.int64)] * width
+    for _, more in unwrap(batches, width):
+        columns = add_up(*map(np.append, columns, more))
+    return columns

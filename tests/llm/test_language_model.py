@@ -129,6 +129,29 @@ def test_many_shards_and_a_small_vocabulary_still_predict_held_out_text(spark, t
     assert 0.5 * sum(row.base_score for row in rows) < sum(row.score for row in rows) < 0
 
 
+def worst_error_per_token(spark, folder, training, scored, smoothing):
+    train_language_model(documents(spark, enumerate(training)), folder, smoothing)
+    rows = score_texts(documents(spark, enumerate(scored)), folder).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(scored)))
+    model, errors = ByDictionaries(training), []
+    for row in rows:
+        tokens = tokens_of(scored[row.doc_id])
+        base = sum(log10(model.alone(token)) for token in tokens)
+        assert row.n_known == sum(model.counts[token] > 0 for token in tokens)
+        assert row.base_score == pytest.approx(base, rel=1e-10)
+        errors.append(abs(row.score - base - sum(model.gain(scored[row.doc_id]))) / len(tokens))
+    return max(errors)
+
+
+@pytest.mark.parametrize("shard_tokens", [40, 400])
+def test_words_split_over_shards_keep_the_statistics_of_all_texts(spark, tmp_path, shard_tokens):
+    rng, training = random.Random(2), list(chain_texts(0, 150))
+    shuffled = [" ".join(rng.sample(text.split(), 20)) for text in training[:30]]
+    scored = [*training[:30], *chain_texts(1, 30), *shuffled]
+    smoothing = Smoothing(shard_tokens=shard_tokens)
+    assert worst_error_per_token(spark, f"{tmp_path}/model", training, scored, smoothing) < 0.01
+
+
 def test_empty_tables(spark, tmp_path):
     train_language_model(documents(spark, []), f"{tmp_path}/model")
     assert score_texts(documents(spark, []), f"{tmp_path}/model").collect() == []
