@@ -3,9 +3,11 @@
 Tokens are a text's words, with A-Z in lower case and compared by 64-bit hashes, and one end token.
 The model is a folder:
 
-- ``counts``: the exact count of every token, as a table.
-- ``vocabulary``: the frequent tokens, at most a million, which have an id of their own in the
-  n-grams. The others share the id ``RARE``, and divide its probability by their exact counts.
+- ``counts``: the exact count of every token, as a table. Every token seen more than once has an id
+  of its own in the n-grams, however many there are. The others share the id ``RARE``, from which
+  the model learns where new words come, and divide its probability by their exact counts.
+- ``vocabulary``: the most frequent tokens, whose ids tasks look up themselves. The other tokens,
+  the tail, get theirs by a join with ``counts``.
 - ``shard-N``: Elias-Fano tries, split by the word before the predicted one. A word too frequent for
   one shard is split by the predicted word, so a bigram lies with all trigrams that end in it. The
   totals of its contexts are added up over all parts, and each context has one part as its home,
@@ -16,7 +18,7 @@ No task needs the whole model. Trigrams travel to their shard, and sums per text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -24,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,7 +41,7 @@ from fundloom.llm.arrays import (
     sums,
     text_chunks,
 )
-from fundloom.llm.frames import boxed_without, scratch_tables, settle, unboxed
+from fundloom.llm.frames import Keep, boxed_without, scratch_tables, settle, unboxed
 from fundloom.llm.ngram_trie import (
     LOG_UNIT,
     NO_WORD,
@@ -57,11 +59,12 @@ from fundloom.operators.joins import lookup_join
 
 START, RARE, FIRST_WORD = NO_WORD + 1, NO_WORD + 2, NO_WORD + 3
 
-WORD_BITS = 20
-
 _END_HASH = 0
+_MIN_WORD_COUNT = 2
+_TOKENS_PER_LOT = 1 << 14
 _CHUNK_BYTES, _CHUNK_TOKENS = 4 << 20, 1 << 19
 _TEXTS_PER_SUM = 500_000
+_IDS = ("ids", "tail_places", "tail_ids")
 # Parcels of trigrams with their counts, or of contexts with their tallies.
 _COUNTED = f"{PARCELS}, of_contexts boolean"
 
@@ -71,20 +74,19 @@ class Smoothing:
     """How counts become probabilities, and how large the model's parts get.
 
     Every token's count gets ``added_count``, as does one unknown token. Every bigram and trigram
-    count loses ``discount``. A shard takes about ``shard_tokens`` of the training text.
+    count loses ``discount``. A shard takes about ``shard_tokens`` of the training text, and the
+    vocabulary file holds up to ``vocabulary_size`` tokens. Neither size changes what is counted.
     """
 
     added_count: float = 0.1
     discount: float = 0.9
     min_trigram_count: int = 2
-    vocabulary_size: int = (1 << WORD_BITS) - FIRST_WORD
+    vocabulary_size: int = (1 << 20) - FIRST_WORD
     shard_tokens: int = 1 << 19
 
     def __post_init__(self) -> None:
         if self.added_count <= 0 or not 0 < self.discount < 1:
             raise ValueError("added_count must be positive and discount between 0 and 1")
-        if self.vocabulary_size + FIRST_WORD > 1 << WORD_BITS:
-            raise ValueError(f"word ids have {WORD_BITS} bits")
 
 
 def train_language_model(docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()) -> None:
@@ -96,11 +98,12 @@ def train_language_model(docs: DataFrame, folder: str, smoothing: Smoothing = Sm
     spark, texts = docs.sparkSession, docs.select("text")
     with scratch_tables(spark) as keep:
         counted = texts.mapInArrow(_count_tokens, "token long, count long")
-        counts = counted.groupBy("token").agg(F.sum("count").alias("count"))
-        counts.write.parquet(f"{folder}/counts")
-        _write_vocabulary(spark.read.parquet(f"{folder}/counts"), folder, smoothing)
-        trigrams = texts.mapInArrow(partial(_count_trigrams, folder=folder), PARCELS)
-        by_shard = keep(_shard_counts(trigrams, folder, smoothing))
+        counts = keep(counted.groupBy("token").agg(F.sum("count").alias("count")))
+        _write_vocabulary(counts, folder, smoothing)
+        with scratch_tables(spark) as briefly:
+            encoded = _encoded(texts, folder, briefly).select(*_IDS)
+            trigrams = encoded.mapInArrow(partial(_count_trigrams, folder=folder), PARCELS)
+            by_shard = keep(_shard_counts(trigrams, folder, smoothing))
         shared = _shared_contexts(by_shard.where("of_contexts"), folder)
         _write_shards(by_shard.where("not of_contexts").union(shared), folder, smoothing)
 
@@ -114,37 +117,44 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     Rows are scored each on its own, so ids may be null or repeated.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary(folder)
-    rows = boxed_without(docs, "text")
-    added = "ids array<int>, rare array<long>, n_tokens long, class_score double"
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(added)])
     with scratch_tables(spark) as keep:
-        encoded = rows.mapInArrow(partial(_encode, folder=folder), schema)
-        encoded = keep(encoded.withColumn("text_no", F.monotonically_increasing_id()))
-        scores = settle(
-            encoded.select("text_no", "row", "n_tokens", "class_score")
-            .join(_ngram_scores(encoded, folder), "text_no")
-            .join(_rare_word_scores(encoded, folder, vocabulary), "text_no", "left")
-            .fillna({"n_unknown": 0, "rare_score": 0.0})
-        )
+        encoded = _encoded(docs, folder, keep)
+        scores = settle(encoded.drop(*_IDS).join(_ngram_scores(encoded, folder), "text_no"))
     score = F.col("ngram_score") + F.col("rare_score")
     return unboxed(
         scores,
         n_tokens=F.col("n_tokens"),
         n_known=F.col("n_tokens") - F.col("n_unknown"),
         train_tokens=F.lit(vocabulary.train_tokens).cast("long"),
-        base_score=F.col("class_score") + F.col("rare_score"),
+        base_score=F.col("class_score") + F.col("tail_score") + F.col("rare_score"),
         score=score,
         perplexity=F.pow(10.0, -score / F.col("n_tokens")),
     )
 
 
+class _ByCount:
+    """A value for each word id, stored once for each run of ids with the same count."""
+
+    def __init__(self, arrays: Mapping[str, np.ndarray], values: np.ndarray) -> None:
+        self._runs, self._first_ids, self._values = arrays["runs"], arrays["first_ids"], values
+
+    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        runs, tail = self._runs.take(ids, mode="clip"), np.flatnonzero(ids >= len(self._runs))
+        runs[tail] = np.searchsorted(self._first_ids, ids[tail], "right") - 1
+        return self._values[runs]
+
+
 class Vocabulary:
-    """The mapped file of a model's frequent tokens: their ids, probabilities and shards."""
+    """The mapped file of the most frequent tokens' ids, and of all ids' probabilities and shards.
+
+    Ids ascend as counts descend, so an id tells its count, and with it the rest.
+    """
 
     def __init__(self, folder: str) -> None:
         self._arrays = map_arrays(f"{folder}/vocabulary")
-        self.probabilities = self._arrays["probabilities"]
-        self.train_tokens, self.shards = self._arrays["sizes"].tolist()
+        self._runs = _ByCount(self._arrays, np.arange(len(self._arrays["first_ids"])))
+        self.probabilities = _ByCount(self._arrays, self._arrays["probabilities"])
+        self.train_tokens, self.shards, self._shard_tokens = self._arrays["sizes"].tolist()
         self.added_count, self.rare_count = self._arrays["smoothing"].tolist()
 
     @cached_property
@@ -152,12 +162,15 @@ class Vocabulary:
         return pd.Index(self._arrays["tokens"])
 
     def ids(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's id, or ``RARE`` if the file does not have it."""
         found = self._positions.get_indexer(tokens)
         return np.where(found < 0, RARE, found + FIRST_WORD)
 
     def parts_of(self, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first of the shards that hold what follows each word, and their number."""
-        return self._arrays["first_shards"][previous], self._arrays["parts"][previous]
+        runs = self._runs[previous]
+        starts = self._arrays["offsets"][runs] + previous * self._arrays["loads"][runs]
+        return starts // self._shard_tokens, self._arrays["parts"][runs]
 
     def shards_of(self, previous: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
         """A trigram's shard, given its last word; a context's home, given its first."""
@@ -168,36 +181,102 @@ class Vocabulary:
 
 
 def _write_vocabulary(counts: DataFrame, folder: str, smoothing: Smoothing) -> None:
-    """Give ids to the tokens above the least count that leaves few enough of them.
+    """Write the table of counts and ids, and the vocabulary file.
 
     N tokens have at most sqrt(2N) different counts, so the table of those is small.
     """
     spectrum = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
     occurrences, kinds = np.array(spectrum, np.int64).reshape(-1, 2).T
-    too_rare = occurrences[np.cumsum(kinds) > smoothing.vocabulary_size].max(initial=1)
-    frequent = counts.where(F.col("count") > int(too_rare)).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, seen = frequent["token"].to_numpy(), frequent["count"].to_numpy()
+    repeated = occurrences >= _MIN_WORD_COUNT
+    seen, words = occurrences[repeated], kinds[repeated]
+    _with_ids(counts, seen, words).write.parquet(f"{folder}/counts")
+    counts = counts.sparkSession.read.parquet(f"{folder}/counts")
+    frequent = counts.where(F.col("id") < FIRST_WORD + smoothing.vocabulary_size).drop("count")
+    tokens = frequent.toArrow().sort_by("id")["token"].to_numpy()
+    texts = sum(row["count"] for row in counts.where(F.col("token") == _END_HASH).collect())
 
     total = int(occurrences @ kinds)
-    loads = np.concatenate([[0, seen[tokens == _END_HASH].sum(), total - seen.sum()], seen])
-    rare_count = loads[RARE] + smoothing.added_count * (kinds.sum() - len(seen) + 1)
+    loads = np.concatenate([[0, texts, total - seen @ words], seen])
+    rare_count = loads[RARE] + smoothing.added_count * (kinds[~repeated].sum() + 1)
     smoothed = np.concatenate([[0, 0, rare_count], seen + smoothing.added_count])
-    first_shards = bounds_of(loads)[:-1] // smoothing.shard_tokens
+    lengths = np.concatenate([[1] * FIRST_WORD, words])
+    first_ids, stretches = bounds_of(lengths)[:-1], bounds_of(loads * lengths)
+    runs = np.searchsorted(first_ids, np.arange(FIRST_WORD + len(tokens)), "right") - 1
     parts = np.maximum(-(-loads // smoothing.shard_tokens), 1)
+    shards = ((stretches[1:] - loads) // smoothing.shard_tokens + parts).max()
     save_arrays(
         f"{folder}/vocabulary",
         {
             "tokens": tokens,
-            "probabilities": smoothed / smoothed.sum(),
-            "first_shards": first_shards,
+            "runs": runs,
+            "first_ids": first_ids,
+            "probabilities": smoothed / (smoothed @ lengths),
+            "loads": loads,
+            "offsets": stretches[:-1] - first_ids * loads,
             "parts": parts,
-            "sizes": np.array([total, (first_shards + parts).max()]),
+            "sizes": np.array([total, shards, smoothing.shard_tokens]),
             "smoothing": np.array([smoothing.added_count, rare_count]),
         },
     )
 
 
+def _with_ids(counts: DataFrame, seen: np.ndarray, words: np.ndarray) -> DataFrame:
+    """Number the repeated tokens by descending count; ``words`` of them have each count seen.
+
+    Tokens of one count are numbered in lots, so that no task gets them all.
+    """
+    spark = counts.sparkSession
+    lots = spark.createDataFrame(pa.table({"count": seen, "lots": -(-words // _TOKENS_PER_LOT)}))
+    dealt = counts.join(F.broadcast(lots), "count").withColumn("lot", F.pmod("token", "lots"))
+    sizes = dealt.groupBy("count", "lot").agg(F.count("*").alias("size")).toArrow()
+    sizes = sizes.sort_by([("count", "descending"), ("lot", "ascending")])
+    first_ids = pa.array(FIRST_WORD + bounds_of(sizes["size"].to_numpy())[:-1])
+    firsts = spark.createDataFrame(sizes.append_column("first_id", first_ids))
+    place = F.row_number().over(Window.partitionBy("first_id").orderBy("token")) - 1
+    return (
+        dealt.join(F.broadcast(firsts), ["count", "lot"])
+        .select("token", "count", (F.col("first_id") + place).alias("id"))
+        .unionByName(counts.where(F.col("count") < _MIN_WORD_COUNT), allowMissingColumns=True)
+    )
+
+
+def _encoded(docs: DataFrame, folder: str, keep: Keep) -> DataFrame:
+    """Per text, its number, its ids for ``_id_chunks`` and the parts of its base score.
+
+    ``class_score`` takes every token outside the vocabulary file for ``RARE``. Their shares of
+    that class are in ``tail_score`` if they have an id of their own, and else in ``rare_score``.
+    """
+    spark, vocabulary, rows = docs.sparkSession, Vocabulary(folder), boxed_without(docs, "text")
+    added = (
+        "ids array<int>, others array<struct<place: int, token: long>>, "
+        "n_tokens long, class_score double"
+    )
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(added)])
+    smoothed = F.coalesce("count", F.lit(0)) + vocabulary.added_count
+    share, has_id = F.log10(smoothed / vocabulary.rare_count), F.col("id").isNotNull()
+    with scratch_tables(spark) as briefly:
+        encoded = rows.mapInArrow(partial(_encode, folder=folder), schema)
+        encoded = briefly(encoded.withColumn("text_no", F.monotonically_increasing_id()))
+        others = encoded.select("text_no", F.inline("others"))
+        found = (
+            lookup_join(others, spark.read.parquet(f"{folder}/counts"), ["token"])
+            .groupBy("text_no")
+            .agg(
+                F.count_if(F.col("count").isNull()).alias("n_unknown"),
+                F.sum(F.when(has_id, share)).alias("tail_score"),
+                F.sum(F.when(~has_id, share)).alias("rare_score"),
+                F.collect_list(F.when(has_id, F.struct("place", "id"))).alias("tail"),
+            )
+        )
+        return keep(
+            encoded.join(found, "text_no", "left")
+            .fillna({"n_unknown": 0, "tail_score": 0.0, "rare_score": 0.0})
+            .withColumn("tail_places", F.coalesce("tail.place", F.array()))
+            .withColumn("tail_ids", F.coalesce("tail.id", F.array()))
+            .drop("others", "tail")
+        )
+
+
 def _shard_counts(trigrams: DataFrame, folder: str, smoothing: Smoothing) -> DataFrame:
     """Each shard's trigram counts, and for their homes its tallies of split words' contexts."""
 
@@ -282,16 +361,14 @@ def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(folder)
-        for batch in batches:
-            for own in portions(batch["ids"].value_lengths().to_numpy(), _CHUNK_TOKENS):
-                ids, bounds = from_lists(batch["ids"][own])
-                previous, older, words = _trigrams(ids.astype(np.int64), bounds)
-                askers = batch["text_no"][own].to_numpy()[owners(bounds)]
-                shards, homes = (vocabulary.shards_of(previous, each) for each in (words, older))
-                yield wrap(shards, previous, older, words, askers)
-                away = np.flatnonzero(homes != shards)
-                no_words = np.full(len(away), NO_WORD)
-                yield wrap(homes[away], previous[away], older[away], no_words, askers[away])
+        for batch, ids, bounds in _id_chunks(batches):
+            previous, older, words = _trigrams(ids, bounds)
+            askers = batch["text_no"].to_numpy()[owners(bounds)]
+            shards, homes = (vocabulary.shards_of(previous, each) for each in (words, older))
+            yield wrap(shards, previous, older, words, askers)
+            away = np.flatnonzero(homes != shards)
+            no_words = np.full(len(away), NO_WORD)
+            yield wrap(homes[away], previous[away], older[away], no_words, askers[away])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(folder)
@@ -310,7 +387,7 @@ def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
         yield pa.record_batch({"text_no": askers, "ngram_score": scores * LOG_UNIT})
 
     return (
-        encoded.select("text_no", "ids")
+        encoded.select("text_no", *_IDS)
         .mapInArrow(ask, PARCELS)
         .hint("rebalance", "address")
         .sortWithinPartitions("address")
@@ -320,19 +397,18 @@ def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _rare_word_scores(encoded: DataFrame, folder: str, vocabulary: Vocabulary) -> DataFrame:
-    """Per text, the log10 probability that its rare words are just the ones that it has."""
-    counts = encoded.sparkSession.read.parquet(f"{folder}/counts")
-    rare = encoded.select("text_no", F.explode("rare").alias("token"))
-    smoothed = F.coalesce("count", F.lit(0)) + vocabulary.added_count
-    return (
-        lookup_join(rare, counts, ["token"])
-        .groupBy("text_no")
-        .agg(
-            F.count_if(F.col("count").isNull()).alias("n_unknown"),
-            F.sum(F.log10(smoothed / vocabulary.rare_count)).alias("rare_score"),
-        )
-    )
+def _id_chunks(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Portions of encoded texts, with their ids, the tail's put in place, and bounds per text."""
+    for batch in batches:
+        for own in portions(batch["ids"].value_lengths().to_numpy(), _CHUNK_TOKENS):
+            chunk = batch[own]
+            ids, bounds = from_lists(chunk["ids"])
+            places, tail_bounds = from_lists(chunk["tail_places"])
+            ids = ids.astype(np.int64)
+            ids[bounds[owners(tail_bounds)] + places] = from_lists(chunk["tail_ids"])[0]
+            yield chunk, ids, bounds
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -358,10 +434,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(folder)
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens, bounds = _tokens(chunk["text"])
-        trigrams = _trigrams(vocabulary.ids(tokens), bounds)
-        previous, older, words, counts = add_up(*trigrams, np.ones(len(tokens), np.int64))
+    for _, ids, bounds in _id_chunks(batches):
+        previous, older, words, counts = add_up(*_trigrams(ids, bounds), np.ones_like(ids))
         yield wrap(vocabulary.shards_of(previous, words), previous, older, words, counts)
 
 
@@ -370,11 +444,15 @@ def _encode(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
     for chunk in text_chunks(batches):
         tokens, bounds = _tokens(chunk["text"])
         ids = vocabulary.ids(tokens)
+        outside = np.flatnonzero(ids == RARE)
+        other_bounds = np.searchsorted(outside, bounds)
+        places = (outside - bounds[owners(other_bounds)]).astype(np.int32)
+        others = pa.StructArray.from_arrays([places, tokens[outside]], ["place", "token"])
         yield pa.record_batch(
             {
                 "row": chunk["row"],
                 "ids": as_lists(ids.astype(np.int32), bounds),
-                "rare": as_lists(tokens[ids == RARE], bounds_of(sums(ids == RARE, bounds))),
+                "others": as_lists(others, other_bounds),
                 "n_tokens": np.diff(bounds),
                 "class_score": sums(np.log10(vocabulary.probabilities[ids]), bounds),
             }

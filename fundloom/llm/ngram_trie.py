@@ -10,6 +10,7 @@ n-grams all lie in other shards has ``NO_WORD`` as its only child, to hold its b
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,12 @@ _KEY = np.dtype([(level, np.int64) for level in _LEVELS])
 _CODES = 256
 
 
+class ByWord(Protocol):
+    """Gives a value for each of many word ids, as an array would."""
+
+    def __getitem__(self, ids: np.ndarray, /) -> np.ndarray: ...
+
+
 def trigram_keys(
     older: np.ndarray | int, previous: np.ndarray, words: np.ndarray | int
 ) -> np.ndarray:
@@ -84,7 +91,7 @@ class Ngrams:
 def build_trie(
     trigrams: np.ndarray,
     counts: np.ndarray,
-    unigrams: np.ndarray,
+    unigrams: ByWord,
     discount: float,
     min_count: int,
     shared: tuple[np.ndarray, np.ndarray] | None = None,
@@ -131,7 +138,7 @@ def build_trie(
 class Trie:
     """Queries on the arrays of ``build_trie``."""
 
-    def __init__(self, arrays: Mapping[str, np.ndarray], unigrams: np.ndarray) -> None:
+    def __init__(self, arrays: Mapping[str, np.ndarray], unigrams: ByWord) -> None:
         self._arrays, self._unigrams = arrays, unigrams
         self._levels = [
             (EliasFano(arrays[f"{level}_pointers"]), EliasFano(arrays[f"{level}_ids"]))

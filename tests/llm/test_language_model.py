@@ -9,6 +9,7 @@ from math import log10
 import numpy as np
 import pytest
 
+from fundloom.llm.arrays import joint_key
 from fundloom.llm.elias_fano import EliasFano, encode
 from fundloom.llm.language_model import Smoothing, score_texts, train_language_model
 from fundloom.llm.ngram_trie import (
@@ -50,6 +51,14 @@ def test_a_mapped_trie_gives_a_distribution_after_any_context(tmp_path, tokens):
     assert probabilities.reshape(900, 30).sum(axis=1) == pytest.approx(1, abs=0.03)
 
 
+@pytest.mark.parametrize("bits", [3, 30, 63])
+def test_joint_keys_sort_as_their_rows_however_wide(bits):
+    rng = np.random.default_rng(bits)
+    rows = rng.choice(rng.integers(-(1 << bits), 1 << bits, 9), (2000, 3))
+    ranks = np.unique(rows, axis=0, return_inverse=True)[1].ravel()
+    assert np.unique(joint_key(*rows.T), return_inverse=True)[1].tolist() == ranks.tolist()
+
+
 def tokens_of(text):
     return [*words_of(ascii_lower(text)), "the end"]
 
@@ -152,6 +161,27 @@ def test_words_split_over_shards_keep_the_statistics_of_all_texts(spark, tmp_pat
     assert worst_error_per_token(spark, f"{tmp_path}/model", training, scored, smoothing) < 0.01
 
 
+def test_words_beyond_the_vocabulary_file_keep_their_own_ngrams(spark, tmp_path):
+    training = list(chain_texts(0, 150))
+    scored = [*training[:30], *chain_texts(1, 30), "", None]
+    smoothing = Smoothing(vocabulary_size=5, shard_tokens=100)
+    assert worst_error_per_token(spark, f"{tmp_path}/model", training, scored, smoothing) < 0.01
+
+
+def test_over_a_million_repeated_words_each_predict_the_next(spark, tmp_path):
+    words = "transform(sequence(1, 1000), n -> concat('w', id % 1100 * 1000 + n))"
+    docs = spark.range(2200).selectExpr("id", f"array_join({words}, ' ') as text")
+    train_language_model(docs, f"{tmp_path}/model")
+    rows = score_texts(docs.where("id < 50"), f"{tmp_path}/model").collect()
+
+    word, end = (count / (2200 * 1001 + 0.1 * 1_100_002) for count in (2.1, 2200.1))
+    first, inner, last = (
+        log10(0.55 / choices + 0.45 * (0.1 / choices + 0.9 * alone))
+        for choices, alone in [(1100, word), (1, word), (1, end)]
+    )
+    assert [row.score for row in rows] == pytest.approx([first + 999 * inner + last] * 50, abs=0.5)
+
+
 def test_empty_tables(spark, tmp_path):
     train_language_model(documents(spark, []), f"{tmp_path}/model")
     assert score_texts(documents(spark, []), f"{tmp_path}/model").collect() == []
