@@ -46,9 +46,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, at a Jaccard similarity of 0.85 on four-word shingles."""
+    """Each document's group and link count, at Jaccard similarity 0.85 on four-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_join(docs, Similarity(shingle_words=4, threshold=0.85), count_links=False)
+    return jaccard_join(docs, Similarity(shingle_words=4, threshold=0.85))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from fundloom.llm import queries
 from fundloom.llm.tokenizing import default_tokenizer_path
-from tests.llm.corpus import counted, documents, odd_texts, prose
+from tests.llm.corpus import counted, documents, edited, odd_texts, prose
+from tests.llm.test_jaccard import by_all_pairs
 from tests.llm.test_language_model import tokens_of
 from tests.llm.test_passages import by_all_windows
 
@@ -32,6 +33,17 @@ def folder(spark, texts, tmp_path_factory):
     return str(path)
 
 
+def test_similar_documents_have_their_number_of_links(spark, tmp_path):
+    rng = random.Random(3)
+    popular = prose(rng, 150)
+    near_copies = [edited(rng, popular, rng.randrange(4)) for _ in range(20)]
+    pairs = list(enumerate(map(" ".join, [popular, popular, *near_copies, prose(rng, 40), []])))
+    documents(spark, pairs).write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.similar_documents(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert counted(got) == Counter(by_all_pairs(pairs, 4, 0.85))
+
+
 def test_kept_words_are_digested_with_single_blanks(spark, folder, texts):
     expected = [
         (doc_id, n_words, n_removed, sha256(" ".join(kept).encode()).hexdigest())
