@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundloom.model import facts
 from fundloom.model.extract import CORRECTABLE_COLUMNS, EXTRACT
 from fundloom.operators.flatten import extract_rows
-from fundloom.operators.joins import lookup_join
+from fundloom.operators.joins import broadcast_if_small, lookup_join
 from fundloom.operators.ordering import with_predecessor
 from fundloom.operators.screening import REJECTED, screen_events
 from fundloom.sources.tables import read_archive, read_codes, read_table
@@ -101,6 +101,8 @@ def extract_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = with_predecessor(versions, ["trx_num"], "event_id", "previous_event_id").dropna()
     # An event takes part in at most two steps, however often its transaction is delivered.
     sides = steps.withColumn("side_id", F.explode(F.array("previous_event_id", "event_id")))
+    # Spark takes a list for one value in its estimates, and would broadcast the whole extract.
+    sides = broadcast_if_small(stage(sides).hint("shuffle_hash"))
     cells = rows.select(
         F.col("event_id").alias("side_id"), "fund_pos", F.array(*layout.names).alias("cells")
     )
