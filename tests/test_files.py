@@ -157,3 +157,29 @@ def test_awkward_values_come_back_from_delimited_files(spark, tmp_path):
     folder = f"{tmp_path}/rows"
     write_extract_folders(frame.withColumn("line", record_line(["a", "b"])), folder, "part", ["a"])
     assert_rows(read_extract(spark, folder, "a string, b string", header=False), rows)
+
+
+def test_many_files_are_published_without_a_request_each(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(named_files, "MAX_DIRECT_COPY_BYTES", 0)
+    monkeypatch.setattr(Storage, "publish", lambda *_: 1 / 0)
+    names = ["hot.txt"] * 100 + [f"a b/{number % 3}/é={number}%.txt" for number in range(100)]
+    rows = [(names[number % 200], -number, f" {number} 🌱" * (number % 3)) for number in range(999)]
+    lines = spark.createDataFrame(rows, "file string, place int, line string")
+    write_named_files(lines, str(tmp_path), ["place"], "\r\n", many_files=True)
+    with pytest.raises(FileExistsError):
+        write_named_files(lines, str(tmp_path), ["place"], "\n", many_files=True)
+    assert files_in(tmp_path) == {
+        name: "".join(f"{line}\r\n" for file, _, line in sorted(rows) if file == name).encode()
+        for name in names
+    }
+
+
+def test_tiny_files_share_their_tasks(spark, settings, tmp_path):
+    for number in range(200):
+        (tmp_path / f"{number}.txt").write_text("line\n")
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    lines = read_lines(spark, str(tmp_path))
+    assert_rows(lines.select("line_no", "line"), [(1, "line")] * 200)
+    assert len(lines.inputFiles()) == 2
