@@ -22,7 +22,7 @@ def with_nested_event(rows: DataFrame) -> DataFrame:
     return rows.withColumn(NESTED_EVENT, pinned(_from_payload(Selection.of(LEAVES))))
 
 
-def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
+def parse_events(rows: DataFrame, tags: Iterable[str], **derived: str) -> DataFrame:
     """Parse the ``payload`` column; add ``well_formed`` and one column named after each tag.
 
     The column of a missing leaf is null. Otherwise it holds, for
@@ -35,6 +35,8 @@ def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
 
     Everything is missing in a malformed event. Only the given tags are converted, but the whole
     payload is always checked. Rows that have a ``nested_event`` are read from that instead.
+
+    ``derived`` columns are computed along with these, from SQL in which ``{Tag}`` is a tag's value.
     """
     tags = list(dict.fromkeys(tags))
     selection = Selection.of(tags)
@@ -51,8 +53,10 @@ def parse_events(rows: DataFrame, tags: Iterable[str]) -> DataFrame:
             members.append(F.transform(texts, read_date).alias("dates"))
         return F.struct(*members)
 
+    leaves = {tag: _column_sql(tag, dates) for tag in tags}
     columns = ["event.values IS NOT NULL AS well_formed"]
-    columns += [f"{_column_sql(tag, dates)} AS `{tag}`" for tag in tags]
+    columns += [f"{sql} AS `{tag}`" for tag, sql in leaves.items()]
+    columns += [f"{sql.format_map(leaves)} AS `{name}`" for name, sql in derived.items()]
     row = let(let(event, with_dates), f"event -> struct({', '.join(columns)})")
     # Filters cannot be pushed into a generator, so they never repeat any of this work.
     return rows.select("*", F.inline(F.array(row)))

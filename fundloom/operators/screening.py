@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.amounts import NUMBER_PATTERN, read_amount, sum_of, total
 from fundloom.functions.dates import NO_DATE_PREFIX
-from fundloom.functions.once import pinned
 from fundloom.model.events import ALLOCATIONS, CODED, DATE, LEAVES, NUMBER, TEXT, Leaf
 from fundloom.model.facts import GROSS, TRX_CODE
 from fundloom.operators.code_filter import flag_listed
@@ -44,13 +44,13 @@ _FIELD_AT_FAULT = {"malformed": "payload", "no_code": "TrxTypeID", "no_funds": A
 
 def inspect_events(rows: DataFrame, tags: Iterable[str] = ()) -> DataFrame:
     """Parse the required leaves and any further tags; add ``trx_code`` and ``has_leaf_fault``."""
-    events = parse_events(rows, [ALLOCATIONS, *(leaf.tag for leaf in _REQUIRED_LEAVES), *tags])
-    tests = ", ".join(test for leaf in _REQUIRED_LEAVES for test in _fault_tests(leaf).values())
-    # Unpinned, a filter on so many columns makes Spark infer constraints without end.
-    has_fault = pinned(F.array_position(F.expr(f"array({tests})"), True) > 0)
-    return events.select(
-        "*", TRX_CODE.column().alias("trx_code"), has_fault.alias("has_leaf_fault")
-    )
+    required = [leaf.tag for leaf in _REQUIRED_LEAVES]
+    tests = (_fault_tests(leaf, f"{{{leaf.tag}}}").values() for leaf in _REQUIRED_LEAVES)
+    # The parser runs these tests. As a filter, so many columns make Spark infer constraints without
+    # end. As a later step, they make its generated method too long for the JVM to compile.
+    has_fault = f"array_position(array({', '.join(chain.from_iterable(tests))}), true) > 0"
+    events = parse_events(rows, [ALLOCATIONS, *required, *tags], has_leaf_fault=has_fault)
+    return events.withColumn("trx_code", TRX_CODE.column())
 
 
 def is_complete() -> Column:
@@ -98,8 +98,8 @@ def control_totals(screened: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _fault_tests(leaf: Leaf) -> dict[str, str]:
-    value = f"get(`{leaf.tag}`, 0)" if leaf.repeats_in else f"`{leaf.tag}`"
+def _fault_tests(leaf: Leaf, column: str) -> dict[str, str]:
+    value = f"get({column}, 0)" if leaf.repeats_in else column
     return {reason: test.format(leaf=value) for reason, test in _LEAF_FAULTS[leaf.kind].items()}
 
 
@@ -109,7 +109,7 @@ def _leaf_faults() -> Column:
     def check(leaf: Leaf) -> str:
         cases = [
             f"WHEN {test} THEN struct('{leaf.tag}' AS field, '{reason}' AS reason)"
-            for reason, test in _fault_tests(leaf).items()
+            for reason, test in _fault_tests(leaf, f"`{leaf.tag}`").items()
         ]
         return f"CASE {' '.join(cases)} END"
 
