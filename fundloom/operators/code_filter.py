@@ -6,10 +6,14 @@ list have no effect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.once import let, pinned
+from fundloom.functions.text import non_empty
+from fundloom.model.facts import TRX_CODE
 from fundloom.operators.joins import broadcast_if_small
+from fundloom.operators.parsing import PAYLOAD
 
 
 def keep_listed(events: DataFrame, codes: DataFrame) -> DataFrame:
@@ -18,6 +22,23 @@ def keep_listed(events: DataFrame, codes: DataFrame) -> DataFrame:
     return listed.select(*events.columns)
 
 
+def possibly_listed(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Leave out, without parsing it, each ``payload`` that plainly states an unlisted code.
+
+    That is one in which the code's tag occurs only as a single, plainly written element: if it has
+    a code at all, it is that one. Any other payload stays, for the parser to decide.
+    """
+    (tag,) = TRX_CODE.tags
+
+    def stated(pieces: Column) -> Column:
+        code = F.regexp_extract(F.get(pieces, 1), r'\A code="([\w.-]+)">[^<]*</\z', 1)
+        return F.when(F.array_size(pieces) == 3, non_empty(code))
+
+    coded = rows.withColumn("trx_code", pinned(let(F.split(PAYLOAD, tag), stated)))
+    possible = F.col("listed") | F.col("trx_code").isNull()
+    return flag_listed(coded, codes.select("trx_code")).where(possible).select(*rows.columns)
+
+
 def flag_listed(events: DataFrame, codes: DataFrame) -> DataFrame:
     """All events, with ``listed`` saying whether their code is."""
     marks = broadcast_if_small(codes.distinct().withColumn("listed", F.lit(True)))

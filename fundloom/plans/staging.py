@@ -12,7 +12,7 @@ from fundloom.functions.dates import states_a_date
 from fundloom.model import events, facts
 from fundloom.model.extract import MAPPING
 from fundloom.model.fields import Field, combined, field
-from fundloom.operators.code_filter import keep_listed
+from fundloom.operators.code_filter import possibly_listed
 from fundloom.operators.flatten import (
     explode_funds,
     extract_rows,
@@ -20,13 +20,13 @@ from fundloom.operators.flatten import (
     kept_events,
     listed_event_rows,
 )
-from fundloom.operators.parsing import NESTED_EVENT, parse_events, with_nested_event
+from fundloom.operators.parsing import NESTED_EVENT, with_nested_event
 from fundloom.operators.versions import latest_per_key
 from fundloom.sinks.tables import VersionedTable, write_table, write_with_quarantine
 from fundloom.sources.code_table import codes_of
 from fundloom.sources.loads import LOAD_STARTS, split_into_loads
 from fundloom.sources.tables import SOURCE_SYSTEM, read_archive, read_codes, read_table
-from fundloom.workspace import output_folder
+from fundloom.workspace import output_folder, stage
 
 FUND_ROW_SCHEMA = (
     "TRANS_SEQ_NUM string, fund_pos int, event_id bigint, batch_date date, POLICY_NUMBER string,"
@@ -190,10 +190,7 @@ def backfill(
 
     Events that the table already has are left out, so running this again adds nothing.
     """
-    # Reading just the code is cheap; only the few events that it selects are parsed in full.
-    coded = parse_events(archive, facts.TRX_CODE.tags).select(
-        *archive.columns, facts.TRX_CODE.column().alias("trx_code")
-    )
-    admitted = keep_listed(coded, new_codes.subtract(old_codes)).drop("trx_code")
+    added_codes = stage(new_codes.subtract(old_codes))
+    admitted = extract_rows(possibly_listed(archive, added_codes), added_codes)
     stored = table.read().where(F.col("fund_pos") == 0).select("event_id")
-    return table.append(extract_rows(admitted, new_codes).join(stored, "event_id", "left_anti"))
+    return table.append(admitted.join(stored, "event_id", "left_anti"))
