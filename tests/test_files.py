@@ -6,6 +6,7 @@ import gzip
 import json
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -183,3 +184,12 @@ def test_tiny_files_share_their_tasks(spark, settings, tmp_path):
     lines = read_lines(spark, str(tmp_path))
     assert_rows(lines.select("line_no", "line"), [(1, "line")] * 200)
     assert len(lines.inputFiles()) == 2
+
+
+def test_a_large_partition_is_read_back_by_many_tasks(spark, tmp_path):
+    lines = spark.range(60_000, numPartitions=1).selectExpr("id", "1 AS part", "string(id) AS line")
+    write_extract_folders(lines, f"{tmp_path}/rows", "part", ["id"])
+    parts = sorted(tmp_path.glob("rows/part=1/part-*"))
+    assert b"".join(map(Path.read_bytes, parts)).split() == [b"%d" % n for n in range(60_000)]
+    rows = read_extract(spark, f"{tmp_path}/rows", "id bigint", header=False)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
