@@ -15,7 +15,7 @@ document has the first, is decided by the automaton on the text itself.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.once import pinned
@@ -55,6 +55,7 @@ from fundloom.operators.joins import lookup_join
 # A piece of a document, whose first word is the document's word number ``start``.
 _PIECE = [*DOCUMENT, "start"]
 _SPANS = "array<struct<start: long, length: long>>"
+_FOUND = "array<struct<offset: long, length: long, first_doc_id: long>>"
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,9 @@ def passage_occurrences(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     has its windows. A long common text comes as several overlapping rows, which together hold each
     recurring window. Null texts and rows without an id have none; repeated rows count once.
     """
-    return _occurrences(docs, repeats).drop("variant")
+    found = _matched_stretches(docs, repeats).select("doc_id", "start", F.inline("found"))
+    start = (F.col("start") + F.col("offset")).alias("start")
+    return found.select("doc_id", start, "length", "first_doc_id")
 
 
 def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -96,15 +99,31 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     Null texts stay null. Texts shorter than a window, repeats within one document and rows without
     an id are left alone. Rows that share an id take nothing from each other.
     """
-    later = _occurrences(docs, repeats).where(F.col("doc_id") > F.col("first_doc_id"))
-    spans = later.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    start, is_copy = F.col("start"), F.col("doc_id") > F.col("first")
+    part = F.struct((start + F.col("taken.offset")).alias("start"), "taken.length")
+    span = F.when(is_copy, F.struct(start, "length")).otherwise(part)
+    spans = (
+        _matched_stretches(docs, repeats, _taken_by_earlier)
+        .where(span["length"].isNotNull())
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_list(span).alias("spans"))
+    )
     cut = F.arrow_udf(_cut, f"text string, n_words long, n_removed long, removed {_SPANS}")
     rows = boxed(docs, *document_key()).join(spans, DOCUMENT, "left")
     rows = rows.select("row", pinned(cut("row.text", "spans")).alias("cut"))
     return unboxed(rows, **{name: F.col("cut")[name] for name in cut.returnType.names})
 
 
-def _occurrences(docs: DataFrame, repeats: Repeats) -> DataFrame:
+def _matched_stretches(
+    docs: DataFrame,
+    repeats: Repeats,
+    condense: Callable[[DataFrame], DataFrame] = lambda matches: matches,
+) -> DataFrame:
+    """One row per stretch that holds a recurring passage, however many passages it holds.
+
+    It has the stretch's ``length``, the ``first`` id with an equal one, and what was ``found`` in
+    it. ``condense`` can cut that down before it is handed to every copy of the stretch.
+    """
     window = repeats.window_words
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         *document_key(), F.lit(0).cast("long").alias("start"), F.col("text").cast("binary")
@@ -119,11 +138,23 @@ def _occurrences(docs: DataFrame, repeats: Repeats) -> DataFrame:
             stretches = stretches.unionByName(finer)
         matches = _shards(stretches).mapInArrow(
             partial(_match_shards, repeats=repeats),
-            "anchor long, digest long, offset long, length long, first_doc_id long",
+            f"anchor long, digest long, first long, length long, found {_FOUND}",
         )
-        found = lookup_join(stretches.drop("text"), matches, ["anchor", "digest"], "inner")
-        start = (F.col("start") + F.col("offset")).alias("start")
-        return settle(found.select(*DOCUMENT, start, "length", "first_doc_id"))
+        key = ["anchor", "digest"]
+        copies = stretches.select(*_PIECE, *key)
+        return settle(lookup_join(copies, condense(matches), key, "inner").drop(*key))
+
+
+def _taken_by_earlier(matches: DataFrame) -> DataFrame:
+    """Keep as ``taken`` what a stretch's first holder loses. All later holders lose it whole.
+
+    Any two windows of a stretch overlap, so whichever of them are taken make up a single span.
+    """
+    earlier = F.filter("found", lambda each: each["first_doc_id"] < F.col("first"))
+    begin = F.array_min(earlier["offset"])
+    end = F.array_max(F.transform(earlier, lambda each: each["offset"] + each["length"]))
+    taken = F.struct(begin.alias("offset"), (end - begin).alias("length"))
+    return matches.withColumn("taken", taken).drop("found")
 
 
 def _shared_stretches(pieces: DataFrame, window: int, anchor_words: int, keep: Keep) -> DataFrame:
@@ -211,9 +242,15 @@ def _match_shards(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterat
             found = _locate(_recurring_passages(shard, repeats.window_words), shard)
             if found:
                 rows, *columns = _chained(found, repeats.window_words)
-                keys = shard.select(["anchor", "digest"]).take(rows)
-                names = [*keys.schema.names, "offset", "length", "first_doc_id"]
-                yield pa.record_batch([*keys.columns, *columns], names)
+                bounds = run_bounds(rows)
+                matched = shard.take(rows[bounds[:-1]])
+                blanks = pc.count_substring(matched["text"], " ").cast(pa.int64())
+                each = pa.StructArray.from_arrays(columns, ["offset", "length", "first_doc_id"])
+                yield (
+                    matched.select(["anchor", "digest", "first"])
+                    .append_column("length", pc.add(blanks, 1))
+                    .append_column("found", as_lists(each, bounds))
+                )
 
 
 def _recurring_passages(shard: pa.RecordBatch, window: int) -> list[bytes]:

@@ -89,3 +89,12 @@ def test_white_space_around_a_cut_is_kept(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_a_copy_costs_a_row_per_stretch_however_many_documents_had_its_windows(spark):
+    words = [f"w{number}" for number in range(99)]
+    pairs = [(start, " ".join(words[start : start + 50])) for start in range(0, 50, 2)]
+    pairs += [(doc_id, " ".join(words)) for doc_id in range(100, 140)]
+    rows = remove_repeated_passages(documents(spark, pairs))
+    assert Counter(map(outcome, rows.collect())) == Counter(by_all_windows(pairs, 50))
+    assert spark.read.parquet(*rows.inputFiles()).count() < 25 + 40 * 10
