@@ -52,11 +52,14 @@ from fundloom.llm.frames import (
 from fundloom.llm.words import Words, run_hashes
 from fundloom.operators.joins import lookup_join
 
-# A piece of a document, whose first word is the document's word number ``start``.
-_PIECE = [*DOCUMENT, "start"]
+# What all copies of a stretch have in common.
+_STRETCH = ["anchor", "digest"]
 _SPANS = "array<struct<start: long, length: long>>"
 _FOUND = "array<struct<offset: long, length: long, first_doc_id: long>>"
 
+# Aggregates that give the least and the greatest id of the documents behind a group of rows.
+_Holders = tuple[Column, Column]
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -126,23 +129,72 @@ def _matched_stretches(
     """
     window = repeats.window_words
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        *document_key(), F.lit(0).cast("long").alias("start"), F.col("text").cast("binary")
+        *document_key(), F.col("text").cast("binary")
     )
     with scratch_tables(docs.sparkSession) as keep:
-        stretches = _shared_stretches(texts, window, (window + 1) // 2, keep)
+        holders = F.min("doc_id"), F.max("doc_id")
+        stretches = _shared_stretches(texts, holders, window, (window + 1) // 2, keep)
         crowded = keep(_crowded_anchors(stretches, repeats.anchor_bytes))
-        if not crowded.isEmpty():
-            crowd = lookup_join(stretches, crowded, ["anchor"], "left_semi").select(*_PIECE, "text")
-            finer = _shared_stretches(keep(crowd), window, window, keep)
-            stretches = keep(lookup_join(stretches, crowded, ["anchor"], "left_anti"))
-            stretches = stretches.unionByName(finer)
-        matches = _shards(stretches).mapInArrow(
-            partial(_match_shards, repeats=repeats),
-            f"anchor long, digest long, first long, length long, found {_FOUND}",
-        )
-        key = ["anchor", "digest"]
-        copies = stretches.select(*_PIECE, *key)
-        return settle(lookup_join(copies, condense(matches), key, "inner").drop(*key))
+        if crowded.isEmpty():
+            matches = _matches(_distinct(stretches, holders), repeats)
+        else:
+            others, crowd = (
+                _distinct(lookup_join(stretches, crowded, ["anchor"], how), holders)
+                for how in ("left_anti", "left_semi")
+            )
+            matches = _matches_by_window(keep(crowd), repeats, keep)
+            matches = matches.unionByName(_matches(others, repeats))
+        copies = stretches.select(*DOCUMENT, "start", *_STRETCH)
+        return settle(lookup_join(copies, condense(matches), _STRETCH, "inner").drop(*_STRETCH))
+
+
+def _matches(distinct: DataFrame, repeats: Repeats) -> DataFrame:
+    """What the automata find in distinct stretches; those of one anchor meet in one shard."""
+    shards = distinct.groupBy("anchor").agg(F.collect_list(F.struct("*")).alias("own"))
+    return shards.select("own").mapInArrow(
+        partial(_match_shards, repeats=repeats),
+        f"anchor long, digest long, first long, length long, found {_FOUND}",
+    )
+
+
+def _matches_by_window(distinct: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:
+    """The rows of ``_matches`` for anchors that have too many stretches for one shard.
+
+    Each stretch falls into parts that are anchored on a whole window. What is found in them is put
+    together again, so the copies of a stretch never see its parts.
+    """
+    window, holders = repeats.window_words, (F.min("first"), F.max("last"))
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(" ")).cast("long") + 1
+    whole = {"whole_anchor": "anchor", "whole_digest": "digest", "words": "length"}
+    pieces = distinct.withColumnsRenamed({name: f"whole_{name}" for name in _STRETCH})
+    parts = _shared_stretches(pieces.withColumn("words", words), holders, window, window, keep)
+    matches = _matches(_distinct(parts, holders), repeats).select(*_STRETCH, "found")
+
+    def in_whole(each: Column) -> Column:
+        return each.withField("offset", F.col("start") + each["offset"])
+
+    return (
+        lookup_join(parts.drop("text"), matches, _STRETCH, "inner")
+        .groupBy(*whole, "first")
+        .agg(F.sort_array(F.flatten(F.collect_list(F.transform("found", in_whole)))).alias("found"))
+        .withColumn("found", _merged(F.col("found"), window))
+        .withColumnsRenamed(whole)
+    )
+
+
+def _merged(found: Column, window: int) -> Column:
+    """Like ``_chained``, for the sorted list of one stretch's occurrences."""
+
+    def apart(one: Column, other: Column) -> Column:
+        follows = other["offset"] == one["offset"] + one["length"] - window + 1
+        return ~(follows & one["first_doc_id"].eqNullSafe(other["first_doc_id"]))
+
+    def span(begin: Column, end: Column) -> Column:
+        return begin.withField("length", end["offset"] + end["length"] - begin["offset"])
+
+    begins = F.filter(found, lambda each, place: apart(F.get(found, place - 1), each))
+    ends = F.filter(found, lambda each, place: apart(each, F.get(found, place + 1)))
+    return F.zip_with(begins, ends, span)
 
 
 def _taken_by_earlier(matches: DataFrame) -> DataFrame:
@@ -157,24 +209,31 @@ def _taken_by_earlier(matches: DataFrame) -> DataFrame:
     return matches.withColumn("taken", taken).drop("found")
 
 
-def _shared_stretches(pieces: DataFrame, window: int, anchor_words: int, keep: Keep) -> DataFrame:
-    """The stretches whose anchor is in two documents, with their words joined by one blank."""
+def _shared_stretches(
+    pieces: DataFrame, holders: _Holders, window: int, anchor_words: int, keep: Keep
+) -> DataFrame:
+    """The stretches whose anchor is in two documents, with their words joined by one blank.
+
+    A piece is a ``text``, identified by its other columns. A stretch keeps those, and has its
+    ``start`` in the piece.
+    """
+    own = pieces.drop("text")
+    key, types = own.columns, ", ".join(map(" ".join, own.dtypes))
     marks = keep(
         pieces.mapInArrow(
             partial(_mark_stretches, window=window, anchor_words=anchor_words),
-            "doc_id long, variant int, start long, anchor long, offset long, length long",
+            f"{types}, anchor long, offset long, length long",
         )
     )
-    shared = marks.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
+    first, last = holders
+    shared = marks.groupBy("anchor").agg((first < last).alias("shared"))
     wanted = (
         lookup_join(marks, shared.where("shared"), ["anchor"], "left_semi")
-        .groupBy(*_PIECE)
+        .groupBy(*key)
         .agg(F.collect_set(F.struct("anchor", "offset", "length")).alias("marks"))
     )
-    marked = pieces.join(wanted, _PIECE).dropDuplicates(_PIECE)
-    stretches = marked.mapInArrow(
-        _copy_stretches, "doc_id long, variant int, start long, anchor long, text binary"
-    )
+    marked = pieces.join(wanted, key).dropDuplicates(key)
+    stretches = marked.mapInArrow(_copy_stretches, f"{types}, start long, anchor long, text binary")
     return keep(stretches.withColumns({"digest": F.xxhash64("text"), "bytes": F.length("text")}))
 
 
@@ -184,15 +243,10 @@ def _crowded_anchors(stretches: DataFrame, limit: int) -> DataFrame:
     return loads.where(F.col("load") > limit).select("anchor")
 
 
-def _shards(stretches: DataFrame) -> DataFrame:
-    """Per anchor, its distinct stretches, each with the least and the greatest id that has it."""
-    return (
-        stretches.groupBy("anchor", "digest", "text")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .groupBy("anchor")
-        .agg(F.collect_list(F.struct("anchor", "digest", "text", "first", "last")).alias("own"))
-        .select("own")
-    )
+def _distinct(stretches: DataFrame, holders: _Holders) -> DataFrame:
+    """Each stretch once, with the ``first`` and the ``last`` id that has it."""
+    first, last = holders
+    return stretches.groupBy(*_STRETCH, "text").agg(first.alias("first"), last.alias("last"))
 
 
 def _mark_stretches(
@@ -208,7 +262,7 @@ def _mark_stretches(
         begins = np.flatnonzero((np.arange(len(rows)) - equal[owners(equal)]) % window == 0)
         rows = rows[begins]
         yield (
-            chunk.select(_PIECE)
+            chunk.drop_columns("text")
             .take(rows)
             .append_column("anchor", pa.array(anchors[begins].view(np.int64)))
             .append_column("offset", pa.array(firsts[begins] - words.bounds[rows]))
@@ -224,9 +278,9 @@ def _copy_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         places = zip(rows.to_pylist(), begins.to_pylist(), ends.to_pylist())
         texts = [b" ".join(words[row][begin:end]) for row, begin, end in places]
         yield (
-            chunk.select(DOCUMENT)
+            chunk.drop_columns(["text", "marks"])
             .take(rows)
-            .append_column("start", pc.add(chunk["start"].take(rows), begins))
+            .append_column("start", begins)
             .append_column("anchor", marks.field("anchor"))
             .append_column("text", pa.array(texts, pa.binary()))
         )

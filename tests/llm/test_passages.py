@@ -98,3 +98,17 @@ def test_a_copy_costs_a_row_per_stretch_however_many_documents_had_its_windows(s
     rows = remove_repeated_passages(documents(spark, pairs))
     assert Counter(map(outcome, rows.collect())) == Counter(by_all_windows(pairs, 50))
     assert spark.read.parquet(*rows.inputFiles()).count() < 25 + 40 * 10
+
+
+def test_copies_under_a_crowded_anchor_cost_no_row_per_window(spark):
+    pairs = [(doc_id, f"a{doc_id} " + "to fro " * 500 + f"z{doc_id}") for doc_id in range(30)]
+    rows = remove_repeated_passages(documents(spark, pairs), Repeats(anchor_bytes=1500))
+    assert Counter(map(outcome, rows.collect())) == Counter(by_all_windows(pairs, 50))
+    assert spark.read.parquet(*rows.inputFiles()).count() <= 30 * 22
+
+
+def test_crowded_anchors_do_not_change_the_occurrences(spark, corpus):
+    periodic = [(900 + n, f"a{n} " + "ha " * 170 + "to fro " * (60 + n)) for n in range(4)]
+    docs = documents(spark, [*corpus, *periodic])
+    crowded = passage_occurrences(docs, Repeats(anchor_bytes=0))
+    assert Counter(crowded.collect()) == Counter(passage_occurrences(docs).collect())
