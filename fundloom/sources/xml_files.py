@@ -2,7 +2,8 @@
 
 Spark's XML source gives each file to one task and loses everything after a malformed event. Read
 as text with the event's end tag as the line separator, a file splits over many tasks, no task
-holds more than one event at a time, and a malformed event spoils only itself.
+holds more than one event at a time, and a malformed event spoils only itself. A file in block gzip,
+named ``*.bgz``, splits as well; its tasks hold a batch of events at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundloom import block_gzip
 from fundloom.functions.markup import closes_document, from_start_tag, opens_document
 from fundloom.model.events import DOCUMENT_TAG, EVENT_TAG
 from fundloom.operators.joins import broadcast_if_small
@@ -71,13 +73,26 @@ def scan_xml_files(
     )
 
 
+def _texts_between_end_tags(
+    spark: SparkSession, path: str | Sequence[str], file_filter: Column | None
+) -> DataFrame:
+    """The pieces of all files. Those in block gzip have no ``file_size``."""
+    wanted = F.lit(True) if file_filter is None else file_filter
+    pieces = scan_pieces(spark, path, _END_TAG).where(wanted)
+    if not any(block_gzip.SUFFIX in name for name in pieces.inputFiles()):
+        return pieces
+    block_start = block_gzip.BLOCK_START.decode(block_gzip.ENCODING)
+    blocks = scan_pieces(spark, path, block_start, encoding=block_gzip.ENCODING).where(wanted)
+    in_blocks = F.col("file_name").endswith(block_gzip.SUFFIX)
+    unpacked = block_gzip.cut_blocks(blocks.where(in_blocks), _END_TAG)
+    return unpacked.unionByName(pieces.where(~in_blocks), allowMissingColumns=True)
+
+
 def _cut_at_end_tags(
     spark: SparkSession, path: str | Sequence[str], file_filter: Column | None
 ) -> DataFrame:
     """The texts between end tags, with ids that are consecutive within a split."""
-    pieces, value = scan_pieces(spark, path, _END_TAG), F.col("value")
-    if file_filter is not None:
-        pieces = pieces.where(file_filter)
+    pieces, value = _texts_between_end_tags(spark, path, file_filter), F.col("value")
     payload = F.concat(from_start_tag(value, EVENT_TAG), F.lit(_END_TAG))
     piece = F.struct(
         *SPLIT,
@@ -110,9 +125,10 @@ def _describe_splits(pieces: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Counted with an end tag each, the pieces overrun the file only if its last piece has none.
+    # The last piece of a file in block gzip never has one.
     bytes_so_far = F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0)) + F.col("split_bytes")
     is_last = F.col("split_start") == F.max("split_start").over(Window.partitionBy("file_path"))
-    cut_off = is_last & (bytes_so_far > F.col("file_size"))
+    cut_off = is_last & (F.col("file_size").isNull() | (bytes_so_far > F.col("file_size")))
     return splits.select(
         *SPLIT,
         "file_name",
