@@ -7,7 +7,7 @@ The model is a folder:
   of its own in the n-grams, however many there are. The others share the id ``RARE``, from which
   the model learns where new words come, and divide its probability by their exact counts.
 - ``vocabulary``: the most frequent tokens, whose ids tasks look up themselves. The other tokens,
-  the tail, get theirs by a join with ``counts``.
+  the tail, get theirs by a join with ``counts``, for which only the trigrams around them wait.
 - ``shard-N``: Elias-Fano tries, split by the word before the predicted one. A word too frequent for
   one shard is split by the predicted word, so a bigram lies with all trigrams that end in it. The
   totals of its contexts are added up over all parts, and each context has one part as its home,
@@ -38,6 +38,7 @@ from fundloom.llm.arrays import (
     owners,
     portions,
     ranges,
+    sliding_minimum,
     sums,
     text_chunks,
 )
@@ -64,7 +65,6 @@ _MIN_WORD_COUNT = 2
 _TOKENS_PER_LOT = 1 << 14
 _CHUNK_BYTES, _CHUNK_TOKENS = 4 << 20, 1 << 19
 _TEXTS_PER_SUM = 500_000
-_IDS = ("ids", "tail_places", "tail_ids")
 # Parcels of trigrams with their counts, or of contexts with their tallies.
 _COUNTED = f"{PARCELS}, of_contexts boolean"
 
@@ -101,8 +101,10 @@ def train_language_model(docs: DataFrame, folder: str, smoothing: Smoothing = Sm
         counts = keep(counted.groupBy("token").agg(F.sum("count").alias("count")))
         _write_vocabulary(counts, folder, smoothing)
         with scratch_tables(spark) as briefly:
-            encoded = _encoded(texts, folder, briefly).select(*_IDS)
-            trigrams = encoded.mapInArrow(partial(_count_trigrams, folder=folder), PARCELS)
+            encoded = _encoded(texts, folder, briefly)
+            with_ids = spark.read.parquet(f"{folder}/counts").where(F.col("id").isNotNull())
+            ids = _id_lists(encoded, _looked_up(encoded, with_ids, folder))
+            trigrams = ids.mapInArrow(partial(_count_trigrams, folder=folder), PARCELS)
             by_shard = keep(_shard_counts(trigrams, folder, smoothing))
         shared = _shared_contexts(by_shard.where("of_contexts"), folder)
         _write_shards(by_shard.where("not of_contexts").union(shared), folder, smoothing)
@@ -119,7 +121,9 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     spark, vocabulary = docs.sparkSession, Vocabulary(folder)
     with scratch_tables(spark) as keep:
         encoded = _encoded(docs, folder, keep)
-        scores = settle(encoded.drop(*_IDS).join(_ngram_scores(encoded, folder), "text_no"))
+        looked_up = keep(_looked_up(encoded, spark.read.parquet(f"{folder}/counts"), folder))
+        ngram_scores = _ngram_scores(encoded, looked_up, folder)
+        scores = settle(looked_up.drop("excerpt", "tail").join(ngram_scores, "text_no"))
     score = F.col("ngram_score") + F.col("rare_score")
     return unboxed(
         scores,
@@ -156,6 +160,7 @@ class Vocabulary:
         self.probabilities = _ByCount(self._arrays, self._arrays["probabilities"])
         self.train_tokens, self.shards, self._shard_tokens = self._arrays["sizes"].tolist()
         self.added_count, self.rare_count = self._arrays["smoothing"].tolist()
+        self.first_tail_id = FIRST_WORD + len(self._arrays["tokens"])
 
     @cached_property
     def _positions(self) -> pd.Index:
@@ -241,40 +246,56 @@ def _with_ids(counts: DataFrame, seen: np.ndarray, words: np.ndarray) -> DataFra
 
 
 def _encoded(docs: DataFrame, folder: str, keep: Keep) -> DataFrame:
-    """Per text, its number, its ids for ``_id_chunks`` and the parts of its base score.
+    """Per text, its number and all that the vocabulary file tells about it.
 
-    ``class_score`` takes every token outside the vocabulary file for ``RARE``. Their shares of
-    that class are in ``tail_score`` if they have an id of their own, and else in ``rare_score``.
+    ``ids`` and ``class_score`` take every token outside the file for ``RARE``. ``others`` lists
+    those tokens, and ``excerpt`` has the ids that lie within two places of one.
     """
-    spark, vocabulary, rows = docs.sparkSession, Vocabulary(folder), boxed_without(docs, "text")
+    rows = boxed_without(docs, "text")
     added = (
-        "ids array<int>, others array<struct<place: int, token: long>>, "
-        "n_tokens long, class_score double"
+        "ids array<int>, excerpt array<int>, others array<long>, n_tokens long, class_score double"
     )
     schema = StructType([rows.schema["row"], *StructType.fromDDL(added)])
+    encoded = rows.mapInArrow(partial(_encode, folder=folder), schema)
+    return keep(encoded.withColumn("text_no", F.monotonically_increasing_id()))
+
+
+def _looked_up(encoded: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
+    """The encoded texts without their ``ids``, and with what ``counts`` says of their ``others``.
+
+    ``tail`` has the ids of those tokens by their place in ``others``. Their shares of the class
+    ``RARE`` are in ``tail_score`` if they have an id of their own, and else in ``rare_score``.
+    """
+    vocabulary = Vocabulary(folder)
     smoothed = F.coalesce("count", F.lit(0)) + vocabulary.added_count
     share, has_id = F.log10(smoothed / vocabulary.rare_count), F.col("id").isNotNull()
-    with scratch_tables(spark) as briefly:
-        encoded = rows.mapInArrow(partial(_encode, folder=folder), schema)
-        encoded = briefly(encoded.withColumn("text_no", F.monotonically_increasing_id()))
-        others = encoded.select("text_no", F.inline("others"))
-        found = (
-            lookup_join(others, spark.read.parquet(f"{folder}/counts"), ["token"])
-            .groupBy("text_no")
-            .agg(
-                F.count_if(F.col("count").isNull()).alias("n_unknown"),
-                F.sum(F.when(has_id, share)).alias("tail_score"),
-                F.sum(F.when(~has_id, share)).alias("rare_score"),
-                F.collect_list(F.when(has_id, F.struct("place", "id"))).alias("tail"),
-            )
-        )
-        return keep(
-            encoded.join(found, "text_no", "left")
-            .fillna({"n_unknown": 0, "tail_score": 0.0, "rare_score": 0.0})
-            .withColumn("tail_places", F.coalesce("tail.place", F.array()))
-            .withColumn("tail_ids", F.coalesce("tail.id", F.array()))
-            .drop("others", "tail")
+    outside = counts.where(~has_id | (F.col("id") >= vocabulary.first_tail_id))
+    others = encoded.select("text_no", F.posexplode("others").alias("place", "token"))
+    found = (
+        lookup_join(others, outside, ["token"])
+        .groupBy("text_no")
+        .agg(
+            F.count_if(F.col("count").isNull()).alias("n_unknown"),
+            F.sum(F.when(has_id, share)).alias("tail_score"),
+            F.sum(F.when(~has_id, share)).alias("rare_score"),
+            F.collect_list(F.when(has_id, F.struct("place", "id"))).alias("tail"),
         )
+    )
+    return (
+        encoded.drop("ids", "others")
+        .join(found, "text_no", "left")
+        .fillna({"n_unknown": 0, "tail_score": 0.0, "rare_score": 0.0})
+    )
+
+
+def _id_lists(encoded: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """The rows for ``_trigram_chunks``: the whole texts, where they lie, and their excerpts."""
+    excerpts = looked_up.where(F.col("tail").isNotNull())
+    return (
+        encoded.select("text_no", "ids", F.lit(False), F.array(), F.array())
+        .union(excerpts.select("text_no", "excerpt", F.lit(True), "tail.place", "tail.id"))
+        .toDF("text_no", "ids", "is_excerpt", "tail_places", "tail_ids")
+    )
 
 
 def _shard_counts(trigrams: DataFrame, folder: str, smoothing: Smoothing) -> DataFrame:
@@ -350,7 +371,7 @@ def _marked(parcels: pa.RecordBatch, of_contexts: bool) -> pa.RecordBatch:
     return parcels.append_column("of_contexts", pa.repeat(of_contexts, len(parcels)))
 
 
-def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
+def _ngram_scores(encoded: DataFrame, looked_up: DataFrame, folder: str) -> DataFrame:
     """Per text, the log10 probability of its word ids.
 
     A shard that is not the home of a trigram's context leaves the backoff weight out of its answer.
@@ -361,9 +382,7 @@ def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(folder)
-        for batch, ids, bounds in _id_chunks(batches):
-            previous, older, words = _trigrams(ids, bounds)
-            askers = batch["text_no"].to_numpy()[owners(bounds)]
+        for askers, previous, older, words in _trigram_chunks(batches):
             shards, homes = (vocabulary.shards_of(previous, each) for each in (words, older))
             yield wrap(shards, previous, older, words, askers)
             away = np.flatnonzero(homes != shards)
@@ -387,7 +406,7 @@ def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
         yield pa.record_batch({"text_no": askers, "ngram_score": scores * LOG_UNIT})
 
     return (
-        encoded.select("text_no", *_IDS)
+        _id_lists(encoded, looked_up)
         .mapInArrow(ask, PARCELS)
         .hint("rebalance", "address")
         .sortWithinPartitions("address")
@@ -397,18 +416,26 @@ def _ngram_scores(encoded: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _id_chunks(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Portions of encoded texts, with their ids, the tail's put in place, and bounds per text."""
+def _trigram_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Portions of the trigrams in ``_id_lists``: their texts' numbers, then their three ids.
+
+    Those with a token outside the vocabulary file come from the excerpt, where the tail's ids are
+    put in place. All others come from the whole text.
+    """
     for batch in batches:
         for own in portions(batch["ids"].value_lengths().to_numpy(), _CHUNK_TOKENS):
             chunk = batch[own]
             ids, bounds = from_lists(chunk["ids"])
+            lengths, is_excerpt = np.diff(bounds), np.asarray(chunk["is_excerpt"])
+            waited = np.any([each == RARE for each in _trigrams(ids, bounds)], axis=0)
+            wanted = waited == np.repeat(is_excerpt, lengths)
+
+            ids, outside = ids.astype(np.int64), np.flatnonzero(ids == RARE)
             places, tail_bounds = from_lists(chunk["tail_places"])
-            ids = ids.astype(np.int64)
-            ids[bounds[owners(tail_bounds)] + places] = from_lists(chunk["tail_ids"])[0]
-            yield chunk, ids, bounds
+            firsts = np.searchsorted(outside, bounds)[owners(tail_bounds)]
+            ids[outside[firsts + places]] = from_lists(chunk["tail_ids"])[0]
+            texts = np.repeat(chunk["text_no"].to_numpy(), lengths)[wanted]
+            yield [texts, *(each[wanted] for each in _trigrams(ids, bounds))]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -434,8 +461,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(folder)
-    for _, ids, bounds in _id_chunks(batches):
-        previous, older, words, counts = add_up(*_trigrams(ids, bounds), np.ones_like(ids))
+    for texts, *trigrams in _trigram_chunks(batches):
+        previous, older, words, counts = add_up(*trigrams, np.ones_like(texts))
         yield wrap(vocabulary.shards_of(previous, words), previous, older, words, counts)
 
 
@@ -445,14 +472,13 @@ def _encode(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
         tokens, bounds = _tokens(chunk["text"])
         ids = vocabulary.ids(tokens)
         outside = np.flatnonzero(ids == RARE)
-        other_bounds = np.searchsorted(outside, bounds)
-        places = (outside - bounds[owners(other_bounds)]).astype(np.int32)
-        others = pa.StructArray.from_arrays([places, tokens[outside]], ["place", "token"])
+        near = np.flatnonzero(~sliding_minimum(np.pad(ids != RARE, 2, constant_values=True), 5))
         yield pa.record_batch(
             {
                 "row": chunk["row"],
                 "ids": as_lists(ids.astype(np.int32), bounds),
-                "others": as_lists(others, other_bounds),
+                "excerpt": as_lists(ids[near].astype(np.int32), np.searchsorted(near, bounds)),
+                "others": as_lists(tokens[outside], np.searchsorted(outside, bounds)),
                 "n_tokens": np.diff(bounds),
                 "class_score": sums(np.log10(vocabulary.probabilities[ids]), bounds),
             }

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
+from itertools import product
 from math import log10
 
 import numpy as np
@@ -21,6 +23,7 @@ from fundloom.llm.ngram_trie import (
     trigram_keys,
 )
 from tests.llm.corpus import ascii_lower, documents, odd_texts, with_clashes, words_of
+from tests.support.compare import assert_rows, rows_of
 
 
 @pytest.mark.parametrize(("count", "universe"), [(1, 1), (1, 10**9), (900, 50), (3000, 10**12)])
@@ -168,6 +171,31 @@ def test_words_beyond_the_vocabulary_file_keep_their_own_ngrams(spark, tmp_path)
     assert worst_error_per_token(spark, f"{tmp_path}/model", training, scored, smoothing) < 0.01
 
 
+def test_words_outside_the_vocabulary_file_score_the_same_wherever_they_stand(spark, tmp_path):
+    every_order = [" ".join(words) for n in range(1, 7) for words in product("abc", repeat=n)]
+    training = [*enumerate(every_order), (-1, "a " * 3000), *odd_texts()]
+    scored = [*training, *enumerate(text.replace("c", "new") for text in every_order)]
+
+    def scores(vocabulary_size):
+        folder = f"{tmp_path}/{vocabulary_size}"
+        smoothing = Smoothing(vocabulary_size=vocabulary_size, shard_tokens=4000)
+        train_language_model(documents(spark, training), folder, smoothing)
+        return score_texts(documents(spark, scored).selectExpr("*", "hash(text) AS copy"), folder)
+
+    assert_rows(scores(vocabulary_size=1), rows_of(scores(vocabulary_size=10_000)))
+
+
+def test_whole_texts_are_never_shuffled(spark, settings, written, tmp_path, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.createDataFrame(list(enumerate(chain_texts(0, 20))), "doc_id long, text string")
+    train_language_model(docs, f"{tmp_path}/model", Smoothing(vocabulary_size=55))
+    score_texts(docs, f"{tmp_path}/model")
+    for frame, _ in written:
+        frame.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(text|ids)#", " ".join(shuffled))
+
+
 def test_over_a_million_repeated_words_each_predict_the_next(spark, tmp_path):
     words = "transform(sequence(1, 1000), n -> concat('w', id % 1100 * 1000 + n))"
     docs = spark.range(2200).selectExpr("id", f"array_join({words}, ' ') as text")
