@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.model.extract import EXTRACT, Layout
@@ -14,13 +14,18 @@ from fundloom.sinks.delimited import read_extract, write_extract_folders
 from fundloom.sinks.records import extract_records
 from fundloom.sinks.tables import VersionedTable
 from fundloom.storage import Storage
-from fundloom.workspace import staged
+from fundloom.workspace import small_table
 
 IN_PROGRESS, COMPLETE, FAILED = "I", "C", "F"
 
 _AUDIT_SCHEMA = "batch_date date, events_read bigint, status string, attempt int"
 
 
+def count_by_date(archive: DataFrame) -> DataFrame:
+    """One row per ``batch_date``, with its number of events as ``events_read``."""
+    return archive.groupBy("batch_date").agg(F.count("*").alias("events_read"))
+
+
 class ExtractPublisher:
     """Keeps ``published/batch_date=...`` folders and an ``audit`` table below one folder.
 
@@ -56,38 +61,35 @@ class ExtractPublisher:
         codes: DataFrame,
         dates_per_job: int = 100,
         stop_before: Callable[[date], bool] = lambda _day: False,
+        counts: DataFrame | None = None,
     ) -> None:
         """Publish the dates that are not complete yet, earliest first.
 
         ``dates_per_job`` bounds the work that a crash can lose. ``stop_before`` is asked before
-        each date is published, for instance whether the batch window has closed.
+        each date is published, for instance whether the batch window has closed. Whoever has
+        stored the archive's ``count_by_date`` can give it as ``counts``, which saves a scan.
         """
-        status = self.status()
-        number = (status.agg(F.max("attempt")).first()[0] or 0) + 1
-        open_dates = (
-            archive.groupBy("batch_date")
-            .agg(F.count("*").alias("events_read"))
-            .join(status.where(F.col("status") == COMPLETE), "batch_date", "left_anti")
-            .withColumn("attempt", F.lit(number))
-        )
-        with staged(open_dates) as entries:
-            # One value per calendar day.
-            days = sorted(day for (day,) in entries.select("batch_date").collect())
-            for start in range(0, len(days), dates_per_job):
-                wave = days[start : start + dates_per_job]
-                if not self._publish_wave(archive, codes, entries, wave, stop_before):
-                    return
+        counts = count_by_date(archive) if counts is None else counts
+        # Both tables have one row per calendar day.
+        started, dates = self.status().collect(), sorted(counts.collect())
+        number = max((entry.attempt for entry in started), default=0) + 1
+        complete = {entry.batch_date for entry in started if entry.status == COMPLETE}
+        open_dates = [each for each in dates if each.batch_date not in complete]
+        for start in range(0, len(open_dates), dates_per_job):
+            wave = open_dates[start : start + dates_per_job]
+            if not self._publish_wave(archive, codes, wave, number, stop_before):
+                return
 
     def _publish_wave(
         self,
         archive: DataFrame,
         codes: DataFrame,
-        entries: DataFrame,
-        days: list[date],
+        wave: Sequence[Row],
+        attempt: int,
         stop_before: Callable[[date], bool],
     ) -> bool:
-        self._record(entries, days, IN_PROGRESS)
-        done = 0
+        self._record(wave, IN_PROGRESS, attempt)
+        days, done = [each.batch_date for each in wave], 0
         try:
             with self._storage.temporary_folder(self._folder, "_draft") as draft:
                 drafted = self._write_drafts(archive, codes, days, f"{draft}/rows")
@@ -98,10 +100,10 @@ class ExtractPublisher:
                         self._storage.publish(f"{draft}/rows/{name}", target)
                     done += 1
         except Exception:
-            self._record(entries, days[done:], FAILED)
+            self._record(wave[done:], FAILED, attempt)
             raise
         finally:
-            self._record(entries, days[:done], COMPLETE)
+            self._record(wave[:done], COMPLETE, attempt)
         return done == len(days)
 
     def _write_drafts(
@@ -116,10 +118,9 @@ class ExtractPublisher:
         write_extract_folders(by_date, folder, "batch_date", ["event_id", "fund_pos"])
         return set(self._storage.names_in(folder))
 
-    def _record(self, entries: DataFrame, days: Sequence[date], status: str) -> None:
-        if days:
-            affected = entries.where(F.col("batch_date").between(days[0], days[-1]))
-            self._audit.append(affected.withColumn("status", F.lit(status)))
+    def _record(self, dates: Sequence[Row], status: str, attempt: int) -> None:
+        if entries := [(each.batch_date, each.events_read, status, attempt) for each in dates]:
+            self._audit.append(small_table(self._spark, entries, _AUDIT_SCHEMA).coalesce(1))
 
 
 def _folder_name(day: date) -> str:
