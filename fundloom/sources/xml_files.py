XML file scan: read and unpack block gzip files once

Symptom: large_extract_file_scan read 1,539,378 rows for 300,000 events, and every compressed XML file twice.
Evidence: One stage unpacked all 148 MB of files only to find 260 loose ends of splits, and the next unpacked them again for the records. A third read all 298,012 stored pieces back just to count them per split.
Fix: One pass gives both the records and the loose ends, stored apart. The records that cross splits and each split's count now come from those few rows. Plain XML files are read as before.
Effect: at 1 GB of input CPU 1111 -> 1196 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.98 GB, longest task 38 -> 48 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 5821 -> 4805 s, shuffle 14.83 -> 14.83 GB, spill 0.00 -> 0.00 GB, read 26.79 -> 17.82 GB, longest task 55 -> 45 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 1208 -> 1007 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.98 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -18,10 +18,14 @@ from fundloom import block_gzip
 from fundloom.functions.markup import closes_document, from_start_tag, opens_document
 from fundloom.model.events import DOCUMENT_TAG, EVENT_TAG
 from fundloom.operators.joins import broadcast_if_small
+from fundloom.session import settings_changed
 from fundloom.sources.text_files import SPLIT, scan_pieces
-from fundloom.workspace import stage
+from fundloom.storage import WITHOUT_CHECKSUM_FILES
+from fundloom.workspace import scratch_path, stage
 
 _END_TAG = f"</{EVENT_TAG}>"
+# A task that may keep more files open than it needs does not sort its rows by their partition.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @dataclass(frozen=True)
@@ -50,9 +54,14 @@ def scan_xml_files(
     row, with its other columns. The end of a file shows only afterwards, too: a record that is
     ``cut_off`` was given to ``read`` with an end tag, which a ``payload`` that is kept loses again.
     """
-    found = read(_cut_at_end_tags(spark, path, file_filter))
-    pieces = stage(found.select("*", "piece.*").drop("piece"))
-    splits = stage(_describe_splits(pieces))
+    texts = _texts_between_end_tags(spark, path, file_filter)
+    found = read(_as_pieces(texts))
+    if "loose_end" in texts.columns:
+        pieces = _stage_with_seams(found, read)
+        outline = pieces.where(~F.col("inner_record"))
+    else:
+        pieces = outline = stage(_flat(found))
+    splits = stage(_describe_splits(outline))
 
     piece = F.col("piece_id")
     skipped = F.size(F.filter("recordless_pieces", lambda other: other < piece))
@@ -88,34 +97,60 @@ def _texts_between_end_tags(
     return unpacked.unionByName(pieces.where(~in_blocks), allowMissingColumns=True)
 
 
-def _cut_at_end_tags(
-    spark: SparkSession, path: str | Sequence[str], file_filter: Column | None
-) -> DataFrame:
-    """The texts between end tags, with ids that are consecutive within a split."""
-    pieces, value = _texts_between_end_tags(spark, path, file_filter), F.col("value")
+def _as_pieces(texts: DataFrame) -> DataFrame:
+    """Each text's ``payload``, and a ``piece`` whose id is consecutive within its split."""
+    value = F.col("value")
     payload = F.concat(from_start_tag(value, EVENT_TAG), F.lit(_END_TAG))
     piece = F.struct(
-        *SPLIT,
-        "file_name",
-        "file_size",
+        *texts.drop("file_modification_time", "value").columns,
         "piece_id",
         (F.octet_length(value) + len(_END_TAG)).alias("piece_bytes"),
         F.col("payload").isNotNull().alias("has_record"),
         opens_document(value, DOCUMENT_TAG).alias("opens"),
         closes_document(value, DOCUMENT_TAG).alias("closes"),
     )
-    numbered = pieces.withColumns({"piece_id": F.monotonically_increasing_id(), "payload": payload})
+    numbered = texts.withColumns({"piece_id": F.monotonically_increasing_id(), "payload": payload})
     return numbered.select(piece.alias("piece"), "payload")
 
 
+def _flat(found: DataFrame) -> DataFrame:
+    return found.select("*", "piece.*").drop("piece")
+
+
+def _stage_with_seams(found: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write the pieces to a scratch table, then add those that their loose ends make up.
+
+    Nearly every piece is an ``inner_record``, between the loose ends of a split in block gzip.
+    These have a partition of their own, so that the few others can be read without them.
+    """
+    spark = found.sparkSession
+    table = scratch_path(spark)
+
+    def add(rows: DataFrame, inner_record: Column) -> DataFrame:
+        rows = _flat(rows).withColumn("inner_record", inner_record)
+        with settings_changed(spark, _WITHOUT_SORTING):
+            writer = rows.write.options(**WITHOUT_CHECKSUM_FILES).partitionBy("inner_record")
+            writer.parquet(table, mode="append")
+        return spark.read.schema(rows.schema).parquet(table)
+
+    pieces = add(found, F.col("has_record") & F.col("file_size").isNull())
+    seams = block_gzip.join_ends(pieces.where(~F.col("inner_record")), _END_TAG)
+    seams = seams.withColumn("file_size", F.lit(None).cast("long"))
+    return add(read(_as_pieces(seams)), F.lit(False))
+
+
 def _describe_splits(pieces: DataFrame) -> DataFrame:
-    """One row per split, with what is needed to number its records and to judge its file."""
+    """One row per split, with what is needed to number its records and to judge its file.
+
+    Inner records need not be among the pieces, since the ids around them tell their number.
+    """
+    all_pieces = F.max("piece_id") - F.min("piece_id") + 1
     splits = pieces.groupBy(*SPLIT, "file_name", "file_size").agg(
         F.min("piece_id").alias("first_piece"),
         F.max("piece_id").alias("last_piece"),
         F.min_by("opens", "piece_id").alias("opens"),
         F.max_by("closes", "piece_id").alias("closes"),
-        F.count_if("has_record").alias("records"),
+        (all_pieces - F.count_if(~F.col("has_record"))).alias("records"),
         F.sum("piece_bytes").alias("split_bytes"),
         F.collect_list(F.when(~F.col("has_record"), F.col("piece_id"))).alias("recordless_pieces"),
     )
@@ -127,7 +162,9 @@ def _describe_splits(pieces: DataFrame) -> DataFrame:
     # Counted with an end tag each, the pieces overrun the file only if its last piece has none.
     # The last piece of a file in block gzip never has one.
     bytes_so_far = F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0)) + F.col("split_bytes")
-    is_last = F.col("split_start") == F.max("split_start").over(Window.partitionBy("file_path"))
+    # A loose end does not make its split the last one: its bytes count in a seam.
+    own_start = F.when(F.col("split_bytes").isNotNull(), F.col("split_start"))
+    is_last = F.col("split_start") == F.max(own_start).over(Window.partitionBy("file_path"))
     cut_off = is_last & (F.col("file_size").isNull() | (bytes_so_far > F.col("file_size")))
     return splits.select(
         *SPLIT,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import re
 import struct
 import zlib
 
@@ -62,6 +63,37 @@ def test_one_file_is_read_by_many_tasks(spark, settings, tmp_path):
     assert sum(loads) == 600 and max(loads) < 200
 
 
+def test_blocks_are_unpacked_once_and_records_are_not_read_to_be_counted(spark, written, tmp_path):
+    (tmp_path / "a.xml.bgz").write_bytes(in_blocks(document(*[event()] * 50), 65_280))
+    scan = scan_xml_files(spark, str(tmp_path), lambda records: records)
+    assert_rows(scan.records.select("record_no"), [(number,) for number in range(1, 51)])
+    first, *later = (plan for _, plan in written)
+    assert first.count("MapInArrow") == 1
+    for plan in later:
+        assert "FileScan text" not in plan
+        assert re.search(r"PartitionFilters: \[[^]]*NOT inner_record", plan)
+
+
+@pytest.mark.parametrize("split_bytes", [499, 2**27])
+def test_null_empty_and_repeated_lines_keep_the_numbering(spark, settings, tmp_path, split_bytes):
+    # The damaged document is made up for the test.
+    texts = [None, event(), event(), "", END_TAG, None, event(), END_TAG, event()[:-40]]
+    lines = spark.createDataFrame(list(enumerate(texts)), "place int, line string")
+    lines = lines.withColumn("file", F.lit("a.xml.bgz"))
+    write_named_files(lines, str(tmp_path), ["place"], "\n", compressed=True)
+    (tmp_path / "no bytes.xml.bgz").touch()
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    scan = scan_xml_files(spark, str(tmp_path), lambda records: records)
+    assert_rows(scan.records.select("record_no", "cut_off"), [(n, n == 4) for n in range(1, 5)])
+    assert_rows(scan.files, [("a.xml.bgz", False)])
+
+
+def test_a_filter_may_leave_no_file(spark, tmp_path):
+    (tmp_path / "a.xml.bgz").write_bytes(in_blocks(document(event()), 500))
+    scan = scan_xml_files(spark, str(tmp_path), lambda records: records, F.col("file_name") == "b")
+    assert scan.records.isEmpty() and scan.files.isEmpty()
+
+
 def test_a_damaged_block_is_an_error(spark, tmp_path):
     # The damage is made up for the test.
     (tmp_path / "a.xml.bgz").write_bytes(in_blocks(document(event()), 500)[:-40])
