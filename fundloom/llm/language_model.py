@@ -18,7 +18,7 @@ No task needs the whole model. Trigrams travel to their shard, and sums per text
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -65,8 +65,8 @@ _MIN_WORD_COUNT = 2
 _TOKENS_PER_LOT = 1 << 14
 _CHUNK_BYTES, _CHUNK_TOKENS = 4 << 20, 1 << 19
 _TEXTS_PER_SUM = 500_000
-# Parcels of trigrams with their counts, or of contexts with their tallies.
-_COUNTED = f"{PARCELS}, of_contexts boolean"
+# A parcel holds "trigrams" with counts, "contexts" with tallies, or a written shard's "size".
+_COUNTED = f"{PARCELS}, content string"
 
 
 @dataclass(frozen=True)
@@ -99,15 +99,15 @@ def train_language_model(docs: DataFrame, folder: str, smoothing: Smoothing = Sm
     with scratch_tables(spark) as keep:
         counted = texts.mapInArrow(_count_tokens, "token long, count long")
         counts = keep(counted.groupBy("token").agg(F.sum("count").alias("count")))
-        _write_vocabulary(counts, folder, smoothing)
+        sharing = _write_vocabulary(counts, folder, smoothing)
         with scratch_tables(spark) as briefly:
             encoded = _encoded(texts, folder, briefly)
             with_ids = spark.read.parquet(f"{folder}/counts").where(F.col("id").isNotNull())
             ids = _id_lists(encoded, _looked_up(encoded, with_ids, folder))
             trigrams = ids.mapInArrow(partial(_count_trigrams, folder=folder), PARCELS)
-            by_shard = keep(_shard_counts(trigrams, folder, smoothing))
-        shared = _shared_contexts(by_shard.where("of_contexts"), folder)
-        _write_shards(by_shard.where("not of_contexts").union(shared), folder, smoothing)
+            by_shard = keep(_shard_counts(trigrams, folder, smoothing, sharing))
+        shared = _shared_contexts(by_shard.where("content = 'contexts'"), folder)
+        _write_shards(by_shard.where("content != 'contexts'").union(shared), folder, smoothing)
 
 
 def score_texts(docs: DataFrame, folder: str) -> DataFrame:
@@ -185,10 +185,11 @@ class Vocabulary:
         return shards
 
 
-def _write_vocabulary(counts: DataFrame, folder: str, smoothing: Smoothing) -> None:
+def _write_vocabulary(counts: DataFrame, folder: str, smoothing: Smoothing) -> range:
     """Write the table of counts and ids, and the vocabulary file.
 
-    N tokens have at most sqrt(2N) different counts, so the table of those is small.
+    N tokens have at most sqrt(2N) different counts, so the table of those is small. Returns the
+    shards that may hold a part of a split word.
     """
     spectrum = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
     occurrences, kinds = np.array(spectrum, np.int64).reshape(-1, 2).T
@@ -208,7 +209,7 @@ def _write_vocabulary(counts: DataFrame, folder: str, smoothing: Smoothing) -> N
     first_ids, stretches = bounds_of(lengths)[:-1], bounds_of(loads * lengths)
     runs = np.searchsorted(first_ids, np.arange(FIRST_WORD + len(tokens)), "right") - 1
     parts = np.maximum(-(-loads // smoothing.shard_tokens), 1)
-    shards = ((stretches[1:] - loads) // smoothing.shard_tokens + parts).max()
+    shard_ends = (stretches[1:] - loads) // smoothing.shard_tokens + parts
     save_arrays(
         f"{folder}/vocabulary",
         {
@@ -219,10 +220,11 @@ def _write_vocabulary(counts: DataFrame, folder: str, smoothing: Smoothing) -> N
             "loads": loads,
             "offsets": stretches[:-1] - first_ids * loads,
             "parts": parts,
-            "sizes": np.array([total, shards, smoothing.shard_tokens]),
+            "sizes": np.array([total, shard_ends.max(), smoothing.shard_tokens]),
             "smoothing": np.array([smoothing.added_count, rare_count]),
         },
     )
+    return range(shard_ends[parts > 1].max(initial=0))
 
 
 def _with_ids(counts: DataFrame, seen: np.ndarray, words: np.ndarray) -> DataFrame:
@@ -298,18 +300,27 @@ def _id_lists(encoded: DataFrame, looked_up: DataFrame) -> DataFrame:
     )
 
 
-def _shard_counts(trigrams: DataFrame, folder: str, smoothing: Smoothing) -> DataFrame:
-    """Each shard's trigram counts, and for their homes its tallies of split words' contexts."""
+def _shard_counts(
+    trigrams: DataFrame, folder: str, smoothing: Smoothing, sharing: range
+) -> DataFrame:
+    """Each shard's trigram counts, and for their homes its tallies of split words' contexts.
+
+    A shard that is not ``sharing`` a word is complete. It is written, and only its size goes on.
+    """
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, vocabulary, columns = key[0].as_py(), Vocabulary(folder), totals(batches, 4)
-        yield _marked(wrap(np.full(len(columns[0]), shard), *columns), of_contexts=False)
+        if shard not in sharing:
+            size = _write_trie(columns, folder, shard, smoothing)
+            yield _marked(wrap(np.array([shard]), *size), "size")
+            return
+        yield _marked(wrap(np.full(len(columns[0]), shard), *columns), "trigrams")
         split = vocabulary.parts_of(columns[0])[1] > 1
         previous, older, words, counts = (column[split] for column in columns)
         seen = Ngrams(trigram_keys(older, previous, words), counts, smoothing.min_trigram_count)
         previous, older = seen.contexts["previous"], seen.contexts["older"]
         homes, senders = vocabulary.shards_of(previous, older), np.full(len(older), shard)
-        yield _marked(wrap(homes, previous, older, senders, *seen.tallies), of_contexts=True)
+        yield _marked(wrap(homes, previous, older, senders, *seen.tallies), "contexts")
 
     return trigrams.groupBy("address").applyInArrow(count, _COUNTED)
 
@@ -333,30 +344,22 @@ def _shared_contexts(shares: DataFrame, folder: str) -> DataFrame:
             (ranges(firsts, parts), np.repeat(single, parts)),
         ):
             columns = (each[told] for each in (contexts["previous"], contexts["older"], *whole))
-            yield _marked(wrap(shards, *columns), of_contexts=True)
+            yield _marked(wrap(shards, *columns), "contexts")
 
     return shares.groupBy("address").applyInArrow(merge, _COUNTED)
 
 
 def _write_shards(counted: DataFrame, folder: str, smoothing: Smoothing) -> None:
     def estimate(key: tuple, parcels: pa.Table) -> pa.Table:
-        shard, of_contexts = key[0].as_py(), pc.field("of_contexts")
-        previous, older, *tallies = contents(parcels.filter(of_contexts).to_batches(), 5)
-        shared = trigram_keys(older, previous, NO_WORD), np.stack(tallies)
-        previous, older, words, counts = contents(parcels.filter(~of_contexts).to_batches(), 4)
-        trie = build_trie(
-            trigram_keys(older, previous, words),
-            counts,
-            Vocabulary(folder).probabilities,
-            smoothing.discount,
-            smoothing.min_trigram_count,
-            shared,
-        )
-        save_arrays(f"{folder}/shard-{shard}", trie)
-        size = sum(array.nbytes for array in trie.values())
-        return pa.table(
-            {"shard": [shard], "ngrams": [len(trie["probability_codes"])], "bytes": [size]}
-        )
+        def opened(content: str, width: int) -> np.ndarray:
+            return contents(parcels.filter(pc.field("content") == content).to_batches(), width)
+
+        shard, size = key[0].as_py(), opened("size", 2)
+        if not size.size:
+            previous, older, *tallies = opened("contexts", 5)
+            shared = trigram_keys(older, previous, NO_WORD), np.stack(tallies)
+            size = _write_trie(opened("trigrams", 4), folder, shard, smoothing, shared)
+        return pa.table([[shard], *size], ["shard", "ngrams", "bytes"])
 
     every_shard = counted.sparkSession.range(Vocabulary(folder).shards).toDF("address")
     (
@@ -367,8 +370,30 @@ def _write_shards(counted: DataFrame, folder: str, smoothing: Smoothing) -> None
     )
 
 
-def _marked(parcels: pa.RecordBatch, of_contexts: bool) -> pa.RecordBatch:
-    return parcels.append_column("of_contexts", pa.repeat(of_contexts, len(parcels)))
+def _write_trie(
+    trigrams: Iterable[np.ndarray],
+    folder: str,
+    shard: int,
+    smoothing: Smoothing,
+    shared: tuple[np.ndarray, np.ndarray] | None = None,
+) -> np.ndarray:
+    """Write one shard's file. Returns its size as two columns of one row: n-grams and bytes."""
+    previous, older, words, counts = trigrams
+    trie = build_trie(
+        trigram_keys(older, previous, words),
+        counts,
+        Vocabulary(folder).probabilities,
+        smoothing.discount,
+        smoothing.min_trigram_count,
+        shared,
+    )
+    save_arrays(f"{folder}/shard-{shard}", trie)
+    size = sum(array.nbytes for array in trie.values())
+    return np.array([[len(trie["probability_codes"])], [size]])
+
+
+def _marked(parcels: pa.RecordBatch, content: str) -> pa.RecordBatch:
+    return parcels.append_column("content", pa.repeat(content, len(parcels)))
 
 
 def _ngram_scores(encoded: DataFrame, looked_up: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from math import log10
 import numpy as np
 import pytest
 
+from fundloom.llm import language_model
 from fundloom.llm.arrays import joint_key
 from fundloom.llm.elias_fano import EliasFano, encode
 from fundloom.llm.language_model import Smoothing, score_texts, train_language_model
@@ -196,6 +197,27 @@ def test_whole_texts_are_never_shuffled(spark, settings, written, tmp_path, caps
     assert shuffled and not re.search(r"\b(text|ids)#", " ".join(shuffled))
 
 
+def test_only_the_shards_of_split_words_wait_for_a_second_shuffle(spark, tmp_path, monkeypatch):
+    write_shards, early = language_model._write_shards, []
+
+    def look_and_write(*arguments):
+        early.extend(tmp_path.glob("model/shard-*"))
+        write_shards(*arguments)
+
+    monkeypatch.setattr(language_model, "_write_shards", look_and_write)
+    texts, smoothing = [*chain_texts(0, 150), None, "", ""], Smoothing(shard_tokens=200)
+    assert worst_error_per_token(spark, f"{tmp_path}/model", texts, texts, smoothing) < 0.01
+
+    shards = len(list(tmp_path.glob("model/shard-*")))
+    assert shards / 2 < len(early) < shards
+    tries = [map_arrays(f"{tmp_path}/model/shard-{shard}") for shard in range(shards)]
+    sizes = [
+        (shard, len(trie["probability_codes"]), sum(array.nbytes for array in trie.values()))
+        for shard, trie in enumerate(tries)
+    ]
+    assert_rows(spark.read.parquet(f"{tmp_path}/model/shards"), sizes)
+
+
 def test_over_a_million_repeated_words_each_predict_the_next(spark, tmp_path):
     words = "transform(sequence(1, 1000), n -> concat('w', id % 1100 * 1000 + n))"
     docs = spark.range(2200).selectExpr("id", f"array_join({words}, ' ') as text")
